@@ -14,7 +14,7 @@ SKIPPED_WHEN_NULL = ("store_name", "store_location")
 
 
 def _attribute_hash(fields: Sequence[str]) -> Column:
-    parts = [f"trim({field})" if field in SKIPPED_WHEN_NULL else f"nvl(trim({field}), '')" for field in fields]
+    parts = [f"trim({name})" if name in SKIPPED_WHEN_NULL else f"nvl(trim({name}), '')" for name in fields]
     return F.md5(F.concat_ws(KEY_SEPARATOR, *map(F.expr, parts)))
 
 
@@ -37,6 +37,11 @@ def date_key(column: str) -> Column:
     return F.expr(f"year({column}) * 10000L + month({column}) * 100 + day({column})")
 
 
+def date_of_key(column: str) -> Column:
+    """The date that a number yyyymmdd stands for."""
+    return F.expr(f"make_date(int({column} DIV 10000), int({column} DIV 100 % 100), int({column} % 100))")
+
+
 def fingerprint(*texts: Column | str) -> Column:
     """A SHA-256 digest to group by in place of wide text. It tells null from empty, and field from field."""
     return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))

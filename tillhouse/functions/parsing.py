@@ -40,10 +40,6 @@ def typed(field: str, default: str | None = None) -> Column:
     return read_as(field, FIELD_TYPES[field]) if field in FIELD_TYPES else cleaned(field, default)
 
 
-def all_present(*columns: str) -> Column:
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-
-
 def is_loadable() -> Column:
     """Whether a row can become a sale. Its sale fields must be typed already."""
-    return all_present(*SALE_FIELDS)
+    return F.expr(" AND ".join(f"{field} IS NOT NULL" for field in SALE_FIELDS))

@@ -241,6 +241,15 @@ ROLES = (*LOOKUPS, *TABLES)
 DIMENSIONS = tuple(role for role in ROLES if role != "sales")
 
 
+def id_column(role: str) -> str:
+    """The name under which other tables refer to a member of `role`."""
+    return f"{role}_id" if role in LOOKUPS else TABLES[role].id
+
+
+def parents_of(role: str) -> list[str]:
+    return [] if role in LOOKUPS else [reference.parent for reference in TABLES[role].references]
+
+
 def match_columns(role: str) -> list[str]:
     """The columns by which a feed row finds its member of `role`. No generated id is among them."""
     if role in LOOKUPS:
@@ -259,7 +268,7 @@ def with_parents(roles: Iterable[str]) -> list[str]:
         raise ValueError(f"unknown tables {sorted(unknown)}; choose from {list(ROLES)}")
     for role in reversed(TABLES):
         if role in needed:
-            needed.update(reference.parent for reference in TABLES[role].references)
+            needed.update(parents_of(role))
     return [role for role in ROLES if role in needed]
 
 
@@ -267,13 +276,15 @@ def with_parents(roles: Iterable[str]) -> list[str]:
 class Layout:
     """The table that plays each role. A lookup table has its label in the last column."""
 
-    name: str
     by_role: Mapping[str, Table]
     shares_lookups: bool
 
     def tables(self, roles: Iterable[str] = ROLES) -> list[Table]:
         return list(dict.fromkeys(self.by_role[role] for role in roles))
 
+    def roles_of(self, table: Table) -> list[str]:
+        return [role for role, player in self.by_role.items() if player == table]
+
 
 def _separate_table(lookup: Lookup) -> Table:
     name, id_column, label_column = lookup.separate
@@ -282,7 +293,6 @@ def _separate_table(lookup: Lookup) -> Table:
 
 # Seventeen tables: what a load into an empty folder creates.
 SEPARATE_LOOKUPS = Layout(
-    "separate_lookups",
     {**{name: _separate_table(lookup) for name, lookup in LOOKUPS.items()}, **TABLES},
     shares_lookups=False,
 )
@@ -295,12 +305,9 @@ _ALL_LOOKUPS = Table(
 
 # Nine tables, with all lookups in one and a single range of ids across them: the `wh_` files.
 SHARED_LOOKUPS = Layout(
-    "shared_lookups",
     {
         **dict.fromkeys(LOOKUPS, _ALL_LOOKUPS),
         **{role: replace(table, name=f"wh_{role}") for role, table in TABLES.items()},
     },
     shares_lookups=True,
 )
-
-LAYOUTS = {layout.name: layout for layout in (SEPARATE_LOOKUPS, SHARED_LOOKUPS)}

@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_summary
 from tillhouse.sources.workspace import checkpoint
 
 SLICE = "_slice"
@@ -83,3 +84,15 @@ def total_before(
     earlier_rows = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     total = F.zeroifnull("_carried") + F.zeroifnull(F.sum(weight).over(earlier_rows))
     return sliced.join(F.broadcast(carried), same_piece, "left").select(*rows.columns, total.alias(name))
+
+
+def rank_descending(rows: DataFrame, value: str, name: str, within: Sequence[str]) -> DataFrame:
+    """Add `name`: 1 plus the number of rows of the same `within` group that have a greater `value`.
+
+    Ties are counted before they are ranked, so neither a large group nor a common value fills a task.
+    """
+    rows, tie = checkpoint(rows), [*within, value]
+    ties = rows.groupBy(*tie).agg(F.count("*").alias("_tied"))
+    ahead = total_before(ties, [F.desc(value)], "_tied", "_ahead", within)
+    ranks = ahead.select(*tie, (F.col("_ahead") + 1).cast("int").alias(name))
+    return join_summary(rows, ranks, tie, nulls_match=True)

@@ -22,9 +22,8 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))

@@ -11,7 +11,7 @@ takes a file system with atomic renames, and one writing job per root at a time.
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,31 +42,30 @@ class TableStore:
             if name != load and self.files.names_in(f"{self.root}/_pending/{name}")
         ]
         if others:
-            raise UnfinishedLoadError(f"finish {others}, or move it out of {self.root}/_pending, first")
+            raise UnfinishedLoadError(f"{self.root} has an unfinished load: rerun or abandon {others[0]}")
         self.files.make_folder(f"{self.root}/_pending/{load}")
 
+    def abandon(self, load: str) -> None:
+        """Give up an unfinished load so that others can run. Its parts are kept in `_abandoned`."""
+        if any(self.files.exists(self._published(load, table)) for table in self.files.names_in(self.root)):
+            raise UnfinishedLoadError(f"{load} is partly published and can only be finished")
+        self.files.rename(f"{self.root}/_pending/{load}", f"{self.root}/_abandoned/{load}-{uuid.uuid4().hex}")
+
     def is_committed(self, load: str, table: str) -> bool:
         return self._part(load, table) is not None
 
     def is_finished(self, load: str) -> bool:
         return self.files.exists(f"{self.root}/_finished/{load}")
 
-    def finished_loads(self) -> list[str]:
-        return self.files.names_in(f"{self.root}/_finished")
-
-    def commit(
-        self,
-        load: str,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        options: Mapping[str, str] | None = None,
-    ) -> None:
+    def has_finished_loads(self) -> bool:
+        return self.files.exists(f"{self.root}/_finished")
+
+    def commit(self, load: str, table: str, rows: DataFrame) -> None:
         """Write the part that `load` adds to `table`, unless an earlier run did."""
         if self.is_committed(load, table):
             return
         attempt = f"{self.root}/_attempts/{uuid.uuid4().hex}"
-        rows.write.options(**(options or {})).parquet(attempt, partitionBy=list(partition_by) or None)
+        rows.write.parquet(attempt)
         self.files.rename(attempt, self._pending(load, table))
 
     def publish(self, load: str, tables: Iterable[str]) -> None:
@@ -108,4 +107,5 @@ class TableStore:
         return f"{self.root}/{table}/load={load}"
 
     def _part(self, load: str, table: str) -> str | None:
-        return next(filter(self.files.exists, (self._pending(load, table), self._published(load, table))), None)
+        places = (self._pending(load, table), self._published(load, table))
+        return next(filter(self.files.exists, places), None)
