@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.numbering import sort_into_slices
+
 # Each step doubles the gaps between the bits of a 32-bit number: (shift, mask of the bits to keep).
 _SPREAD_STEPS = (
     (16, 0x0000FFFF0000FFFF),
@@ -16,7 +18,7 @@ _SPREAD_STEPS = (
 
 
 def cluster_by_z_order(
-    rows: DataFrame, folders: Sequence[str], first: str, second: str, tie_break: str
+    rows: DataFrame, folders: Sequence[str], first: str, second: str, tie_break: str, at_most: int | None = None
 ) -> DataFrame:
     """Partition and sort `rows` by `folders`, then along the Z-order curve of two id columns.
 
@@ -35,4 +37,4 @@ def cluster_by_z_order(
     curve = {f"_z_{part}": F.expr(f"shiftleft(_{part}0, 1) | _{part}1") for part in ("high", "low")}
     order = [*folders, *curve, tie_break]
     placed = spread.withColumns(curve).drop(*halves)
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop(*curve)
+    return sort_into_slices(placed, order, at_most).drop(*curve)

@@ -1,22 +1,29 @@
 """Running independent Spark jobs side by side, so that small ones fill the gaps that large ones leave."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
+_THREADS = 16
 
 
-def concurrently(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
-    """The results of `tasks`, each run in a thread that inherits the caller's job group.
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives `start(task, *arguments)`, which runs the task in a thread that inherits the caller's job group.
 
-    If any fails, the others still run to their end, and the first failure is raised.
+    A task may wait for one that was started before it. The block ends when all have, and then raises the
+    first failure, if there was one.
     """
-    if len(tasks) < 2:
-        return [task() for task in tasks]
-    with ThreadPoolExecutor(len(tasks)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-        return [future.result() for future in running]
+    started: list[Future] = []
+    with ThreadPoolExecutor(_THREADS) as pool:
+
+        def start(task: Callable, *arguments) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(task), *arguments))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()

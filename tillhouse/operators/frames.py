@@ -1,5 +1,6 @@
 """Small helpers for building DataFrames."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -16,10 +17,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
-def literal_frame(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
-    """A few rows of constants, such as the names of tables. They stay in the JVM."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in zip(columns, row))) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+def literal_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of constants, such as the names of tables, as one partition that needs no Python worker."""
+    names = empty_frame(spark, schema).columns
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
 
 
 def select_once(rows: DataFrame, keep: Sequence[str], computed: dict[str, Column]) -> DataFrame:

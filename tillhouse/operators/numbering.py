@@ -4,10 +4,9 @@ The rows are range-partitioned into *slices*. Each slice is numbered on its own,
 sizes shifts those local numbers into place.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, chain
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,18 +18,18 @@ from tillhouse.sources.workspace import checkpoint
 SLICE = "_slice"
 _PLACE = "_place"
 
+# Rows that are known to be no more than this make a single slice, which saves sampling them for cut points.
+ONE_SLICE = 200_000
 
-def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `SLICE`, which rises with `order` and cuts the rows into pieces of about equal size.
 
-    Spark samples the cut points anew for every plan. The checkpoint pins them, so that all later passes
-    agree, also after an executor is lost.
-    """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+def sort_into_slices(rows: DataFrame, order: Sequence[Column | str], at_most: int | None = None) -> DataFrame:
+    """Sort `rows` into partitions of about equal size. `at_most` is a proven bound on their number, if any."""
+    slices = [1] if at_most is not None and at_most <= ONE_SLICE else []
+    return rows.repartitionByRange(*slices, *order).sortWithinPartitions(*order)
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, within: str | None = None
+    rows: DataFrame, order: Sequence[Column | str], name: str, within: str | None = None, at_most: int | None = None
 ) -> DataFrame:
     """Add `name`, counting from 1 without gaps in `order`, which must be unique.
 
@@ -38,26 +37,29 @@ def number_rows(
     the slice sizes are collected: one number per shuffle partition and value of `within`.
     """
     groups = [within] if within else []
+    # Spark samples the cut points anew for every plan. The checkpoint pins them, also if an executor is lost.
     placed = checkpoint(
-        rows.repartitionByRange(*groups, *order)
-        .sortWithinPartitions(*groups, *order)
-        .withColumns({SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+        sort_into_slices(rows, [*groups, *order], at_most).selectExpr(
+            "*", f"spark_partition_id() AS {SLICE}", f"monotonically_increasing_id() AS {_PLACE}"
+        )
     )
+    if not within and placed.rdd.getNumPartitions() <= 1:
+        return placed.selectExpr(*rows.columns, f"{_PLACE} + 1 AS {name}")
     spans = placed.groupBy(SLICE, *groups).agg(F.min(_PLACE).alias("start"), F.count("*").alias("size"))
     spans = sorted(spans.collect(), key=lambda span: span["start"])
 
     # The place is consecutive within a slice, so one shift per slice makes it consecutive overall.
     shifts: dict[int, int] = {}
-    group_sizes: Counter[str] = Counter()
+    group_starts: dict[str, int] = {}
     for span, before in zip(spans, accumulate((span["size"] for span in spans), initial=0)):
         shifts.setdefault(span[SLICE], before + 1 - span["start"])
         if within:
-            group_sizes[span[within]] += span["size"]
+            group_starts.setdefault(span[within], before)
     by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
     number = F.expr(f"{_PLACE} + array({by_slice})[{SLICE}]")
-    for group, before in zip(group_sizes, accumulate(group_sizes.values(), initial=0)):
-        number -= F.when(F.col(within) == group, before).otherwise(0)
-    return placed.withColumn(name, number).drop(SLICE, _PLACE)
+    if group_starts:
+        number -= F.create_map(*map(F.lit, chain.from_iterable(group_starts.items())))[F.col(within)]
+    return placed.select(*rows.columns, number.alias(name))
 
 
 def total_before(
@@ -67,7 +69,7 @@ def total_before(
 
     `order` must be unique within a group. There may be any number of groups, of any size.
     """
-    sliced = range_slices(rows, [*within, *order])
+    sliced = checkpoint(rows.repartitionByRange(*within, *order).withColumn(SLICE, F.spark_partition_id()))
     earlier_slices = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     key = [SLICE, *within]
     # Only the first group of a slice can have begun earlier, so this has fewer rows than there are slices.

@@ -7,7 +7,7 @@ the written tables. Ids are dense and follow the natural key, so every run gives
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import PET_LOOKUPS, PRODUCT_LOOKUPS, ROLES, UNKNOWN
+from tillhouse.model import DIMENSIONS, PET_LOOKUPS, PRODUCT_LOOKUPS, ROLES, UNKNOWN
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.plans.load import WarehouseLoad
 from tillhouse.plans.staging import stage_contents
@@ -38,7 +38,7 @@ def table_sizes(store: TableStore) -> DataFrame:
     sizes = rows.groupBy("table_name").agg(
         F.count("*").alias("row_count"), F.sum("total_price").alias("total_price")
     )
-    every_table = literal_frame(store.spark, ["table_name"], [[name] for name in names])
+    every_table = literal_frame(store.spark, "table_name string", [[name] for name in names])
     return every_table.join(sizes, "table_name", "left").fillna(0, ["row_count"])
 
 
@@ -74,7 +74,7 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str, out_dir: str | No
     adds the fact; the third finds nothing to do.
     """
     folder = output_folder(spark, out_dir, "warehouse")
-    WarehouseLoad(TableStore(spark, folder), read_staging(spark, data_dir)).commit_dimensions()
+    WarehouseLoad(TableStore(spark, folder), read_staging(spark, data_dir)).commit(DIMENSIONS)
     build_warehouse(spark, data_dir, folder)
     sales = build_warehouse(spark, data_dir, folder)["sales"]
     return sales.groupBy("date_id").agg(

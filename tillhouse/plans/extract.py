@@ -56,7 +56,7 @@ def labels(staged: DataFrame, lookups: Sequence[str]) -> DataFrame:
     offered = label_occurrences(staged, lookups)
     if defaults := [(name, LOOKUPS[name].default) for name in lookups if LOOKUPS[name].default]:
         first_batch = staged.select(F.min(BATCH)).scalar() if BATCH in staged.columns else _batch(staged)
-        rows = literal_frame(staged.sparkSession, ["lookup_name", "label"], defaults)
+        rows = literal_frame(staged.sparkSession, "lookup_name string, label string", defaults)
         offered = offered.unionByName(rows.withColumn(BATCH, first_batch))
     return _first_offered(offered, "lookup_name", "label")
 

@@ -1,14 +1,16 @@
 """The warehouse load. A first load, a later merge and a micro-batch of a stream are all this one job."""
 
 import zlib
-from collections.abc import Iterable, Sequence
-from functools import cached_property, partial
+from collections.abc import Collection, Iterable, Sequence
+from concurrent.futures import Future
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import (
     LOOKUPS,
+    PRODUCT_LOOKUPS,
     ROLES,
     UNKNOWN,
     Table,
@@ -18,19 +20,21 @@ from tillhouse.model import (
     with_parents,
 )
 from tillhouse.operators.clustering import cluster_by_z_order
-from tillhouse.operators.concurrency import concurrently
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.operators.id_sets import describe_ids
 from tillhouse.operators.joins import insert_if_absent
 from tillhouse.operators.numbering import number_rows
 from tillhouse.plans import extract
 from tillhouse.plans.extract import BATCH
+from tillhouse.plans.ids import MARKS, MARKS_SCHEMA, highest_ids
 from tillhouse.quality.audit import audit_load
 from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA, rejected_rows, strict_verdict
-from tillhouse.quality.verdict import Verdict
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse, published_warehouse
 
+_LABEL = ("lookup_name", "label")
+
 # The 32-character keys are exchanged for ids first, so that the later shuffles carry narrower rows.
 _FACT_JOINS = ("stores", "suppliers", "sellers", "products", "customers")
 
@@ -65,7 +69,8 @@ class WarehouseLoad:
         self.stored = published_warehouse(store, without_load=self.name)
         self.layout = self.stored.layout
         self.tables = self.layout.tables(self.roles)
-        self.added = Warehouse(self.layout, lambda table: store.read_part(self.name, table.name, table.schema))
+        self.added = Warehouse(self.layout, cache(lambda table: store.read_part(self.name, table.name, table.schema)))
+        self.highest_ids = highest_ids(store, self.tables, without_load=self.name)
 
     def run(self, strict: bool = False) -> Warehouse:
         """Do what is left of the load and return the warehouse.
@@ -76,97 +81,72 @@ class WarehouseLoad:
         if not self.store.is_finished(self.name):
             if strict:
                 strict_verdict(self.staged).require()
-            self.commit_dimensions()
-            if "sales" in self.roles:
-                self.commit_fact()
+            self.commit()
             self.publish()
         return published_warehouse(self.store)
 
-    def commit_dimensions(self) -> None:
-        """Find and number the new members of all dimensions side by side, then write them level by level."""
+    def commit(self, roles: Collection[str] = ROLES) -> None:
+        """Write this load's tables, or only those of `roles`, where they aren't committed yet.
+
+        All tables look for their new rows side by side. Each waits for its parents only to link to them.
+        """
         self.store.begin(self.name)
-        roles = [role for role in self.roles if role != "sales" and not self._is_committed(role)]
-        lookups = [role for role in roles if role in LOOKUPS]
-        finders = {role: partial(self._new_members, role) for role in roles if role not in LOOKUPS}
-        if lookups:
-            finders["labels"] = partial(self._new_labels, lookups)
-        *found, _ = concurrently(self.store.spark, [*finders.values(), lambda: self.highest_ids])
-        new = dict(zip(finders, found))
-
-        while roles:
-            ready = [role for role in roles if not set(parents_of(role)).intersection(roles)]
-            label_tables = self.layout.tables(role for role in ready if role in LOOKUPS)
-            writers = [partial(self._commit_labels, table, new["labels"]) for table in label_tables]
-            writers += [partial(self._commit_members, role, new[role]) for role in ready if role in new]
-            concurrently(self.store.spark, writers)
-            roles = [role for role in roles if role not in ready]
-
-    def commit_fact(self) -> None:
-        """Write the new sales and the rejects. The dimensions must be committed."""
-        concurrently(self.store.spark, [self._commit_sales, self._commit_rejects])
+        due = [role for role in with_parents(roles) if role in self.roles and not self._is_committed(role)]
+        lookups = [role for role in due if role in LOOKUPS]
+        with side_by_side(self.store.spark) as start:
+            writes = dict.fromkeys(lookups, start(self._commit_lookups, lookups)) if lookups else {}
+            for role in due[len(lookups):]:
+                parents = [writes[parent] for parent in parents_of(role) if parent in writes]
+                writes[role] = start(self._commit_sales if role == "sales" else self._commit_members, role, parents)
+            if "sales" in roles and "sales" in self.roles:
+                start(self._commit_rejects)
 
     def publish(self) -> None:
         """Audit the committed tables, then show them to readers, parents first."""
-        Verdict.on(f"audit of {self.name}", audit_load(self.added, self.stored, self.tables)).require()
+        audit = audit_load(self.added, self.stored, self.tables)
+        audit.verdict.require()
+        marks = literal_frame(self.store.spark, MARKS_SCHEMA, audit.highest_ids.items())
+        self.store.commit(self.name, MARKS, marks)
         rejects = [REJECTS] if "sales" in self.roles else []
-        self.store.publish(self.name, [*(table.name for table in self.tables), *rejects])
-
-    @cached_property
-    def highest_ids(self) -> dict[str, int]:
-        """By table name, the number above which new ids start.
-
-        References count as well as ids, or a new member could take the id that a broken reference names and
-        so inherit another's sales.
-        """
-        maxima = []
-        for table in self.layout.tables():
-            targets = {table.id: table} | {ref.name: self.layout.by_role[ref.parent] for ref in table.references}
-            pairs = [f"('{to.name}', max({column}))" for column, to in targets.items() if to in self.tables]
-            if pairs and self.store.holds(table.name):
-                summary = self.stored.read(table).selectExpr(f"array({', '.join(pairs)}) AS pairs")
-                maxima.append(summary.select(F.inline("pairs")))
-        highest = {table.name: 0 for table in self.tables}
-        for name, value in union_all(maxima).collect() if maxima else []:
-            highest[name] = max(highest[name], value or 0)
-        return highest
+        self.store.publish(self.name, [MARKS, *(table.name for table in self.tables), *rejects])
 
     def _is_committed(self, role: str) -> bool:
         return self.store.is_committed(self.name, self.layout.by_role[role].name)
 
-    def _new_labels(self, lookups: Sequence[str]) -> DataFrame:
-        """The absent labels of all `lookups`, numbered from 1 in each table. A default member comes first."""
+    def _commit_lookups(self, lookups: Sequence[str]) -> None:
+        """Find and number the absent labels of all `lookups` together. A default member comes first."""
+        tables = self.layout.tables(lookups)
         stored = union_all(
-            self.stored.read(table).select(
-                self.stored.role_column(table).alias("lookup_name"), F.col(table.columns[-1]).alias("label")
-            )
-            for table in self.layout.tables(lookups)
+            self.stored.read(table).select(self.stored.role_column(table), table.columns[-1]).toDF(*_LABEL)
+            for table in tables
         )
-        absent = insert_if_absent(extract.labels(self.staged, lookups), stored, ["lookup_name", "label"])
-        order = [BATCH, "lookup_name", F.col("label") != UNKNOWN, "label"]
-        return number_rows(absent, order, "number", None if self.layout.shares_lookups else "lookup_name")
-
-    def _new_members(self, role: str) -> DataFrame:
-        """The absent members of `role`, numbered from 1 by natural key. Dates bring their ids along."""
+        absent = insert_if_absent(extract.labels(self.staged, lookups), stored, _LABEL)
+        is_default = F.col("lookup_name").isin(*PRODUCT_LOOKUPS) & (F.col("label") == UNKNOWN)
+        order = [BATCH, "lookup_name", ~is_default, "label"]
+        labels = number_rows(absent, order, "number", within="lookup_name" if len(tables) > 1 else None)
+        with side_by_side(self.store.spark) as start:
+            for table in tables:
+                own = labels.where(F.col("lookup_name").isin(self.layout.roles_of(table)))
+                start(self._commit_table, table, own.withColumnRenamed("label", table.columns[-1]))
+
+    def _commit_members(self, role: str, parents: Sequence[Future]) -> None:
+        """Add the absent members of `role`, numbered by natural key. Dates bring their ids along."""
         key = match_columns(role)
         stored = self.stored.resolved(role) if role == "cities" else self.stored[role]
-        absent = insert_if_absent(extract.members(self.staged, role), stored, key)
-        return absent if role == "dates" else number_rows(absent, [BATCH, *key], "number")
-
-    def _commit_labels(self, table: Table, labels: DataFrame) -> None:
-        own = labels.where(F.col("lookup_name").isin(self.layout.roles_of(table)))
-        self._commit(table, own.withColumnRenamed("label", table.columns[-1]))
+        members = insert_if_absent(extract.members(self.staged, role), stored, key)
+        if role != "dates":
+            # A row offers two cities, and one member of any other dimension.
+            members = number_rows(members, [BATCH, *key], "number", at_most=2 * self.row_ids.count)
+        self._commit_table(self.layout.by_role[role], self._link(members, parents_of(role), after=parents))
 
-    def _commit_members(self, role: str, members: DataFrame) -> None:
-        self._commit(self.layout.by_role[role], self._link(members, parents_of(role)))
-
-    def _commit_sales(self) -> None:
-        if self._is_committed("sales"):
-            return
+    def _commit_sales(self, role: str, parents: Sequence[Future]) -> None:
         sales = extract.sales(self.staged).drop(*match_columns("cities"))
-        sales = self._number_sales(self._not_yet_in(self.stored["sales"], sales, "source_row_id"))
-        linked = self._link(sales, _FACT_JOINS).withColumn("month", F.expr("date_id DIV 100"))
-        clustered = cluster_by_z_order(linked, ["month"], "customer_id", "product_id", "source_row_id")
-        self._commit(self.layout.by_role["sales"], clustered)
+        sales = self._number_sales(self._not_yet_in(self.stored[role], sales, "source_row_id"))
+        linked = self._link(sales, _FACT_JOINS, after=parents).withColumn("month", F.expr("date_id DIV 100"))
+        clustered = cluster_by_z_order(
+            linked, ["month"], "customer_id", "product_id", "source_row_id", at_most=self.row_ids.count
+        )
+        self._commit_table(self.layout.by_role[role], clustered)
 
     def _commit_rejects(self) -> None:
         stored = self.store.read(REJECTS, REJECTS_SCHEMA, without_load=self.name)
@@ -187,12 +167,14 @@ class WarehouseLoad:
             return sales.withColumn("number", F.col("source_row_id") - self.row_ids.lowest + 1)
         return number_rows(sales, ["source_row_id"], "number")
 
-    def _link(self, rows: DataFrame, parents: Iterable[str]) -> DataFrame:
-        """Add the id of each parent; of a member that is stored twice, the lower one.
+    def _link(self, rows: DataFrame, parents: Iterable[str], after: Iterable[Future]) -> DataFrame:
+        """Add the id of each parent, once those are written; of a member that is stored twice, the lower one.
 
         These are left joins, so that a row without its parent fails the audit and doesn't just vanish. Each
         side of a join comes straight from a shuffle, which lets adaptive execution split the hot keys.
         """
+        for write in after:
+            write.result()
         for parent in parents:
             key, id_name = match_columns(parent), id_column(parent)
             stored, added = self.stored[parent], self.added[parent]
@@ -203,7 +185,7 @@ class WarehouseLoad:
             rows = rows.join(ids, key, "left")
         return rows
 
-    def _commit(self, table: Table, rows: DataFrame) -> None:
+    def _commit_table(self, table: Table, rows: DataFrame) -> None:
         if "number" in rows.columns:
             rows = rows.withColumn(table.id, F.col("number") + self.highest_ids[table.name])
         lineage = [BATCH] if BATCH in self.staged.columns else []

@@ -5,16 +5,16 @@ then adds what is absent. Run again on the same `out_dir`, a job copies nothing
 """
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import date_of_key
 from tillhouse.model import LOOKUPS, ROLES, id_column, match_columns, parents_of, with_parents
-from tillhouse.operators.concurrency import concurrently
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.extract import BATCH
+from tillhouse.plans.ids import MARKS, ids_in_use
 from tillhouse.plans.load import WarehouseLoad
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.store import TableStore
@@ -29,9 +29,12 @@ def adopt(store: TableStore, source: Warehouse, roles: Iterable[str] = ROLES) ->
     if store.is_finished(load):
         return
     store.begin(load)
-    tables = [table for table in tables if store.is_committed(load, table.name) or not store.holds(table.name)]
-    concurrently(store.spark, [partial(store.commit, load, table.name, source.read(table)) for table in tables])
-    store.publish(load, [table.name for table in tables])
+    copied = [table for table in tables if store.is_committed(load, table.name) or not store.holds(table.name)]
+    with side_by_side(store.spark) as start:
+        start(store.commit, load, MARKS, ids_in_use(source, tables))
+        for table in copied:
+            start(store.commit, load, table.name, source.read(table))
+    store.publish(load, [MARKS, *(table.name for table in copied)])
 
 
 def merge_deliveries(

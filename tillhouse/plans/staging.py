@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feed import FIELDS, TEXT_SCHEMA
-from tillhouse.operators.concurrency import concurrently
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.id_sets import describe_ids
 from tillhouse.operators.joins import insert_if_absent
 from tillhouse.operators.numbering import number_rows, total_before
@@ -78,13 +78,9 @@ def _stage(store: TableStore, digest: str, files: DataFrame, records: DataFrame)
     )
     reasons = ledger.where(F.col("status").isin(*REFUSALS)).selectExpr("file_id", "status AS reason")
     refused = files.join(reasons, "file_id").select("file_id", "file_name", "reason", "content")
-    concurrently(
-        store.spark,
-        [
-            lambda: store.commit(load, STAGING, parse_records(numbered)),
-            lambda: store.commit(load, REFUSED, refused),
-        ],
-    )
+    with side_by_side(store.spark) as start:
+        start(store.commit, load, STAGING, parse_records(numbered))
+        start(store.commit, load, REFUSED, refused)
     store.publish(load, [STAGING, REFUSED, LEDGER])
 
 

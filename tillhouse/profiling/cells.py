@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 
 from tillhouse.feed import FIELDS
 from tillhouse.functions.parsing import cleaned
+from tillhouse.operators.frames import union_all
 
+# Parquet is columnar, so scanning a few fields at a time reads no more than one wide scan does. Each task then
+# has fewer distinct values to combine before the shuffle, and even a single file keeps several cores busy.
+_SCANS = 7
 
-def raw_cells(rows: DataFrame, *keep: str) -> DataFrame:
-    """A row (`keep`, `field`, `raw`) for each field of each row."""
-    cells = ", ".join(f"{position}, {field}" for position, field in enumerate(FIELDS))
-    return rows.selectExpr(*keep, f"stack({len(FIELDS)}, {cells}) AS (field, raw)")
 
+def raw_cells(rows: DataFrame, *keep: str, scans: int = _SCANS) -> DataFrame:
+    """A row (`keep`, `field`, `raw`) for each field of each row. `rows` is computed `scans` times."""
+    cells = [f"{position}, {field}" for position, field in enumerate(FIELDS)]
+    shares = [cells[first::scans] for first in range(scans)]
+    return union_all(
+        rows.selectExpr(*keep, f"stack({len(share)}, {', '.join(share)}) AS (field, raw)") for share in shares
+    )
 
-def cleaned_cells(rows: DataFrame, *keep: str) -> DataFrame:
+
+def cleaned_cells(rows: DataFrame, *keep: str, scans: int = _SCANS) -> DataFrame:
     """A row (`keep`, `field`, `value`) for each field of each row; the value is null where it is missing."""
-    return raw_cells(rows, *keep).select(*keep, "field", cleaned("raw").alias("value"))
+    return raw_cells(rows, *keep, scans=scans).select(*keep, "field", cleaned("raw").alias("value"))
 
 
 def value_counts(rows: DataFrame) -> DataFrame:

@@ -126,10 +126,10 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     The staged feed joins in as the batch without an id. Both windows hold one row per batch.
     """
     delivered = read_input(spark, data_dir, "feed_batches").drop("staged_at").distinct()
-    rows = delivered.unionByName(read_staging(spark, data_dir), allowMissingColumns=True)
     is_baseline = F.col("batch_id").isNull()
     figures = (
-        cleaned_cells(rows, "batch_id")
+        cleaned_cells(delivered, "batch_id", scans=1)
+        .unionByName(cleaned_cells(read_staging(spark, data_dir)), allowMissingColumns=True)
         .groupBy("field", "value", "batch_id")
         .count()
         .withColumn("known", F.bool_or(is_baseline).over(Window.partitionBy("field", "value")))

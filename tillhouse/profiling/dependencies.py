@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.feed import BUSINESS_IDS, FIELDS, STORE_FIELDS, SUPPLIER_FIELDS
 from tillhouse.functions.parsing import cleaned
-from tillhouse.operators.frames import empty_frame, literal_frame
-from tillhouse.profiling.cells import field_name
+from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.majorities import majority_counts
 from tillhouse.sources.inputs import read_staging
 from tillhouse.sources.workspace import checkpoint
 
@@ -27,33 +27,35 @@ def dependency_strengths(staged: DataFrame, dependents: Mapping[str, Sequence[st
 
     Of the `checked_rows`, in which both are filled, `violating_rows` would have to go for each value of the
     determinant to keep one value of the dependent. `strength` is the share that may stay.
+
+    Dependents are compared by a 64-bit hash of their whole text. Hashes meet only within one value of the
+    determinant, so that even 10^11 rows leave a chance below 1 in 100,000 that any count is off.
     """
-    pairs = {
-        FIELDS.index(determinant) * len(FIELDS) + FIELDS.index(dependent)
+    hashed = {field: f"_hash_of_{field}" for others in dependents.values() for field in others}
+    narrow = checkpoint(
+        staged.selectExpr(
+            "row_id",
+            *(f"nullif(trim({field}), '') AS {field}" for field in dependents),
+            *(f"nullif(xxhash64(trim(nvl({field}, ''))), xxhash64('')) AS {name}" for field, name in hashed.items()),
+        )
+    )
+    copies = ", ".join(
+        f"'{determinant}', {determinant}, array({', '.join(hashed[field] for field in others)})"
         for determinant, others in dependents.items()
-        for dependent in others
-    }
-    every_pair = f"explode(CAST(array({', '.join(map(str, sorted(pairs)))}) AS array<int>)) AS pair"
-    left, right = f"int(pair DIV {len(FIELDS)})", f"pair % {len(FIELDS)}"
-    figures = (
-        staged.select(F.array(*map(cleaned, FIELDS)).alias("cells"))
-        .selectExpr("cells", every_pair)
-        .selectExpr("pair", f"cells[{left}] AS cause", f"cells[{right}] AS effect")
-        .where("cause IS NOT NULL AND effect IS NOT NULL")
-        .groupBy("pair", "cause", "effect")
-        .count()
-        .groupBy("pair", "cause")
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("commonest"))
-        .groupBy("pair")
-        .agg(F.expr("sum(rows) AS checked_rows"), F.expr("sum(rows - commonest) AS violating_rows"))
     )
-    complete = staged.sparkSession.range(1, numPartitions=1).selectExpr(every_pair).join(figures, "pair", "left")
-    return complete.select(
-        field_name(left).alias("determinant"),
-        field_name(right).alias("dependent"),
-        F.zeroifnull("checked_rows").alias("checked_rows"),
-        F.zeroifnull("violating_rows").alias("violating_rows"),
-        F.expr("1 - violating_rows / checked_rows AS strength"),
+    grouped = narrow.selectExpr("row_id", f"stack({len(dependents)}, {copies}) AS (family, key, items)")
+    figures = majority_counts(grouped.where("key IS NOT NULL"), tie_break="row_id")
+    pairs = [(family, place, field) for family, others in dependents.items() for place, field in enumerate(others)]
+    return (
+        literal_frame(staged.sparkSession, "family string, place int, dependent string", pairs)
+        .join(figures, ["family", "place"], "left")
+        .selectExpr(
+            "family AS determinant",
+            "dependent",
+            "nvl(filled, 0) AS checked_rows",
+            "nvl(filled - commonest, 0) AS violating_rows",
+            "1 - (filled - commonest) / filled AS strength",
+        )
     )
 
 
@@ -87,15 +89,14 @@ def minimal_attribute_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         if not untried:
             break
-        explained = _explained_rows(descriptions, literal_frame(spark, ["entity", "places"], untried))
+        explained = _explained_rows(descriptions, literal_frame(spark, "entity string, places array<int>", untried))
         keys += explained.where(f"explained_rows * 100 >= all_rows * {KEY_PERCENT}").collect()
 
     found = [
         (key.entity, ",".join(_WITHOUT_ID[key.entity][at] for at in key.places), key.explained_rows, key.combinations)
         for key in keys
     ]
-    result = empty_frame(spark, _KEYS_SCHEMA)
-    return result.union(literal_frame(spark, result.columns, found)) if found else result
+    return literal_frame(spark, _KEYS_SCHEMA, found)
 
 
 def _explained_rows(descriptions: DataFrame, sets: DataFrame) -> DataFrame:

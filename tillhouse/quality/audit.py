@@ -1,67 +1,119 @@
-"""The gate between committing a load and publishing it."""
+"""The gate between committing a load and publishing it.
+
+Ids and natural keys must be unique among the new rows, required columns filled, and references must lead to
+a new or a stored row. Faults of stored rows alone don't count; the constraint checks list those.
+
+All of this comes down to "exactly one row holds this key", so one scan of each table and one aggregation decide
+it, without a join. Numbers are aggregated 64 to a bitmap, and a member that a third of the sales refer to is
+one bit after the partial aggregate.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.model import Table
+from tillhouse.model import ROLES, SALES, Table
 from tillhouse.operators.frames import union_all
+from tillhouse.quality.verdict import Verdict
 from tillhouse.sources.warehouse import Warehouse
 
+# A key lives in a *space*: one of these subjects of one role. Spaces go by number.
+_SUBJECTS = ("id", "natural key", "required value")
+_ID_SPACE = {role: place * len(_SUBJECTS) for place, role in enumerate(ROLES)}
 
-def _claim(role: str, subject: str, number: str = "NULL", text: str = "NULL", holds: int = 0) -> str:
-    """A row's claim that it holds a key (`holds` = 1), or that some row should (0)."""
-    return (
-        f"struct({role} AS role, '{subject}' AS subject, bigint({number}) AS number, "
-        f"string({text}) AS text, {holds} AS holds)"
-    )
 
+@dataclass(frozen=True)
+class Audit:
+    """Whether a load may be published, and the highest id that the audit met in each table."""
 
-def _claims_of_new_row(table: Table) -> list[str]:
-    types = {attribute.name: attribute.type for attribute in table.attributes}
-    if [types[column] for column in table.natural_key] == ["bigint"]:
-        natural_key = {"number": table.natural_key[0]}
-    else:
-        natural_key = {"text": f"to_json(struct({', '.join(table.natural_key)}))"}
-    # Nothing holds a null, so a row that lacks required values is reported like a broken reference.
-    lacking = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in (table.id, *table.required))
-    return [
-        _claim("_role", "id", table.id, holds=1),
-        _claim("_role", "natural key", **natural_key, holds=1),
-        _claim("_role", "required value", text=f"coalesce({lacking})"),
-        *(_claim(f"'{reference.parent}'", "id", reference.name) for reference in table.references),
-    ]
+    verdict: Verdict
+    highest_ids: dict[str, int]
 
 
-def _claims(warehouse: Warehouse, table: Table, claims: Sequence[str], new: bool) -> DataFrame:
-    rows = warehouse.read(table).withColumn("_role", warehouse.role_column(table))
-    return rows.selectExpr(f"inline(array({', '.join(claims)}))", f"{new} AS new")
+def audit_load(added: Warehouse, stored: Warehouse, tables: Sequence[Table]) -> Audit:
+    """Audit the rows that a load has `added` to `tables`. One row per space is collected."""
+    parents = stored.layout.tables(reference.parent for table in tables for reference in table.references)
+    claims = _claims_of_new_rows(union_all(_keys(added, table) for table in tables))
+    for table in parents:
+        ids = stored.read(table).selectExpr(_id_space(stored, table), table.id, "NULL", "true", "false")
+        claims = claims.union(ids)
 
+    bit = "shiftleft(1L, int(nvl(number, 0) & 63))"
+    spaces = (
+        claims.where("space IS NOT NULL AND (number IS NOT NULL OR text IS NOT NULL)")
+        .groupBy("space", F.expr("shiftright(number, 6) AS block"), "text")
+        .agg(
+            F.expr(f"bit_or(if(holds, {bit}, 0)) AS held"),
+            F.expr(f"bit_or(if(new, {bit}, 0)) AS needed"),
+            F.expr("count_if(holds) AS holders"),
+            F.expr("max(if(holds, number, NULL)) AS highest"),
+        )
+        .selectExpr(
+            "space",
+            "highest",
+            "bit_count(needed & ~held) AS missing",
+            "if(needed = 0, 0, holders - bit_count(held)) AS repeated",
+            "nvl(text, concat('from ', block * 64, ' to ', block * 64 + 63)) AS keys",
+        )
+        .groupBy("space")
+        .agg(
+            F.expr("max(highest) AS highest"),
+            F.expr("sum(missing) AS missing"),
+            F.expr("sum(repeated) AS repeated"),
+            F.expr("min(if(missing + repeated > 0, keys, NULL)) AS example"),
+        )
+        .collect()
+    )
 
-def audit_load(added: Warehouse, stored: Warehouse, tables: Sequence[Table]) -> DataFrame:
-    """What is wrong with the rows that a load has `added` to `tables`; no rows means it may be published.
+    faults, highest = [], {table.name: 0 for table in tables}
+    for space in sorted(spaces):
+        role, subject = ROLES[space.space // len(_SUBJECTS)], _SUBJECTS[space.space % len(_SUBJECTS)]
+        name = added.layout.by_role[role].name
+        if subject == "id":
+            highest[name] = max(highest[name], space.highest or 0)
+        if space.missing or space.repeated:
+            faults.append(Row(role=role, subject=subject, missing=space.missing, repeated=space.repeated,
+                              example=space.example))
+    return Audit(Verdict("audit of the load", tuple(faults)), highest)
 
-    Ids and natural keys must be unique among the new rows, required columns filled, and references must lead
-    to a new or a `stored` row. Faults of stored rows alone don't count; the constraint checks list those.
 
-    All of this comes down to "exactly one row holds this key", so one scan of each table and one aggregation
-    decide it, without a join. A key that a third of the sales refer to is one row after the partial aggregate.
-    """
-    parents = stored.layout.tables(reference.parent for table in tables for reference in table.references)
-    claims = union_all(
-        [_claims(added, table, _claims_of_new_row(table), new=True) for table in tables]
-        + [_claims(stored, table, [_claim("_role", "id", table.id, holds=1)], new=False) for table in parents]
-    )
-    return (
-        claims.where("number IS NOT NULL OR text IS NOT NULL")
-        .groupBy("role", "subject", "number", "text")
-        .agg(F.sum("holds").alias("holders"), F.bool_or("new").alias("new"))
-        .where("new AND holders != 1")
-        .selectExpr(
-            "role",
-            "subject",
-            "nvl(string(number), text) AS value",
-            "if(holders = 0, 'missing', 'repeated') AS problem",
-        )
+def _id_space(warehouse: Warehouse, table: Table) -> str:
+    roles = warehouse.layout.roles_of(table)
+    if len(roles) == 1:
+        return str(_ID_SPACE[roles[0]])
+    return f"CASE lookup_name {' '.join(f"WHEN '{role}' THEN {_ID_SPACE[role]}" for role in roles)} END"
+
+
+def _keys(added: Warehouse, table: Table) -> DataFrame:
+    """What the audit needs of each row, in a shape that all tables share."""
+    types = {attribute.name: attribute.type for attribute in table.attributes}
+    key = ", ".join(table.natural_key)
+    number, text = "NULL", key if len(table.natural_key) == 1 else f"to_json(struct({key}))"
+    if types.get(key) == "bigint":
+        number, text = key, "NULL"
+    lacking = " ".join(f"WHEN {column} IS NULL THEN '{column}'" for column in (table.id, *table.required))
+    links = [(_ID_SPACE[each.parent], each.name) for each in table.references]
+    links += [("NULL", "NULL")] * (len(SALES.references) - len(links))
+    return added.read(table).selectExpr(
+        f"{_id_space(added, table)} AS space",
+        f"{table.id} AS id",
+        f"bigint({number}) AS key_number",
+        f"string({text}) AS key_text",
+        f"CASE {lacking} END AS lacking",
+        *(f"int({space}) AS space_{place}" for place, (space, _) in enumerate(links)),
+        *(f"bigint({column}) AS id_{place}" for place, (_, column) in enumerate(links)),
     )
+
+
+def _claims_of_new_rows(keys: DataFrame) -> DataFrame:
+    """A row for each key that a new row `holds`, or needs another row to hold."""
+    claims = [
+        "space, id, NULL, true",
+        "space + 1, key_number, key_text, true",
+        # No row holds the name of a column, so a null in a required one shows like a broken reference.
+        "space + 2, NULL, lacking, false",
+        *(f"space_{place}, id_{place}, NULL, false" for place in range(len(SALES.references))),
+    ]
+    return keys.selectExpr(f"stack({len(claims)}, {', '.join(claims)}) AS (space, number, text, holds)", "true AS new")

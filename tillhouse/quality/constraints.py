@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.concurrency import concurrently
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.operators.joins import join_summary
 from tillhouse.quality.verdict import Verdict
@@ -43,7 +43,8 @@ def primary_key_counts(warehouse: Warehouse, others: Mapping[str, DataFrame] | N
     keys = union_all(
         rows.selectExpr(f"'{name}' AS table_name", f"{rows.columns[0]} AS id") for name, rows in tables.items()
     )
-    no_rows = literal_frame(keys.sparkSession, ["table_name", "id", "count"], [(name, 0, 0) for name in tables])
+    schema = "table_name string, id bigint, count bigint"
+    no_rows = literal_frame(keys.sparkSession, schema, [(name, 0, 0) for name in tables])
     return (
         keys.groupBy("table_name", "id")
         .count()
@@ -156,7 +157,9 @@ CHECKS = (PRIMARY_KEYS, UNIQUE_KEYS, NOT_NULL, FOREIGN_KEYS, FACT_GRAIN)
 def check_warehouse(spark: SparkSession, data_dir: str) -> list[Verdict]:
     """The verdicts of all five checks."""
     warehouse = open_warehouse(spark, data_dir)
-    return concurrently(spark, [partial(check.verdict, warehouse) for check in CHECKS])
+    with side_by_side(spark) as start:
+        verdicts = [start(check.verdict, warehouse) for check in CHECKS]
+    return [verdict.result() for verdict in verdicts]
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:

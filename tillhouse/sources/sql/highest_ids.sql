@@ -1,0 +1,14 @@
+-- For each stored table, the highest id that it holds or that a reference to it names.
+SELECT
+    greatest(0, (SELECT max(member_id) FROM wh_lookups), (SELECT max(country_id) FROM wh_cities),
+        (SELECT max(greatest(pet_type_id, pet_breed_id)) FROM wh_customers),
+        (SELECT max(greatest(category_id, brand_id, material_id, size_id, color_id, pet_segment_id))
+         FROM wh_products)) AS lookups,
+    greatest(0, (SELECT max(city_id) FROM wh_cities), (SELECT max(city_id) FROM wh_stores)) AS cities,
+    greatest(0, max(customer_id), (SELECT max(customer_id) FROM wh_customers)) AS customers,
+    greatest(0, max(seller_id), (SELECT max(seller_id) FROM wh_sellers)) AS sellers,
+    greatest(0, max(product_id), (SELECT max(product_id) FROM wh_products)) AS products,
+    greatest(0, max(store_id), (SELECT max(store_id) FROM wh_stores)) AS stores,
+    greatest(0, max(supplier_id), (SELECT max(supplier_id) FROM wh_suppliers)) AS suppliers,
+    greatest(0, max(sales_fact_id)) AS sales
+FROM wh_sales

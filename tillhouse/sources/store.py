@@ -98,7 +98,9 @@ class TableStore:
     def read_part(self, load: str, table: str, schema: str) -> DataFrame:
         """The rows that `load` committed to `table`, published or not."""
         part = self._part(load, table)
-        return self.spark.read.schema(schema).parquet(part) if part else empty_frame(self.spark, schema)
+        if part is None:
+            raise FileNotFoundError(f"load {load} hasn't committed {table} in {self.root}")
+        return self.spark.read.schema(schema).parquet(part)
 
     def _pending(self, load: str, table: str) -> str:
         return f"{self.root}/_pending/{load}/{table}"
