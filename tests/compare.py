@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tests.tables import SCHEMAS
-from tillhouse.equivalent_sql import equivalent_sql
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
@@ -43,9 +42,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
             assert a == b or is_close, f"got {got}, expected {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """The same column names, types and rows as the SQL statement of that name gives."""
-    expected = duck(data_dir).sql(equivalent_sql(name))
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    """The same column names, types and rows as the SQL `statement` gives."""
+    expected = duck(data_dir).sql(statement)
     types = [str(kind).lower() for kind in expected.types]
     assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
     assert_same_rows(rows_of(result), expected.fetchall())

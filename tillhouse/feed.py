@@ -36,7 +36,7 @@ FIELD_TYPES = {
 }
 
 # The line number within a file and the stock level are staged, but no table takes them.
-UNLOADED_FIELDS = ("id", "product_quantity")
+LOADED_FIELDS = tuple(field for field in FIELDS if field not in ("id", "product_quantity"))
 
 
 def _starting_with(*prefixes: str) -> tuple[str, ...]:

@@ -1,0 +1,43 @@
+"""A screen for dependencies between all pairs of columns, in one pass that shuffles no rows."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def twin_agreement(rows: DataFrame) -> DataFrame:
+    """For each two text columns, by position: how often rows that are equal in the `first` are so in the `second`.
+
+    In each Arrow batch, a value's first two rows are *twins*. Of the `compared` twins, in which neither column
+    is null or empty, `agreeing` ones are equal in both. Every repeated value has one vote per batch, so a hot key
+    doesn't drown the others. The figures vary a little with the partitioning; they say where to count exactly.
+    """
+    width = len(rows.columns)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compared, agreeing = np.zeros((2, width, width), dtype=np.int64)
+        for batch in batches:
+            texts = (pc.if_else(pc.equal(text, ""), None, text) for text in batch.columns)
+            columns = [text.dictionary_encode().indices.fill_null(-1).to_numpy() for text in texts]
+            codes = np.stack(columns, axis=1)
+            for position, column in enumerate(columns):
+                order = np.argsort(column, kind="stable")
+                values, starts, counts = np.unique(column[order], return_index=True, return_counts=True)
+                starts = starts[(values >= 0) & (counts > 1)]
+                one, other = codes[order[starts]], codes[order[starts + 1]]
+                filled = (one >= 0) & (other >= 0)
+                compared[position] += filled.sum(axis=0)
+                agreeing[position] += (filled & (one == other)).sum(axis=0)
+        first, second = np.divmod(np.arange(width * width), width)
+        figures = {"first": first, "second": second, "compared": compared.ravel(), "agreeing": agreeing.ravel()}
+        yield pa.record_batch(figures)
+
+    return (
+        rows.mapInArrow(compare, "first bigint, second bigint, compared bigint, agreeing bigint")
+        .groupBy("first", "second")
+        .agg(F.sum("compared").alias("compared"), F.sum("agreeing").alias("agreeing"))
+    )

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.numbering import sort_into_slices
 
@@ -17,24 +16,21 @@ _SPREAD_STEPS = (
 )
 
 
-def cluster_by_z_order(
-    rows: DataFrame, folders: Sequence[str], first: str, second: str, tie_break: str, at_most: int | None = None
-) -> DataFrame:
+def cluster_by_z_order(rows: DataFrame, folders: Sequence[str], first: str, second: str, tie_break: str) -> DataFrame:
     """Partition and sort `rows` by `folders`, then along the Z-order curve of two id columns.
 
     Each file and page then covers a narrow range of both ids, so Parquet's min/max statistics skip most of
     them for a filter on either. `tie_break` lets a crowded folder or a hot pair of ids span several files.
+
+    Ids are grouped by their number of bits and aligned at the highest one. Both columns then count equally,
+    even if one has far more members, and no statistics have to be gathered first.
     """
-    halves = {}
-    for index, column in enumerate((first, second)):
-        halves[f"_high{index}"] = F.expr(f"shiftrightunsigned({column}, 32)")
-        halves[f"_low{index}"] = F.expr(f"{column} & {2**32 - 1}L")
-    spread = rows.withColumns(halves)
+    sizes = {f"_bits_of_{column}": f"int(log2({column}))" for column in (first, second)}
+    aligned = [f"bigint({column} / pow(2, {size} - 30))" for column, size in zip((first, second), sizes)]
+    spread = rows.selectExpr("*", *(f"{bits} AS {size}" for size, bits in sizes.items()))
+    spread = spread.selectExpr("*", f"{aligned[0]} AS _x", f"{aligned[1]} AS _y")
     for shift, mask in _SPREAD_STEPS:
-        spread = spread.withColumns(
-            {half: F.expr(f"({half} | shiftleft({half}, {shift})) & {mask}L") for half in halves}
-        )
-    curve = {f"_z_{part}": F.expr(f"shiftleft(_{part}0, 1) | _{part}1") for part in ("high", "low")}
-    order = [*folders, *curve, tie_break]
-    placed = spread.withColumns(curve).drop(*halves)
-    return sort_into_slices(placed, order, at_most).drop(*curve)
+        steps = [f"({axis} | shiftleft({axis}, {shift})) & {mask}L AS {axis}" for axis in ("_x", "_y")]
+        spread = spread.selectExpr("* EXCEPT (_x, _y)", *steps)
+    placed = spread.selectExpr("* EXCEPT (_x, _y)", "shiftleft(_x, 1) | _y AS _z")
+    return sort_into_slices(placed, [*folders, *sizes, "_z", tie_break]).drop(*sizes, "_z")

@@ -3,13 +3,25 @@
 In each step, every node merges into whichever of itself and its neighbours has the lowest hash. That removes
 a constant share of the nodes, so a chain of any length needs only logarithmically many steps. Steps are
 aggregates and equi-joins; no neighbourhood or component is ever gathered in one place.
+
+Like a partial aggregate, each task first follows the edges that it happens to hold, and takes all that they
+connect as neighbours. The fewer edges remain, the more steps that saves.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_summary
-from tillhouse.sources.workspace import checkpoint
+from tillhouse.sources.workspace import checkpoint, scratch_table
+
+# A task follows the edges of this many Arrow batches at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 100
 
 
 def clusters_by_token(holdings: DataFrame) -> DataFrame:
@@ -23,24 +35,20 @@ def clusters_by_token(holdings: DataFrame) -> DataFrame:
     firsts = held.groupBy("token").agg(F.min("node").alias("other"), F.max("node").alias("last"))
     edges = join_summary(held, firsts.where("other != last"), ["token"]).select("node", "other")
     nodes = holdings.select("node").distinct()
-    labelled = _relabel(nodes.withColumn("label", F.col("node")), "label", _component_labels(edges))
-    labelled = checkpoint(labelled)
+    labelled = checkpoint(_relabel(nodes.withColumn("label", F.col("node")), "label", _component_labels(edges)))
     clusters = labelled.groupBy("label").agg(F.min("node").alias("cluster"), F.count("*").alias("cluster_size"))
     return join_summary(labelled, clusters, ["label"]).drop("label")
 
 
 def _component_labels(edges: DataFrame) -> DataFrame:
     """For each node of an edge (`node`, `other`) to another, a `label`: some node of its component."""
-    edges = checkpoint(edges.where("node != other"))
+    edges = scratch_table(edges.where("node != other"))
     merges = []
     while not edges.isEmpty():
-        rank = f"xxhash64({len(merges)}, {{}})".format
-        best = f"if(({rank('other')}, other) < ({rank('node')}, node), other, node)"
-        ends = edges.selectExpr("explode(array(node, other)) AS end", f"{best} AS label")
-        merge = checkpoint(ends.groupBy("end").agg(F.expr(f"min_by(label, {rank('label')})")).toDF("node", "label"))
-        merged = _relabel(_relabel(edges, "node", merge), "other", merge).where("node != other")
-        edges = checkpoint(merged.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
-        merges.append(merge)
+        merges.append(scratch_table(_lowest_neighbours(edges, seed=len(merges))))
+        merged = _relabel(_relabel(edges, "node", merges[-1]), "other", merges[-1]).where("node != other")
+        merged = merged.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        edges = scratch_table(merged.distinct())
 
     # Composing from the last step back, every join is as small as the step it belongs to.
     labels = merges.pop() if merges else edges.toDF("node", "label")
@@ -49,7 +57,29 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `label` that it merges into."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            held = pa.Table.from_batches(some)
+            ends = [held.select([end, f"{end}_hash"]).rename_columns(["node", "hash"]) for end in ("node", "other")]
+            nodes = pa.concat_tables(ends).sort_by("hash")["node"].unique()
+            first, second = (pc.index_in(end["node"], nodes).to_numpy() for end in ends)
+            labels = np.arange(len(nodes))
+            while (labels[first] != labels[second]).any():
+                lower, higher = np.sort([labels[first], labels[second]], axis=0)
+                np.minimum.at(labels, higher, lower)
+                while (labels != labels[labels]).any():
+                    labels = labels[labels]
+            yield pa.record_batch({"node": nodes, "label": nodes.take(labels)})
+
+    hashed = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_hash" for end in edges.columns))
+    proposals = hashed.mapInArrow(follow, edges.toDF("node", "label").schema)
+    return proposals.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels, where they have one."""
-    joined = rows.join(labels.select("node", "label").toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
+    """Replace the nodes in `column` by their `labels` (`node`, `label`), where they have one."""
+    joined = rows.join(labels.toDF(column, "_label"), column, "left")
+    return joined.selectExpr(*(f"nvl(_label, {name}) AS {name}" if name == column else name for name in rows.columns))

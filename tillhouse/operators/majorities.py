@@ -1,6 +1,6 @@
-"""How often the commonest item of each group occurs, for many columns at once."""
+"""How often the commonest value of each group occurs, for many groupings and columns at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,53 +8,87 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.numbering import sort_into_slices
+from tillhouse.operators.salting import SALT, hot_keys, with_salt
 
-_COUNTS_SCHEMA = "family string, key string, place int, item bigint, filled bigint, commonest bigint"
+_GROUP = ["family", "key"]
+_SEPARATOR, _ESCAPE = "\x1f", "\x1b"
+_COUNTS_SCHEMA = "family string, key string, place bigint, item string, filled bigint, commonest bigint"
 
 
-def majority_counts(rows: DataFrame, tie_break: str) -> DataFrame:
-    """Totals by `family` and `place` over the groups (`family`, `key`) of `rows`.
+def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], unique: str) -> DataFrame:
+    """Group `rows` by each text column that is a key of `families`, and study the text columns listed for it.
 
-    Each row has an array of numbers, `items`, of one length per family. At each place of it, `filled` counts
-    the items that aren't null, and `commonest` those that equal the most frequent one of their group.
+    The result has a row for each `family` and `place` in its list. `filled` counts the rows in which neither column
+    is null or empty, and `commonest` those that have the most frequent value of their group.
 
-    A plain aggregate would shuffle one row per item, twice. Here whole rows are sorted by group, once, and
-    each Arrow batch totals the groups that lie inside it. Only the two groups at its edges may go on
-    elsewhere, as a hot key does over many tasks, so only their counts by item are left for Spark to merge.
+    A plain aggregate would shuffle one row per cell, twice. Here whole rows are sorted by group, once, and each
+    Arrow batch totals the groups that lie inside it. A group is *open* if it may go on elsewhere, because it is
+    salted or touches the batch's edge; only for those are the counts by value left for Spark to merge.
     """
+    packs = {tuple(columns): f"_pack_{family}" for family, columns in families.items()}
+    packed = rows.selectExpr(unique, *families, *(f"{_packed(columns)} AS {name}" for columns, name in packs.items()))
+    copies = ", ".join(f"'{family}', {family}, {packs[tuple(columns)]}" for family, columns in families.items())
+    grouped = packed.selectExpr(unique, f"stack({len(families)}, {copies}) AS (family, key, items)")
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def totalled(table: pa.Table, by: list[str], commonest: str) -> pa.Table:
-            figures = [("filled", "sum"), ("commonest", commonest)]
-            return table.group_by(by, use_threads=False).aggregate(figures).rename_columns([*by, "filled", "commonest"])
-
-        for batch in batches:
-            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("family", "key")))
-            # A group goes by the position of its first row.
-            is_first = np.append(True, changes.to_numpy(zero_copy_only=False))
-            groups = np.maximum.accumulate(np.where(is_first, np.arange(len(batch), dtype=np.int32), 0))
-            owners = pc.list_parent_indices(batch["items"]).to_numpy()
-            starts = batch["items"].offsets.to_numpy()
-            places = (np.arange(starts[0], starts[-1]) - starts[owners]).astype(np.int32)
-            cells = pa.table({"group": groups[owners], "place": places, "item": batch["items"].flatten()}).drop_null()
-            counts = cells.group_by(cells.column_names, use_threads=False).aggregate([([], "count_all")] * 2)
-            counts = counts.rename_columns([*cells.column_names, "filled", "commonest"])
-
-            at_edge = pc.is_in(counts["group"], pa.array(groups[[0, -1]]))
-            inner = totalled(counts.filter(pc.invert(at_edge)), ["group", "place"], "max")
-            inner = totalled(inner.append_column("family", batch["family"].take(inner["group"])), ["family", "place"], "sum")
-            edges = counts.filter(at_edge)
-            for name in ("family", "key"):
-                edges = edges.append_column(name, batch[name].take(edges["group"]))
-            both = pa.concat_tables([edges, inner], promote_options="default")
-            yield from both.select(["family", "key", "place", "item", "filled", "commonest"]).to_batches()
-
-    ordered = sort_into_slices(rows, ["family", "key", tie_break]).select("family", "key", "items")
-    # The totals of the inner groups have no key and no item, so they pass these steps like one more group.
-    counts = ordered.mapInArrow(count_batches, _COUNTS_SCHEMA)
+    keys = rows.unpivot([], list(families), *_GROUP).where("key != ''")
+    hot = hot_keys(keys, total=rows.select(F.count("*") * len(families)).scalar())
+    counts = _count_in_batches(
+        with_salt(grouped.where("key != ''"), hot, _GROUP, unique)
+        .repartition(*_GROUP, SALT)
+        .sortWithinPartitions("key", "family")
+        .selectExpr(*_GROUP, "items", f"{SALT} IS NOT NULL AS salted"),
+        width=max(map(len, families.values())),
+    )
+    # The totals of the closed groups have no key and no item, so they pass these steps like one more group.
     for by, merge in ((["key", "item"], F.sum), (["key"], F.max), ([], F.sum)):
         counts = counts.groupBy("family", "place", *by).agg(
             F.sum("filled").alias("filled"), merge("commonest").alias("commonest")
         )
     return counts
+
+
+def _packed(columns: Sequence[str]) -> str:
+    """The columns as one text, which is far cheaper to copy than an array. Escaping keeps all values distinct."""
+    escaped = f"replace(replace(value, '{_ESCAPE}', '{_ESCAPE}0'), '{_SEPARATOR}', '{_ESCAPE}1')"
+    return f"array_join(transform(array({', '.join(columns)}), value -> {escaped}), '{_SEPARATOR}', '')"
+
+
+def _count_in_batches(ordered: DataFrame, width: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A group goes by the position of its first row.
+            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("family", "key")))
+            is_first = np.append(True, changes.to_numpy(zero_copy_only=False))
+            groups = np.maximum.accumulate(np.where(is_first, np.arange(len(batch)), 0))
+            is_open = batch["salted"].to_numpy(zero_copy_only=False) | np.isin(groups, groups[[0, -1]])
+
+            # One number stands for a cell's group, place and value, so that a single sort counts them all.
+            lists = pc.split_pattern(batch["items"], _SEPARATOR)
+            owners, starts = pc.list_parent_indices(lists).to_numpy(), lists.offsets.to_numpy()
+            slots = groups[owners] * width + np.arange(len(owners)) - starts[owners]
+            items = lists.flatten().dictionary_encode()
+            codes, values = items.indices.to_numpy(), len(items.dictionary)
+            is_filled = codes != pc.index(items.dictionary, "").as_py()
+            cells, counts = np.unique((slots * values + codes)[is_filled], return_counts=True)
+            slots, codes = np.divmod(cells, values)
+            group, place = np.divmod(slots, width)
+
+            kept = is_open[group]
+            family, key = (batch[name].take(group[kept]) for name in ("family", "key"))
+            names = ["family", "key", "place", "item", "filled", "commonest"]
+            item = items.dictionary.take(codes[kept])
+            yield pa.record_batch([family, key, place[kept], item, counts[kept], counts[kept]], names)
+
+            first = np.flatnonzero(np.diff(slots, prepend=-1))
+            by_group = {
+                "family": batch["family"].take(group[first]),
+                "place": place[first],
+                "filled": np.add.reduceat(counts, first),
+                "commonest": np.maximum.reduceat(counts, first),
+            }
+            closed = pa.table(by_group).filter(~kept[first]).group_by(["family", "place"], use_threads=False)
+            family, place, filled, commonest = closed.aggregate([("filled", "sum"), ("commonest", "sum")]).columns
+            nothing = pa.nulls(len(family), family.type)
+            yield from pa.table([family, nothing, place, nothing, filled, commonest], names).to_batches()
+
+    return ordered.mapInArrow(count, _COUNTS_SCHEMA)

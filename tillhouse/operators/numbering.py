@@ -18,19 +18,13 @@ from tillhouse.sources.workspace import checkpoint
 SLICE = "_slice"
 _PLACE = "_place"
 
-# Rows that are known to be no more than this make a single slice, which saves sampling them for cut points.
-ONE_SLICE = 200_000
 
+def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort `rows` into partitions of about equal size. Unlike `orderBy`, this is never optimized away."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-def sort_into_slices(rows: DataFrame, order: Sequence[Column | str], at_most: int | None = None) -> DataFrame:
-    """Sort `rows` into partitions of about equal size. `at_most` is a proven bound on their number, if any."""
-    slices = [1] if at_most is not None and at_most <= ONE_SLICE else []
-    return rows.repartitionByRange(*slices, *order).sortWithinPartitions(*order)
 
-
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, within: str | None = None, at_most: int | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, within: str | None = None) -> DataFrame:
     """Add `name`, counting from 1 without gaps in `order`, which must be unique.
 
     With `within`, a text column that has only a handful of values, each value is numbered separately. Only
@@ -39,11 +33,12 @@ def number_rows(
     groups = [within] if within else []
     # Spark samples the cut points anew for every plan. The checkpoint pins them, also if an executor is lost.
     placed = checkpoint(
-        sort_into_slices(rows, [*groups, *order], at_most).selectExpr(
+        sort_into_slices(rows, [*groups, *order]).selectExpr(
             "*", f"spark_partition_id() AS {SLICE}", f"monotonically_increasing_id() AS {_PLACE}"
         )
     )
     if not within and placed.rdd.getNumPartitions() <= 1:
+        # Adaptive execution found the rows few enough for one slice, so there is nothing to shift.
         return placed.selectExpr(*rows.columns, f"{_PLACE} + 1 AS {name}")
     spans = placed.groupBy(SLICE, *groups).agg(F.min(_PLACE).alias("start"), F.count("*").alias("size"))
     spans = sorted(spans.collect(), key=lambda span: span["start"])

@@ -4,13 +4,17 @@ Each job writes to `out_dir`, or to a new folder under `spark.checkpoint.dir`, a
 the written tables. Ids are dense and follow the natural key, so every run gives the same ones.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import DIMENSIONS, PET_LOOKUPS, PRODUCT_LOOKUPS, ROLES, UNKNOWN
 from tillhouse.operators.frames import literal_frame, union_all
+from tillhouse.operators.id_sets import describe_ids
 from tillhouse.plans.load import WarehouseLoad
-from tillhouse.plans.staging import stage_contents
+from tillhouse.plans.staging import stage_contents, stage_paths
 from tillhouse.quality.validation import REJECTS
 from tillhouse.reports.wide import sales_with_natural_keys, widen_sales
 from tillhouse.sources.inputs import STAGING, STAGING_SCHEMA, read_input, read_staging
@@ -27,6 +31,27 @@ def build_warehouse(
     return WarehouseLoad(store, read_staging(spark, data_dir), roles or ROLES).run(strict)
 
 
+def load_new_staging(store: TableStore, strict: bool = False) -> None:
+    """Load the deliveries in the store's staging table that aren't loaded yet, in the order they were staged."""
+    waiting = {
+        f"rows-of-{delivery}": store.read_part(delivery, STAGING, STAGING_SCHEMA)
+        for delivery in store.loads_of(STAGING)
+        if not store.is_finished(f"rows-of-{delivery}")
+    }
+    names = list(waiting)
+    if len(names) > 1:
+        names.sort(key=lambda name: describe_ids(waiting[name], "row_id").lowest or math.inf)
+    for name in names:
+        WarehouseLoad(store, waiting[name], name=name).run(strict)
+
+
+def load_csv_files(store: TableStore, paths: Sequence[str], strict: bool = False) -> Warehouse:
+    """The whole load for files on disk: stage those at `paths` that are new, and add them to the 17 tables."""
+    stage_paths(store, paths)
+    load_new_staging(store, strict)
+    return published_warehouse(store)
+
+
 def table_sizes(store: TableStore) -> DataFrame:
     """The number of rows in staging, the rejects and each table of the model; for the fact also its revenue."""
     names = [STAGING, REJECTS, *(table.name for table in published_warehouse(store).layout.tables())]
@@ -51,7 +76,7 @@ def csv_to_warehouse_load(
     """
     store = TableStore(spark, output_folder(spark, out_dir, "warehouse"))
     stage_contents(store, read_input(spark, data_dir, "feed_files"))
-    WarehouseLoad(store, store.read(STAGING, STAGING_SCHEMA)).run(strict)
+    load_new_staging(store, strict)
     return table_sizes(store)
 
 

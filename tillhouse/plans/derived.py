@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feed import BUSINESS_IDS, FIELDS, UNLOADED_FIELDS
+from tillhouse.feed import BUSINESS_IDS, FIELD_TYPES, LOADED_FIELDS
 from tillhouse.functions.keys import store_key, supplier_key
 from tillhouse.functions.parsing import cleaned, is_loadable, typed
 from tillhouse.operators.frames import select_once
@@ -18,9 +18,11 @@ def typed_rows(staged: DataFrame) -> DataFrame:
 
     Unreadable values become null; no defaults are filled in.
     """
-    fields = [typed(field).alias(field) for field in FIELDS if field not in UNLOADED_FIELDS]
-    keys = [store_key().alias("store_key"), supplier_key().alias("supplier_key")]
-    return staged.select("row_id", *fields, *keys).withColumn("loadable", is_loadable())
+    keys = {"store_key": store_key(), "supplier_key": supplier_key()}
+    parsed = staged.withColumns({field: typed(field) for field in FIELD_TYPES} | keys)
+    # In one step, all fields would make a generated method too long for the JVM to compile.
+    judged = select_once(parsed, ["row_id", *LOADED_FIELDS, *keys], {"loadable": is_loadable()})
+    return judged.withColumns({field: cleaned(field) for field in LOADED_FIELDS if field not in FIELD_TYPES})
 
 
 def typed_sales_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

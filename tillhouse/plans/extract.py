@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feed import SALE_FIELDS
+from tillhouse.feed import SALE_FIELDS, STORE_FIELDS, SUPPLIER_FIELDS
 from tillhouse.functions.keys import date_key, store_key, supplier_key
 from tillhouse.functions.parsing import cleaned, is_loadable, typed
 from tillhouse.model import LOOKUPS, TABLES
@@ -19,12 +19,7 @@ from tillhouse.operators.frames import literal_frame, select_once
 
 BATCH = "batch_id"
 _STORE_PLACE = ("store_city", "store_state", "store_country")
-
-
-def natural_key(role: str) -> Column:
-    """A raw row's key for a customer, seller, product, store or supplier; null if its id is unreadable."""
-    hashed = {"stores": store_key, "suppliers": supplier_key}
-    return hashed[role]() if role in hashed else typed(TABLES[role].attributes[1].field)
+_HASHED = {"stores": (STORE_FIELDS, store_key), "suppliers": (SUPPLIER_FIELDS, supplier_key)}
 
 
 def _batch(staged: DataFrame) -> Column:
@@ -71,18 +66,17 @@ def cities(staged: DataFrame) -> DataFrame:
 
 def dates(staged: DataFrame) -> DataFrame:
     """A calendar row for each readable sale date. The id is the date itself, as yyyymmdd."""
-    days = staged.select(typed("sale_date").alias("full_date"), _batch(staged))
-    return select_once(
-        _first_offered(days, "full_date"),
-        ["full_date", BATCH],
+    spellings = _first_offered(staged.select("sale_date", _batch(staged)), "sale_date")
+    days = select_once(spellings, [BATCH], {"full_date": typed("sale_date")}).where("full_date IS NOT NULL")
+    return _first_offered(days, "full_date").withColumns(
         {
             "date_id": date_key("full_date"),
             "year": F.year("full_date"),
             "quarter": F.quarter("full_date"),
             "month": F.month("full_date"),
             "day_of_month": F.dayofmonth("full_date"),
-        },
-    ).where("date_id IS NOT NULL")
+        }
+    )
 
 
 def entities(staged: DataFrame, role: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -99,9 +93,17 @@ def entities(staged: DataFrame, role: str, columns: Sequence[str] | None = None)
         fields += _STORE_PLACE
         values += _place(*_STORE_PLACE)
 
-    keyed = select_once(staged, ["row_id", *fields], {key: natural_key(role), BATCH: _batch(staged)})
     order = [BATCH, "row_id"] if BATCH in staged.columns else ["row_id"]
-    return first_row_per_key(keyed.where(f"{key} IS NOT NULL"), [key], order).select(key, *values, BATCH)
+    if role in _HASHED:
+        # Rows with equal fields have equal keys, so the hash is computed once per description, not per row.
+        hashed_fields, hashed_key = _HASHED[role]
+        described = staged.selectExpr(*order, *(f"trim({field}) AS {field}" for field in hashed_fields))
+        descriptions = described.groupBy(*order[:-1], *hashed_fields).agg(F.expr("min(row_id) AS row_id"))
+        keyed = descriptions.withColumns({key: hashed_key(), BATCH: _batch(staged)})
+    else:
+        ids = {key: typed(table.attributes[1].field), BATCH: _batch(staged)}
+        keyed = select_once(staged, ["row_id", *fields], ids).where(f"{key} IS NOT NULL")
+    return first_row_per_key(keyed, [key], order).select(key, *values, BATCH)
 
 
 def members(staged: DataFrame, role: str) -> DataFrame:

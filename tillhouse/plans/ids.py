@@ -19,13 +19,20 @@ MARKS_SCHEMA = "table_name string, highest_id bigint"
 
 
 def ids_in_use(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
-    """Marks for `tables`, one for each column of the warehouse that holds ids of one of them."""
-    maxima = []
+    """A mark for each of `tables`, from all columns of the warehouse that hold its ids."""
+    highest_in_row = []
     for table in warehouse.layout.tables():
-        targets = {table.id: table} | {each.name: warehouse.layout.by_role[each.parent] for each in table.references}
-        if marks := [f"('{target.name}', max({column}))" for column, target in targets.items() if target in tables]:
-            maxima.append(warehouse.read(table).selectExpr(f"array({', '.join(marks)}) AS marks"))
-    return union_all(maxima).selectExpr("inline(marks) AS (table_name, highest_id)")
+        holders = {target.name: [table.id] if target == table else [] for target in tables}
+        for reference in table.references:
+            target = warehouse.layout.by_role[reference.parent]
+            # A date's id is the date itself, so the calendar has no ids to keep clear of.
+            if target in tables and reference.parent != "dates":
+                holders[target.name].append(reference.name)
+        if any(holders.values()):
+            columns = [f"array_max(array({', '.join(['0L', *held])})) AS {name}" for name, held in holders.items()]
+            highest_in_row.append(warehouse.read(table).selectExpr(*columns))
+    highest = union_all(highest_in_row).selectExpr(*(f"max({table.name}) AS {table.name}" for table in tables))
+    return highest.unpivot([], None, "table_name", "highest_id")
 
 
 def highest_ids(store: TableStore, tables: Sequence[Table], without_load: str) -> dict[str, int]:

@@ -1,8 +1,10 @@
 """The warehouse load. A first load, a later merge and a micro-batch of a stream are all this one job."""
 
+import logging
 import zlib
 from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import Future
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,12 @@ from tillhouse.quality.audit import audit_load
 from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA, rejected_rows, strict_verdict
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse, published_warehouse
+from tillhouse.sources.workspace import checkpoint
+
+log = logging.getLogger(__name__)
+
+# A load of at most this many rows may broadcast its keys, to spare a much larger stored table the shuffle.
+SMALL_LOAD = 1_000_000
 
 _LABEL = ("lookup_name", "label")
 
@@ -46,8 +54,8 @@ class WarehouseLoad:
     """Adds to the warehouse in `store` the members and sales of `staged` that it lacks.
 
     Stored rows never change, and new ones are numbered above them. Each table is committed on its own,
-    parents first, and nothing is published before the audit has passed. A load is known by the row ids it
-    covers: run again on the same rows, it keeps what is committed and does only the rest.
+    parents first, and nothing is published before the audit has passed. A load is known by its `name`, or else
+    by the row ids it covers: run again, it keeps what is committed and does only the rest.
 
     If `staged` has a `batch_id`, the result is that of loading its batches one by one in ascending order,
     though the stored tables are read only once. Each new row then records the batch that added it.
@@ -57,18 +65,23 @@ class WarehouseLoad:
     """
 
     def __init__(
-        self, store: TableStore, staged: DataFrame, roles: Iterable[str] = ROLES, redelivered: bool = False
+        self,
+        store: TableStore,
+        staged: DataFrame,
+        roles: Iterable[str] = ROLES,
+        redelivered: bool = False,
+        name: str | None = None,
     ):
         self.store = store
         self.staged = staged
         self.roles = with_parents(roles)
         self.redelivered = redelivered
         self.row_ids = describe_ids(staged, "row_id")
-        self.name = f"rows-{self.row_ids.digest}-{zlib.crc32(' '.join(self.roles).encode()):08x}"
+        self.name = name or f"rows-{self.row_ids.digest}-{zlib.crc32(' '.join(self.roles).encode()):08x}"
         self.stored = published_warehouse(store, without_load=self.name)
         self.layout = self.stored.layout
         self.tables = self.layout.tables(self.roles)
-        self.added = Warehouse(self.layout, lambda table: store.read_part(self.name, table.name, table.schema))
+        self.added = self._own_parts()
         self.highest_ids = highest_ids(store, self.tables, without_load=self.name)
 
     def run(self, strict: bool = False) -> Warehouse:
@@ -77,7 +90,9 @@ class WarehouseLoad:
         Rows that can't become sales go to the reject table. With `strict`, any invalid value raises instead,
         before anything is written.
         """
-        if not self.store.is_finished(self.name):
+        if self.store.is_finished(self.name):
+            log.info("%s was finished before", self.name)
+        else:
             if strict:
                 strict_verdict(self.staged).require()
             self.commit()
@@ -94,7 +109,7 @@ class WarehouseLoad:
         lookups = [role for role in due if role in LOOKUPS]
         with side_by_side(self.store.spark) as start:
             writes = dict.fromkeys(lookups, start(self._commit_lookups, lookups)) if lookups else {}
-            for role in due[len(lookups):]:
+            for role in due[len(lookups) :]:
                 parents = [writes[parent] for parent in parents_of(role) if parent in writes]
                 writes[role] = start(self._commit_sales if role == "sales" else self._commit_members, role, parents)
             if "sales" in roles and "sales" in self.roles:
@@ -108,6 +123,11 @@ class WarehouseLoad:
         self.store.commit(self.name, MARKS, marks)
         rejects = [REJECTS] if "sales" in self.roles else []
         self.store.publish(self.name, [MARKS, *(table.name for table in self.tables), *rejects])
+        # Publishing has moved the files.
+        self.added = self._own_parts()
+
+    def _own_parts(self) -> Warehouse:
+        return Warehouse(self.layout, cache(lambda table: self.store.read_part(self.name, table.name, table.schema)))
 
     def _is_committed(self, role: str) -> bool:
         return self.store.is_committed(self.name, self.layout.by_role[role].name)
@@ -115,46 +135,54 @@ class WarehouseLoad:
     def _commit_lookups(self, lookups: Sequence[str]) -> None:
         """Find and number the absent labels of all `lookups` together. A default member comes first."""
         tables = self.layout.tables(lookups)
-        stored = union_all(
-            self.stored.read(table).select(self.stored.role_column(table), table.columns[-1]).toDF(*_LABEL)
-            for table in tables
-        )
-        absent = insert_if_absent(extract.labels(self.staged, lookups), stored, _LABEL)
-        is_default = F.col("lookup_name").isin(*PRODUCT_LOOKUPS) & (F.col("label") == UNKNOWN)
-        order = [BATCH, "lookup_name", ~is_default, "label"]
-        labels = number_rows(absent, order, "number", within="lookup_name" if len(tables) > 1 else None)
+        labels = extract.labels(self.staged, lookups)
+        if stored := [self.stored.labels(table) for table in tables if self.stored.holds(table)]:
+            labels = insert_if_absent(labels, union_all(stored), _LABEL)
+        is_other = F.expr(f"NOT (lookup_name IN {PRODUCT_LOOKUPS} AND label = '{UNKNOWN}')")
+        order = [BATCH, "lookup_name", is_other, "label"]
+        labels = number_rows(labels, order, "number", within="lookup_name" if len(tables) > 1 else None)
+
+        def commit_own(table: Table) -> None:
+            own = labels.where(F.col("lookup_name").isin(self.layout.roles_of(table)))
+            self._commit_table(table, own.withColumnRenamed("label", table.columns[-1]))
+
         with side_by_side(self.store.spark) as start:
             for table in tables:
-                own = labels.where(F.col("lookup_name").isin(self.layout.roles_of(table)))
-                start(self._commit_table, table, own.withColumnRenamed("label", table.columns[-1]))
+                start(commit_own, table)
 
     def _commit_members(self, role: str, parents: Sequence[Future]) -> None:
         """Add the absent members of `role`, numbered by natural key. Dates bring their ids along."""
-        key = match_columns(role)
-        stored = self.stored.resolved(role) if role == "cities" else self.stored[role]
-        members = insert_if_absent(extract.members(self.staged, role), stored, key)
+        table, key = self.layout.by_role[role], match_columns(role)
+        members = extract.members(self.staged, role)
+        if self.stored.holds(table):
+            members = insert_if_absent(members, self._stored_members(role, named_by=members), key)
         if role != "dates":
-            # A row offers two cities, and one member of any other dimension.
-            members = number_rows(members, [BATCH, *key], "number", at_most=2 * self.row_ids.count)
-        self._commit_table(self.layout.by_role[role], self._link(members, parents_of(role), after=parents))
+            members = number_rows(members, [BATCH, *key], "number")
+        self._commit_table(table, self._link(members, parents_of(role), after=parents))
 
     def _commit_sales(self, role: str, parents: Sequence[Future]) -> None:
+        """Add the absent sales, by month and within it by customer and product.
+
+        The text is parsed while the dimensions are being built, and only once, though the sort samples its input.
+        """
+        table = self.layout.by_role[role]
         sales = extract.sales(self.staged).drop(*match_columns("cities"))
-        sales = self._number_sales(self._not_yet_in(self.stored[role], sales, "source_row_id"))
+        sales = self._number_sales(self._not_yet_in(table.name, table.schema, sales, "source_row_id"))
         linked = self._link(sales, _FACT_JOINS, after=parents).withColumn("month", F.expr("date_id DIV 100"))
-        clustered = cluster_by_z_order(
-            linked, ["month"], "customer_id", "product_id", "source_row_id", at_most=self.row_ids.count
-        )
-        self._commit_table(self.layout.by_role[role], clustered)
+        self._commit_table(table, cluster_by_z_order(linked, ["month"], "customer_id", "product_id", "source_row_id"))
 
     def _commit_rejects(self) -> None:
-        stored = self.store.read(REJECTS, REJECTS_SCHEMA, without_load=self.name)
-        self.store.commit(self.name, REJECTS, self._not_yet_in(stored, rejected_rows(self.staged), "row_id"))
+        rejects = self._not_yet_in(REJECTS, REJECTS_SCHEMA, rejected_rows(self.staged), "row_id")
+        self.store.commit(self.name, REJECTS, rejects)
 
-    def _not_yet_in(self, stored: DataFrame, rows: DataFrame, row_id: str) -> DataFrame:
+    def _not_yet_in(self, table: str, schema: str, rows: DataFrame, row_id: str) -> DataFrame:
         """Each of `rows` once, unless its row id is stored. Files outside this load's id range are skipped."""
+        rows = rows.distinct() if self.redelivered else rows
+        if not self.store.holds(table):
+            return rows
+        stored = self.store.read(table, schema, without_load=self.name)
         in_range = stored.where(F.col(row_id).between(self.row_ids.lowest, self.row_ids.highest))
-        return insert_if_absent(rows.distinct() if self.redelivered else rows, in_range, [row_id])
+        return insert_if_absent(rows, in_range, [row_id])
 
     def _number_sales(self, sales: DataFrame) -> DataFrame:
         """Row ids are unique already, so shifting them numbers the sales without a sort.
@@ -163,9 +191,27 @@ class WarehouseLoad:
         """
         remaining = _LARGEST_ID - self.highest_ids[self.layout.by_role["sales"].name]
         if self.row_ids.highest - self.row_ids.lowest < remaining * _SPARE_ID_SHARE:
-            return sales.withColumn("number", F.col("source_row_id") - self.row_ids.lowest + 1)
+            return checkpoint(sales.withColumn("number", F.col("source_row_id") - self.row_ids.lowest + 1))
         return number_rows(sales, ["source_row_id"], "number")
 
+    def _stored_members(self, role: str, named_by: DataFrame) -> DataFrame:
+        """The stored members of `role` with their `match_columns`; at least those that `named_by` names.
+
+        A small load into a large table picks its members out during the scan, so the table is never shuffled.
+        """
+        stored = self.stored.resolved(role) if role == "cities" else self.stored[role]
+        is_large = role != "dates" and self.highest_ids[self.layout.by_role[role].name] > SMALL_LOAD
+        if is_large and self.row_ids.count <= SMALL_LOAD:
+            key = match_columns(role)
+            return stored.join(F.broadcast(named_by.select(key)), key, "left_semi")
+        return stored
+
+    def _added_members(self, role: str) -> DataFrame:
+        """The members that this load committed to `role`, with their `match_columns`."""
+        if role != "cities":
+            return self.added[role]
+        return self.added[role].join(self.stored["country"].union(self.added["country"]), "country_id")
+
     def _link(self, rows: DataFrame, parents: Iterable[str], after: Iterable[Future]) -> DataFrame:
         """Add the id of each parent, once those are written; of a member that is stored twice, the lower one.
 
@@ -174,18 +220,16 @@ class WarehouseLoad:
         """
         for write in after:
             write.result()
+        linked = rows
         for parent in parents:
             key, id_name = match_columns(parent), id_column(parent)
-            stored, added = self.stored[parent], self.added[parent]
-            if parent == "cities":
-                countries = self.stored["country"].union(self.added["country"])
-                stored, added = stored.join(countries, "country_id"), added.join(countries, "country_id")
-            ids = stored.groupBy(*key).agg(F.min(id_name).alias(id_name)).union(added.select(*key, id_name))
-            rows = rows.join(ids, key, "left")
-        return rows
+            ids = self._added_members(parent).selectExpr(*key, id_name)
+            if self.stored.holds(self.layout.by_role[parent]):
+                ids = ids.union(self._stored_members(parent, named_by=rows).groupBy(key).min(id_name))
+            linked = linked.join(ids, key, "left")
+        return linked
 
     def _commit_table(self, table: Table, rows: DataFrame) -> None:
-        if "number" in rows.columns:
-            rows = rows.withColumn(table.id, F.col("number") + self.highest_ids[table.name])
+        ids = f"number + {self.highest_ids[table.name]}L AS {table.id}" if "number" in rows.columns else table.id
         lineage = [BATCH] if BATCH in self.staged.columns else []
-        self.store.commit(self.name, table.name, rows.select(*table.columns, *lineage))
+        self.store.commit(self.name, table.name, rows.selectExpr(ids, *table.columns[1:], *lineage))

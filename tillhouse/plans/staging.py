@@ -11,10 +11,10 @@ from tillhouse.operators.id_sets import describe_ids
 from tillhouse.operators.joins import insert_if_absent
 from tillhouse.operators.numbering import number_rows, total_before
 from tillhouse.quality.files import REFUSALS, inspect_files
-from tillhouse.sources.csv import list_files, parse_records, records_of_contents, records_of_paths
+from tillhouse.sources.csv import WHOLE_FILE_BYTES, list_files, parse_records, records_of_contents, records_of_paths
 from tillhouse.sources.inputs import STAGING, read_input
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.workspace import output_folder
+from tillhouse.sources.workspace import output_folder, scratch_table
 
 STAGED_SCHEMA = f"file_id bigint, record_no bigint, row_id bigint, {TEXT_SCHEMA}"
 
@@ -36,7 +36,7 @@ def stage_contents(store: TableStore, files: DataFrame) -> None:
     _stage(store, describe_ids(files, "file_id").digest, new_files, records_of_contents(new_files))
 
 
-def stage_paths(store: TableStore, paths: Sequence[str]) -> None:
+def stage_paths(store: TableStore, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
     """Stage the files at `paths` whose path the store hasn't seen, in natural order: a.csv, a (2).csv, ..."""
     listed = list_files(store.spark, paths)
     digest = describe_ids(listed.select(F.xxhash64("file_name").alias("name")), "name").digest
@@ -45,10 +45,10 @@ def stage_paths(store: TableStore, paths: Sequence[str]) -> None:
     padded = F.regexp_replace(F.regexp_replace(stem, r"(\d+)", "0" * 20 + "$1"), r"0*(\d{20})", "$1")
     ledger = _ledger(store)
     last_id = ledger.select(F.zeroifnull(F.max("file_id"))).scalar()
-    files = number_rows(insert_if_absent(listed, ledger, ["file_name"]), [padded, "file_name"], "number").select(
-        (F.col("number") + last_id).alias("file_id"), "file_name", F.lit(None).cast("string").alias("content")
-    )
-    _stage(store, digest, files, records_of_paths(files.drop("content"), paths))
+    numbered = number_rows(insert_if_absent(listed, ledger, ["file_name"]), [padded, "file_name"], "number")
+    files = scratch_table(numbered.withColumn("file_id", F.col("number") + last_id))
+    records = records_of_paths(files, paths, whole_file_bytes)
+    _stage(store, digest, files.withColumn("content", F.lit(None).cast("string")), records)
 
 
 def _ledger(store: TableStore) -> DataFrame:

@@ -15,6 +15,11 @@ from tillhouse.operators.frames import union_all
 _SCANS = 7
 
 
+def trimmed_fields(rows: DataFrame, *keep: str) -> DataFrame:
+    """The columns `keep`, then all fields without their outer spaces. A missing value is null or empty."""
+    return rows.selectExpr(*keep, *(f"trim({field}) AS {field}" for field in FIELDS))
+
+
 def raw_cells(rows: DataFrame, *keep: str, scans: int = _SCANS) -> DataFrame:
     """A row (`keep`, `field`, `raw`) for each field of each row. `rows` is computed `scans` times."""
     cells = [f"{position}, {field}" for position, field in enumerate(FIELDS)]

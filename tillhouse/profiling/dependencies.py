@@ -10,6 +10,7 @@ from tillhouse.feed import BUSINESS_IDS, FIELDS, STORE_FIELDS, SUPPLIER_FIELDS
 from tillhouse.functions.parsing import cleaned
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.majorities import majority_counts
+from tillhouse.profiling.cells import trimmed_fields
 from tillhouse.sources.inputs import read_staging
 from tillhouse.sources.workspace import checkpoint
 
@@ -27,24 +28,8 @@ def dependency_strengths(staged: DataFrame, dependents: Mapping[str, Sequence[st
 
     Of the `checked_rows`, in which both are filled, `violating_rows` would have to go for each value of the
     determinant to keep one value of the dependent. `strength` is the share that may stay.
-
-    Dependents are compared by a 64-bit hash of their whole text. Hashes meet only within one value of the
-    determinant, so that even 10^11 rows leave a chance below 1 in 100,000 that any count is off.
     """
-    hashed = {field: f"_hash_of_{field}" for others in dependents.values() for field in others}
-    narrow = checkpoint(
-        staged.selectExpr(
-            "row_id",
-            *(f"nullif(trim({field}), '') AS {field}" for field in dependents),
-            *(f"nullif(xxhash64(trim(nvl({field}, ''))), xxhash64('')) AS {name}" for field, name in hashed.items()),
-        )
-    )
-    copies = ", ".join(
-        f"'{determinant}', {determinant}, array({', '.join(hashed[field] for field in others)})"
-        for determinant, others in dependents.items()
-    )
-    grouped = narrow.selectExpr("row_id", f"stack({len(dependents)}, {copies}) AS (family, key, items)")
-    figures = majority_counts(grouped.where("key IS NOT NULL"), tie_break="row_id")
+    figures = majority_counts(trimmed_fields(staged, "row_id"), dependents, unique="row_id")
     pairs = [(family, place, field) for family, others in dependents.items() for place, field in enumerate(others)]
     return (
         literal_frame(staged.sparkSession, "family string, place int, dependent string", pairs)
@@ -61,8 +46,8 @@ def dependency_strengths(staged: DataFrame, dependents: Mapping[str, Sequence[st
 
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each of six candidate keys determines every other field, to assign the fields to entities."""
-    dependents = {key: [field for field in FIELDS if field != key] for key in CANDIDATE_KEYS}
-    return dependency_strengths(read_staging(spark, data_dir), dependents)
+    strengths = dependency_strengths(read_staging(spark, data_dir), dict.fromkeys(CANDIDATE_KEYS, FIELDS))
+    return strengths.where("determinant != dependent")
 
 
 def minimal_attribute_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.model import ROLES, SALES, Table
+from tillhouse.model import ROLES, Table
 from tillhouse.operators.frames import union_all
 from tillhouse.quality.verdict import Verdict
 from tillhouse.sources.warehouse import Warehouse
@@ -35,8 +35,8 @@ class Audit:
 def audit_load(added: Warehouse, stored: Warehouse, tables: Sequence[Table]) -> Audit:
     """Audit the rows that a load has `added` to `tables`. One row per space is collected."""
     parents = stored.layout.tables(reference.parent for table in tables for reference in table.references)
-    claims = _claims_of_new_rows(union_all(_keys(added, table) for table in tables))
-    for table in parents:
+    claims = union_all(_claims_of_new_rows(added, table) for table in tables)
+    for table in filter(stored.holds, parents):
         ids = stored.read(table).selectExpr(_id_space(stored, table), table.id, "NULL", "true", "false")
         claims = claims.union(ids)
 
@@ -83,37 +83,23 @@ def _id_space(warehouse: Warehouse, table: Table) -> str:
     roles = warehouse.layout.roles_of(table)
     if len(roles) == 1:
         return str(_ID_SPACE[roles[0]])
-    return f"CASE lookup_name {' '.join(f"WHEN '{role}' THEN {_ID_SPACE[role]}" for role in roles)} END"
+    cases = " ".join(f"WHEN '{role}' THEN {_ID_SPACE[role]}" for role in roles)
+    return f"CASE lookup_name {cases} END"
 
 
-def _keys(added: Warehouse, table: Table) -> DataFrame:
-    """What the audit needs of each row, in a shape that all tables share."""
+def _claims_of_new_rows(added: Warehouse, table: Table) -> DataFrame:
+    """A row for each key, a `number` or a `text`, that a new row `holds` or else needs another row to hold."""
     types = {attribute.name: attribute.type for attribute in table.attributes}
-    key = ", ".join(table.natural_key)
-    number, text = "NULL", key if len(table.natural_key) == 1 else f"to_json(struct({key}))"
-    if types.get(key) == "bigint":
-        number, text = key, "NULL"
+    space, key = _id_space(added, table), ", ".join(table.natural_key)
+    key_as_text = f"string({key})" if key in types else f"to_json(struct({key}))"
+    natural_key = f"{key}, NULL" if types.get(key) == "bigint" else f"NULL, {key_as_text}"
     lacking = " ".join(f"WHEN {column} IS NULL THEN '{column}'" for column in (table.id, *table.required))
-    links = [(_ID_SPACE[each.parent], each.name) for each in table.references]
-    links += [("NULL", "NULL")] * (len(SALES.references) - len(links))
-    return added.read(table).selectExpr(
-        f"{_id_space(added, table)} AS space",
-        f"{table.id} AS id",
-        f"bigint({number}) AS key_number",
-        f"string({text}) AS key_text",
-        f"CASE {lacking} END AS lacking",
-        *(f"int({space}) AS space_{place}" for place, (space, _) in enumerate(links)),
-        *(f"bigint({column}) AS id_{place}" for place, (_, column) in enumerate(links)),
-    )
-
-
-def _claims_of_new_rows(keys: DataFrame) -> DataFrame:
-    """A row for each key that a new row `holds`, or needs another row to hold."""
     claims = [
-        "space, id, NULL, true",
-        "space + 1, key_number, key_text, true",
+        f"{space}, {table.id}, NULL, true",
+        f"{space} + 1, {natural_key}, true",
         # No row holds the name of a column, so a null in a required one shows like a broken reference.
-        "space + 2, NULL, lacking, false",
-        *(f"space_{place}, id_{place}, NULL, false" for place in range(len(SALES.references))),
+        f"{space} + 2, NULL, CASE {lacking} END, false",
+        *(f"{_ID_SPACE[reference.parent]}, {reference.name}, NULL, false" for reference in table.references),
     ]
-    return keys.selectExpr(f"stack({len(claims)}, {', '.join(claims)}) AS (space, number, text, holds)", "true AS new")
+    stacked = f"stack({len(claims)}, {', '.join(claims)}) AS (space, number, text, holds)"
+    return added.read(table).selectExpr(stacked, "true AS new")

@@ -56,14 +56,13 @@ def sales_outside_product_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that were sold before their release or after their expiry, and by how many days at most."""
     warehouse = open_warehouse(spark, data_dir)
     lives = warehouse["products"].select("product_id", "release_date", "expiry_date")
+    # The id passes through the stack, so the sums don't rest on the join's partitions and a hot one can be split.
+    problems = """stack(2, product_id, 'before_release', datediff(release_date, full_date),
+                           product_id, 'after_expiry', datediff(full_date, expiry_date))"""
     return (
         purchases(warehouse)
         .join(lives, "product_id")
-        .selectExpr(
-            "product_id", "quantity", "total_price",
-            """stack(2, 'before_release', datediff(release_date, full_date),
-                        'after_expiry', datediff(full_date, expiry_date)) AS (problem, days)""",
-        )
+        .selectExpr("quantity", "total_price", f"{problems} AS (product_id, problem, days)")
         .where("days > 0")
         .groupBy("product_id", "problem")
         .agg(*totals(), F.max("days").alias("max_days"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feed import FIELDS, UNLOADED_FIELDS
+from tillhouse.feed import LOADED_FIELDS
 from tillhouse.model import TABLES, id_column, match_columns, parents_of
 from tillhouse.sources.warehouse import Warehouse, open_warehouse
 
@@ -39,5 +39,4 @@ def sales_with_natural_keys(warehouse: Warehouse) -> DataFrame:
 
 def denormalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact in the wide, typed shape of the feed. A broken reference gives nulls, not fewer rows."""
-    fields = [field for field in FIELDS if field not in UNLOADED_FIELDS]
-    return widen_sales(open_warehouse(spark, data_dir)).select("sales_fact_id", "source_row_id", *fields)
+    return widen_sales(open_warehouse(spark, data_dir)).select("sales_fact_id", "source_row_id", *LOADED_FIELDS)

@@ -8,6 +8,8 @@ record 0, and an empty file has no records.
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from tillhouse.feed import FIELDS, TEXT_SCHEMA
 from tillhouse.sources.workspace import checkpoint
 
+WHOLE_FILE_BYTES = 64 * 2**20
+
 # The quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
 _QUOTED = r'(?:"[^"]*+")++'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
@@ -52,13 +56,11 @@ def parse_records(records: DataFrame) -> DataFrame:
         return F.when(field.startswith('"'), inner).when(field != "", field)
 
     values = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})")), unquoted)
-    first, *others = (text.contains(character) for character in _ALTERED_BY_PARSER)
-    for other in others:
-        first |= other
+    misleads_parser = reduce(or_, map(text.contains, _ALTERED_BY_PARSER))
     by_position = F.expr(f"struct({', '.join(f'_values[{i}] AS {field}' for i, field in enumerate(FIELDS))})")
     kept = [column for column in records.columns if column != "text"]
     return (
-        records.withColumn("_values", F.when(first, values))
+        records.withColumn("_values", F.when(misleads_parser, values))
         .select(*kept, F.when(F.col("_values").isNull(), parsed).otherwise(by_position).alias("_fields"))
         .select(*kept, "_fields.*")
     )
@@ -71,20 +73,36 @@ def records_of_contents(files: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The non-empty files at `paths` (files, folders or patterns), each as a URI in `file_name`."""
+    """The non-empty files at `paths` (files, folders or patterns): a URI as `file_name`, `size` and `modified`."""
     listed = spark.read.format("binaryFile").load(list(paths))
-    return listed.select(F.col("_metadata.file_path").alias("file_name")).distinct()
+    described = listed.selectExpr("_metadata.file_path AS file_name", "length AS size", "modificationTime AS modified")
+    return described.distinct()
 
 
-def records_of_paths(files: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """The records of those files at `paths` that `files` (`file_id`, `file_name`) names.
+def records_of_paths(files: DataFrame, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of those files at `paths` that are among `files`: rows of `list_files` with a `file_id`.
 
-    A file of any size is read in blocks by many tasks. A line ends a record if an even number of quotes lies
-    between the start of the file and its end, so each block only has to learn from the blocks before it
-    whether it begins inside quotes and how many records are complete. Where the quoting is broken, the file
-    comes back as one record that is a lone quote.
+    A file of up to `whole_file_bytes` is read by one task and needs no shuffle. A larger one is read in blocks by
+    many. Files older than all of `files` aren't opened, so a folder of past deliveries costs only its listing.
     """
-    lines = _numbered_lines(files, paths)
+    oldest, largest = files.selectExpr("nvl(unix_millis(min(modified)), 0)", "nvl(max(size), 0)").first()
+    names = files.select("file_id", "file_name")
+
+    def read(sizes: str, **options) -> DataFrame:
+        texts = files.sparkSession.read.text(list(paths), **options)
+        is_recent = f"_metadata.file_modification_time >= timestamp_millis({oldest})"
+        return texts.where(f"{is_recent} AND _metadata.file_size {sizes}")
+
+    small = read(f"<= {whole_file_bytes}", wholetext=True)
+    contents = small.selectExpr("_metadata.file_path AS file_name", "value AS content")
+    records = records_of_contents(contents.join(names, "file_name"))
+    if largest <= whole_file_bytes:
+        return records
+    return records.union(_records_of_lines(_numbered_lines(read(f"> {whole_file_bytes}", lineSep="\n"), names)))
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record. Where the quoting is broken, the file is one record: a lone quote."""
     quote_if = {side: F.when(F.col(side), '"').otherwise("") for side in ("begins_inside", "ends_inside")}
     closed = F.concat(quote_if["begins_inside"], "text", quote_if["ends_inside"])
     faulty = ~is_well_quoted(closed) | F.col("never_closed")
@@ -98,13 +116,16 @@ def records_of_paths(files: DataFrame, paths: Sequence[str]) -> DataFrame:
     return single.union(joined).union(broken.select("file_id", F.lit(0), F.lit('"')))
 
 
-def _numbered_lines(files: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Each line with the number of its record, and whether it begins and ends inside quotes."""
+def _numbered_lines(texts: DataFrame, files: DataFrame) -> DataFrame:
+    """Each line of `texts` with the number of its record, and whether it begins and ends inside quotes.
+
+    A line ends a record if an even number of quotes lies between the start of the file and its end. So a block
+    only has to learn from the blocks before it whether it begins inside quotes and how many records are complete.
+    """
     in_block = Window.partitionBy("file_id", "block").orderBy("place")
     earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
     lines = checkpoint(
-        files.sparkSession.read.text(list(paths), lineSep="\n")
-        .selectExpr(
+        texts.selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS place",

@@ -35,17 +35,3 @@ class Files:
         self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
-
-    def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, path: str, text: str) -> None:
-        stream = self._system.create(self._path(path), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()

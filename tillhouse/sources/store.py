@@ -9,6 +9,7 @@ Each step is one folder rename, so no reader meets a half-written table and noth
 takes a file system with atomic renames, and one writing job per root at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterable
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import empty_frame
 from tillhouse.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 
 class UnfinishedLoadError(RuntimeError):
     """Another load has committed tables, and with them ids, that it hasn't published yet."""
@@ -47,7 +50,7 @@ class TableStore:
 
     def abandon(self, load: str) -> None:
         """Give up an unfinished load so that others can run. Its parts are kept in `_abandoned`."""
-        if any(self.files.exists(self._published(load, table)) for table in self.files.names_in(self.root)):
+        if any(self.files.exists(self._published(load, table)) for table in self.table_names()):
             raise UnfinishedLoadError(f"{load} is partly published and can only be finished")
         self.files.rename(f"{self.root}/_pending/{load}", f"{self.root}/_abandoned/{load}-{uuid.uuid4().hex}")
 
@@ -67,6 +70,7 @@ class TableStore:
         attempt = f"{self.root}/_attempts/{uuid.uuid4().hex}"
         rows.write.parquet(attempt)
         self.files.rename(attempt, self._pending(load, table))
+        log.info("%s committed %s", load, table)
 
     def publish(self, load: str, tables: Iterable[str]) -> None:
         """Show the load's parts to readers, in the given order, and mark the load as finished."""
@@ -74,6 +78,7 @@ class TableStore:
             if not self.files.exists(self._published(load, table)):
                 self.files.rename(self._pending(load, table), self._published(load, table))
         self.files.rename(f"{self.root}/_pending/{load}", f"{self.root}/_finished/{load}")
+        log.info("%s is published in %s", load, self.root)
 
     def append(self, load: str, table: str, rows: DataFrame) -> None:
         """A load of one table that needs no audit. Repeating it changes nothing."""
@@ -82,6 +87,15 @@ class TableStore:
             self.commit(load, table, rows)
             self.publish(load, [table])
 
+    def table_names(self) -> list[str]:
+        """The tables that have published parts."""
+        return [name for name in self.files.names_in(self.root) if not name.startswith(("_", "."))]
+
+    def loads_of(self, table: str) -> list[str]:
+        """The loads that have published a part of `table`."""
+        parts = self.files.names_in(f"{self.root}/{table}")
+        return [part.removeprefix("load=") for part in parts if part.startswith("load=")]
+
     def holds(self, table: str) -> bool:
         """Whether any load has published a part of `table`."""
         return self.files.exists(f"{self.root}/{table}")

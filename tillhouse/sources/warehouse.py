@@ -23,10 +23,11 @@ from tillhouse.sources.store import TableStore
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables of `layout`, as `read` returns them."""
+    """The tables of `layout`, as `read` returns them. One that the warehouse doesn't `hold` yet reads as empty."""
 
     layout: Layout
     read: Callable[[Table], DataFrame]
+    holds: Callable[[Table], bool] = lambda table: True
 
     def __getitem__(self, role: str) -> DataFrame:
         """The members of `role`. In either layout a lookup has two columns, such as `brand_id` and `brand`."""
@@ -44,6 +45,10 @@ class Warehouse:
         roles = self.layout.roles_of(table)
         return F.lit(roles[0]) if len(roles) == 1 else F.col("lookup_name")
 
+    def labels(self, table: Table) -> DataFrame:
+        """The rows of a lookup table of either layout, as `lookup_name` and `label`."""
+        return self.read(table).select(self.role_column(table), table.columns[-1]).toDF("lookup_name", "label")
+
     def follow(self, rows: DataFrame, roles: Iterable[str]) -> DataFrame:
         """Replace the references of `rows` to `roles` by all that lies behind them.
 
@@ -58,16 +63,18 @@ class Warehouse:
         return self.follow(self[role], parents or parents_of(role))
 
 
-def layout_of(store: TableStore) -> Layout:
-    """The layout of the tables in `store`; an empty one gets a table for each lookup."""
-    names = store.files.names_in(store.root)
-    shared = any(table.name in names for table in SHARED_LOOKUPS.tables())
-    return SHARED_LOOKUPS if shared else SEPARATE_LOOKUPS
-
-
 def published_warehouse(store: TableStore, without_load: str | None = None) -> Warehouse:
-    """What loads have published in `store`. Each table stays as it was when first read."""
-    return Warehouse(layout_of(store), cache(lambda table: store.read(table.name, table.schema, without_load)))
+    """What loads have published in `store`. Each table stays as it was when first read.
+
+    The layout is that of the tables found there; an empty store gets a table for each lookup.
+    """
+    names = store.table_names()
+    shares_lookups = any(table.name in names for table in SHARED_LOOKUPS.tables())
+    return Warehouse(
+        SHARED_LOOKUPS if shares_lookups else SEPARATE_LOOKUPS,
+        read=cache(lambda table: store.read(table.name, table.schema, without_load)),
+        holds=lambda table: table.name in names,
+    )
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:

@@ -40,6 +40,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet files, so that later joins are planned by the real size of `rows`.
+
+    Loops need this. A checkpoint keeps the size that was estimated for it, and the estimates of repeated joins
+    multiply until the planner spends its time on the arithmetic.
+    """
+    return write_table(rows, output_folder(rows.sparkSession, None, "scratch"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. What an executor loses is computed again."""
