@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -48,3 +50,16 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     types = [str(kind).lower() for kind in expected.types]
     assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
     assert_same_rows(rows_of(result), expected.fetchall())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after the rows were collected, the one that adaptive execution settled on."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No join compares all pairs of rows, and no Python function is called row by row."""
+    plan = plan_of(result)
+    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]

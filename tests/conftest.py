@@ -4,22 +4,20 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_tables
+from tests.sessions import AS_ON_A_CLUSTER, local_session, session_with
 from tests.tables import write_tables
-from tillhouse.session import build_session
 from tillhouse.sources.store import TableStore
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(tmp_path_factory.mktemp("shared"))
+
+
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that plans small inputs as if they were large."""
+    return session_with(spark, AS_ON_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")
@@ -50,27 +48,3 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
-
-
-@pytest.fixture
-def configure(spark):
-    """Change session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_on_a_cluster(configure):
-    """Plan small inputs as if they were large: many partitions and shuffled joins."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

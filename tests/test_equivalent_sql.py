@@ -1,24 +1,37 @@
-"""Every job whose result can be stated exactly, against its statement in SQL."""
+"""Every job whose result can be stated exactly, against its statement in SQL.
+
+Each runs on the sample, on awkward rows in many partitions, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
-from tillhouse.equivalent_sql import has_equivalent_sql
+from tests.compare import assert_matches_sql, assert_scalable_plan
+from tillhouse.equivalent_sql import equivalent_sql, has_equivalent_sql
 from tillhouse.jobs import all_jobs
 
 JOBS = {name: job for name, job in all_jobs().items() if has_equivalent_sql(name)}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample(spark, small, name):
-    assert_matches_sql(JOBS[name](spark, small), name, small)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, cluster, small, awkward, empty):
+    """The selected comparisons, run a few at a time, since one small job leaves most cores idle."""
+    inputs = {"sample": (spark, small), "awkward": (cluster, awkward), "empty": (spark, empty)}
 
+    def compare(name: str, tables: str) -> None:
+        session, data_dir = inputs[tables]
+        result = JOBS[name](session, data_dir)
+        assert_matches_sql(result, equivalent_sql(name), data_dir)
+        assert_scalable_plan(result)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_rows_in_many_partitions(spark, awkward, as_on_a_cluster, name):
-    assert_matches_sql(JOBS[name](spark, awkward), name, awkward)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(each["name"], each["tables"]): pool.submit(compare, **each) for each in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), name, empty)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -89,7 +89,7 @@ def entity_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for field, key in owners.items()
     ]
-    references = [field for field, role in roles.items() if role in ("key", "calendar")]
+    references = [field for field in FIELDS if roles[field] in ("key", "calendar") and field not in parents.values()]
     return literal_frame(spark, _SCHEMA, [*proposal, _grain(staged, references)])
 
 
