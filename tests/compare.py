@@ -2,8 +2,6 @@
 
 import math
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -54,9 +52,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after the rows were collected, the one that adaptive execution settled on."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def assert_scalable_plan(result: DataFrame) -> None:

@@ -24,7 +24,7 @@ def local_session(shared: Path) -> SparkSession:
         "spark.checkpoint.dir": str(shared),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

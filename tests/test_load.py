@@ -15,6 +15,7 @@ from tillhouse.quality.constraints import UNIQUE_KEYS, check_warehouse
 from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA
 from tillhouse.quality.verdict import CheckFailedError
 from tillhouse.reports.wide import sales_with_natural_keys, widen_sales
+from tillhouse.sources.inputs import read_input
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse, open_warehouse, published_warehouse
 
@@ -153,6 +154,15 @@ def test_a_later_load_adds_only_what_is_absent_even_with_scattered_row_ids(spark
     assert store.read(REJECTS, REJECTS_SCHEMA).count() == 3
 
 
+def test_all_batches_at_once_give_the_tables_of_one_batch_after_another(spark, awkward, tmp_path):
+    batches = read_input(spark, awkward, "feed_batches")
+    at_once, one_by_one = (TableStore(spark, str(tmp_path / name)) for name in ("at once", "one by one"))
+    WarehouseLoad(at_once, batches, ["stores"]).run()
+    for (batch_id,) in rows_of(batches.select("batch_id").distinct()):
+        WarehouseLoad(one_by_one, batches.where(f"batch_id = {batch_id}"), ["stores"]).run()
+    assert contents(published_warehouse(at_once)) == contents(published_warehouse(one_by_one))
+
+
 def test_a_member_takes_its_attributes_from_its_first_batch(spark, tmp_path):
     rows = [delivered(9, 1, seller_email="second"), delivered(8, 1, seller_email="first"), delivered(1, 2)]
     load = merge_deliveries(spark, write_tables(tmp_path, feed_batches=rows), None, ["sellers"], by_batch=True)
@@ -160,8 +170,8 @@ def test_a_member_takes_its_attributes_from_its_first_batch(spark, tmp_path):
 
 
 def test_a_new_member_does_not_inherit_the_sales_of_a_broken_reference(spark, tmp_path):
-    orphan = {"sales_fact_id": 1, "seller_id": 6}
-    data_dir = write_tables(tmp_path, feed_batches=[delivered(1)], wh_sellers=[(5, 2)], wh_sales=[orphan])
+    orphans = [{"sales_fact_id": 1, "seller_id": 6}, {"sales_fact_id": 2, "seller_id": 2**63 - 1}]
+    data_dir = write_tables(tmp_path, feed_batches=[delivered(1)], wh_sellers=[(5, 2)], wh_sales=orphans)
     assert rows_of(upsert_sellers(spark, data_dir), "seller_id", "stored_id") == [(5, 5), (7, None)]
 
 

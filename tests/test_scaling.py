@@ -1,17 +1,25 @@
 """What must hold for the jobs to scale: narrow scans, and no task that gets a hot key to itself."""
 
 import re
+from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import plan_of
 from tests.sessions import session_with
+from tillhouse.model import DIMENSIONS, SALES
+from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.joins import join_summary
+from tillhouse.plans.load import WarehouseLoad
 from tillhouse.reports.products import sales_outside_product_life, top_products_per_category
 from tillhouse.reports.rollups import sales_by_category_country
 from tillhouse.reports.trends import sales_by_date_range
 from tillhouse.reports.wide import denormalize_sales
+from tillhouse.sources.inputs import read_staging
+from tillhouse.sources.store import TableStore
 
 # The thresholds of adaptive execution, scaled down to the sample. Splits must happen without being forced.
 SCALED_DOWN = {
@@ -44,6 +52,16 @@ def test_a_join_to_a_summary_splits_the_hot_key(scaled_down):
     assert split_joins(join_summary(rows, summary, ["key"])) == {"key"}
 
 
+def test_the_walk_in_customer_is_split_when_the_fact_is_loaded(scaled_down, large, tmp_path):
+    store = TableStore(scaled_down, str(tmp_path))
+    load = WarehouseLoad(store, read_staging(scaled_down, large))
+    load.commit(DIMENSIONS)
+    with patch.object(store, "commit") as commit:
+        load.commit()
+    written = {table: rows for (_, table, rows), _ in commit.call_args_list}
+    assert "source_customer_id" in split_joins(written[SALES.name])
+
+
 def test_the_walk_in_customer_is_split_when_the_fact_is_widened(scaled_down, large):
     assert "customer_id" in split_joins(denormalize_sales(scaled_down, large))
 
@@ -52,6 +70,14 @@ def test_a_best_seller_is_split_though_the_sums_are_by_product(scaled_down, larg
     assert "product_id" in split_joins(sales_outside_product_life(scaled_down, large))
 
 
+@pytest.mark.parametrize(("row_group_size", "is_shuffled"), [(100_000, True), (1_000, False)])
+def test_only_a_file_that_cannot_be_split_is_spread(spark, tmp_path, row_group_size, is_shuffled):
+    pq.write_table(pa.table({"id": range(100_000)}), tmp_path / "ids.parquet", row_group_size=row_group_size)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "50k"})
+    spread = evenly_spread(session.read.parquet(str(tmp_path / "ids.parquet")), "id")
+    assert ("Exchange" in plan_of(spread), spread.count()) == (is_shuffled, 100_000)
+
+
 def test_the_feed_is_read_only_in_the_fields_that_are_needed(scaled_down, small):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(sales_by_category_country(scaled_down, small)))
     assert sorted(len(scan.split(",")) for scan in scans) == [3, 8]

@@ -1,24 +1,22 @@
 """Product categories learned from names and descriptions."""
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import UNKNOWN
 from tillhouse.sources.warehouse import open_warehouse
+from tillhouse.sources.workspace import checkpoint
 
 # Labelled products whose id is divisible by this are held out, to show how well the model does.
 TEST_EVERY = 5
 
-_HASHED_WORDS = 2**16
-# Most hashed words never occur, so the usual smoothing of 1 would outweigh the words of a small category.
-_SMOOTHING = 0.01
-
-
-def _words(column: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+# The size of the model: it has a weight for each category and each of at most this many words.
+_VOCABULARY = 2**18
 
 
 def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +25,7 @@ def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame
     Naive Bayes learns from the products with role `train`. Those with role `test` have a known category that
     the model never sees. A word counts once in the name and once in the description, however long that is.
     """
-    products = (
+    products = checkpoint(
         open_warehouse(spark, data_dir)
         .resolved("products", "category")
         .withColumn("known_category", F.nullif("category", F.lit(UNKNOWN)))
@@ -38,22 +36,49 @@ def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame
             .otherwise("train")
             .alias("role"),
             "known_category",
-            F.concat(*(F.array_distinct(_words(text)) for text in ("product_name", "description"))).alias("words"),
+            F.concat(_words("product_name"), _words("description")).alias("words"),
         )
     )
     shown = ["product_id", "role", "known_category"]
     training = products.where("role = 'train'")
-    indexer = StringIndexer(
-        inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc"
-    ).fit(training)
-    if len(indexer.labels) < 2:
-        only_label = next(iter(indexer.labels), None)
-        return products.select(*shown, F.lit(only_label).cast("string").alias("predicted_category"))
+    sizes = dict(sorted(training.groupBy("known_category").count().collect()))
+    labels = list(sizes)
+    vocabulary = _telling_words(training, sizes) if len(labels) > 1 else []
+    if not vocabulary:
+        commonest = max(labels, key=sizes.get, default=None)
+        return products.select(*shown, F.lit(commonest).cast("string").alias("predicted_category"))
 
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS),
-        NaiveBayes(smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features"),
+        NaiveBayes(),
+        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
     ]
+    indexer = StringIndexerModel.from_labels(labels, inputCol="known_category", outputCol="label")
     model = Pipeline(stages=stages).fit(indexer.transform(training))
     return model.transform(products).select(*shown, "predicted_category")
+
+
+def _words(column: str) -> Column:
+    """The distinct words of a text, marked with its column, since a word says more in a name than elsewhere."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{column}:"), word))
+
+
+def _telling_words(training: DataFrame, sizes: dict[str, int]) -> list[str]:
+    """The words that depend on the category: their chi-square lies three standard deviations above chance.
+
+    Stock phrases are left out this way. Naive Bayes would count their noise once for each of their words.
+    """
+    freedom = len(sizes) - 1
+    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([size / sum(sizes.values()) for size in sizes.values()]))
+    uses = F.sum("count")
+    chi_square = F.sum(F.pow("count", 2) / shares[F.col("known_category")]) / uses - uses
+    telling = (
+        training.select("known_category", F.explode("words").alias("word"))
+        .groupBy("word", "known_category")
+        .count()
+        .groupBy("word")
+        .agg(chi_square.alias("chi_square"))
+        .where(F.col("chi_square") > freedom + 3 * math.sqrt(2 * freedom))
+    )
+    return sorted(row.word for row in telling.orderBy(F.desc("chi_square"), "word").take(_VOCABULARY))

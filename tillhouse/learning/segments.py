@@ -30,15 +30,18 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 6) ->
         )
         .join(warehouse["customers"], "customer_id", "left_semi")
     )
-    (latest,) = buyers.agg(F.max("last_date")).first()
+    # MLlib fails if it is asked for more centres than there are different points.
+    profile = F.struct("last_date", "purchase_days", F.greatest("revenue", F.lit(0)))
+    latest, profiles = buyers.agg(F.max("last_date"), F.count_distinct(profile)).first()
+    segments = min(segments, profiles)
     described = buyers.withColumn("recency_days", F.datediff(F.lit(latest), "last_date"))
-    if latest is None:
+    if segments < 2:
         return described.select("customer_id", *FEATURES, F.lit(0).alias("segment"))
 
     logarithms = F.array(*(F.log1p(F.greatest(feature, F.lit(0))) for feature in FEATURES))
     points = described.withColumn("logarithms", array_to_vector(logarithms))
     scaled = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=segments, seed=1, maxIter=50, tol=0.01).fit(scaled)
+    model = KMeans(k=segments, initSteps=segments, seed=1, maxIter=50, tol=0.01).fit(scaled)
 
     revenues = [centre[FEATURES.index("revenue")] for centre in model.clusterCenters()]
     by_revenue = sorted(range(len(revenues)), key=revenues.__getitem__)

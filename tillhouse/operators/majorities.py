@@ -8,11 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.salting import SALT, hot_keys, with_salt
 
 _GROUP = ["family", "key"]
-_SEPARATOR, _ESCAPE = "\x1f", "\x1b"
-_COUNTS_SCHEMA = "family string, key string, place bigint, item string, filled bigint, commonest bigint"
+# This byte never occurs in UTF-8 text.
+_SEPARATOR = b"\xff"
+_COUNTS_SCHEMA = "family string, key string, place bigint, item binary, filled bigint, commonest bigint"
 
 
 def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], unique: str) -> DataFrame:
@@ -26,7 +28,8 @@ def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], uniq
     salted or touches the batch's edge; only for those are the counts by value left for Spark to merge.
     """
     packs = {tuple(columns): f"_pack_{family}" for family, columns in families.items()}
-    packed = rows.selectExpr(unique, *families, *(f"{_packed(columns)} AS {name}" for columns, name in packs.items()))
+    texts = [f"{_packed(columns)} AS {name}" for columns, name in packs.items()]
+    packed = evenly_spread(rows, unique).selectExpr(unique, *families, *texts)
     copies = ", ".join(f"'{family}', {family}, {packs[tuple(columns)]}" for family, columns in families.items())
     grouped = packed.selectExpr(unique, f"stack({len(families)}, {copies}) AS (family, key, items)")
 
@@ -48,9 +51,8 @@ def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], uniq
 
 
 def _packed(columns: Sequence[str]) -> str:
-    """The columns as one text, which is far cheaper to copy than an array. Escaping keeps all values distinct."""
-    escaped = f"replace(replace(value, '{_ESCAPE}', '{_ESCAPE}0'), '{_SEPARATOR}', '{_ESCAPE}1')"
-    return f"array_join(transform(array({', '.join(columns)}), value -> {escaped}), '{_SEPARATOR}', '')"
+    """The columns as one run of bytes, which is far cheaper to copy than an array."""
+    return f"binary(array_join(array({', '.join(columns)}), string(X'{_SEPARATOR.hex()}'), ''))"
 
 
 def _count_in_batches(ordered: DataFrame, width: int) -> DataFrame:
@@ -64,11 +66,11 @@ def _count_in_batches(ordered: DataFrame, width: int) -> DataFrame:
 
             # One number stands for a cell's group, place and value, so that a single sort counts them all.
             lists = pc.split_pattern(batch["items"], _SEPARATOR)
-            owners, starts = pc.list_parent_indices(lists).to_numpy(), lists.offsets.to_numpy()
-            slots = groups[owners] * width + np.arange(len(owners)) - starts[owners]
+            starts = lists.offsets.to_numpy()
+            slots = np.repeat(groups * width - starts[:-1], np.diff(starts)) + np.arange(starts[-1])
             items = lists.flatten().dictionary_encode()
             codes, values = items.indices.to_numpy(), len(items.dictionary)
-            is_filled = codes != pc.index(items.dictionary, "").as_py()
+            is_filled = codes != pc.index(items.dictionary, b"").as_py()
             cells, counts = np.unique((slots * values + codes)[is_filled], return_counts=True)
             slots, codes = np.divmod(cells, values)
             group, place = np.divmod(slots, width)
@@ -88,7 +90,7 @@ def _count_in_batches(ordered: DataFrame, width: int) -> DataFrame:
             }
             closed = pa.table(by_group).filter(~kept[first]).group_by(["family", "place"], use_threads=False)
             family, place, filled, commonest = closed.aggregate([("filled", "sum"), ("commonest", "sum")]).columns
-            nothing = pa.nulls(len(family), family.type)
-            yield from pa.table([family, nothing, place, nothing, filled, commonest], names).to_batches()
+            no_key, no_item = pa.nulls(len(family), key.type), pa.nulls(len(family), item.type)
+            yield from pa.table([family, no_key, place, no_item, filled, commonest], names).to_batches()
 
     return ordered.mapInArrow(count, _COUNTS_SCHEMA)

@@ -24,6 +24,11 @@ def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def _is_one_slice(sliced: DataFrame) -> bool:
+    """Whether adaptive execution found the rows few enough for one slice, so that nothing has to be shifted."""
+    return sliced.rdd.getNumPartitions() <= 1
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, within: str | None = None) -> DataFrame:
     """Add `name`, counting from 1 without gaps in `order`, which must be unique.
 
@@ -37,8 +42,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, withi
             "*", f"spark_partition_id() AS {SLICE}", f"monotonically_increasing_id() AS {_PLACE}"
         )
     )
-    if not within and placed.rdd.getNumPartitions() <= 1:
-        # Adaptive execution found the rows few enough for one slice, so there is nothing to shift.
+    if not within and _is_one_slice(placed):
         return placed.selectExpr(*rows.columns, f"{_PLACE} + 1 AS {name}")
     spans = placed.groupBy(SLICE, *groups).agg(F.min(_PLACE).alias("start"), F.count("*").alias("size"))
     spans = sorted(spans.collect(), key=lambda span: span["start"])
@@ -65,9 +69,14 @@ def total_before(
     `order` must be unique within a group. There may be any number of groups, of any size.
     """
     sliced = checkpoint(rows.repartitionByRange(*within, *order).withColumn(SLICE, F.spark_partition_id()))
-    earlier_slices = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     key = [SLICE, *within]
+    earlier_rows = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = F.zeroifnull(F.sum(weight).over(earlier_rows))
+    if _is_one_slice(sliced):
+        return sliced.select(*rows.columns, in_slice.alias(name))
+
     # Only the first group of a slice can have begun earlier, so this has fewer rows than there are slices.
+    earlier_slices = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*key)
         .agg(F.sum(weight).alias("_total"))
@@ -78,8 +87,7 @@ def total_before(
         .where(F.col("_carried").isNotNull())
     )
     same_piece = reduce(and_, (F.col(column).eqNullSafe(F.col(f"_of_{column}")) for column in key))
-    earlier_rows = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.zeroifnull("_carried") + F.zeroifnull(F.sum(weight).over(earlier_rows))
+    total = F.zeroifnull("_carried") + in_slice
     return sliced.join(F.broadcast(carried), same_piece, "left").select(*rows.columns, total.alias(name))
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.balance import shuffle_partitions
+
 SALT = "_salt"
 
 # A key is cut into pieces of at most a quarter of an average shuffle partition.
@@ -17,7 +19,7 @@ def hot_keys(keys: DataFrame, total: Column) -> DataFrame:
     `keys` has at most `total` rows. A hot key holds more than a fixed share of them, so there are fewer than four
     per shuffle partition, whatever the size of the data.
     """
-    all_pieces = _PIECES_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(keys)
     pieces = F.ceil(F.col("count") / total * all_pieces).alias("pieces")
     return keys.groupBy(keys.columns).count().select(*keys.columns, pieces).where("pieces > 1")
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.balance import shuffle_partitions
 from tillhouse.sources.workspace import checkpoint
 
 MAX_EDITS = 2
@@ -22,8 +23,9 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, short: int =
 
     The result has both rows as the structs `a` and `b`, in no particular order, and their `distance`.
     """
+    # A text has hundreds of signatures, so the partitions must not be merged by the size of the texts.
     items = checkpoint(
-        rows.select(
+        rows.repartition(shuffle_partitions(rows), *block, text).select(
             F.monotonically_increasing_id().alias("id"),
             F.struct(*block).alias("block"),
             F.col(text).alias("text"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.feed import BUSINESS_IDS, FIELD_TYPES, LOADED_FIELDS
 from tillhouse.functions.keys import store_key, supplier_key
 from tillhouse.functions.parsing import cleaned, is_loadable, typed
+from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.frames import select_once
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.runs import value_runs
@@ -27,7 +28,8 @@ def typed_rows(staged: DataFrame) -> DataFrame:
 
 def typed_sales_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the staging table as a typed wide table, for those who want one table and no joins."""
-    return write_table(typed_rows(read_staging(spark, data_dir)), output_folder(spark, out_dir, "typed_feed"))
+    staged = evenly_spread(read_staging(spark, data_dir), "row_id")
+    return write_table(typed_rows(staged), output_folder(spark, out_dir, "typed_feed"))
 
 
 def surrogate_key_assign(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from tillhouse.sources.warehouse import Warehouse
 MARKS = "id_marks"
 MARKS_SCHEMA = "table_name string, highest_id bigint"
 
+# Numbering never gets this far, so a reference beyond it is left alone instead of using up the ids.
+_OUT_OF_REACH = 2**62
+
 
 def ids_in_use(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """A mark for each of `tables`, from all columns of the warehouse that hold its ids."""
@@ -27,7 +30,7 @@ def ids_in_use(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
             target = warehouse.layout.by_role[reference.parent]
             # A date's id is the date itself, so the calendar has no ids to keep clear of.
             if target in tables and reference.parent != "dates":
-                holders[target.name].append(reference.name)
+                holders[target.name].append(f"if({reference.name} < {_OUT_OF_REACH}, {reference.name}, 0)")
         if any(holders.values()):
             columns = [f"array_max(array({', '.join(['0L', *held])})) AS {name}" for name, held in holders.items()]
             highest_in_row.append(warehouse.read(table).selectExpr(*columns))

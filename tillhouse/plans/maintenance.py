@@ -32,8 +32,9 @@ def fact_partitioned_rewrite(spark: SparkSession, data_dir: str, out_dir: str |
     dates = warehouse["dates"].select("date_id", "full_date")
     months = dates.select("date_id", F.year("full_date").alias("year"), F.month("full_date").alias("month"))
     folders = ["year", "month"]
-    sales = warehouse["sales"].join(months, "date_id", "left").select(*SALES.columns, *folders)
-    clustered = cluster_by_z_order(sales, folders, "customer_id", "product_id", "sales_fact_id")
+    # Exact copies differ only in their place in the scan, so that is what lets many of them span several files.
+    sales = warehouse["sales"].withColumn("place", F.monotonically_increasing_id()).join(months, "date_id", "left")
+    clustered = cluster_by_z_order(sales, folders, "customer_id", "product_id", "place").select(SALES.columns + folders)
     written = write_table(clustered, output_folder(spark, out_dir, "sales_by_month"), folders)
     return (
         written.join(dates, "date_id", "left")

@@ -64,7 +64,9 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str
     )
     batches = load.staged.select(BATCH).distinct()
     nothing = batches.select(BATCH, F.explode(F.lit(names)).alias("table_name"), F.lit(0).alias("added"))
-    return added.union(nothing).groupBy(BATCH, "table_name").agg(F.sum("added").alias("rows_added"))
+    # Without any delivery the default members are still added, but belong to no batch.
+    counted = added.where(F.col(BATCH).isNotNull()).union(nothing)
+    return counted.groupBy(BATCH, "table_name").agg(F.sum("added").alias("rows_added"))
 
 
 def _merged(load: WarehouseLoad, role: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feed import FIELDS, TEXT_SCHEMA
+from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.id_sets import describe_ids
 from tillhouse.operators.joins import insert_if_absent
@@ -32,7 +33,7 @@ REFUSED_SCHEMA = "file_id bigint, file_name string, reason string, content strin
 
 def stage_contents(store: TableStore, files: DataFrame) -> None:
     """Stage the rows of `files` (`file_id`, `file_name`, `content`) whose id the store hasn't seen."""
-    new_files = insert_if_absent(files, _ledger(store), ["file_id"])
+    new_files = insert_if_absent(evenly_spread(files, "file_id"), _ledger(store), ["file_id"])
     _stage(store, describe_ids(files, "file_id").digest, new_files, records_of_contents(new_files))
 
 

@@ -7,7 +7,7 @@ from tillhouse.model import TABLES, id_column
 from tillhouse.operators.frames import union_all
 from tillhouse.quality.constraints import all_members, outgoing_references
 from tillhouse.sources.warehouse import open_warehouse
-from tillhouse.sources.workspace import checkpoint
+from tillhouse.sources.workspace import scratch_table
 
 _MEMBER = ["role", "member_id"]
 
@@ -23,7 +23,7 @@ def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
         ids = used.where(F.col("role") == role).select(F.col("member_id").alias(id_column(role)))
         return reached_from(role, warehouse[role].join(ids, id_column(role), "left_semi"))
 
-    by_sales = checkpoint(reached_from("sales", warehouse["sales"]))
+    by_sales = scratch_table(reached_from("sales", warehouse["sales"]))
     cities = reached_through("stores", by_sales)
     labels = [
         reached_through("customers", by_sales),

@@ -57,13 +57,10 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     values = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})")), unquoted)
     misleads_parser = reduce(or_, map(text.contains, _ALTERED_BY_PARSER))
-    by_position = F.expr(f"struct({', '.join(f'_values[{i}] AS {field}' for i, field in enumerate(FIELDS))})")
-    kept = [column for column in records.columns if column != "text"]
-    return (
-        records.withColumn("_values", F.when(misleads_parser, values))
-        .select(*kept, F.when(F.col("_values").isNull(), parsed).otherwise(by_position).alias("_fields"))
-        .select(*kept, "_fields.*")
-    )
+    # The rare record that the parser would alter is cut up by pattern; JSON only turns its values into a struct.
+    by_pattern = F.from_json(F.to_json(F.map_from_arrays(F.expr(f"array{FIELDS}"), values)), TEXT_SCHEMA)
+    fields = F.when(misleads_parser, by_pattern).otherwise(parsed)
+    return records.withColumn("text", fields).selectExpr("* EXCEPT (text)", "text.*")
 
 
 def records_of_contents(files: DataFrame) -> DataFrame:

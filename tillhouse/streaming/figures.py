@@ -17,7 +17,7 @@ from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import open_warehouse
 from tillhouse.sources.workspace import output_folder
-from tillhouse.streaming.runner import VersionedTable, run_stream
+from tillhouse.streaming.runner import VersionedTable, first_deliveries, run_stream
 
 # A row is late if it is staged more than this many days after the sale.
 LATE_AFTER_DAYS = 7
@@ -70,19 +70,16 @@ def stream_reject_monitor(
 ) -> DataFrame:
     """For each day of staging: the rows delivered, and how many distinct, rejected and late ones they are."""
     arrived = stream_input(spark, data_dir, "feed_batches").withColumn("staged_day", F.to_date("staged_at"))
-    first_deliveries = (
-        _typed_sale_fields(arrived, "row_id", "staged_day")
-        .select(
-            "row_id",
-            "staged_day",
-            (~is_loadable()).alias("rejected"),
-            (F.datediff("staged_day", "sale_date") > LATE_AFTER_DAYS).alias("late"),
-        )
-        .dropDuplicates(["row_id"])
+    judged = _typed_sale_fields(arrived, "row_id", "staged_day").select(
+        "row_id",
+        "staged_day",
+        (~is_loadable()).alias("rejected"),
+        (F.datediff("staged_day", "sale_date") > LATE_AFTER_DAYS).alias("late"),
     )
     # Every delivery joins the first ones as a row without a row id, so that one aggregate counts both.
     figures = (
-        first_deliveries.unionByName(arrived.select("staged_day"), allowMissingColumns=True)
+        first_deliveries(judged)
+        .unionByName(arrived.select("staged_day"), allowMissingColumns=True)
         .groupBy("staged_day")
         .agg(
             F.count_if(F.col("row_id").isNull()).alias("deliveries"),
@@ -130,7 +127,6 @@ def stream_daily_revenue(
         .selectExpr(
             "row_id", "sale_date", "sale_product_id", "sale_quantity AS quantity", "sale_total_price AS total_price"
         )
-        .dropDuplicates(["row_id"])
     )
-    run_stream(sales, store, add_to_totals, every)
+    run_stream(first_deliveries(sales), store, add_to_totals, every)
     return table.current()

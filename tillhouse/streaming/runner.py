@@ -1,7 +1,9 @@
 """Running a stream into a folder that also keeps its progress, so that it resumes where it stopped."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,21 @@ def run_stream(
     writer.foreachBatch(write).start().awaitTermination()
 
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """The stream `rows` with each `row_id` once.
+
+    Spark would shuffle every copy to the state store. Dropping those within an Arrow batch first keeps a row
+    that is sent over and over from swamping one task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["row_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates(["row_id"])
+
+
 class VersionedTable:
     """A table of records that change. Each micro-batch appends the ones it changed; the latest one counts."""
 
