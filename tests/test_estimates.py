@@ -38,7 +38,8 @@ def test_distinct_values(spark, data_dir):
 def test_distinct_customers(spark, data_dir):
     exact = f"""
         SELECT ['month', 'year', NULL, 'all'][grouping(y, m) + 1], label, y, m, count(*), count(DISTINCT customer_id)
-        FROM (SELECT *, year(full_date) AS y, month(full_date) AS m FROM {SALES_WITH_CATEGORY} JOIN wh_dates USING (date_id))
+        FROM {SALES_WITH_CATEGORY}
+        JOIN (SELECT *, year(full_date) AS y, month(full_date) AS m FROM wh_dates) USING (date_id)
         WHERE customer_id IS NOT NULL AND full_date IS NOT NULL
         GROUP BY label, ROLLUP (y, m)
     """
@@ -64,9 +65,9 @@ def test_price_quantiles(spark, data_dir):
 
 
 def test_hot_keys(spark, data_dir):
-    found = rows_of(approx_hot_keys(spark, data_dir))
+    found, typed = rows_of(approx_hot_keys(spark, data_dir)), equivalent_sql("typed_staging")
     for field in BUSINESS_IDS.values():
-        exact = f"SELECT {field}, count(*) FROM ({equivalent_sql('typed_staging')}) WHERE {field} IS NOT NULL GROUP BY 1"
+        exact = f"SELECT {field}, count(*) FROM ({typed}) WHERE {field} IS NOT NULL GROUP BY 1"
         counts = Counter(dict(duck(data_dir).sql(exact).fetchall()))
         hot_rows = HOT_SHARE * counts.total()
         estimates = {key: estimate for name, key, rows, estimate in found if (name, rows) == (field, counts.total())}

@@ -82,8 +82,9 @@ def test_segments_are_tight_around_their_means(spark, request, tables):
 def test_recommendations_equal_scoring_every_product(cluster, request, tables):
     data_dir = request.getfixturevalue(tables)
     every_product_scored = f"""
-        WITH bought AS (SELECT DISTINCT customer_id, pet_type_id, product_id FROM {BY_KNOWN_MEMBERS} WHERE NOT held_out),
-        scored AS (
+        WITH bought AS (
+            SELECT DISTINCT customer_id, pet_type_id, product_id FROM {BY_KNOWN_MEMBERS} WHERE NOT held_out
+        ), scored AS (
             SELECT customer_id, product_id, coalesce(alike, 0) + buyers / (buyers + 1) AS score
             FROM (SELECT DISTINCT customer_id, pet_type_id FROM bought)
             CROSS JOIN (SELECT product_id, count(*) AS buyers FROM bought GROUP BY ALL)

@@ -18,7 +18,7 @@ from tillhouse.sources.csv import WHOLE_FILE_BYTES
 from tillhouse.sources.inputs import STAGING
 from tillhouse.sources.store import TableStore
 
-HARD_TEXTS = [*MISSING, *TEXTS, '"', '""', ",", "\n", "\r", "a\rb", '\\"', "#", "\x00", "﻿", "￿", " "]
+HARD_TEXTS = [*MISSING, *TEXTS, *'",\n\r#\x00﻿￿ ', '""', "a\rb", '\\"']
 
 
 def staged_rows(store: TableStore, *columns: str) -> list[tuple]:

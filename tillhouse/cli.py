@@ -101,7 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     add_command("sql", _sql, "run Spark SQL on the tables", output).add_argument("statement")
     add_command("abandon", _abandon, "give up an unfinished load, so that others can run").add_argument("load")
 
-    jobs = commands.add_parser("run", help="run a job; 'run -h' lists them").add_subparsers(required=True, metavar="JOB")
+    run = commands.add_parser("run", help="run a job; 'run -h' lists them")
+    jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         _add_job(jobs.add_parser, name, job, output)
     return parser

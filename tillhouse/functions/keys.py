@@ -12,6 +12,9 @@ KEY_SEPARATOR = "\x1e"
 # A null in these fields is left out together with its separator. Any other null counts as empty.
 SKIPPED_WHEN_NULL = ("store_name", "store_location")
 
+# These bytes never occur in UTF-8 text.
+PACKED_SEPARATOR, PACKED_NULL = b"\xff", b"\xfe"
+
 
 def _attribute_hash(fields: Sequence[str]) -> Column:
     parts = [f"trim({name})" if name in SKIPPED_WHEN_NULL else f"nvl(trim({name}), '')" for name in fields]
@@ -42,6 +45,15 @@ def date_of_key(column: str) -> Column:
     return F.expr(f"make_date(int({column} DIV 10000), int({column} DIV 100 % 100), int({column} % 100))")
 
 
-def fingerprint(*texts: Column | str) -> Column:
-    """A SHA-256 digest to group by in place of wide text. It tells null from empty, and field from field."""
-    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+def packed(*texts: str) -> Column:
+    """Text columns or SQL expressions as one run of bytes, which is cheaper to copy and compare than they are.
+
+    It tells null from empty, and field from field.
+    """
+    separator, null = (f"string(X'{marker.hex()}')" for marker in (PACKED_SEPARATOR, PACKED_NULL))
+    return F.expr(f"binary(array_join(array({', '.join(texts)}), {separator}, {null}))")
+
+
+def fingerprint(*texts: str) -> Column:
+    """A SHA-256 digest to group by in place of wide text."""
+    return F.unhex(F.sha2(packed(*texts), 256))

@@ -69,6 +69,6 @@ def _charts(bought: DataFrame) -> DataFrame:
     is_everyone = F.col("audience") == _EVERYONE
     overall = buyers.where(is_everyone).selectExpr("product_id", "buyers / (buyers + 1) AS fraction")
     score = F.when(is_everyone, 0).otherwise(F.col("buyers")) + F.col("fraction")
-    scored = buyers.join(overall, "product_id").select("audience", "product_id", score.alias("score"), F.lit(1).alias("one"))
+    scored = buyers.join(overall, "product_id").withColumns({"score": score, "one": F.lit(1)})
     placed = total_before(scored, [F.desc("score"), "product_id"], "one", "ahead", within=["audience"])
     return placed.selectExpr("audience", f"ahead DIV {_PAGE} AS page", "product_id", "score")

@@ -8,12 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import PACKED_NULL, PACKED_SEPARATOR, packed
 from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.salting import SALT, hot_keys, with_salt
 
 _GROUP = ["family", "key"]
-# This byte never occurs in UTF-8 text.
-_SEPARATOR = b"\xff"
 _COUNTS_SCHEMA = "family string, key string, place bigint, item binary, filled bigint, commonest bigint"
 
 
@@ -28,10 +27,10 @@ def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], uniq
     salted or touches the batch's edge; only for those are the counts by value left for Spark to merge.
     """
     packs = {tuple(columns): f"_pack_{family}" for family, columns in families.items()}
-    texts = [f"{_packed(columns)} AS {name}" for columns, name in packs.items()]
-    packed = evenly_spread(rows, unique).selectExpr(unique, *families, *texts)
+    texts = [packed(*columns).alias(name) for columns, name in packs.items()]
+    narrow = evenly_spread(rows, unique).select(unique, *families, *texts)
     copies = ", ".join(f"'{family}', {family}, {packs[tuple(columns)]}" for family, columns in families.items())
-    grouped = packed.selectExpr(unique, f"stack({len(families)}, {copies}) AS (family, key, items)")
+    grouped = narrow.selectExpr(unique, f"stack({len(families)}, {copies}) AS (family, key, items)")
 
     keys = rows.unpivot([], list(families), *_GROUP).where("key != ''")
     hot = hot_keys(keys, total=rows.select(F.count("*") * len(families)).scalar())
@@ -50,11 +49,6 @@ def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], uniq
     return counts
 
 
-def _packed(columns: Sequence[str]) -> str:
-    """The columns as one run of bytes, which is far cheaper to copy than an array."""
-    return f"binary(array_join(array({', '.join(columns)}), string(X'{_SEPARATOR.hex()}'), ''))"
-
-
 def _count_in_batches(ordered: DataFrame, width: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,12 +59,13 @@ def _count_in_batches(ordered: DataFrame, width: int) -> DataFrame:
             is_open = batch["salted"].to_numpy(zero_copy_only=False) | np.isin(groups, groups[[0, -1]])
 
             # One number stands for a cell's group, place and value, so that a single sort counts them all.
-            lists = pc.split_pattern(batch["items"], _SEPARATOR)
+            lists = pc.split_pattern(batch["items"], PACKED_SEPARATOR)
             starts = lists.offsets.to_numpy()
             slots = np.repeat(groups * width - starts[:-1], np.diff(starts)) + np.arange(starts[-1])
             items = lists.flatten().dictionary_encode()
             codes, values = items.indices.to_numpy(), len(items.dictionary)
-            is_filled = codes != pc.index(items.dictionary, b"").as_py()
+            empty, null = (pc.index(items.dictionary, missing).as_py() for missing in (b"", PACKED_NULL))
+            is_filled = (codes != empty) & (codes != null)
             cells, counts = np.unique((slots * values + codes)[is_filled], return_counts=True)
             slots, codes = np.divmod(cells, values)
             group, place = np.divmod(slots, width)

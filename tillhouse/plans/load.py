@@ -40,6 +40,10 @@ log = logging.getLogger(__name__)
 # A load of at most this many rows may broadcast its keys, to spare a much larger stored table the shuffle.
 SMALL_LOAD = 1_000_000
 
+# Up to this many rows, the sales are parsed and set down while the dimensions are being built. Their joins are
+# likely to be broadcasts, and the sort, which samples its input, would otherwise parse the text a second time.
+_PARSED_AHEAD = 50_000_000
+
 _LABEL = ("lookup_name", "label")
 
 # The 32-character keys are exchanged for ids first, so that the later shuffles carry narrower rows.
@@ -161,13 +165,12 @@ class WarehouseLoad:
         self._commit_table(table, self._link(members, parents_of(role), after=parents))
 
     def _commit_sales(self, role: str, parents: Sequence[Future]) -> None:
-        """Add the absent sales, by month and within it by customer and product.
-
-        The text is parsed while the dimensions are being built, and only once, though the sort samples its input.
-        """
+        """Add the absent sales, sorted by month and within it by customer and product."""
         table = self.layout.by_role[role]
         sales = extract.sales(self.staged).drop(*match_columns("cities"))
         sales = self._number_sales(self._not_yet_in(table.name, table.schema, sales, "source_row_id"))
+        if self.row_ids.count <= _PARSED_AHEAD:
+            sales = checkpoint(sales)
         linked = self._link(sales, _FACT_JOINS, after=parents).withColumn("month", F.expr("date_id DIV 100"))
         self._commit_table(table, cluster_by_z_order(linked, ["month"], "customer_id", "product_id", "source_row_id"))
 
@@ -191,7 +194,7 @@ class WarehouseLoad:
         """
         remaining = _LARGEST_ID - self.highest_ids[self.layout.by_role["sales"].name]
         if self.row_ids.highest - self.row_ids.lowest < remaining * _SPARE_ID_SHARE:
-            return checkpoint(sales.withColumn("number", F.col("source_row_id") - self.row_ids.lowest + 1))
+            return sales.withColumn("number", F.col("source_row_id") - self.row_ids.lowest + 1)
         return number_rows(sales, ["source_row_id"], "number")
 
     def _stored_members(self, role: str, named_by: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feed import FIELDS
-from tillhouse.functions.parsing import cleaned
 from tillhouse.operators.frames import union_all
 
 # Parquet is columnar, so scanning a few fields at a time reads no more than one wide scan does. Each task then
@@ -29,15 +28,14 @@ def raw_cells(rows: DataFrame, *keep: str, scans: int = _SCANS) -> DataFrame:
     )
 
 
-def cleaned_cells(rows: DataFrame, *keep: str, scans: int = _SCANS) -> DataFrame:
-    """A row (`keep`, `field`, `value`) for each field of each row; the value is null where it is missing."""
-    return raw_cells(rows, *keep, scans=scans).select(*keep, "field", cleaned("raw").alias("value"))
+def filled_cells(rows: DataFrame) -> DataFrame:
+    """A row (`field`, `value`) for each field of each row that has a value once it is cleaned."""
+    return raw_cells(rows).selectExpr("field", "trim(raw) AS value").where("value != ''")
 
 
 def value_counts(rows: DataFrame) -> DataFrame:
     """A row (`field`, `value`, `rows`) for each distinct filled value of each field."""
-    filled = raw_cells(rows).select("field", F.trim("raw").alias("value"))
-    return filled.groupBy("field", "value").agg(F.count("*").alias("rows")).where("value != ''")
+    return filled_cells(rows).groupBy("field", "value").agg(F.count("*").alias("rows"))
 
 
 def field_name(position: str) -> Column:

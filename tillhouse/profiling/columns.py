@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.feed import FIELDS
 from tillhouse.functions.parsing import DECIMAL_FORMAT, read_as
 from tillhouse.operators.frames import select_once
-from tillhouse.profiling.cells import cleaned_cells, field_name, for_every_field, raw_cells, value_counts
+from tillhouse.profiling.cells import field_name, filled_cells, for_every_field, raw_cells, value_counts
 from tillhouse.sources.inputs import read_input, read_staging
 
 # A type is suggested for a field if this percentage of its filled values can be read as that type.
@@ -92,8 +92,7 @@ def value_overlap(cells: DataFrame) -> DataFrame:
     fields are only formed from the distinct masks, so the values are never joined to each other.
     """
     masks = (
-        cells.where("value IS NOT NULL")
-        .groupBy("value")
+        cells.groupBy("value")
         .agg(F.expr("bit_or(shiftleft(1L, field)) AS mask"))
         .groupBy("mask")
         .count()
@@ -117,33 +116,45 @@ def value_overlap(cells: DataFrame) -> DataFrame:
 
 def column_value_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that draw on the same values, such as the four countries, and so could share a lookup."""
-    return value_overlap(cleaned_cells(read_staging(spark, data_dir)))
+    return value_overlap(filled_cells(read_staging(spark, data_dir)))
 
 
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery beside the staged feed, field by field: missing values, and values never seen before.
 
-    The staged feed joins in as the batch without an id. Both windows hold one row per batch.
+    The staged feed joins in as one more batch, and a missing value as the empty one. Both windows hold at most one
+    row per batch.
     """
     delivered = read_input(spark, data_dir, "feed_batches").drop("staged_at").distinct()
-    is_baseline = F.col("batch_id").isNull()
+    cell = ["field", "nvl(trim(raw), '') AS value"]
     figures = (
-        cleaned_cells(delivered, "batch_id", scans=1)
-        .unionByName(cleaned_cells(read_staging(spark, data_dir)), allowMissingColumns=True)
-        .groupBy("field", "value", "batch_id")
+        raw_cells(delivered, "batch_id", scans=1)
+        .selectExpr(*cell, "batch_id", "false AS is_baseline")
+        .union(raw_cells(read_staging(spark, data_dir)).selectExpr(*cell, "0L", "true"))
+        .groupBy("field", "value", "batch_id", "is_baseline")
         .count()
-        .withColumn("known", F.bool_or(is_baseline).over(Window.partitionBy("field", "value")))
-        .groupBy("batch_id", "field")
+        .withColumn("known", F.bool_or("is_baseline").over(Window.partitionBy("value", "field")))
+        .groupBy("batch_id", "is_baseline", "field")
         .agg(
             F.expr("sum(count) AS batch_rows"),
-            F.expr("sum(if(value IS NULL, count, 0)) AS missing_rows"),
-            F.expr("count(value) AS distinct_values"),
-            F.expr("count_if(value IS NOT NULL AND NOT known) AS new_values"),
+            F.expr("sum(if(value = '', count, 0)) AS missing_rows"),
+            F.expr("count_if(value != '') AS distinct_values"),
+            F.expr("count_if(value != '' AND NOT known) AS new_values"),
         )
         .withColumn("missing_share", F.expr("missing_rows / batch_rows"))
     )
-    baseline = F.max(F.when(is_baseline, F.col("missing_share"))).over(Window.partitionBy("field"))
-    return figures.select(
-        "batch_id", field_name("field").alias("column_name"), "batch_rows", "missing_rows", "missing_share",
-        baseline.alias("baseline_missing_share"), "distinct_values", "new_values",
-    ).where(~is_baseline)
+    baseline = F.max(F.when(F.col("is_baseline"), F.col("missing_share"))).over(Window.partitionBy("field"))
+    return (
+        figures.withColumns({"column_name": field_name("field"), "baseline_missing_share": baseline})
+        .where("NOT is_baseline")
+        .select(
+            "batch_id",
+            "column_name",
+            "batch_rows",
+            "missing_rows",
+            "missing_share",
+            "baseline_missing_share",
+            "distinct_values",
+            "new_values",
+        )
+    )

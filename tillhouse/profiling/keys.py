@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feed import BUSINESS_IDS, ENTITY_FIELDS, FIELDS, STORE_FIELDS
-from tillhouse.functions.keys import fingerprint, store_key
+from tillhouse.functions.keys import fingerprint, packed, store_key
 from tillhouse.functions.parsing import cleaned, typed
 from tillhouse.operators.frames import select_once, union_all
 from tillhouse.operators.joins import join_summary
@@ -24,20 +24,25 @@ def _identified(staged: DataFrame, entity: str) -> DataFrame:
 def key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each business id, the ways it is spelled and the combinations of attributes it comes with."""
     staged = read_staging(spark, data_dir)
-    rows = union_all(
+    # Each row counts twice, for its spelling and for its attributes, so that one aggregate finds both kinds.
+    forms = union_all(
         _identified(staged, entity).select(
-            F.lit(entity).alias("entity"), "source_id", "spelling", fingerprint(*fields).alias("variant"), "row_id"
+            F.lit(entity).alias("entity"),
+            "source_id",
+            "row_id",
+            F.posexplode(F.array(packed("spelling"), packed(*fields))).alias("kind", "form"),
         )
         for entity, fields in ENTITY_FIELDS.items()
     )
+    is_spelling = F.col("kind") == 0
     return (
-        rows.groupBy("entity", "source_id", "spelling", "variant")
+        forms.groupBy("entity", "source_id", "kind", "form")
         .agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"))
         .groupBy("entity", "source_id")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.count_distinct("spelling").alias("spellings"),
-            F.count_distinct("variant").alias("variants"),
+            F.sum(F.when(is_spelling, F.col("rows"))).alias("row_count"),
+            F.count_if(is_spelling).alias("spellings"),
+            F.count_if(~is_spelling).alias("variants"),
             F.min("row_id").alias("first_row_id"),
         )
     )

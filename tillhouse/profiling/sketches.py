@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feed import BUSINESS_IDS, FIELDS
+from tillhouse.feed import BUSINESS_IDS
 from tillhouse.functions.parsing import typed
+from tillhouse.profiling.cells import filled_cells, for_every_field
 from tillhouse.sources.inputs import read_staging
 
 # 2^14 registers give a standard error of 0.8%.
@@ -18,13 +19,13 @@ _TRACKED_IDS = 10_000
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's filled rows, and an estimate of its distinct values that tells lookups from keys."""
-    values = read_staging(spark, data_dir).selectExpr(*(f"nullif(trim({name}), '') AS {name}" for name in FIELDS))
-    per_field = ", ".join(
-        f"""struct('{name}' AS column_name, count({name}) AS filled_rows,
-                   hll_sketch_estimate(hll_sketch_agg({name}, {HLL_PRECISION})) AS distinct_estimate)"""
-        for name in FIELDS
+    sketch = F.hll_sketch_agg(F.xxhash64("value"), HLL_PRECISION)
+    figures = (
+        filled_cells(read_staging(spark, data_dir))
+        .groupBy("field")
+        .agg(F.count("*").alias("filled_rows"), F.hll_sketch_estimate(sketch).alias("distinct_estimate"))
     )
-    return values.selectExpr(f"array({per_field}) AS figures").select(F.inline("figures"))
+    return for_every_field(figures, ["filled_rows", "distinct_estimate"])
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ WITH counts AS (
     FROM wh_sellers
     UNION ALL BY NAME
     SELECT 'wh_products' AS table_name, count(*) AS row_count,
-        coalesce(list(if(COLUMNS('source|name|category|brand|material|size|color|segment') IS NULL, product_id, NULL)), [])
+        coalesce(
+            list(if(COLUMNS('source|name|category|brand|material|size|color|segment') IS NULL, product_id, NULL)), []
+        )
     FROM wh_products
     UNION ALL BY NAME
     SELECT 'wh_stores' AS table_name, count(*) AS row_count,
