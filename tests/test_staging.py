@@ -13,12 +13,13 @@ from tests.sessions import session_with
 from tests.tables import LOADABLE_RECORD, csv_text, frame
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.feed import FIELDS
+from tillhouse.plans.csv_load import load_csv_files
 from tillhouse.plans.staging import REFUSED, REFUSED_SCHEMA, STAGED_SCHEMA, stage_contents, stage_paths
 from tillhouse.sources.csv import WHOLE_FILE_BYTES
 from tillhouse.sources.inputs import STAGING
 from tillhouse.sources.store import TableStore
 
-HARD_TEXTS = [*MISSING, *TEXTS, *'",\n\r#\x00﻿￿ ', '""', "a\rb", '\\"']
+HARD_TEXTS = [*MISSING, *TEXTS, *'",\n\r#\x00\ufeff\uffff\u2028', '""', "a\rb", '\\"']
 
 
 def staged_rows(store: TableStore, *columns: str) -> list[tuple]:
@@ -80,6 +81,13 @@ def test_files_load_in_natural_order_and_later_ones_are_added(store, tmp_path):
     assert data_files(store.root) == written
 
 
+def test_a_dominant_file_is_decoded_by_several_tasks_and_keeps_its_order(cluster, tmp_path):
+    store, ids = TableStore(cluster, str(tmp_path)), list(map(str, range(9_000)))
+    stage_contents(store, frame(cluster, "feed_files", [(1, "large", file_of(*ids))]))
+    assert staged_rows(store, "row_id", "id") == list(enumerate(ids, 1))
+    assert len(data_files(store.root, "staging/*")) > 2
+
+
 def test_a_refused_file_is_kept_with_its_reason_and_takes_no_row_ids(spark, store):
     ragged, cut_off = file_of("lost") + "1,2\n", file_of("lost") + '"no end'
     files = [(1, "a", file_of("a")), (2, "b", ragged), (3, "c", cut_off), (4, "d", file_of("d"))]
@@ -89,10 +97,18 @@ def test_a_refused_file_is_kept_with_its_reason_and_takes_no_row_ids(spark, stor
     assert rows_of(store.read(REFUSED, REFUSED_SCHEMA)) == refused
 
 
+@pytest.mark.parametrize("files_before_the_stop", [1, 2])
 @pytest.mark.parametrize("step", ["/staging", "delivered_files/load=", "_finished"])
-def test_staging_resumes_after_a_stop(spark, store, step):
-    files = frame(spark, "feed_files", [(1, "a", file_of("a", "b")), (2, "b", file_of("c"))])
+def test_staging_resumes_after_a_stop_even_if_more_files_came(spark, store, step, files_before_the_stop):
+    files = [(1, "a", file_of("a", "b")), (2, "b", file_of("c"))]
     with stopped_before(step):
-        stage_contents(store, files)
-    stage_contents(store, files)
+        stage_contents(store, frame(spark, "feed_files", files[:files_before_the_stop]))
+    stage_contents(store, frame(spark, "feed_files", files))
     assert staged_rows(store, "row_id", "id") == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_a_stopped_warehouse_load_is_finished_before_newer_files_are_staged(store, tmp_path):
+    with stopped_before("/f_sales"):
+        load_csv_files(store, deliver(tmp_path / "in", {"b.csv": file_of("1", "2")}))
+    warehouse = load_csv_files(store, deliver(tmp_path / "in", {"a.csv": file_of("3")}))
+    assert rows_of(warehouse["sales"], "sales_fact_id", "source_row_id") == [(1, 1), (2, 2), (3, 3)]

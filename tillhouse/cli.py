@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import all_jobs
-from tillhouse.plans.build import load_csv_files, table_sizes
+from tillhouse.plans.csv_load import load_csv_files, table_sizes
 from tillhouse.quality.constraints import check_warehouse
 from tillhouse.quality.verdict import CheckFailedError
 from tillhouse.reports.views import register_views

@@ -24,11 +24,14 @@ def frequent_pairs(
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     baskets, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
     supports = contents.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_baskets)
-    sized = join_summary(contents, sizes.where("size > 1"), ["basket"])
 
-    counts = _pairs_in_small(sized.where(F.col("size") <= small))
-    if largest > small:
+    if largest <= small:
+        counts = _pairs_in_small(contents)
+    else:
+        # The checkpoint parts this join from the grouping by basket, which would keep a large one from being split.
+        sized = checkpoint(join_summary(contents, sizes.where("size > 1"), ["basket"]))
         in_large = join_summary(sized.where(F.col("size") > small), supports, ["item"], "left_semi")
+        counts = _pairs_in_small(sized.where(F.col("size") <= small))
         counts = _add_large(counts, checkpoint(in_large), min_baskets, small)
     pairs = counts.where(F.col("pair_baskets") >= min_baskets)
     for side in ("a", "b"):

@@ -69,55 +69,61 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str
     return counted.groupBy(BATCH, "table_name").agg(F.sum("added").alias("rows_added"))
 
 
-def _merged(load: WarehouseLoad, role: str) -> DataFrame:
-    """The table of `role` after `load`, references followed. `stored_id` is null for the rows it added."""
-    table = load.layout.by_role[role]
-    kept = load.stored.read(table).withColumn("stored_id", F.col(table.id))
-    rows = kept.unionByName(load.added.read(table), allowMissingColumns=True)
+def _with_stored_id(stored: DataFrame, added: DataFrame, id_name: str) -> DataFrame:
+    """The rows of both; `stored_id` repeats the id of a stored one and is null for an added one."""
+    return stored.withColumn("stored_id", F.col(id_name)).unionByName(added, allowMissingColumns=True)
+
+
+def _upsert(spark: SparkSession, data_dir: str, out_dir: str | None, role: str) -> DataFrame:
+    """Merge the deliveries into one dimension, and return it by natural key with its references followed."""
+    load = merge_deliveries(spark, data_dir, out_dir, [role])
+    rows = _with_stored_id(load.stored[role], load.added[role], id_column(role))
     rows = published_warehouse(load.store).follow(rows, parents_of(role))
-    first = [*(table.natural_key if role in LOOKUPS else match_columns(role)), "stored_id"]
+    first = [*match_columns(role), "stored_id"]
     return rows.select(*first, *(column for column in rows.columns if column not in first))
 
 
 def upsert_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the delivered labels, and any missing default member, to the table of all nine lookups."""
-    return _merged(merge_deliveries(spark, data_dir, out_dir, LOOKUPS), "country")
+    """Add the delivered labels, and any missing default member, to the nine lookups."""
+    load = merge_deliveries(spark, data_dir, out_dir, LOOKUPS)
+    stored, added = (union_all(map(side.labels, load.tables)) for side in (load.stored, load.added))
+    return _with_stored_id(stored, added, "member_id").select("lookup_name", "label", "stored_id", "member_id")
 
 
 def upsert_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the cities of delivered stores and suppliers, after the countries that they need."""
-    return _merged(merge_deliveries(spark, data_dir, out_dir, ["cities"]), "cities")
+    return _upsert(spark, data_dir, out_dir, "cities")
 
 
 def upsert_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend the calendar by the delivered sale dates, also where they lie before or between stored ones."""
-    dates = _merged(merge_deliveries(spark, data_dir, out_dir, ["dates"]), "dates")
+    dates = _upsert(spark, data_dir, out_dir, "dates")
     return dates.withColumn("is_new", F.col("stored_id").isNull()).drop("stored_id")
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the customers with unseen business ids. Known customers keep their stored attributes."""
-    return _merged(merge_deliveries(spark, data_dir, out_dir, ["customers"]), "customers")
+    return _upsert(spark, data_dir, out_dir, "customers")
 
 
 def upsert_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the sellers with unseen business ids. Known sellers keep their stored attributes."""
-    return _merged(merge_deliveries(spark, data_dir, out_dir, ["sellers"]), "sellers")
+    return _upsert(spark, data_dir, out_dir, "sellers")
 
 
 def upsert_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the products with unseen business ids, after the labels that they need."""
-    return _merged(merge_deliveries(spark, data_dir, out_dir, ["products"]), "products")
+    return _upsert(spark, data_dir, out_dir, "products")
 
 
 def upsert_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the stores with unseen keys, linked to stored or new cities."""
-    return _merged(merge_deliveries(spark, data_dir, out_dir, ["stores"]), "stores")
+    return _upsert(spark, data_dir, out_dir, "stores")
 
 
 def upsert_suppliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the suppliers with unseen keys."""
-    return _merged(merge_deliveries(spark, data_dir, out_dir, ["suppliers"]), "suppliers")
+    return _upsert(spark, data_dir, out_dir, "suppliers")
 
 
 def fact_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

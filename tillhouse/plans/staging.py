@@ -30,18 +30,32 @@ LEDGER_SCHEMA = (
 REFUSED = "refused_files"
 REFUSED_SCHEMA = "file_id bigint, file_name string, reason string, content string"
 
+# The ledger is published last: a file counts as seen only once its rows can be read.
+_TABLES = (STAGING, REFUSED, LEDGER)
+_LOAD_PREFIX = "files-"
+
+_RECORDS_PER_PIECE = 2_000
+
 
 def stage_contents(store: TableStore, files: DataFrame) -> None:
     """Stage the rows of `files` (`file_id`, `file_name`, `content`) whose id the store hasn't seen."""
+    load = _LOAD_PREFIX + describe_ids(files, "file_id").digest
+    if store.is_finished(load):
+        return
+    _begin(store, load)
     new_files = insert_if_absent(evenly_spread(files, "file_id"), _ledger(store), ["file_id"])
-    _stage(store, describe_ids(files, "file_id").digest, new_files, records_of_contents(new_files))
+    _stage(store, load, new_files, records_of_contents(new_files))
 
 
 def stage_paths(store: TableStore, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
     """Stage the files at `paths` whose path the store hasn't seen, in natural order: a.csv, a (2).csv, ..."""
     listed = list_files(store.spark, paths)
-    digest = describe_ids(listed.select(F.xxhash64("file_name").alias("name")), "name").digest
-    stem = F.regexp_replace("file_name", r"\.[^./]*\z", "")
+    load = _LOAD_PREFIX + describe_ids(listed.select(F.xxhash64("file_name").alias("name")), "name").digest
+    if store.is_finished(load):
+        return
+    _begin(store, load)
+
+    stem = F.regexp_replace(F.url_decode("file_name"), r"\.[^./]*\z", "")
     # Padding every run of digits to one width makes text order agree with numeric order.
     padded = F.regexp_replace(F.regexp_replace(stem, r"(\d+)", "0" * 20 + "$1"), r"0*(\d{20})", "$1")
     ledger = _ledger(store)
@@ -49,24 +63,30 @@ def stage_paths(store: TableStore, paths: Sequence[str], whole_file_bytes: int =
     numbered = number_rows(insert_if_absent(listed, ledger, ["file_name"]), [padded, "file_name"], "number")
     files = scratch_table(numbered.withColumn("file_id", F.col("number") + last_id))
     records = records_of_paths(files, paths, whole_file_bytes)
-    _stage(store, digest, files.withColumn("content", F.lit(None).cast("string")), records)
+    _stage(store, load, files.withColumn("content", F.lit(None).cast("string")), records)
 
 
 def _ledger(store: TableStore) -> DataFrame:
     return store.read(LEDGER, LEDGER_SCHEMA)
 
 
-def _stage(store: TableStore, digest: str, files: DataFrame, records: DataFrame) -> None:
-    """Check and count the records of each file, then load them. Only the counts are sorted to get row ids."""
-    load = f"files-{digest}"
-    if store.is_finished(load):
-        return
+def _begin(store: TableStore, load: str) -> None:
+    """Start `load`. An earlier one that stopped before more files came is published if complete, else given up."""
+    for stopped in store.unfinished_loads():
+        if stopped.startswith(_LOAD_PREFIX) and stopped != load:
+            if all(store.is_committed(stopped, table) for table in _TABLES):
+                store.publish(stopped, _TABLES)
+            else:
+                store.abandon(stopped)
     store.begin(load)
 
+
+def _stage(store: TableStore, load: str, files: DataFrame, records: DataFrame) -> None:
+    """Check and count the records of each file, then load them. Only the counts are sorted to get row ids."""
     accepted_rows = F.when(F.col("status") == "ok", F.col("records")).otherwise(0)
     if not store.is_committed(load, LEDGER):
         staged_before = _ledger(store).select(F.zeroifnull(F.sum(accepted_rows))).scalar()
-        inspected = inspect_files(files, records).withColumn("accepted_rows", accepted_rows)
+        inspected = checkpoint(inspect_files(files, records).withColumn("accepted_rows", accepted_rows))
         placed = total_before(inspected, ["file_id"], "accepted_rows", "rows_before").drop("accepted_rows")
         store.commit(load, LEDGER, placed.withColumn("rows_before", F.col("rows_before") + staged_before))
     ledger = store.read_part(load, LEDGER, LEDGER_SCHEMA)
@@ -77,12 +97,20 @@ def _stage(store: TableStore, digest: str, files: DataFrame, records: DataFrame)
         .join(accepted, "file_id")
         .selectExpr("file_id", "bigint(record_no) AS record_no", "rows_before + record_no AS row_id", "text")
     )
+    if _has_dominant_file(ledger):
+        numbered = numbered.repartition("file_id", F.expr(f"record_no DIV {_RECORDS_PER_PIECE}"))
     reasons = ledger.where(F.col("status").isin(*REFUSALS)).selectExpr("file_id", "status AS reason")
     refused = files.join(reasons, "file_id").select("file_id", "file_name", "reason", "content")
     with side_by_side(store.spark) as start:
         start(store.commit, load, STAGING, parse_records(numbered))
         start(store.commit, load, REFUSED, refused)
-    store.publish(load, [STAGING, REFUSED, LEDGER])
+    store.publish(load, _TABLES)
+
+
+def _has_dominant_file(ledger: DataFrame) -> bool:
+    """Whether one file has more than a core's share of the records, so that its task would hold up the rest."""
+    largest, total = ledger.selectExpr("nvl(max(records), 0)", "nvl(sum(records), 0)").first()
+    return largest > max(_RECORDS_PER_PIECE, total / ledger.sparkSession.sparkContext.defaultParallelism)
 
 
 def csv_to_staging_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,12 +39,7 @@ class TableStore:
         """Start `load`, or take it up again."""
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load, re.ASCII):
             raise ValueError(f"a load's name may hold letters, digits, '_', '.' and '-', not {load!r}")
-        others = [
-            name
-            for name in self.files.names_in(f"{self.root}/_pending")
-            if name != load and self.files.names_in(f"{self.root}/_pending/{name}")
-        ]
-        if others:
+        if others := [name for name in self.unfinished_loads() if name != load]:
             raise UnfinishedLoadError(f"{self.root} has an unfinished load: rerun or abandon {others[0]}")
         self.files.make_folder(f"{self.root}/_pending/{load}")
 
@@ -54,6 +49,11 @@ class TableStore:
             raise UnfinishedLoadError(f"{load} is partly published and can only be finished")
         self.files.rename(f"{self.root}/_pending/{load}", f"{self.root}/_abandoned/{load}-{uuid.uuid4().hex}")
 
+    def unfinished_loads(self) -> list[str]:
+        """The loads that have committed a table which they haven't published."""
+        pending = f"{self.root}/_pending"
+        return [load for load in self.files.names_in(pending) if self.files.names_in(f"{pending}/{load}")]
+
     def is_committed(self, load: str, table: str) -> bool:
         return self._part(load, table) is not None
 

@@ -46,8 +46,9 @@ class Warehouse:
         return F.lit(roles[0]) if len(roles) == 1 else F.col("lookup_name")
 
     def labels(self, table: Table) -> DataFrame:
-        """The rows of a lookup table of either layout, as `lookup_name` and `label`."""
-        return self.read(table).select(self.role_column(table), table.columns[-1]).toDF("lookup_name", "label")
+        """The rows of a lookup table of either layout, as `lookup_name`, `label` and `member_id`."""
+        rows = self.read(table).select(self.role_column(table), table.columns[-1], table.id)
+        return rows.toDF("lookup_name", "label", "member_id")
 
     def follow(self, rows: DataFrame, roles: Iterable[str]) -> DataFrame:
         """Replace the references of `rows` to `roles` by all that lies behind them.
