@@ -15,7 +15,7 @@ from tillhouse.quality.files import REFUSALS, inspect_files
 from tillhouse.sources.csv import WHOLE_FILE_BYTES, list_files, parse_records, records_of_contents, records_of_paths
 from tillhouse.sources.inputs import STAGING, read_input
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.workspace import output_folder, scratch_table
+from tillhouse.sources.workspace import checkpoint, output_folder, scratch_table
 
 STAGED_SCHEMA = f"file_id bigint, record_no bigint, row_id bigint, {TEXT_SCHEMA}"
 
