@@ -175,10 +175,14 @@ def test_a_new_member_does_not_inherit_the_sales_of_a_broken_reference(spark, tm
     assert rows_of(upsert_sellers(spark, data_dir), "seller_id", "stored_id") == [(5, 5), (7, None)]
 
 
-def test_a_small_load_finds_its_members_in_a_large_table(spark, tmp_path):
+def test_a_small_load_finds_its_members_and_sales_in_large_tables(spark, tmp_path):
     known = SMALL_LOAD + 1
-    rows = [delivered(1), delivered(2, sale_seller_id="3")]
-    data_dir = write_tables(tmp_path, feed_batches=rows, wh_sellers=[(known + 1, 1), (known, 1), (known + 2, 2)])
+    data_dir = write_tables(
+        tmp_path,
+        feed_batches=[delivered(1), delivered(2, sale_seller_id="3"), delivered(3)],
+        wh_sellers=[(known + 1, 1), (known, 1), (known + 2, 2)],
+        wh_sales=[{"sales_fact_id": known, "source_row_id": 3}],
+    )
     assert rows_of(fact_append(spark, data_dir), "source_row_id", "stored_seller_id") == [(1, known), (2, None)]
 
 

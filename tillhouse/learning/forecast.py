@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import empty_frame
-from tillhouse.reports.star import purchases, with_product_labels
+from tillhouse.reports.star import purchases
 from tillhouse.sources.warehouse import open_warehouse
 from tillhouse.sources.workspace import checkpoint
 
@@ -23,7 +23,7 @@ def category_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, data_dir)
     daily = checkpoint(
-        with_product_labels(warehouse, purchases(warehouse), "category")
+        warehouse.follow_through(purchases(warehouse), "products", "category")
         .where("category IS NOT NULL")
         .groupBy("category", F.col("full_date").alias("sale_date"))
         .agg(F.count("*").alias("actual_rows"))

@@ -185,7 +185,8 @@ class WarehouseLoad:
             return rows
         stored = self.store.read(table, schema, without_load=self.name)
         in_range = stored.where(F.col(row_id).between(self.row_ids.lowest, self.row_ids.highest))
-        return insert_if_absent(rows, in_range, [row_id])
+        delivered = self.staged.selectExpr(f"row_id AS {row_id}")
+        return insert_if_absent(rows, self._narrowed(in_range, delivered, "sales"), [row_id])
 
     def _number_sales(self, sales: DataFrame) -> DataFrame:
         """Row ids are unique already, so shifting them numbers the sales without a sort.
@@ -197,18 +198,21 @@ class WarehouseLoad:
             return sales.withColumn("number", F.col("source_row_id") - self.row_ids.lowest + 1)
         return number_rows(sales, ["source_row_id"], "number")
 
-    def _stored_members(self, role: str, named_by: DataFrame) -> DataFrame:
-        """The stored members of `role` with their `match_columns`; at least those that `named_by` names.
+    def _narrowed(self, stored: DataFrame, keys: DataFrame, role: str) -> DataFrame:
+        """At least those `stored` rows that have one of this load's `keys`.
 
-        A small load into a large table picks its members out during the scan, so the table is never shuffled.
+        A small load picks them out of a large table during the scan, so that the table is never shuffled.
         """
-        stored = self.stored.resolved(role) if role == "cities" else self.stored[role]
         is_large = role != "dates" and self.highest_ids[self.layout.by_role[role].name] > SMALL_LOAD
         if is_large and self.row_ids.count <= SMALL_LOAD:
-            key = match_columns(role)
-            return stored.join(F.broadcast(named_by.select(key)), key, "left_semi")
+            return stored.join(F.broadcast(keys), keys.columns, "left_semi")
         return stored
 
+    def _stored_members(self, role: str, named_by: DataFrame) -> DataFrame:
+        """The stored members of `role` with their `match_columns`; at least those that `named_by` names."""
+        stored = self.stored.resolved(role) if role == "cities" else self.stored[role]
+        return self._narrowed(stored, named_by.selectExpr(*match_columns(role)), role)
+
     def _added_members(self, role: str) -> DataFrame:
         """The members that this load committed to `role`, with their `match_columns`."""
         if role != "cities":

@@ -26,8 +26,9 @@ def round_trip_outcomes(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
         return F.zip_with(column, F.lit(list(map(_DEFAULTS.get, LOADED_FIELDS))), _unless_default)
 
     outcomes = F.zip_with(without_defaults("sent"), without_defaults("read"), _outcome)
+    # Spark takes an array to be as small as one element, and without the hint might broadcast all sales.
     return (
-        sent.join(read, "row_id")
+        sent.join(read.hint("merge"), "row_id")
         .select("row_id", F.posexplode(outcomes).alias("place", "outcome"))
         .groupBy("place", "outcome")
         .agg(F.count("*").alias("sale_rows"), F.min("row_id").alias("first_row_id"))

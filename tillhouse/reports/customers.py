@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.reports.star import purchases, summed_revenue, totals, with_product_labels
+from tillhouse.reports.star import purchases, totals
 from tillhouse.sources.warehouse import open_warehouse
 
 
@@ -47,15 +47,9 @@ def pet_segment_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product segments the owners of each kind of pet buy; a `lift` above 1 means more than others do."""
     warehouse = open_warehouse(spark, data_dir)
     sales = warehouse["sales"]
-    owners = warehouse.resolved("customers", "pet_type").select("customer_id", "pet_type")
-    cells = (
-        with_product_labels(warehouse, sales, "pet_segment")
-        .groupBy("customer_id", "pet_segment")
-        .agg(*totals())
-        .join(owners, "customer_id", "left")
-        .groupBy("pet_type", "pet_segment")
-        .agg(F.sum("sale_rows").alias("sale_rows"), summed_revenue())
-    )
+    by_segment = warehouse.follow_through(sales, "products", "pet_segment")
+    labelled = warehouse.follow_through(by_segment, "customers", "pet_type")
+    cells = labelled.groupBy("pet_type", "pet_segment").agg(*totals()).drop("quantity")
     of_type, of_segment = (F.sum("sale_rows").over(Window.partitionBy(by)) for by in ("pet_type", "pet_segment"))
     usual_share = of_segment / sales.select(F.count("*")).scalar()
     shares = cells.withColumn("share", F.col("sale_rows") / of_type)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.profiling.sketches import HLL_PRECISION
-from tillhouse.reports.star import dated_sales, subtotals, with_product_labels
+from tillhouse.reports.star import dated_sales, subtotals
 from tillhouse.sources.warehouse import open_warehouse
 from tillhouse.sources.workspace import output_folder, write_table
 
@@ -30,7 +30,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str, out_dir: str |
     """Write a sketch of each category's customers in each month, and estimate all periods from those."""
     warehouse = open_warehouse(spark, data_dir)
     summaries = (
-        with_product_labels(warehouse, dated_sales(warehouse).where("customer_id IS NOT NULL"), "category")
+        warehouse.follow_through(dated_sales(warehouse).where("customer_id IS NOT NULL"), "products", "category")
         .groupBy("category", F.year("full_date").alias("year"), F.month("full_date").alias("month"))
         .agg(F.count("*").alias("sale_rows"), F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("customers"))
     )
@@ -40,7 +40,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str, out_dir: str |
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles and the 90th and 99th percentile of the sale total in each category."""
     warehouse = open_warehouse(spark, data_dir)
-    sales = with_product_labels(warehouse, warehouse["sales"].where("total_price IS NOT NULL"), "category")
+    sales = warehouse.follow_through(warehouse["sales"].where("total_price IS NOT NULL"), "products", "category")
     # The sketch holds doubles. Whole cents pass through them unchanged, so each estimate is a real total.
     cents = F.expr("bigint(total_price * 100)")
     quantiles = F.percentile_approx(cents, [percent / 100 for percent in PERCENTS], _QUANTILE_ACCURACY)

@@ -30,17 +30,15 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's revenue, returns, range of products, their mean rating, and sales into other countries."""
     warehouse = open_warehouse(spark, data_dir)
     suppliers = warehouse["suppliers"].select("supplier_id", "supplier_name", "country_name")
-    stores = warehouse.resolved("stores").selectExpr("store_id", "country_name AS store_country")
+    supplied = warehouse["sales"].join(suppliers.selectExpr("supplier_id", "country_name AS origin"), "supplier_id")
     by_product = (
-        warehouse["sales"]
-        .join(suppliers.drop("supplier_name"), "supplier_id")
-        .join(stores, "store_id", "left")
+        warehouse.follow_through(supplied, "stores", "cities")
         .groupBy("supplier_id", "product_id")
         .agg(
             F.count("*").alias("sale_rows"),
             F.count_if(F.col("quantity") < 0).alias("return_rows"),
             F.sum("total_price").alias("revenue"),
-            F.count_if(F.col("store_country") != F.col("country_name")).alias("export_rows"),
+            F.count_if(F.col("country_name") != F.col("origin")).alias("export_rows"),
         )
     )
     scores = (

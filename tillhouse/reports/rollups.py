@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_summary
 from tillhouse.plans import extract
-from tillhouse.reports.star import subtotals, summed_totals, totals, with_product_labels
+from tillhouse.reports.star import subtotals, summed_totals, totals
 from tillhouse.sources.inputs import read_staging
 from tillhouse.sources.warehouse import open_warehouse
 
@@ -44,7 +44,7 @@ def sales_rollup_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_warehouse(spark, data_dir)
     parts = ["country_name", "state_province", "city_name"]
     by_store = warehouse["sales"].groupBy("store_id").agg(*totals())
-    placed = by_store.join(warehouse.resolved("stores").select("store_id", *parts), "store_id", "left")
+    placed = warehouse.follow_through(by_store, "stores", "cities")
     levels = {"city": parts, "state": parts[:2], "country": parts[:1], "all": []}
     return subtotals(placed, levels, "level", [*summed_totals(), F.count("store_id").alias("stores")])
 
@@ -58,5 +58,5 @@ def product_attribute_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         for size in range(len(CUBE_ATTRIBUTES), -1, -1)
         for subset in combinations(CUBE_ATTRIBUTES, size)
     }
-    labelled = with_product_labels(warehouse, by_product, *CUBE_ATTRIBUTES)
+    labelled = warehouse.follow_through(by_product, "products", *CUBE_ATTRIBUTES)
     return subtotals(labelled, levels, "grouped_by", summed_totals())

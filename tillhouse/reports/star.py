@@ -50,11 +50,6 @@ def purchases(warehouse: Warehouse) -> DataFrame:
     return dated_sales(warehouse).where("quantity > 0")
 
 
-def with_product_labels(warehouse: Warehouse, rows: DataFrame, *lookups: str) -> DataFrame:
-    """Add to `rows` the labels that their `product_id` has in `lookups`."""
-    return rows.join(warehouse.resolved("products", *lookups).select("product_id", *lookups), "product_id", "left")
-
-
 def subtotals(
     rows: DataFrame, levels: Mapping[str, Sequence[str]], label: str, measures: Sequence[Column]
 ) -> DataFrame:

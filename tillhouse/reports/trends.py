@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.reports.star import MONEY, dated_sales, summed_revenue, totals, with_product_labels
+from tillhouse.reports.star import MONEY, dated_sales, summed_revenue, totals
 from tillhouse.sources.warehouse import open_warehouse
 
 
@@ -41,7 +41,7 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("product_id", "sale_month")
         .agg(F.sum("total_price").alias("revenue"))
     )
-    labelled = with_product_labels(warehouse, by_product, "category")
+    labelled = warehouse.follow_through(by_product, "products", "category")
     by_month = Window.partitionBy("category").orderBy(F.expr("year(sale_month) * 12 + month(sale_month)"))
     return (
         labelled.groupBy("category", "sale_month")

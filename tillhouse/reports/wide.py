@@ -3,27 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feed import LOADED_FIELDS
-from tillhouse.model import TABLES, id_column, match_columns, parents_of
+from tillhouse.model import LOOKUPS, PET_LOOKUPS, PRODUCT_LOOKUPS, TABLES, id_column, match_columns, parents_of
 from tillhouse.sources.warehouse import Warehouse, open_warehouse
 
-_STORE_PLACE = {"city_name": "store_city", "state_province": "store_state", "country_name": "store_country"}
+# The tables that a sale reaches through its dimensions, and the feed fields that their columns hold.
+_OUTER_ROLES = (*PET_LOOKUPS, *PRODUCT_LOOKUPS, "cities")
+_OUTER_FIELDS = {name: LOOKUPS[name].fields[0] for name in (*PET_LOOKUPS, *PRODUCT_LOOKUPS)} | {
+    "city_name": "store_city",
+    "state_province": "store_state",
+    "country_name": "store_country",
+}
 
 
-def _with_feed_names(rows: DataFrame, role: str) -> DataFrame:
-    names = {each.parent or each.name: each.field for each in TABLES[role].attributes if each.field}
-    return rows.withColumnsRenamed(names | _STORE_PLACE if role == "stores" else names)
+def _with_feed_names(warehouse: Warehouse, role: str) -> DataFrame:
+    names = {each.name: each.field for each in TABLES[role].attributes if each.field and not each.parent}
+    return warehouse[role].withColumnsRenamed(names)
 
 
 def widen_sales(warehouse: Warehouse) -> DataFrame:
     """Every sale with all that its references lead to, under the names of the feed's fields.
 
-    Lookups and cities are joined to their dimensions, not to the fact, which passes through six joins only.
+    The widest dimensions come late and the small lookups last, so that their text passes through few shuffles.
     """
-    wide = _with_feed_names(warehouse["sales"], "sales")
-    # The widest dimensions come last, so that their text passes through the fewest shuffles.
+    wide = _with_feed_names(warehouse, "sales")
     for role in sorted(parents_of("sales"), key=lambda role: len(TABLES[role].attributes)):
-        wide = wide.join(_with_feed_names(warehouse.resolved(role), role), id_column(role), "left")
-    return wide
+        wide = wide.join(_with_feed_names(warehouse, role), id_column(role), "left")
+    return warehouse.follow(wide, _OUTER_ROLES).withColumnsRenamed(_OUTER_FIELDS)
 
 
 def sales_with_natural_keys(warehouse: Warehouse) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark records only the mean size of a task's shuffle blocks, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A task keeps a sketch for each category and month. Beyond this many it would sort its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every row id, which is too much for the heap.

@@ -53,12 +53,18 @@ class Warehouse:
     def follow(self, rows: DataFrame, roles: Iterable[str]) -> DataFrame:
         """Replace the references of `rows` to `roles` by all that lies behind them.
 
-        No row is lost or doubled: a null or broken reference gives nulls.
+        No row is lost or doubled: a null or broken reference gives nulls. The tables are joined one after another,
+        because Spark knows the size of a table but not of a join, and would shuffle `rows` just in case.
         """
         for role in roles:
-            rows = rows.join(self.resolved(role), id_column(role), "left").drop(id_column(role))
+            rows = self.follow(rows.join(self[role], id_column(role), "left").drop(id_column(role)), parents_of(role))
         return rows
 
+    def follow_through(self, rows: DataFrame, role: str, *parents: str) -> DataFrame:
+        """Add to `rows` what their member of `role` refers to in `parents`, such as a product's category."""
+        references = self[role].selectExpr(*map(id_column, (role, *parents)))
+        return self.follow(rows.join(references, id_column(role), "left"), parents)
+
     def resolved(self, role: str, *parents: str) -> DataFrame:
         """The members of `role` with their references to `parents`, by default all of them, followed."""
         return self.follow(self[role], parents or parents_of(role))
