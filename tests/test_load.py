@@ -4,12 +4,13 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.failures import data_files, stopped_before
 from tests.tables import delivered, frame, staged, write_tables
+from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.model import DIMENSIONS, SALES, SELLERS, with_parents
 from tillhouse.plans.duplicates import duplicate_member_merge
-from tillhouse.plans.load import SMALL_LOAD, WarehouseLoad
+from tillhouse.plans.load import WarehouseLoad
 from tillhouse.plans.merge import fact_append, incremental_warehouse_load, merge_deliveries, upsert_sellers
 from tillhouse.quality.constraints import UNIQUE_KEYS, check_warehouse
 from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA
@@ -169,21 +170,21 @@ def test_a_member_takes_its_attributes_from_its_first_batch(spark, tmp_path):
     assert rows_of(load.added["sellers"], "email") == [("first",)]
 
 
+def test_a_row_that_a_later_batch_repeats_is_loaded_with_the_first(spark, tmp_path):
+    data_dir = write_tables(tmp_path, feed_batches=[delivered(1, 2), delivered(1, 1)])
+    added = incremental_warehouse_load(spark, data_dir).where("table_name = 'wh_sales'")
+    assert rows_of(added, "batch_id", "rows_added") == [(1, 1), (2, 0)]
+
+
 def test_a_new_member_does_not_inherit_the_sales_of_a_broken_reference(spark, tmp_path):
     orphans = [{"sales_fact_id": 1, "seller_id": 6}, {"sales_fact_id": 2, "seller_id": 2**63 - 1}]
     data_dir = write_tables(tmp_path, feed_batches=[delivered(1)], wh_sellers=[(5, 2)], wh_sales=orphans)
     assert rows_of(upsert_sellers(spark, data_dir), "seller_id", "stored_id") == [(5, 5), (7, None)]
 
 
-def test_a_small_load_finds_its_members_and_sales_in_large_tables(spark, tmp_path):
-    known = SMALL_LOAD + 1
-    data_dir = write_tables(
-        tmp_path,
-        feed_batches=[delivered(1), delivered(2, sale_seller_id="3"), delivered(3)],
-        wh_sellers=[(known + 1, 1), (known, 1), (known + 2, 2)],
-        wh_sales=[{"sales_fact_id": known, "source_row_id": 3}],
-    )
-    assert rows_of(fact_append(spark, data_dir), "source_row_id", "stored_seller_id") == [(1, known), (2, None)]
+def test_a_small_load_into_large_tables_gives_the_same_result(spark, awkward, monkeypatch):
+    monkeypatch.setattr("tillhouse.plans.load.LARGE_TABLE", 0)
+    assert_matches_sql(fact_append(spark, awkward), equivalent_sql("fact_append"), awkward)
 
 
 def test_a_merge_leaves_its_source_alone_and_a_second_one_writes_nothing(spark, awkward, tmp_path):

@@ -142,7 +142,7 @@ def test_a_long_chain_is_one_cluster_though_no_task_sees_much_of_it(spark):
     ]
 
 
-@pytest.mark.parametrize(("min_baskets", "small"), [(3, 32), (3, 4), (1, 2)])
+@pytest.mark.parametrize(("min_baskets", "small"), [(3, 100), (3, 32), (3, 4), (4, 1), (1, 2)])
 def test_frequent_pairs_do_not_depend_on_what_counts_as_a_small_basket(spark, min_baskets, small):
     chance = random.Random(4)
     baskets = [set(chance.sample(range(60), size)) for size in (60, 40, 35, 20, 9, 8, *[1, 2, 3, 4] * 20)]

@@ -16,6 +16,7 @@ from tillhouse.feed import FIELDS
 from tillhouse.plans.csv_load import load_csv_files
 from tillhouse.plans.staging import REFUSED, REFUSED_SCHEMA, STAGED_SCHEMA, stage_contents, stage_paths
 from tillhouse.sources.csv import WHOLE_FILE_BYTES
+from tillhouse.sources.files import Files
 from tillhouse.sources.inputs import STAGING
 from tillhouse.sources.store import TableStore
 
@@ -81,6 +82,12 @@ def test_files_load_in_natural_order_and_later_ones_are_added(store, tmp_path):
     assert data_files(store.root) == written
 
 
+def test_a_folder_is_not_staged_where_java_could_overlook_files(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(Files, "sees_all_names", lambda files: False)
+    with pytest.raises(RuntimeError, match="UTF-8 locale"):
+        stage_paths(store, deliver(tmp_path / "in", {"касса.csv": file_of("1")}))
+
+
 def test_a_dominant_file_is_decoded_by_several_tasks_and_keeps_its_order(cluster, tmp_path):
     store, ids = TableStore(cluster, str(tmp_path)), list(map(str, range(9_000)))
     stage_contents(store, frame(cluster, "feed_files", [(1, "large", file_of(*ids))]))

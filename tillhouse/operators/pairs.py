@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.balance import shuffle_partitions
 from tillhouse.operators.joins import join_summary
-from tillhouse.sources.workspace import checkpoint
+from tillhouse.sources.workspace import checkpoint, scratch_table
 
 # Up to this many items, a basket is paired directly, at a fixed cost per item. The result doesn't depend on it.
 SMALL_BASKET = 32
@@ -28,11 +29,13 @@ def frequent_pairs(
     if largest <= small:
         counts = _pairs_in_small(contents)
     else:
-        # The checkpoint parts this join from the grouping by basket, which would keep a large one from being split.
-        sized = checkpoint(join_summary(contents, sizes.where("size > 1"), ["basket"]))
+        # From here on a basket goes by a number. The second checkpoint parts the join from the grouping that
+        # follows, which would keep a large basket from being split.
+        numbered = checkpoint(sizes.where("size > 1").withColumn("number", F.monotonically_increasing_id()))
+        sized = checkpoint(join_summary(contents, numbered, ["basket"]).selectExpr("number AS basket", "item", "size"))
         in_large = join_summary(sized.where(F.col("size") > small), supports, ["item"], "left_semi")
         counts = _pairs_in_small(sized.where(F.col("size") <= small))
-        counts = _add_large(counts, checkpoint(in_large), min_baskets, small)
+        counts = _add_large(counts, scratch_table(in_large), min_baskets, small)
     pairs = counts.where(F.col("pair_baskets") >= min_baskets)
     for side in ("a", "b"):
         pairs = join_summary(pairs, supports.toDF(side, f"{side}_baskets"), [side])
@@ -51,34 +54,32 @@ def _pairs_in_small(contents: DataFrame) -> DataFrame:
 
 
 def _add_large(counts: DataFrame, contents: DataFrame, min_baskets: int, block: int) -> DataFrame:
-    """Add the large baskets to the `counts` of the small ones, by looking candidate pairs up in them.
+    """Add the large baskets to the `counts` of the small ones, by prefix filtering.
 
-    A pair that no small basket holds must share `min_baskets` large ones. The smallest of these is not among
-    the `min_baskets` - 1 largest baskets of either item, so each item can sit those out when candidates are
-    drawn (prefix filtering). The largest baskets of all therefore yield no candidates.
+    Each item sits out its `min_baskets` - 1 largest baskets, so the largest of all yield no pairs. Two items that
+    share `min_baskets` baskets still meet in the smallest of those. What a pair has missed lies in the baskets that
+    one of its items sat out, the one that did so for longer, and takes that few lookups to add.
     """
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     sat_out = contents.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_baskets)
-    drawn = _pairs_by_block(checkpoint(contents.join(sat_out, ["basket", "item"], "left_anti")), block)
-    candidates = checkpoint(
-        counts.union(drawn.withColumn("pair_baskets", F.lit(0)))
-        .groupBy("a", "b")
-        .agg(F.sum("pair_baskets").alias("pair_baskets"))
-    )
-
-    # Each candidate walks the large baskets of whichever of its items has fewer.
-    degrees = contents.groupBy("item").count()
-    both = candidates
-    for side in ("a", "b"):
-        both = join_summary(both, degrees.toDF(side, f"{side}_degree"), [side])
-    shared = (
-        both.selectExpr("a", "b", "if(a_degree <= b_degree, a, b) AS item")
-        .join(contents, "item")
-        .selectExpr("a", "b", "basket", "if(item = a, b, a) AS item")
+    whole_break = F.expr("struct(max((-size, basket)) AS until, collect_list(basket) AS baskets) AS break")
+    breaks = scratch_table(sat_out.groupBy("item").agg(whole_break))
+    taking_part = contents.join(breaks, "item", "left").where("array_contains(break.baskets, basket) IS NOT TRUE")
+    met = _pairs_by_block(scratch_table(taking_part.select("basket", "item")), block)
+    candidates = checkpoint(_summed(counts.union(met.withColumn("pair_baskets", F.lit(1)))))
+
+    missed = (
+        candidates.join(breaks.toDF("a", "a_break"), "a")
+        .join(breaks.toDF("b", "b_break"), "b")
+        .selectExpr("a", "b", "if(a_break > b_break, b, a) AS item", "greatest(a_break, b_break) AS longer")
+        .withColumn("basket", F.explode("longer.baskets"))
         .join(contents, ["basket", "item"], "left_semi")
-        .selectExpr("a", "b", "1 AS pair_baskets")
     )
-    return candidates.union(shared).groupBy("a", "b").agg(F.sum("pair_baskets").alias("pair_baskets"))
+    return _summed(candidates.union(missed.selectExpr("a", "b", "1")))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("a", "b").agg(F.sum("pair_baskets").alias("pair_baskets"))
 
 
 def _pairs_by_block(contents: DataFrame, block: int) -> DataFrame:
@@ -89,4 +90,6 @@ def _pairs_by_block(contents: DataFrame, block: int) -> DataFrame:
     )
     first = placed.selectExpr("basket", "own AS a_block", "other AS b_block", "item AS a")
     second = placed.selectExpr("basket", "other AS a_block", "own AS b_block", "item AS b")
-    return first.join(second, ["basket", "a_block", "b_block"]).where("a < b").select("a", "b")
+    # The join gives far more rows than it takes, so its partitions must not be merged by size.
+    cell = ["basket", "a_block", "b_block"]
+    return first.repartition(shuffle_partitions(first), *cell).join(second, cell).where("a < b").select("a", "b")

@@ -39,6 +39,11 @@ def _place(city: str, state: str | None, country: str) -> list[Column]:
     ]
 
 
+def without_redeliveries(rows: DataFrame) -> DataFrame:
+    """Each of `rows` once; if they have a batch, with the first that delivered it."""
+    return _first_offered(rows, *rows.drop(BATCH).columns) if BATCH in rows.columns else rows.distinct()
+
+
 def label_occurrences(staged: DataFrame, lookups: Sequence[str]) -> DataFrame:
     """A row (`lookup_name`, `label`) for every filled field that feeds one of `lookups`."""
     pairs = [f"'{name}', trim({field})" for name in lookups for field in LOOKUPS[name].fields]

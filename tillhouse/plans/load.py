@@ -37,8 +37,9 @@ from tillhouse.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-# A load of at most this many rows may broadcast its keys, to spare a much larger stored table the shuffle.
+# A load of at most this many rows may broadcast its keys, to spare a stored table of over this many bytes a shuffle.
 SMALL_LOAD = 1_000_000
+LARGE_TABLE = 2**30
 
 # Up to this many rows, the sales are parsed and set down while the dimensions are being built. Their joins are
 # likely to be broadcasts, and the sort, which samples its input, would otherwise parse the text a second time.
@@ -180,13 +181,13 @@ class WarehouseLoad:
 
     def _not_yet_in(self, table: str, schema: str, rows: DataFrame, row_id: str) -> DataFrame:
         """Each of `rows` once, unless its row id is stored. Files outside this load's id range are skipped."""
-        rows = rows.distinct() if self.redelivered else rows
+        rows = extract.without_redeliveries(rows) if self.redelivered else rows
         if not self.store.holds(table):
             return rows
         stored = self.store.read(table, schema, without_load=self.name)
         in_range = stored.where(F.col(row_id).between(self.row_ids.lowest, self.row_ids.highest))
         delivered = self.staged.selectExpr(f"row_id AS {row_id}")
-        return insert_if_absent(rows, self._narrowed(in_range, delivered, "sales"), [row_id])
+        return insert_if_absent(rows, self._narrowed(table, in_range, delivered), [row_id])
 
     def _number_sales(self, sales: DataFrame) -> DataFrame:
         """Row ids are unique already, so shifting them numbers the sales without a sort.
@@ -198,20 +199,19 @@ class WarehouseLoad:
             return sales.withColumn("number", F.col("source_row_id") - self.row_ids.lowest + 1)
         return number_rows(sales, ["source_row_id"], "number")
 
-    def _narrowed(self, stored: DataFrame, keys: DataFrame, role: str) -> DataFrame:
-        """At least those `stored` rows that have one of this load's `keys`.
+    def _narrowed(self, table: str, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """At least those `stored` rows of `table` that have one of this load's `keys`.
 
         A small load picks them out of a large table during the scan, so that the table is never shuffled.
         """
-        is_large = role != "dates" and self.highest_ids[self.layout.by_role[role].name] > SMALL_LOAD
-        if is_large and self.row_ids.count <= SMALL_LOAD:
+        if self.row_ids.count <= SMALL_LOAD and self.store.size_of(table) > LARGE_TABLE:
             return stored.join(F.broadcast(keys), keys.columns, "left_semi")
         return stored
 
     def _stored_members(self, role: str, named_by: DataFrame) -> DataFrame:
         """The stored members of `role` with their `match_columns`; at least those that `named_by` names."""
         stored = self.stored.resolved(role) if role == "cities" else self.stored[role]
-        return self._narrowed(stored, named_by.selectExpr(*match_columns(role)), role)
+        return self._narrowed(self.layout.by_role[role].name, stored, named_by.selectExpr(*match_columns(role)))
 
     def _added_members(self, role: str) -> DataFrame:
         """The members that this load committed to `role`, with their `match_columns`."""

@@ -7,9 +7,8 @@ from tillhouse.feed import BUSINESS_IDS, ENTITY_FIELDS, FIELDS, STORE_FIELDS
 from tillhouse.functions.keys import fingerprint, packed, store_key
 from tillhouse.functions.parsing import cleaned, typed
 from tillhouse.operators.frames import select_once, union_all
-from tillhouse.operators.joins import join_summary
 from tillhouse.sources.inputs import read_staging
-from tillhouse.sources.workspace import checkpoint
+from tillhouse.sources.workspace import checkpoint, scratch_table
 
 
 def _identified(staged: DataFrame, entity: str) -> DataFrame:
@@ -76,7 +75,7 @@ def repeated_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = checkpoint(read_staging(spark, data_dir).select("row_id", fingerprint(*FIELDS).alias("digest")))
     groups = rows.groupBy("digest").agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("group_size"))
-    repeats = join_summary(rows, groups.where("group_size > 1"), ["digest"])
+    repeats = rows.join(scratch_table(groups.where("group_size > 1")), "digest")
     return repeats.where("row_id > first_row_id").drop("digest")
 
 

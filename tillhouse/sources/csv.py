@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feed import FIELDS, TEXT_SCHEMA
+from tillhouse.sources.files import Files
 from tillhouse.sources.workspace import checkpoint
 
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -71,6 +72,8 @@ def records_of_contents(files: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The non-empty files at `paths` (files, folders or patterns): a URI as `file_name`, `size` and `modified`."""
+    if not Files(spark, paths[0]).sees_all_names():
+        raise RuntimeError("local files can only be listed in full in a UTF-8 locale; set LC_ALL=C.UTF-8")
     listed = spark.read.format("binaryFile").load(list(paths))
     described = listed.selectExpr("_metadata.file_path AS file_name", "length AS size", "modificationTime AS modified")
     return described.distinct()

@@ -7,10 +7,15 @@ class Files:
     """Lists, creates and renames paths on the file system of `root`. It never deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, root: str):
-        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-        self._path = hadoop.Path
+        self._java = spark.sparkContext._jvm
+        self._path = self._java.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def sees_all_names(self) -> bool:
+        """Java in a locale other than UTF-8 passes over local files with foreign letters in their names, silently."""
+        is_local = self._system.getUri().getScheme() == "file"
+        return not is_local or self._java.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
@@ -25,6 +30,10 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def size_of(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

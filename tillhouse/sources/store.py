@@ -100,6 +100,10 @@ class TableStore:
         """Whether any load has published a part of `table`."""
         return self.files.exists(f"{self.root}/{table}")
 
+    def size_of(self, table: str) -> int:
+        """The bytes of all published parts of `table`, which the store must hold."""
+        return self.files.size_of(f"{self.root}/{table}")
+
     def read(self, table: str, schema: str, without_load: str | None = None) -> DataFrame:
         """The published rows, in the columns of `schema`."""
         if not self.holds(table):
