@@ -3,6 +3,7 @@
 import re
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,9 @@ from tests.sessions import session_with
 from tillhouse.model import DIMENSIONS, SALES
 from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.joins import join_summary
+from tillhouse.plans.build import fact_sales
 from tillhouse.plans.load import WarehouseLoad
+from tillhouse.plans.maintenance import fact_partitioned_rewrite
 from tillhouse.reports.products import sales_outside_product_life, top_products_per_category
 from tillhouse.reports.rollups import sales_by_category_country
 from tillhouse.reports.trends import sales_by_date_range
@@ -78,6 +81,17 @@ def test_only_a_file_that_cannot_be_split_is_spread(spark, tmp_path, row_group_s
     assert ("Exchange" in plan_of(spread), spread.count()) == (is_shuffled, 100_000)
 
 
+@pytest.mark.parametrize(("job", "folder"), [(fact_sales, "f_sales"), (fact_partitioned_rewrite, "")])
+def test_a_written_fact_lets_a_filter_skip_most_rows(spark, large, tmp_path, job, folder):
+    job(spark, large, str(tmp_path / "out"))
+    files = map(pq.ParquetFile, (tmp_path / "out" / folder).rglob("*.parquet"))
+    pages = [page for file in files for page in file.iter_batches(batch_size=16)]
+    for column in ("date_id", "customer_id", "product_id"):
+        held = [ids for page in pages if (ids := page[column].drop_null().to_pylist())]
+        wanted = np.array([ids[0] for ids in held])
+        assert np.mean([(min(ids) <= wanted) & (wanted <= max(ids)) for ids in held]) < 0.35, column
+
+
 def test_the_feed_is_read_only_in_the_fields_that_are_needed(scaled_down, small):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(sales_by_category_country(scaled_down, small)))
     assert sorted(len(scan.split(",")) for scan in scans) == [3, 8]

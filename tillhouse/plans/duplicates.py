@@ -1,10 +1,15 @@
 """Merging the members that were entered twice, which `check_unique_keys` finds."""
 
+from collections.abc import Sequence
+from concurrent.futures import Future
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import date_key
-from tillhouse.model import Table
+from tillhouse.model import DIMENSIONS, Table
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_summary
 from tillhouse.plans.merge import adopt
@@ -13,27 +18,36 @@ from tillhouse.sources.warehouse import Warehouse, open_warehouse
 from tillhouse.sources.workspace import output_folder, scratch_table
 
 
-def without_duplicates(source: Warehouse) -> tuple[Warehouse, DataFrame]:
+def without_duplicates(spark: SparkSession, source: Warehouse) -> tuple[Warehouse, DataFrame]:
     """`source` with one member per natural key, and a row for each member that was merged into another.
 
     Parents are merged first, since that can make duplicates of their children: two cities of one name become
     one when their countries do. The lists of merges are written down, so that Spark knows how short they are
     and the fact is repointed without a shuffle if they are.
     """
-    layout = source.layout
-    tables: dict[Table, DataFrame] = {}
-    merges: dict[Table, DataFrame] = {}
-    for table in layout.tables():
+    merges: dict[Table, Future[DataFrame]] = {}
+
+    def repointed(table: Table, columns: Sequence[str]) -> DataFrame:
         rows = source.read(table)
-        for reference in table.references:
-            moves = merges[layout.by_role[reference.parent]].where(F.col("role") == reference.parent)
+        for reference in (each for each in table.references if each.name in columns):
+            moves = merges[source.layout.by_role[reference.parent]].result().where(F.col("role") == reference.parent)
             rows = rows.join(moves.selectExpr(f"member_id AS {reference.name}", "merged_into"), reference.name, "left")
             rows = rows.withColumn(reference.name, F.coalesce("merged_into", reference.name)).drop("merged_into")
-        if table != layout.by_role["sales"]:
-            merges[table] = scratch_table(_merges(source, table, rows))
-            rows = rows.join(merges[table].selectExpr(f"member_id AS {table.id}"), table.id, "left_anti")
-        tables[table] = rows.select(table.columns)
-    return Warehouse(layout, tables.__getitem__), union_all(merges.values()).drop("role")
+        return rows.selectExpr(*columns)
+
+    def find_merges(table: Table) -> DataFrame:
+        return scratch_table(_merges(source, table, repointed(table, [table.id, *table.natural_key])))
+
+    def survivors(table: Table) -> DataFrame:
+        rows = repointed(table, table.columns)
+        if table not in merges:
+            return rows
+        return rows.join(merges[table].result().selectExpr(f"member_id AS {table.id}"), table.id, "left_anti")
+
+    with side_by_side(spark) as start:
+        for table in source.layout.tables(DIMENSIONS):
+            merges[table] = start(find_merges, table)
+    return Warehouse(source.layout, cache(survivors)), union_all(map(Future.result, merges.values())).drop("role")
 
 
 def _merges(source: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -57,6 +71,6 @@ def duplicate_member_merge(spark: SparkSession, data_dir: str, out_dir: str | No
     All references to a merged member lead to the one it was `merged_into`, so no sale is lost or split between
     two entries. Members with a null in their key, and broken references, stay as they are.
     """
-    merged, merges = without_duplicates(open_warehouse(spark, data_dir))
+    merged, merges = without_duplicates(spark, open_warehouse(spark, data_dir))
     adopt(TableStore(spark, output_folder(spark, out_dir, "warehouse")), merged)
     return merges

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a dimension's partitions are this small, the fact is joined by hash and needn't be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark records only the mean size of a task's shuffle blocks, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A task keeps a sketch for each category and month. Beyond this many it would sort its rows instead.
