@@ -24,8 +24,8 @@ READABLE = {
 }
 UNREADABLE = {
     "bigint": ["7.0", "#7", "7\t", "7\n", "1e2", "+", "9223372036854775808", "\N{ARABIC-INDIC DIGIT SEVEN}"],
-    "int": ["2147483648", "1,000", "two", "- 1"],
-    "decimal": ["1.", ".5", "$3", "1e3", "NaN", "999999999999.995"],
+    "int": ["2147483648", "1,000", "two", "- 1", "2 pcs", "2.5"],
+    "decimal": ["1.", ".5", "$3", "1,299.50", "1,299", "1e3", "NaN", "999999999999.995"],
     "date": ["2/30/2024", "2/29/2023", "13/1/2024", "0/1/2024", "2024-05-07", "5/7/24", "005/7/2024", "5/7/2024\n"],
 }
 DAYS = [date(2021, 10, 5), date(2022, 9, 30), date(2022, 10, 1), date(2022, 12, 31), date(2023, 3, 31)]

@@ -9,9 +9,11 @@ from tests.failures import data_files, stopped_before
 from tests.tables import delivered, frame, staged, write_tables
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.model import DIMENSIONS, SALES, SELLERS, with_parents
+from tillhouse.plans.build import build_warehouse
 from tillhouse.plans.duplicates import duplicate_member_merge
 from tillhouse.plans.load import WarehouseLoad
 from tillhouse.plans.merge import fact_append, incremental_warehouse_load, merge_deliveries, upsert_sellers
+from tillhouse.plans.recovery import reject_recovery
 from tillhouse.quality.constraints import UNIQUE_KEYS, check_warehouse
 from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA
 from tillhouse.quality.verdict import CheckFailedError
@@ -155,6 +157,20 @@ def test_a_later_load_adds_only_what_is_absent_even_with_scattered_row_ids(spark
     assert store.read(REJECTS, REJECTS_SCHEMA).count() == 3
 
 
+def test_recovered_rows_can_be_added_by_a_later_load(spark, tmp_path):
+    rows = [
+        staged(1),
+        staged(2, sale_customer_id="#7", sale_date="2024-02-29", sale_total_price="$1,299.00"),
+        staged(3, sale_customer_id="8.0", sale_total_price="1,299"),
+    ]
+    data_dir, recovered, folder = write_tables(tmp_path, feed_rows=rows), str(tmp_path / "fixed"), str(tmp_path / "wh")
+    build_warehouse(spark, data_dir, folder)
+    corrections = rows_of(reject_recovery(spark, data_dir, recovered), "row_id", "corrected_value")
+    assert corrections == [(2, "02/29/2024"), (2, "1299.00"), (2, "7")]
+    sales = sales_with_natural_keys(build_warehouse(spark, recovered, folder))
+    assert rows_of(sales, "source_row_id", "date_id", "source_customer_id") == [(1, 20240507, 1), (2, 20240229, 7)]
+
+
 def test_all_batches_at_once_give_the_tables_of_one_batch_after_another(spark, awkward, tmp_path):
     batches = read_input(spark, awkward, "feed_batches")
     at_once, one_by_one = (TableStore(spark, str(tmp_path / name)) for name in ("at once", "one by one"))
