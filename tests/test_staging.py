@@ -1,6 +1,7 @@
 """CSV files to the staging table. The damaged files are made up for the tests."""
 
 import gzip
+import os
 import random
 from pathlib import Path
 
@@ -82,6 +83,14 @@ def test_files_load_in_natural_order_and_later_ones_are_added(store, tmp_path):
     assert data_files(store.root) == written
 
 
+def test_files_of_past_deliveries_are_not_opened_again(store, tmp_path):
+    stage_paths(store, deliver(tmp_path / "in", {"old.csv.gz": file_of("old")}))
+    (tmp_path / "in" / "old.csv.gz").write_bytes(b"reading this would fail")
+    os.utime(tmp_path / "in" / "old.csv.gz", (1, 1))
+    stage_paths(store, deliver(tmp_path / "in", {"new.csv": file_of("new")}))
+    assert staged_rows(store, "row_id", "id") == [(1, "old"), (2, "new")]
+
+
 def test_a_folder_is_not_staged_where_java_could_overlook_files(store, tmp_path, monkeypatch):
     monkeypatch.setattr(Files, "sees_all_names", lambda files: False)
     with pytest.raises(RuntimeError, match="UTF-8 locale"):

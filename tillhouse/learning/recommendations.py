@@ -14,6 +14,8 @@ HELD_OUT_DAYS = 90
 _EVERYONE = "everyone"
 # Charts are handed to customers in pages, so that no row or join key stands for a whole chart.
 _PAGE = 8
+# A customer's pages are listed this many at a time, so that no array grows with what they bought.
+_PAGES_AT_ONCE = 4096
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -45,11 +47,11 @@ def recommend(bought: DataFrame, top: int) -> DataFrame:
         bought.groupBy("customer_id", "pet")
         .agg(F.expr(f"(count(*) + {top} - 1) DIV {_PAGE} AS last_page"))
         .select("customer_id", "last_page", audiences)
-        .selectExpr("*", f"explode(sequence(0L, last_page, {_PAGE**4})) AS first_page")
+        .selectExpr("*", f"explode(sequence(0L, last_page, {_PAGES_AT_ONCE})) AS first_page")
         .selectExpr(
             "customer_id",
             "audience",
-            f"explode(sequence(first_page, least(first_page + {_PAGE**4 - 1}, last_page))) AS page",
+            f"explode(sequence(first_page, least(first_page + {_PAGES_AT_ONCE - 1}, last_page))) AS page",
         )
     )
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.numbering import sort_into_slices
 
@@ -25,12 +26,12 @@ def cluster_by_z_order(rows: DataFrame, folders: Sequence[str], first: str, seco
     Ids are grouped by their number of bits and aligned at the highest one. Both columns then count equally,
     even if one has far more members, and no statistics have to be gathered first.
     """
-    sizes = {f"_bits_of_{column}": f"int(log2({column}))" for column in (first, second)}
-    aligned = [f"bigint({column} / pow(2, {size} - 30))" for column, size in zip((first, second), sizes)]
-    spread = rows.selectExpr("*", *(f"{bits} AS {size}" for size, bits in sizes.items()))
-    spread = spread.selectExpr("*", f"{aligned[0]} AS _x", f"{aligned[1]} AS _y")
+    axes = {"_x": first, "_y": second}
+    placed = rows.withColumns({f"{axis}_bits": F.expr(f"int(log2({ids}))") for axis, ids in axes.items()})
+    aligned = {axis: F.expr(f"bigint({ids} / pow(2, {axis}_bits - 30))") for axis, ids in axes.items()}
+    placed = placed.withColumns(aligned)
     for shift, mask in _SPREAD_STEPS:
-        steps = [f"({axis} | shiftleft({axis}, {shift})) & {mask}L AS {axis}" for axis in ("_x", "_y")]
-        spread = spread.selectExpr("* EXCEPT (_x, _y)", *steps)
-    placed = spread.selectExpr("* EXCEPT (_x, _y)", "shiftleft(_x, 1) | _y AS _z")
-    return sort_into_slices(placed, [*folders, *sizes, "_z", tie_break]).drop(*sizes, "_z")
+        placed = placed.withColumns({axis: F.expr(f"({axis} | shiftleft({axis}, {shift})) & {mask}L") for axis in axes})
+    placed = placed.withColumn("_z", F.expr("shiftleft(_x, 1) | _y")).drop(*axes)
+    curve = ["_x_bits", "_y_bits", "_z"]
+    return sort_into_slices(placed, [*folders, *curve, tie_break]).drop(*curve)

@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load has more generated classes than the default cache holds; a stream would compile them for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader for each session would slow down compiling them, and the jobs add no classes to keep apart.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression is slow for 50-column projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -59,7 +59,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     values = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})")), unquoted)
     misleads_parser = reduce(or_, map(text.contains, _ALTERED_BY_PARSER))
     # The rare record that the parser would alter is cut up by pattern; JSON only turns its values into a struct.
-    by_pattern = F.from_json(F.to_json(F.map_from_arrays(F.expr(f"array{FIELDS}"), values)), TEXT_SCHEMA)
+    names = F.split(F.lit(",".join(FIELDS)), ",")
+    by_pattern = F.from_json(F.to_json(F.map_from_arrays(names, values)), TEXT_SCHEMA)
     fields = F.when(misleads_parser, by_pattern).otherwise(parsed)
     return records.withColumn("text", fields).selectExpr("* EXCEPT (text)", "text.*")
 

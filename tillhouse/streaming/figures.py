@@ -16,7 +16,7 @@ from tillhouse.reports.star import summed_totals, totals
 from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import open_warehouse
-from tillhouse.sources.workspace import output_folder
+from tillhouse.sources.workspace import output_folder, scratch_table
 from tillhouse.streaming.runner import VersionedTable, first_deliveries, run_stream
 
 # A row is late if it is staged more than this many days after the sale.
@@ -98,14 +98,15 @@ def stream_daily_revenue(
     """Sales per day and stored product category. A late row corrects the total of the day that it belongs to.
 
     The stream only drops redeliveries. Each micro-batch then sums its sales by product before it looks up
-    the categories, so a best seller is no hot key in that join. Products that aren't stored are `Unknown`.
+    the categories, so a best seller is no hot key in that join. The categories are those
+    stored when the stream starts; other products are `Unknown`.
     """
     store = TableStore(spark, output_folder(spark, out_dir, "daily_revenue"))
     schema = "sale_date date, category string, sale_rows bigint, quantity bigint, revenue decimal(24,2)"
     table = VersionedTable(store, "daily_revenue", schema, ["sale_date", "category"])
     products = open_warehouse(spark, data_dir).resolved("products", "category")
     products = products.selectExpr("source_product_id AS sale_product_id", "product_id", "category")
-    categories = first_row_per_key(products, ["sale_product_id"], ["product_id"])
+    categories = scratch_table(first_row_per_key(products, ["sale_product_id"], ["product_id"]))
 
     def add_to_totals(sales: DataFrame, version: int) -> None:
         added = (
