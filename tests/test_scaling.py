@@ -69,6 +69,10 @@ def test_the_walk_in_customer_is_split_when_the_fact_is_widened(scaled_down, lar
     assert "customer_id" in split_joins(denormalize_sales(scaled_down, large))
 
 
+def test_small_dimensions_spare_the_fact_every_shuffle(spark, small):
+    assert "Exchange hashpartitioning" not in plan_of(denormalize_sales(spark, small))
+
+
 def test_a_best_seller_is_split_though_the_sums_are_by_product(scaled_down, large):
     assert "product_id" in split_joins(sales_outside_product_life(scaled_down, large))
 

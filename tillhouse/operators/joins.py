@@ -26,6 +26,12 @@ def join_summary(
     return rows.join(right, reduce(and_, matches), how).drop(*copies)
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the columns of a scan are so small, by the size of its files, that a join will broadcast them."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def insert_if_absent(candidates: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The candidates whose key isn't stored. A stored key with a null part matches nothing.
 

@@ -6,8 +6,7 @@ from tillhouse.feed import LOADED_FIELDS
 from tillhouse.model import LOOKUPS, PET_LOOKUPS, PRODUCT_LOOKUPS, TABLES, id_column, match_columns, parents_of
 from tillhouse.sources.warehouse import Warehouse, open_warehouse
 
-# The tables that a sale reaches through its dimensions, and the feed fields that their columns hold.
-_OUTER_ROLES = (*PET_LOOKUPS, *PRODUCT_LOOKUPS, "cities")
+# The feed fields that are held in lookups and cities, by their names there.
 _OUTER_FIELDS = {name: LOOKUPS[name].fields[0] for name in (*PET_LOOKUPS, *PRODUCT_LOOKUPS)} | {
     "city_name": "store_city",
     "state_province": "store_state",
@@ -23,12 +22,12 @@ def _with_feed_names(warehouse: Warehouse, role: str) -> DataFrame:
 def widen_sales(warehouse: Warehouse) -> DataFrame:
     """Every sale with all that its references lead to, under the names of the feed's fields.
 
-    The widest dimensions come late and the small lookups last, so that their text passes through few shuffles.
+    The widest dimensions come last, so that their text passes through the fewest shuffles.
     """
     wide = _with_feed_names(warehouse, "sales")
     for role in sorted(parents_of("sales"), key=lambda role: len(TABLES[role].attributes)):
-        wide = wide.join(_with_feed_names(warehouse, role), id_column(role), "left")
-    return warehouse.follow(wide, _OUTER_ROLES).withColumnsRenamed(_OUTER_FIELDS)
+        wide = warehouse.attach(wide, role, _with_feed_names(warehouse, role), parents_of(role))
+    return wide.withColumnsRenamed(_OUTER_FIELDS)
 
 
 def sales_with_natural_keys(warehouse: Warehouse) -> DataFrame:

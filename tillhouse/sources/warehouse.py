@@ -1,6 +1,6 @@
 """Reading a warehouse by role, whichever layout it has and wherever its tables lie."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -17,6 +17,7 @@ from tillhouse.model import (
     match_columns,
     parents_of,
 )
+from tillhouse.operators.joins import will_be_broadcast
 from tillhouse.sources.inputs import table_path
 from tillhouse.sources.store import TableStore
 
@@ -50,20 +51,26 @@ class Warehouse:
         rows = self.read(table).select(self.role_column(table), table.columns[-1], table.id)
         return rows.toDF("lookup_name", "label", "member_id")
 
-    def follow(self, rows: DataFrame, roles: Iterable[str]) -> DataFrame:
-        """Replace the references of `rows` to `roles` by all that lies behind them.
+    def attach(self, rows: DataFrame, role: str, members: DataFrame, parents: Sequence[str]) -> DataFrame:
+        """Join to `rows` some columns of their `members` of `role`, with the references to `parents` followed.
 
-        No row is lost or doubled: a null or broken reference gives nulls. The tables are joined one after another,
-        because Spark knows the size of a table but not of a join, and would shuffle `rows` just in case.
+        No row is lost or doubled: a null or broken reference gives nulls. Small members are joined first, since
+        Spark knows the size of a table but not of a join, and would shuffle `rows` just in case. Large ones get their
+        parents first, so that `rows` are shuffled only once.
         """
+        if parents and will_be_broadcast(members):
+            return self.follow(rows.join(members, id_column(role), "left"), parents)
+        return rows.join(self.follow(members, parents), id_column(role), "left")
+
+    def follow(self, rows: DataFrame, roles: Iterable[str]) -> DataFrame:
+        """Replace the references of `rows` to `roles` by all that lies behind them."""
         for role in roles:
-            rows = self.follow(rows.join(self[role], id_column(role), "left").drop(id_column(role)), parents_of(role))
+            rows = self.attach(rows, role, self[role], parents_of(role)).drop(id_column(role))
         return rows
 
     def follow_through(self, rows: DataFrame, role: str, *parents: str) -> DataFrame:
         """Add to `rows` what their member of `role` refers to in `parents`, such as a product's category."""
-        references = self[role].selectExpr(*map(id_column, (role, *parents)))
-        return self.follow(rows.join(references, id_column(role), "left"), parents)
+        return self.attach(rows, role, self[role].selectExpr(*map(id_column, (role, *parents))), parents)
 
     def resolved(self, role: str, *parents: str) -> DataFrame:
         """The members of `role` with their references to `parents`, by default all of them, followed."""
