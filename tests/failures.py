@@ -1,11 +1,13 @@
-"""Stopping a job at a chosen step, as a crash would."""
+"""Making a job suffer a crash at a chosen step, or the loss of executors."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tillhouse.sources.files import Files
 
@@ -24,6 +26,32 @@ def stopped_before(target_part: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Whenever a Spark job starts in the block, all shuffle output is lost, as when an executor dies.
+
+    The block fails if that never made Spark run a stage again.
+    """
+    outputs, status = spark.sparkContext._jsc.sc().env().mapOutputTracker(), spark.sparkContext.statusTracker()
+    executor, done, jobs = spark.conf.get("spark.executor.id"), threading.Event(), set()
+
+    def lose() -> None:
+        while not done.wait(0.002):
+            if started := set(status.getActiveJobsIds()) - jobs:
+                outputs.removeOutputsOnExecutor(executor)
+                jobs.update(started)
+
+    loser = threading.Thread(target=lose)
+    loser.start()
+    try:
+        yield
+    finally:
+        done.set()
+        loser.join()
+    stages = (status.getStageInfo(stage) for job in jobs for stage in status.getJobInfo(job).stageIds)
+    assert any(stage and stage.currentAttemptId for stage in stages)
+
+
 def data_files(root: str, pattern: str = "**") -> set[str]:
     """The names of the Parquet files under `root`. Every write gives its files new ones."""
     return {path.name for path in Path(root.removeprefix("file:")).glob(f"{pattern}/*.parquet")}
