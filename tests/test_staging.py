@@ -71,6 +71,15 @@ def test_files_on_disk_are_judged_like_files_in_a_table(small_blocks, awkward, t
     assert_same_rows(reasons, duck(awkward).sql(statuses).fetchall())
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+def test_a_file_in_another_encoding_is_refused(store, tmp_path, whole_file_bytes):
+    paths = deliver(tmp_path / "in", {"a.csv": file_of("ёж")})
+    (tmp_path / "in" / "b.csv").write_bytes(file_of("plain", "ёж").encode("cp1251"))
+    stage_paths(store, paths, whole_file_bytes)
+    assert staged_rows(store, "id") == [("ёж",)]
+    assert rows_of(store.read(REFUSED, REFUSED_SCHEMA), "file_id", "reason") == [(2, "bad_encoding")]
+
+
 def test_files_load_in_natural_order_and_later_ones_are_added(store, tmp_path):
     names = ["till.csv", "till (1).csv", "till (2).csv.gz", "till (10).csv", "касса.csv"]
     paths = deliver(tmp_path / "in", {name: file_of(name) for name in reversed(names)})

@@ -10,14 +10,14 @@ from tillhouse.sources.inputs import read_input
 from tillhouse.sources.workspace import checkpoint
 
 # The statuses for which a file is refused. The others are 'empty' and 'ok'.
-REFUSALS = ("broken_quoting", "ragged")
+REFUSALS = ("bad_encoding", "broken_quoting", "ragged")
 
 
 def inspect_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """The status of each file, with its number of records and of those that have the wrong width.
 
     Fields are taken by position, so a header that doesn't match is reported but refuses nothing. Where the
-    quoting is broken, records can't be told apart and nothing is counted.
+    encoding or the quoting is broken, records can't be told apart and nothing is counted.
     """
     text, is_data = F.col("text"), F.col("record_no") > 0
     shape = F.when(has_feed_width(text), "full").when(is_well_quoted(text), "ragged").otherwise("broken")
@@ -25,6 +25,7 @@ def inspect_files(files: DataFrame, records: DataFrame) -> DataFrame:
         select_once(records, ["file_id", "record_no", "text"], {"shape": shape})
         .groupBy("file_id")
         .agg(
+            F.bool_or(text.isNull()).alias("undecodable"),
             F.bool_or(F.col("shape") == "broken").alias("broken"),
             F.count_if(is_data).alias("records"),
             F.count_if(is_data & (F.col("shape") == "ragged")).alias("ragged_records"),
@@ -37,8 +38,8 @@ def inspect_files(files: DataFrame, records: DataFrame) -> DataFrame:
         .selectExpr(
             "file_id",
             "file_name",
-            """CASE WHEN broken THEN 'broken_quoting' WHEN ragged_records > 0 THEN 'ragged'
-                    WHEN records > 0 THEN 'ok' ELSE 'empty' END AS status""",
+            """CASE WHEN undecodable THEN 'bad_encoding' WHEN broken THEN 'broken_quoting'
+                    WHEN ragged_records > 0 THEN 'ragged' WHEN records > 0 THEN 'ok' ELSE 'empty' END AS status""",
             "if(broken, NULL, nvl(records, 0)) AS records",
             "if(broken, NULL, nvl(ragged_records, 0)) AS ragged_records",
             "if(broken, NULL, nvl(header_matches, false)) AS header_matches",

@@ -3,7 +3,7 @@
 Spark's CSV parser decodes the fields. Its file reader is not enough, though: it can't split a file that has
 quoted line breaks, it skips blank lines and it lets broken quoting pass. So files are first cut into
 *records* (`file_id`, `record_no`, `text`), which can be checked before anything is loaded. The header is
-record 0, and an empty file has no records.
+record 0. An empty file has no records, and one that isn't UTF-8 has a single one, without text.
 """
 
 import uuid
@@ -68,6 +68,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 def records_of_contents(files: DataFrame) -> DataFrame:
     """The records of files that are held whole in a column `content`."""
     records = F.regexp_extract_all("content", F.lit(_NEXT_RECORD))
+    records = F.when(F.is_valid_utf8("content"), records).otherwise(F.array(F.lit(None)))
     return files.select("file_id", F.posexplode(records).alias("record_no", "text"))
 
 
@@ -106,15 +107,16 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each record. Where the quoting is broken, the file is one record: a lone quote."""
     quote_if = {side: F.when(F.col(side), '"').otherwise("") for side in ("begins_inside", "ends_inside")}
     closed = F.concat(quote_if["begins_inside"], "text", quote_if["ends_inside"])
-    faulty = ~is_well_quoted(closed) | F.col("never_closed")
-    broken = checkpoint(lines.where(faulty).select("file_id").distinct())
+    is_utf8 = F.is_valid_utf8("text")
+    faulty = lines.where(~is_utf8 | ~is_well_quoted(closed) | F.col("never_closed"))
+    broken = checkpoint(faulty.groupBy("file_id").agg(F.when(F.bool_and(is_utf8), '"').alias("stand_in")))
 
     sound = lines.join(broken, "file_id", "left_anti")
     continued = F.col("begins_inside") | F.col("ends_inside")
     pieces = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
     joined = sound.where(continued).groupBy("file_id", "record_no").agg(F.array_join(pieces["text"], "\n"))
     single = sound.where(~continued).select("file_id", "record_no", "text")
-    return single.union(joined).union(broken.select("file_id", F.lit(0), F.lit('"')))
+    return single.union(joined).union(broken.select("file_id", F.lit(0), "stand_in"))
 
 
 def _numbered_lines(texts: DataFrame, files: DataFrame) -> DataFrame:
