@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_summary
-from tillhouse.sources.workspace import checkpoint, scratch_table
+from tillhouse.sources.workspace import Scratch, checkpoint, scratch_table
 
 # A task follows the edges of this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
@@ -35,26 +35,27 @@ def clusters_by_token(holdings: DataFrame) -> DataFrame:
     firsts = held.groupBy("token").agg(F.min("node").alias("other"), F.max("node").alias("last"))
     edges = join_summary(held, firsts.where("other != last"), ["token"]).select("node", "other")
     nodes = holdings.select("node").distinct()
-    labelled = checkpoint(_relabel(nodes.withColumn("label", F.col("node")), "label", _component_labels(edges)))
+    labelled = checkpoint(relabel(nodes.withColumn("label", F.col("node")), "label", component_labels(edges)))
     clusters = labelled.groupBy("label").agg(F.min("node").alias("cluster"), F.count("*").alias("cluster_size"))
     return join_summary(labelled, clusters, ["label"]).drop("label")
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """For each node of an edge (`node`, `other`) to another, a `label`: some node of its component."""
-    edges = scratch_table(edges.where("node != other"))
-    merges = []
-    while not edges.isEmpty():
-        merges.append(scratch_table(_lowest_neighbours(edges, seed=len(merges))))
-        merged = _relabel(_relabel(edges, "node", merges[-1]), "other", merges[-1]).where("node != other")
-        merged = merged.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-        edges = scratch_table(merged.distinct())
-
-    # Composing from the last step back, every join is as small as the step it belongs to.
-    labels = merges.pop() if merges else edges.toDF("node", "label")
-    for merge in reversed(merges):
-        labels = _relabel(merge, "label", labels)
-    return labels
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.table(edges.where("node != other"))
+        merges = []
+        while not edges.isEmpty():
+            merges.append(scratch.table(_lowest_neighbours(edges, seed=len(merges))))
+            merged = relabel(relabel(edges, "node", merges[-1]), "other", merges[-1]).where("node != other")
+            merged = merged.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+            edges = scratch.table(merged.distinct())
+
+        # Composing from the last step back, every join is as small as the step it belongs to.
+        labels = merges.pop() if merges else edges.toDF("node", "label")
+        for merge in reversed(merges):
+            labels = relabel(merge, "label", labels)
+        return scratch_table(labels)
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -79,7 +80,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return proposals.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their `labels` (`node`, `label`), where they have one."""
     joined = rows.join(labels.toDF(column, "_label"), column, "left")
     return joined.selectExpr(*(f"nvl(_label, {name}) AS {name}" if name == column else name for name in rows.columns))

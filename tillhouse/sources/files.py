@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists, creates and renames paths on the file system of `root`. It never deletes or overwrites."""
+    """Lists, creates, renames and removes paths on the file system of `root`. It never overwrites."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._java = spark.sparkContext._jvm
@@ -44,3 +44,11 @@ class Files:
         self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run made, with all that is in it."""
+        self._system.delete(self._path(folder), True)
+
+    def remove_at_exit(self, folder: str) -> None:
+        """Like `remove`, but only when Spark ends."""
+        self._system.deleteOnExit(self._path(folder))

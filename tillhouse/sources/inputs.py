@@ -4,6 +4,7 @@ Schemas are declared, never inferred, so opening a table starts no Spark job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.feed import TEXT_SCHEMA
 from tillhouse.sources.files import Files
@@ -40,11 +41,14 @@ def read_staging(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "feed_rows")
 
 
-def stream_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The table as a stream that grows as Parquet files are added to it."""
-    path = table_path(folder, table)
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet file or folder as a stream that grows as files are added to it."""
     if not Files(spark, path).is_folder(path):
         # A file stream takes a folder or a pattern, but not a plain file.
-        path = f"{folder.rstrip('/')}/{{{table}}}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
-    return reader.parquet(path)
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(path)
+
+
+def stream_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return stream_parquet(spark, table_path(folder, table), SCHEMAS[table])

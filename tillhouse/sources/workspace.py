@@ -3,11 +3,14 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import Files
+
 _SETUP = threading.Lock()
 
 
@@ -40,13 +43,61 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session other settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Scratch:
+    """A new folder in the shared one for a job's intermediate tables. It is removed when the `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = output_folder(spark, None, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        Files(self._spark, self._folder).remove(self._folder)
+
+    def keep_until_exit(self) -> Self:
+        """For tables that a lazy result still reads: in place of a `with` block, remove them when Spark ends."""
+        files = Files(self._spark, self._folder)
+        files.make_folder(self._folder)
+        files.remove_at_exit(self._folder)
+        return self
+
+    def path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame, path: str | None = None) -> DataFrame:
+        """Compute `rows` now and read them back. Nothing needs their shuffle files after that, so those are freed."""
+        path = path or self.path()
+        with settings(self._spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet files, so that later joins are planned by the real size of `rows`.
 
     Loops need this. A checkpoint keeps the size that was estimated for it, and the estimates of repeated joins
-    multiply until the planner spends its time on the arithmetic.
+    multiply until the planner spends its time on the arithmetic. The files are removed when Spark ends.
     """
-    return write_table(rows, output_folder(rows.sparkSession, None, "scratch"))
+    return Scratch(rows.sparkSession).keep_until_exit().table(rows)
 
 
 @contextmanager
