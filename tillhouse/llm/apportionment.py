@@ -26,15 +26,15 @@ def sainte_lague(parties: DataFrame, election: str, party: Sequence[str], name:
     """Add `name`: how many of its election's `seats` a party wins by the highest quotients `votes` / (2k - 1).
 
     Equal quotients go by the `party` columns, which are unique within an election. Among n parties, the divisor
-    that rounds to the right total is known to within n / 2 seats. So most seats are certain, and only about two
-    quotients per party are ranked, however many seats there are.
+    that gives the right total is known to within n / 2 seats. So most seats are certain, and only about two
+    quotients per party are ranked, however many seats there are. Without votes, a party wins nothing.
     """
     key = [election, *party]
     totals = parties.groupBy(election).agg(F.sum("votes").alias("all_votes"), F.count("*").alias("rivals"))
     bounded = join_summary(parties, totals, [election], nulls_match=True).withColumns(
         {
             "certain": F.expr("greatest(0, floor(try_divide(votes, all_votes) * (seats - rivals / 2)))"),
-            "possible": F.expr("ceil(try_divide(votes, all_votes) * (seats + rivals / 2))"),
+            "possible": F.expr("nvl(ceil(try_divide(votes, all_votes) * (seats + rivals / 2)), 0)"),
         }
     )
     # A party's certain seats stand as one claim ahead of all contested ones.
