@@ -2,11 +2,22 @@
 
 import random
 
+from tests.sessions import AS_ON_A_CLUSTER, session_with
 from tests.tables import write_tables
 from tillhouse.feed import BUSINESS_IDS, ENTITY_FIELDS, FIELDS, STORE_FIELDS, SUPPLIER_FIELDS
 from tillhouse.model import LOOKUPS
 from tillhouse.profiling.inference import FACT, entity_model_inference
 
+ENTITIES = ["customer", "product", "seller", "store", "supplier"]
+
+
+def keyed_entities(fields: dict) -> list[str]:
+    return sorted(row.entity for row in fields.values() if row.role == "key")
+
+
+def hierarchies(fields: dict) -> dict[str, str]:
+    return {name: row.rolls_up_to for name, row in fields.items() if row.rolls_up_to}
+
 
 def proposal(spark, data_dir: str) -> tuple[dict, tuple]:
     """The rows of the fields by name, and that of the grain."""
@@ -26,10 +37,27 @@ def test_the_sample_yields_the_model_that_the_load_builds(spark, large):
     for lookup in LOOKUPS.values():
         (name,) = {fields[field].lookup for field in lookup.fields}
         assert {field for field in FIELDS if fields[field].lookup == name} == set(lookup.fields)
-    assert [fields[name].rolls_up_to for name in ("store_city", "store_state")] == ["store_state", "store_country"]
+    assert keyed_entities(fields) == ENTITIES
+    assert hierarchies(fields) == {
+        "customer_pet_breed": "customer_pet_type",
+        "store_city": "store_state",
+        "store_state": "store_country",
+        "supplier_city": "supplier_country",
+    }
     assert grain.column_name == "row_id"
 
 
+def test_the_model_is_the_same_for_any_batches_partitions_and_row_order(spark, small, tmp_path):
+    fields, grain = proposal(spark, small)
+    assert keyed_entities(fields) == ENTITIES
+    # With so few stores and suppliers, nearly each has a city to itself, which is no level then.
+    assert hierarchies(fields) == {"customer_pet_breed": "customer_pet_type", "store_state": "store_country"}
+    rows = spark.read.parquet(f"{small}/feed_rows.parquet")
+    rows.repartition(3, "id").sortWithinPartitions("store_name").write.parquet(f"{tmp_path}/feed_rows.parquet")
+    other = session_with(spark, AS_ON_A_CLUSTER | {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    assert proposal(other, str(tmp_path)) == (fields, grain)
+
+
 def test_the_model_follows_the_values_and_not_the_names(spark, tmp_path):
     chance = random.Random(1)
     rows = []

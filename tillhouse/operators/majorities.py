@@ -13,22 +13,27 @@ from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.salting import SALT, hot_keys, with_salt
 
 _GROUP = ["family", "key"]
-_COUNTS_SCHEMA = "family string, key string, place bigint, item binary, filled bigint, commonest bigint"
+_COUNTS_SCHEMA = "family string, key string, place bigint, item binary, filled bigint, commonest bigint, groups bigint"
+# Eight bytes of seven bits each, so that none is a mark of `packed`.
+_DIGEST = f"string(unhex(lpad(hex(xxhash64({{}}) & {0x7F7F7F7F7F7F7F7F}L), 16, '0')))"
 
 
 def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], unique: str) -> DataFrame:
     """Group `rows` by each text column that is a key of `families`, and study the text columns listed for it.
 
     The result has a row for each `family` and `place` in its list. `filled` counts the rows in which neither column
-    is null or empty, and `commonest` those that have the most frequent value of their group.
+    is null or empty, `groups` their groups, and `commonest` the rows that have the most frequent value of theirs.
 
-    A plain aggregate would shuffle one row per cell, twice. Here whole rows are sorted by group, once, and each
-    Arrow batch totals the groups that lie inside it. A group is *open* if it may go on elsewhere, because it is
-    salted or touches the batch's edge; only for those are the counts by value left for Spark to merge.
+    Values are only compared within a group, so the longer ones travel as digests. Even so, a plain aggregate would
+    shuffle about twice as much, since most cells don't recur within a task. Here whole rows are sorted by group, once,
+    and each Arrow batch totals the groups that lie inside it. A group is *open* if it may go on elsewhere, because it
+    is salted or touches the batch's edge; only for those are the counts by value left for Spark to merge.
     """
+    studied = dict.fromkeys(column for columns in families.values() for column in columns)
+    brief = {f"_{name}": F.expr(f"if(octet_length({name}) >= 8, {_DIGEST.format(name)}, {name})") for name in studied}
     packs = {tuple(columns): f"_pack_{family}" for family, columns in families.items()}
-    texts = [packed(*columns).alias(name) for columns, name in packs.items()]
-    narrow = evenly_spread(rows, unique).select(unique, *families, *texts)
+    texts = [packed(*(f"_{column}" for column in columns)).alias(name) for columns, name in packs.items()]
+    narrow = evenly_spread(rows, unique).withColumns(brief).select(unique, *families, *texts)
     copies = ", ".join(f"'{family}', {family}, {packs[tuple(columns)]}" for family, columns in families.items())
     grouped = narrow.selectExpr(unique, f"stack({len(families)}, {copies}) AS (family, key, items)")
 
@@ -43,8 +48,9 @@ def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], uniq
     )
     # The totals of the closed groups have no key and no item, so they pass these steps like one more group.
     for by, merge in ((["key", "item"], F.sum), (["key"], F.max), ([], F.sum)):
+        groups = F.nvl2("key", F.lit(1), F.sum("groups")) if by else F.sum("groups")
         counts = counts.groupBy("family", "place", *by).agg(
-            F.sum("filled").alias("filled"), merge("commonest").alias("commonest")
+            F.sum("filled").alias("filled"), merge("commonest").alias("commonest"), groups.alias("groups")
         )
     return counts
 
@@ -72,9 +78,9 @@ def _count_in_batches(ordered: DataFrame, width: int) -> DataFrame:
 
             kept = is_open[group]
             family, key = (batch[name].take(group[kept]) for name in ("family", "key"))
-            names = ["family", "key", "place", "item", "filled", "commonest"]
+            names = ["family", "key", "place", "item", "filled", "commonest", "groups"]
             item = items.dictionary.take(codes[kept])
-            yield pa.record_batch([family, key, place[kept], item, counts[kept], counts[kept]], names)
+            yield pa.record_batch([family, key, place[kept], item, *[counts[kept]] * 3], names)
 
             first = np.flatnonzero(np.diff(slots, prepend=-1))
             by_group = {
@@ -84,8 +90,9 @@ def _count_in_batches(ordered: DataFrame, width: int) -> DataFrame:
                 "commonest": np.maximum.reduceat(counts, first),
             }
             closed = pa.table(by_group).filter(~kept[first]).group_by(["family", "place"], use_threads=False)
-            family, place, filled, commonest = closed.aggregate([("filled", "sum"), ("commonest", "sum")]).columns
+            totals = closed.aggregate([("filled", "sum"), ("commonest", "sum"), ([], "count_all")])
+            family, place, *sums = totals.columns
             no_key, no_item = pa.nulls(len(family), key.type), pa.nulls(len(family), item.type)
-            yield from pa.table([family, no_key, place, no_item, filled, commonest], names).to_batches()
+            yield from pa.table([family, no_key, place, no_item, *sums], names).to_batches()
 
     return ordered.mapInArrow(count, _COUNTS_SCHEMA)

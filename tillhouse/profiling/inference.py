@@ -1,38 +1,45 @@
 """A normalised model, proposed from how the feed's values behave.
 
-Spark measures the feed: a profile of each field, a screen of all pairs of fields, and exact counts for the pairs
-that pass it. The decisions are taken from those figures, a few per pair of fields. Field names only lend the
-entities and lookups their names, and tell an id from a measure.
+Spark measures all rows of the feed, in three steps. Fields that identify the same thing carry about the same
+information, so only those of similar entropy are counted against each other to find the keys. The keys are then
+counted against all fields. Last, the attributes of each entity are counted against each other over its distinct
+members, so that a best seller has no more say in a hierarchy than any other product.
+
+The decisions are taken from those exact counts, a few per pair of fields. Field names only lend the entities and
+lookups their names, and tell an id from a measure.
 """
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import permutations, product
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feed import FIELDS
 from tillhouse.functions.parsing import cleaned
-from tillhouse.operators.agreement import twin_agreement
 from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.first_row import first_row_per_key
 from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.majorities import majority_counts
 from tillhouse.profiling.cells import field_name, trimmed_fields, value_counts
 from tillhouse.profiling.columns import type_fit, value_overlap
-from tillhouse.profiling.dependencies import dependency_strengths
 from tillhouse.sources.inputs import read_staging
 from tillhouse.sources.workspace import checkpoint
 
 FACT = "fact"
 
 # How far one field determines another, from 0 (no better than chance) to 1 (without exception).
-WORTH_COUNTING = 0.3
 LOOSE = 0.5
 FIRM = 0.8
-STRICT = 0.9
 # Keys that determine a field within this much of each other do so equally well.
 TIE = 0.03
-# The screen says nothing about a pair of fields that it compared fewer times.
-MIN_TWINS = 10
+# Two fields may identify the same thing if the one has this share of the other's entropy.
+SIMILAR_ENTROPY = 0.9
+# Only a value that comes again is evidence of a dependency, and fewer repeats than this are none.
+MIN_REPEATS = 10
+# A level of a hierarchy gathers at least this many members under each of its values, on average.
+MEMBERS_PER_LEVEL = 2
 # A text attribute is worth a lookup if its entity has this many members for each of its values.
 MEMBERS_PER_LABEL = 5
 # Two such fields draw on one lookup if each has this share of its values in common with the other.
@@ -59,19 +66,15 @@ def entity_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     strength is the number of such combinations per row.
     """
     staged = read_staging(spark, data_dir)
+    rows, counts = trimmed_fields(staged, "row_id"), checkpoint(value_counts(staged))
     with side_by_side(spark) as start:
-        twins = start(twin_agreement(trimmed_fields(staged)).collect)
-        counts = checkpoint(value_counts(staged))
         overlaps = start(value_overlap(counts).where(F.col("containment") >= SHARED_VALUES).collect)
         profile = _profile(counts)
-    screen = _screen_scores(twins.result(), profile)
-    identifiers = _entities(screen, profile)
-    levels = _hierarchy_candidates(screen, identifiers)
-    promising = [(key, field) for key in identifiers for field in FIELDS if screen[key, field] >= WORTH_COUNTING]
-    exact = _exact_scores(staged, [*promising, *levels.items()], profile)
-
-    owners = {field: _owner(field, identifiers, exact, profile) for field in FIELDS}
-    parents = {field: parent for field, parent in levels.items() if exact[field, parent] >= STRICT}
+        keys = _keys(_scores(rows, _possible_peers(profile), profile), profile)
+        exact = _scores(rows, product(keys, FIELDS), profile)
+
+    owners = {field: _owner(field, keys, exact, profile) for field in FIELDS}
+    parents = _next_levels(permutations(keys, 2), exact, profile) | _attribute_levels(rows, owners, profile)
     lookups = _lookups(owners, parents, profile, {(row.column_name, row.other_column) for row in overlaps.result()})
     names = _entity_names(owners)
     roles = {field: _role(field, key, exact, profile) for field, key in owners.items()}
@@ -83,7 +86,7 @@ def entity_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
             profile[field].suggested_type,
             profile[field].distinct_values,
             None if key == field else key,
-            exact.get((key, field)),
+            None if key in (None, field) else exact[key, field],
             lookups.get(field),
             parents.get(field),
         )
@@ -94,88 +97,107 @@ def entity_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile(counts: DataFrame) -> Profile:
-    """Each field's type and number of values, and the odds of guessing a row's value without any key."""
+    """Each field's type, number of values and entropy, and the odds of guessing a row's value without any key."""
     spread = counts.groupBy(field_name("field").alias("column_name")).agg(
         F.expr("count(*) AS distinct_values"),
         F.expr("max(rows) / sum(rows) AS top_share"),
-        F.expr("try_divide(sum(double(rows) * (rows - 1)), double(sum(rows)) * (sum(rows) - 1)) AS twin_odds"),
+        F.expr("ln(sum(rows)) - double(sum(CAST(rows * ln(rows) AS decimal(24, 6)))) / sum(rows) AS entropy"),
     )
     fields = type_fit(counts).join(spread, "column_name", "left").fillna(0)
     return {row.column_name: row for row in fields.collect()}
 
 
-def _beyond_chance(share: float, chance: float) -> float:
-    return max(share - chance, 0) / (1 - chance) if chance < 1 else 0.0
+def _possible_peers(profile: Profile) -> list[tuple[str, str]]:
+    repeating = [each for each in map(profile.get, FIELDS) if each.filled_rows - each.distinct_values >= MIN_REPEATS]
+    return [
+        (one.column_name, other.column_name)
+        for one, other in permutations(repeating, 2)
+        if min(one.entropy, other.entropy) >= SIMILAR_ENTROPY * max(one.entropy, other.entropy)
+    ]
+
 
+def _scores(rows: DataFrame, pairs: Iterable[tuple[str, str]], profile: Profile) -> Scores:
+    """Goodman and Kruskal's lambda: the share of wrong guesses at a field that knowing the other one saves.
 
-def _screen_scores(twins: Sequence[Row], profile: Profile) -> Scores:
-    scores = {(first, second): 0.0 for first in FIELDS for second in FIELDS}
-    for row in twins:
-        first, second = FIELDS[row.first], FIELDS[row.second]
-        if first != second and row.compared >= MIN_TWINS:
-            scores[first, second] = _beyond_chance(row.agreeing / row.compared, profile[second].twin_odds)
+    One row of each value would be guessed right whatever it holds, so it is left out. Otherwise a nearly unique
+    field would seem to determine all others. Pairs that aren't counted score 0.
+    """
+    dependents, scores = defaultdict(list), defaultdict(float)
+    for determinant, dependent in pairs:
+        dependents[determinant].append(dependent)
+    for counted in majority_counts(rows, dependents, "row_id").collect() if dependents else ():
+        dependent, repeats = dependents[counted.family][counted.place], counted.filled - counted.groups
+        chance = profile[dependent].top_share
+        if repeats >= MIN_REPEATS and chance < 1:
+            right = (counted.commonest - counted.groups) / repeats
+            scores[counted.family, dependent] = max(right - chance, 0) / (1 - chance)
     return scores
 
 
-def _exact_scores(staged: DataFrame, pairs: Sequence[tuple[str, str]], profile: Profile) -> Scores:
-    """Goodman and Kruskal's lambda: the share of wrong guesses at a field that knowing the other one saves."""
-    dependents: dict[str, list[str]] = {}
-    for determinant, dependent in dict.fromkeys(pairs):
-        dependents.setdefault(determinant, []).append(dependent)
-    return {
-        (row.determinant, row.dependent): _beyond_chance(row.strength or 0, profile[row.dependent].top_share)
-        for row in (dependency_strengths(staged, dependents).collect() if dependents else [])
-    }
+def _keys(scores: Scores, profile: Profile) -> list[str]:
+    """One of each set of fields that determine each other, and so identify one thing; a well-filled number at best.
 
+    Fields that change together, like an address and its postal code, determine each other firmly too. They are no
+    entity of their own as long as they still go loosely with a better key.
+    """
 
-def _entities(screen: Scores, profile: Profile) -> dict[str, list[str]]:
-    """By key, the fields that determine each other and so identify one thing. A well-filled number is preferred."""
-    peers = {
-        field: [other for other in FIELDS if min(screen[field, other], screen[other, field]) >= FIRM]
-        for field in FIELDS
-    }
+    def peers(field: str, least: float) -> set[str]:
+        return {other for other in FIELDS if min(scores[field, other], scores[other, field]) >= least}
 
     def merit(field: str) -> tuple[bool, float]:
-        determined = sum(screen[field, other] for other in FIELDS if screen[field, other] >= LOOSE)
-        fullest = max(profile[other].filled_rows for other in peers[field])
+        fullest = max(profile[other].filled_rows for other in peers(field, LOOSE))
         is_id = profile[field].suggested_type == "integer" and profile[field].filled_rows >= fullest * (1 - TIE)
-        return is_id, determined * profile[field].filled_rows
+        return is_id, sum(scores[field, other] for other in sorted(peers(field, LOOSE))) * profile[field].filled_rows
 
-    entities: dict[str, list[str]] = {}
-    for field in sorted(filter(peers.get, FIELDS), key=merit, reverse=True):
-        same = [key for key, known in entities.items() if set(known) & set(peers[field])]
-        entities.setdefault(same[0] if same else field, []).append(field)
-    return entities
+    firm = {field for field in FIELDS if peers(field, FIRM)}
+    keys, claimed = [], set()
+    for field in sorted((field for field in FIELDS if peers(field, LOOSE) & firm), key=merit, reverse=True):
+        kin = {field} | peers(field, LOOSE)
+        if not kin & claimed:
+            keys.append(field)
+        claimed |= kin
+    return keys
 
 
-def _hierarchy_candidates(screen: Scores, identifiers: Mapping[str, Sequence[str]]) -> dict[str, str]:
-    """For each field, the finest coarser one that it seems to determine: keys among keys, others among others."""
-    describing = [field for field in FIELDS if not any(field in known for known in identifiers.values())]
-    parents = {}
-    for fields in (list(identifiers), describing):
-        for field in fields:
-            coarser = [other for other in fields if screen[field, other] >= STRICT and screen[other, field] < FIRM]
-            if coarser:
-                parents[field] = max(coarser, key=lambda other: screen[other, field])
-    return parents
-
-
-def _owner(field: str, identifiers: Mapping[str, Sequence[str]], exact: Scores, profile: Profile) -> str | None:
+def _owner(field: str, keys: Sequence[str], exact: Scores, profile: Profile) -> str | None:
     """The key that determines `field` best. Of equals it is the coarsest, which the others depend on in turn."""
-    for key, known in identifiers.items():
-        if field in known:
-            return key
-    scores = {key: exact.get((key, field), 0) for key in identifiers}
-    best = [key for key, score in scores.items() if score >= max(LOOSE, max(scores.values()) - TIE)]
+    if field in keys:
+        return field
+    least = max([LOOSE, *(exact[key, field] - TIE for key in keys)])
+    best = [key for key in keys if exact[key, field] >= least]
     return min(best, key=lambda key: profile[key].distinct_values, default=None)
 
 
+def _next_levels(pairs: Iterable[tuple[str, str]], scores: Scores, profile: Profile) -> dict[str, str]:
+    """For each first field of `pairs`, the finest coarser one that it determines."""
+    rolling_up = [pair for pair in pairs if scores[pair] >= FIRM > scores[pair[::-1]]]
+    return dict(sorted(rolling_up, key=lambda pair: profile[pair[1]].distinct_values))
+
+
+def _attribute_levels(rows: DataFrame, owners: Mapping[str, str | None], profile: Profile) -> dict[str, str]:
+    """The hierarchies among the text attributes of each entity. A member is its first row, as in a load."""
+    labels = defaultdict(list)
+    for field, key in owners.items():
+        if key not in (None, field) and profile[field].suggested_type == "text":
+            labels[key].append(field)
+    # One table holds the members of all entities, each with just its own attributes.
+    members = rows.limit(0)
+    for key, fields in labels.items():
+        own = first_row_per_key(rows.where(f"{key} != ''").select("row_id", key, *fields), [key], ["row_id"])
+        members = members.unionByName(own, allowMissingColumns=True)
+    members = checkpoint(members)
+    among = _profile(checkpoint(value_counts(members)))
+    levels = {field for field, each in among.items() if each.filled_rows >= MEMBERS_PER_LEVEL * each.distinct_values}
+    pairs = [pair for fields in labels.values() for pair in permutations(fields, 2) if levels.issuperset(pair)]
+    return _next_levels(pairs, _scores(members, pairs, among), among)
+
+
 def _role(field: str, key: str | None, exact: Scores, profile: Profile) -> str:
     kind = profile[field].suggested_type
     if field == key:
         return "key"
     if key:
-        return "attribute" if exact.get((key, field), 0) >= FIRM else "changing_attribute"
+        return "attribute" if exact[key, field] >= FIRM else "changing_attribute"
     if not profile[field].filled_rows:
         return "unused"
     if kind == "date":
