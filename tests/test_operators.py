@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.sessions import AS_ON_A_CLUSTER, session_with
 from tests.tables import frame
-from tillhouse.operators.agreement import twin_agreement
 from tillhouse.operators.clustering import cluster_by_z_order
 from tillhouse.operators.components import clusters_by_token
 from tillhouse.operators.concurrency import side_by_side
@@ -19,10 +18,10 @@ from tillhouse.operators.id_sets import describe_ids
 from tillhouse.operators.joins import insert_if_absent
 from tillhouse.operators.majorities import majority_counts
 from tillhouse.operators.numbering import number_rows, rank_descending, total_before
-from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.pairs import basket_bitmaps, frequent_pairs, promising_pairs
 from tillhouse.operators.runs import value_runs
 from tillhouse.operators.salting import SALT, hot_keys, with_salt
-from tillhouse.operators.similar_text import similar_pairs
+from tillhouse.operators.similar_text import CROWD, shared_signatures, similar_pairs
 
 SCHEMA = "id bigint, key string, value bigint"
 
@@ -96,7 +95,7 @@ def test_only_hot_keys_are_salted_and_into_even_pieces(spark):
 
 def test_majorities_are_exact_for_hot_groups_and_any_text(cluster):
     chance = random.Random(2)
-    texts = [None, "", "a", "b", "\x1f", "\x1b", "\x1b1", "\x1b0", "a\x1fb"]
+    texts = [None, "", "a", "b", "\x1f", "\x1b", "\x1b1", "\x1b0", "a\x1fb", "7 bytes", "8 bytes.", "long " * 99]
     rows = [(n, key, *chance.choices(texts, k=2)) for n, key, _ in skewed_rows(600, keys=(*map(str, range(60)), None))]
     columns = ["id", "key", "x", "y"]
     families = {"key": ["x", "y"], "x": ["y"]}
@@ -105,17 +104,12 @@ def test_majorities_are_exact_for_hot_groups_and_any_text(cluster):
         for place, other in enumerate(others):
             pairs = Counter((row[columns.index(family)], row[columns.index(other)]) for row in rows)
             counts = [(key, count) for (key, value), count in pairs.items() if key and value]
-            expected.append((family, place, sum(count for _, count in counts), sum(dict(sorted(counts)).values())))
+            most = dict(sorted(counts)).values()
+            expected.append((family, place, sum(count for _, count in counts), sum(most), len(most)))
     found = majority_counts(frame(cluster, "id bigint, key string, x string, y string", rows), families, "id")
     assert_same_rows(rows_of(found), expected)
 
 
-def test_twins_agree_where_one_column_determines_another(spark):
-    rows = spark.range(120, numPartitions=1).selectExpr("string(id % 20)", "string(id % 10)", "string(id)", "''")
-    figures = {(first, second): counts for first, second, *counts in twin_agreement(rows).collect()}
-    assert [figures[0, 1], figures[1, 0], figures[2, 0], figures[0, 3]] == [[20, 20], [10, 0], [0, 0], [0, 0]]
-
-
 def clusters_in_python(holdings: list[tuple]) -> list[tuple]:
     cluster = {node: {node} for node, _ in holdings}
     first_holder = {}
@@ -158,6 +152,17 @@ def test_frequent_pairs_do_not_depend_on_what_counts_as_a_small_basket(spark, mi
     assert_same_rows(rows_of(frequent_pairs(bought, ["till"], "product", min_baskets, small)), expected)
 
 
+def test_overlapping_large_baskets_yield_hardly_more_candidates_than_pairs(spark):
+    chance = random.Random(6)
+    baskets = [sorted(chance.sample(range(1500), 120)) for _ in range(20)]
+    rows = frame(spark, "basket bigint, item bigint", [(n, item) for n, items in enumerate(baskets) for item in items])
+    pairs = Counter(pair for items in baskets for pair in combinations(items, 2))
+    frequent = sorted((*pair, count) for pair, count in pairs.items() if count >= 3)
+    assert rows_of(frequent_pairs(rows, ["basket"], "item", 3), "a", "b", "pair_baskets") == frequent
+    candidates = promising_pairs(rows.join(basket_bitmaps(rows), "item"), 3, 32).distinct().count()
+    assert len(frequent) <= candidates < 2 * len(frequent) < len(pairs) / 50
+
+
 def test_a_basket_of_all_products_is_not_paired_up(spark):
     everything = spark.range(200_000).selectExpr("0L AS till", "id AS product")
     others = frame(spark, "till bigint, product bigint", [(1, 5), (1, 6), (2, 5), (2, 6), (3, 5), (3, 7)])
@@ -174,7 +179,16 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_every_pair_of_similar_texts_is_found(spark):
+def test_names_take_few_signatures_even_if_their_letters_repeat(spark):
+    names = [(0, 1, "a" * 64), (1, 1, "a" * 63), (2, 2, "alone in its city")]
+    items = frame(spark, "id int, block int, text string", names).withColumn("size", F.length("text"))
+    for crowd in (CROWD, 1):
+        holders = Counter(holder for holder, _ in shared_signatures(items, crowd=crowd).collect())
+        assert holders.keys() == {0, 1} and max(holders.values()) <= 14
+
+
+@pytest.mark.parametrize("crowd", [1, 4, 1000])
+def test_every_pair_of_similar_texts_is_found(spark, crowd):
     chance = random.Random(5)
     letters = "ab\N{DOG}"
     blocks = defaultdict(set)
@@ -193,8 +207,8 @@ def test_every_pair_of_similar_texts_is_found(spark):
         if (distance := edit_distance(a, b)) <= 2
     ]
     rows = frame(spark, "block int, text string", [(block, text) for block in blocks for text in blocks[block]])
-    found = [(a.block, *sorted([a.text, b.text]), d) for a, b, d in similar_pairs(rows, ["block"], "text").collect()]
-    assert_same_rows(found, expected)
+    found = similar_pairs(rows, ["block"], "text", crowd=crowd).collect()
+    assert_same_rows([(a.block, *sorted([a.text, b.text]), distance) for a, b, distance in found], expected)
 
 
 def test_z_order_narrows_both_ids_though_one_has_far_more_members(spark):

@@ -11,6 +11,8 @@ from tillhouse.sources.workspace import checkpoint, scratch_table
 
 # Up to this many items, a basket is paired directly, at a fixed cost per item. The result doesn't depend on it.
 SMALL_BASKET = 32
+# An item's baskets are hashed into a bitmap of so many 64-bit words.
+_WORDS = range(4)
 
 
 def frequent_pairs(
@@ -33,7 +35,8 @@ def frequent_pairs(
         # follows, which would keep a large basket from being split.
         numbered = checkpoint(sizes.where("size > 1").withColumn("number", F.monotonically_increasing_id()))
         sized = checkpoint(join_summary(contents, numbered, ["basket"]).selectExpr("number AS basket", "item", "size"))
-        in_large = join_summary(sized.where(F.col("size") > small), supports, ["item"], "left_semi")
+        bitmaps = basket_bitmaps(sized).where(F.col("seen.baskets") >= min_baskets)
+        in_large = join_summary(sized.where(F.col("size") > small), bitmaps, ["item"])
         counts = _pairs_in_small(sized.where(F.col("size") <= small))
         counts = _add_large(counts, scratch_table(in_large), min_baskets, small)
     pairs = counts.where(F.col("pair_baskets") >= min_baskets)
@@ -65,7 +68,7 @@ def _add_large(counts: DataFrame, contents: DataFrame, min_baskets: int, block:
     whole_break = F.expr("struct(max((-size, basket)) AS until, collect_list(basket) AS baskets) AS break")
     breaks = scratch_table(sat_out.groupBy("item").agg(whole_break))
     taking_part = contents.join(breaks, "item", "left").where("array_contains(break.baskets, basket) IS NOT TRUE")
-    met = _pairs_by_block(scratch_table(taking_part.select("basket", "item")), block)
+    met = promising_pairs(scratch_table(taking_part.select("basket", "item", "seen")), min_baskets, block)
     candidates = checkpoint(_summed(counts.union(met.withColumn("pair_baskets", F.lit(1)))))
 
     missed = (
@@ -82,14 +85,31 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("a", "b").agg(F.sum("pair_baskets").alias("pair_baskets"))
 
 
-def _pairs_by_block(contents: DataFrame, block: int) -> DataFrame:
-    """The pairs within what is left of each basket. Every two blocks of a basket are a join key of their own."""
+def basket_bitmaps(contents: DataFrame) -> DataFrame:
+    """Where each `item` was `seen`: in how many `baskets`, and which bits their hashes set."""
+    slots = contents.selectExpr("item", f"int(pmod(xxhash64(basket), {64 * len(_WORDS)})) AS slot")
+    words = (f"bit_or(if(slot DIV 64 = {word}, shiftleft(1L, slot % 64), 0)) AS bits_{word}" for word in _WORDS)
+    return slots.groupBy("item").agg(F.expr(f"struct(count(*) AS baskets, {', '.join(words)}) AS seen"))
+
+
+def promising_pairs(contents: DataFrame, min_baskets: int, block: int) -> DataFrame:
+    """The pairs within each basket that might share `min_baskets`. Every two blocks of it are a join key of their own.
+
+    A bit that only one item has stands for at least one basket that the other lacks. That bounds their overlap
+    within the join, so most pairs never become rows.
+    """
     counts = contents.groupBy("basket").agg(F.expr(f"int(ceil(sqrt(count(*) / {block}))) AS blocks"))
     placed = join_summary(contents, counts, ["basket"]).selectExpr(
-        "basket", "item", "pmod(xxhash64(item), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other"
+        "basket", "item", "seen", "pmod(xxhash64(item), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other"
     )
-    first = placed.selectExpr("basket", "own AS a_block", "other AS b_block", "item AS a")
-    second = placed.selectExpr("basket", "other AS a_block", "own AS b_block", "item AS b")
-    # The join gives far more rows than it takes, so its partitions must not be merged by size.
+    first = placed.selectExpr("basket", "own AS a_block", "other AS b_block", "item AS a", "seen AS a_seen")
+    second = placed.selectExpr("basket", "other AS a_block", "own AS b_block", "item AS b", "seen AS b_seen")
+
+    def at_most(own: str, other: str) -> str:
+        lacking = (f"bit_count({own}.bits_{word} & ~{other}.bits_{word})" for word in _WORDS)
+        return " - ".join([f"{own}.baskets", *lacking])
+
+    is_promising = f"a < b AND least({at_most('a_seen', 'b_seen')}, {at_most('b_seen', 'a_seen')}) >= {min_baskets}"
+    # The join compares far more rows than it takes, so its partitions must not be merged by size.
     cell = ["basket", "a_block", "b_block"]
-    return first.repartition(shuffle_partitions(first), *cell).join(second, cell).where("a < b").select("a", "b")
+    return first.repartition(shuffle_partitions(first), *cell).join(second, cell).where(is_promising).select("a", "b")

@@ -1,31 +1,37 @@
 """Pairs of texts within two edits, found by joining on signatures and not by comparing all pairs.
 
-Two such texts are sure to share a signature, so none is missed; candidates are then measured in full.
+Two such texts are sure to share a signature, so none is missed; candidates are then measured in full. Each text first
+gets at most 14 *coarse* signatures, made of a third of it. Only the holders of one that is too common to pair up
+go on to *fine* signatures, which are many but leave out next to nothing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.balance import shuffle_partitions
-from tillhouse.sources.workspace import checkpoint
+from tillhouse.operators.joins import join_summary
+from tillhouse.sources.workspace import checkpoint, scratch_table
 
 MAX_EDITS = 2
 
-# A pair is found by deletions if its shorter text has at most this many characters, and by segments otherwise.
+# A coarse signature with more holders than this is too common. The result doesn't depend on it.
+CROWD = 24
+# Fine signatures are deletions if the shorter text of a pair has at most this many characters, and else segments.
 SHORT_TEXT = 64
-_SEGMENTS = 24
+_FINE_SEGMENTS = 12
 
 
-def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, short: int = SHORT_TEXT) -> DataFrame:
+def similar_pairs(
+    rows: DataFrame, block: Sequence[str], text: str, short: int = SHORT_TEXT, crowd: int = CROWD
+) -> DataFrame:
     """Each pair of rows that are equal in `block` and at most two edits apart in `text`, once.
 
     The result has both rows as the structs `a` and `b`, in no particular order, and their `distance`.
     """
-    # A text has hundreds of signatures, so the partitions must not be merged by the size of the texts.
     items = checkpoint(
-        rows.repartition(shuffle_partitions(rows), *block, text).select(
+        rows.select(
             F.monotonically_increasing_id().alias("id"),
             F.struct(*block).alias("block"),
             F.col(text).alias("text"),
@@ -33,9 +39,7 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, short: int =
             F.struct(*rows.columns).alias("row"),
         )
     )
-    by_deletion = _deletion_signatures(items.where(F.col("size") <= short + MAX_EDITS))
-    by_segment = _segment_signatures(items.where(F.col("size") > short), min(_SEGMENTS, short + 1))
-    signatures = by_deletion.union(by_segment)
+    signatures = shared_signatures(items, short, crowd)
     first, second = signatures.toDF("a_id", "signature"), signatures.toDF("b_id", "signature")
     candidates = first.join(second.hint("merge"), "signature").where("a_id < b_id").select("a_id", "b_id").distinct()
     for side in ("a", "b"):
@@ -45,37 +49,51 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, short: int =
     return candidates.where("a_block = b_block").select("a", "b", distance).where("distance >= 0")
 
 
-def _deletion_signatures(items: DataFrame) -> DataFrame:
+def shared_signatures(items: DataFrame, short: int = SHORT_TEXT, crowd: int = CROWD) -> DataFrame:
+    """The distinct rows (`id`, `signature`) on which `items` (`id`, `block`, `text`, `size`) have to meet."""
+
+    def signed(some: DataFrame, signatures: Column) -> DataFrame:
+        return some.select("id", F.explode(F.array_distinct(signatures)).alias("signature"))
+
+    with_company = join_summary(items, items.groupBy("block").count().where("count > 1"), ["block"], "left_semi")
+    coarse = checkpoint(signed(with_company, _segment_signatures(MAX_EDITS + 1)))
+    counted = scratch_table(join_summary(coarse, coarse.groupBy("signature").count().where("count > 1"), ["signature"]))
+
+    # A text has hundreds of fine signatures, so the partitions must not be merged by the size of the texts.
+    crowded = items.join(counted.where(F.col("count") > crowd), "id", "left_semi")
+    crowded = crowded.repartition(shuffle_partitions(items), "id")
+    by_deletion = signed(crowded.where(F.col("size") <= short + MAX_EDITS), _deletion_signatures())
+    by_segment = signed(crowded.where(F.col("size") > short), _segment_signatures(_FINE_SEGMENTS))
+    return counted.where(F.col("count") <= crowd).select("id", "signature").union(by_deletion).union(by_segment)
+
+
+def _deletion_signatures() -> Column:
     """The text with up to two characters deleted, in every way. Place 0 stands for no deletion."""
     without = "if({place} = 0, {text}, overlay({text} PLACING '' FROM {place} FOR 1))".format
-    return (
-        items.selectExpr("id", "xxhash64(block) AS block", "text", "explode(sequence(0, size)) AS late")
-        .selectExpr("id", "block", "late", f"{without(text='text', place='late')} AS rest")
-        .selectExpr("id", "block", "rest", "explode(sequence(0, greatest(late - 1, 0))) AS early")
-        .selectExpr("id", f"xxhash64(block, {without(text='rest', place='early')}) AS signature")
-    )
+    signature = f"xxhash64(block, {without(text=without(text='text', place='late'), place='early')})"
+    of_late = f"transform(sequence(0, greatest(late - 1, 0)), early -> {signature})"
+    return F.expr(f"flatten(transform(sequence(0, size), late -> {of_late}))")
 
 
-def _segment_signatures(items: DataFrame, segments: int) -> DataFrame:
+def _segment_signatures(segments: int) -> Column:
     """A fixed number of signatures for a text of any length.
 
     Cut the shorter text of a pair into segments. Two edits spoil at most two of them. What lies before the
     first starts the other text too, what lies after the second ends it, and what lies between is moved by at
     most two places. Each text offers these three parts for every length its partner could have.
     """
-    cut = f"int((size - extra) * bigint({{}}) DIV {segments})".format
-    shifts = [
-        f"({extra}, {shift})"
+    ways = [
+        f"({extra}, {shift}, {early}, {late})"
+        for late in range(segments)
+        for early in range(late)
         for extra in range(MAX_EDITS + 1)
-        for shift in range(-MAX_EDITS, MAX_EDITS + 1)
+        for shift in (range(-MAX_EDITS, MAX_EDITS + 1) if late > early + 1 else [0])
         if abs(shift) + abs(extra - shift) <= MAX_EDITS
     ]
-    before = f"left(text, {cut('early')})"
-    between = f"substr(text, {cut('early + 1')} + shift + 1, {cut('late')} - {cut('early + 1')})"
-    after = f"right(text, size - extra - {cut('late + 1')})"
-    return (
-        items.selectExpr("id", "block", "text", "size", f"inline(array({', '.join(shifts)})) AS (extra, shift)")
-        .selectExpr("*", f"explode(sequence(1, {segments - 1})) AS late")
-        .selectExpr("*", "explode(sequence(0, late - 1)) AS early")
-        .selectExpr("id", f"xxhash64(block, size - extra, early, late, {before}, {between}, {after}) AS signature")
-    )
+    listed = f"CAST(array({', '.join(ways)}) AS array<struct<extra int, shift int, early int, late int>>)"
+    cut = f"int((size - way.extra) * bigint({{}}) DIV {segments})".format
+    before = f"left(text, {cut('way.early')})"
+    between = f"substr(text, {cut('way.early + 1')} + way.shift + 1, {cut('way.late')} - {cut('way.early + 1')})"
+    after = f"right(text, size - way.extra - {cut('way.late + 1')})"
+    signature = f"xxhash64(block, size - way.extra, way.early, way.late, {before}, {between}, {after})"
+    return F.expr(f"transform(filter({listed}, way -> way.extra <= size), way -> {signature})")
