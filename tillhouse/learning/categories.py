@@ -1,29 +1,25 @@
 """Product categories learned from names and descriptions."""
 
 import math
+from collections.abc import Mapping
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import UNKNOWN
 from tillhouse.sources.warehouse import open_warehouse
-from tillhouse.sources.workspace import checkpoint
+from tillhouse.sources.workspace import checkpoint, scratch_table
 
 # Labelled products whose id is divisible by this are held out, to show how well the model does.
 TEST_EVERY = 5
 
-# The size of the model: it has a weight for each category and each of at most this many words.
-_VOCABULARY = 2**18
-
 
 def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed category for every product, meant for those filed under `Unknown` or under none.
 
     Naive Bayes learns from the products with role `train`. Those with role `test` have a known category that
     the model never sees. A word counts once in the name and once in the description, however long that is.
+    The model is a table with a row per word, which the products are joined to, so it may have any size.
     """
     products = checkpoint(
         open_warehouse(spark, data_dir)
@@ -42,20 +38,32 @@ def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame
     shown = ["product_id", "role", "known_category"]
     training = products.where("role = 'train'")
     sizes = dict(sorted(training.groupBy("known_category").count().collect()))
-    labels = list(sizes)
-    vocabulary = _telling_words(training, sizes) if len(labels) > 1 else []
-    if not vocabulary:
-        commonest = max(labels, key=sizes.get, default=None)
-        return products.select(*shown, F.lit(commonest).cast("string").alias("predicted_category"))
-
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features"),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
-    ]
-    indexer = StringIndexerModel.from_labels(labels, inputCol="known_category", outputCol="label")
-    model = Pipeline(stages=stages).fit(indexer.transform(training))
-    return model.transform(products).select(*shown, "predicted_category")
+    if len(sizes) < 2:
+        return products.select(*shown, F.lit(min(sizes, default=None)).cast("string").alias("predicted_category"))
+
+    model = scratch_table(_telling_words(training, sizes))
+    vocabulary, *totals = model.agg(F.count("*"), *(F.sum(_uses_in(category)) for category in sizes)).first()
+    # Decimals add up the same in any order, so equal texts get equal scores.
+    weights = (F.sum(F.log1p(_uses_in(category)).cast("decimal(8, 6)")) for category in sizes)
+    evidence = (
+        products.select("product_id", F.explode("words").alias("word"))
+        .join(model, "word")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("telling"), F.array(*weights).alias("weights"))
+    )
+
+    def surprise(place: int, category: str) -> Column:
+        """Minus the log of the category's prior times the words' likelihood, with one use added to each word."""
+        of_words = F.col("telling") * math.log((totals[place] or 0) + vocabulary or 1) - F.col("weights")[place]
+        return F.zeroifnull(of_words) - math.log(sizes[category])
+
+    ranked = (F.struct(surprise(*each).alias("surprise"), F.lit(each[1]).alias("name")) for each in enumerate(sizes))
+    best = F.array_min(F.array(*ranked))["name"].alias("predicted_category")
+    return products.join(evidence, "product_id", "left").select(*shown, best)
+
+
+def _uses_in(category: str) -> Column:
+    return F.zeroifnull(F.try_element_at("uses", F.lit(category)))
 
 
 def _words(column: str) -> Column:
@@ -64,21 +72,15 @@ def _words(column: str) -> Column:
     return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{column}:"), word))
 
 
-def _telling_words(training: DataFrame, sizes: dict[str, int]) -> list[str]:
-    """The words that depend on the category: their chi-square lies three standard deviations above chance.
+def _telling_words(training: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Each `word` whose chi-square lies three standard deviations above chance, with its `uses` by category.
 
     Stock phrases are left out this way. Naive Bayes would count their noise once for each of their words.
     """
     freedom = len(sizes) - 1
-    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([size / sum(sizes.values()) for size in sizes.values()]))
-    uses = F.sum("count")
-    chi_square = F.sum(F.pow("count", 2) / shares[F.col("known_category")]) / uses - uses
-    telling = (
-        training.select("known_category", F.explode("words").alias("word"))
-        .groupBy("word", "known_category")
-        .count()
-        .groupBy("word")
-        .agg(chi_square.alias("chi_square"))
-        .where(F.col("chi_square") > freedom + 3 * math.sqrt(2 * freedom))
-    )
-    return sorted(row.word for row in telling.orderBy(F.desc("chi_square"), "word").take(_VOCABULARY))
+    counts = training.select("known_category", F.explode("words").alias("word")).groupBy("word", "known_category")
+    by_category = F.map_from_entries(F.collect_list(F.struct("known_category", "count")))
+    words = counts.count().groupBy("word").agg(by_category.alias("uses"), F.sum("count").alias("total"))
+    squares = F.array(*(F.pow(_uses_in(name), 2) * (sum(sizes.values()) / size) for name, size in sizes.items()))
+    chi_square = F.aggregate(squares, F.lit(0.0), lambda one, other: one + other) / F.col("total") - F.col("total")
+    return words.where(chi_square > freedom + 3 * math.sqrt(2 * freedom)).drop("total")
