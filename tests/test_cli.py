@@ -10,7 +10,7 @@ from tillhouse.cli import main
 from tillhouse.jobs import all_jobs
 
 
-def test_deliveries_are_loaded_checked_and_queried(spark, tmp_path, capsys):
+def test_deliveries_are_loaded_checked_and_queried(spark, tmp_path, capsys, caplog):
     inbox, warehouse, answer = tmp_path / "inbox", str(tmp_path / "warehouse"), str(tmp_path / "answer")
     inbox.mkdir()
     first = [LOADABLE_RECORD | {"seller_last_name": "First"}, LOADABLE_RECORD | {"sale_quantity": "many"}]
@@ -18,8 +18,11 @@ def test_deliveries_are_loaded_checked_and_queried(spark, tmp_path, capsys):
     assert main(["load", warehouse, str(inbox), "--strict"]) == 1
     assert "sale_quantity" in capsys.readouterr().err
 
-    (inbox / "friday.csv").write_text(csv_text([LOADABLE_RECORD | {"seller_last_name": "Later"}]))
+    (inbox / "tuesday.csv").write_text(csv_text([LOADABLE_RECORD | {"seller_last_name": "Later"}]))
+    (inbox / "cut off.csv").write_text('id\n"no end')
     assert main(["load", warehouse, str(inbox)]) == 0
+    assert "cut off.csv: broken_quoting" in caplog.text
+    assert main(["abandon", warehouse, "unheard-of"]) == 1
     assert main(["check", warehouse]) == 0
 
     statement = """
@@ -38,6 +41,8 @@ def test_a_jobs_parameters_are_options(spark, small, tmp_path):
     days = ["--first-day", "2022-12-01", "--last-day", "2022-12-07"]
     assert main(["run", "sales_by_date_range", small, *days, "--save", str(tmp_path / "week")]) == 0
     found = rows_of(spark.read.parquet(str(tmp_path / "week")), "full_date")
+    assert main(["run", "sales_by_customer", small, "--customer-ids", "2", "4", "--save", str(tmp_path / "two")]) == 0
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "two")), "source_customer_id")) == {(2,), (4,)}
     assert found and all(date(2022, 12, 1) <= day <= date(2022, 12, 7) for (day,) in found)
 
 

@@ -6,15 +6,19 @@ import pytest
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.failures import data_files, stopped_before
-from tests.tables import delivered, frame, staged, write_tables
+from tests.tables import add_file, delivered, frame, staged, write_tables
 from tillhouse.equivalent_sql import equivalent_sql
+from tillhouse.jobs import all_jobs
 from tillhouse.model import DIMENSIONS, SALES, SELLERS, with_parents
 from tillhouse.plans.build import build_warehouse
+from tillhouse.plans.csv_load import table_sizes
 from tillhouse.plans.duplicates import duplicate_member_merge
 from tillhouse.plans.load import WarehouseLoad
 from tillhouse.plans.merge import fact_append, incremental_warehouse_load, merge_deliveries, upsert_sellers
 from tillhouse.plans.recovery import reject_recovery
 from tillhouse.quality.constraints import UNIQUE_KEYS, check_warehouse
+from tillhouse.quality.reconciliation import reconcile_fact
+from tillhouse.quality.round_trip import round_trip_outcomes
 from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA
 from tillhouse.quality.verdict import CheckFailedError
 from tillhouse.reports.wide import sales_with_natural_keys, widen_sales
@@ -153,7 +157,7 @@ def test_a_later_load_adds_only_what_is_absent_even_with_scattered_row_ids(spark
     assert all(set(before[name]) <= set(rows) for name, rows in contents(grown).items())
     assert rows_of(grown["customers"], "customer_id", "source_customer_id") == [(1, 1), (2, 3), (3, 7), (4, 2)]
     sales = rows_of(sales_with_natural_keys(grown), "sales_fact_id", "source_customer_id")
-    assert sales == [(11, 7), (21, 3), (31, 7), (32, 7), (33, 2)]
+    assert sales == [(11, 7), (21, 3), (31, 7), (32, 7), (64, 2)]
     assert store.read(REJECTS, REJECTS_SCHEMA).count() == 3
 
 
@@ -169,6 +173,15 @@ def test_recovered_rows_can_be_added_by_a_later_load(spark, tmp_path):
     assert corrections == [(2, "02/29/2024"), (2, "1299.00"), (2, "7")]
     sales = sales_with_natural_keys(build_warehouse(spark, recovered, folder))
     assert rows_of(sales, "source_row_id", "date_id", "source_customer_id") == [(1, 20240507, 1), (2, 20240229, 7)]
+    months = rows_of(reconcile_fact(spark, data_dir, folder), "staged_rows", "fact_rows", "rejected_rows")
+    assert months == [(1, 1, 0), (2, 1, 1)]
+    assert ("rejects", 1) in rows_of(table_sizes(TableStore(spark, folder)), "table_name", "row_count")
+
+
+def test_the_round_trip_shows_a_lost_sale(spark, warehouse):
+    outcomes = round_trip_outcomes(frame(spark, "feed_rows", [*FEED, staged(70)]), warehouse)
+    of_dates = outcomes.where("column_name = 'sale_date'")
+    assert rows_of(of_dates, "outcome", "sale_rows", "first_row_id") == [("no_sale", 1, 70), ("same", 3, 20)]
 
 
 def test_all_batches_at_once_give_the_tables_of_one_batch_after_another(spark, awkward, tmp_path):
@@ -195,7 +208,37 @@ def test_a_row_that_a_later_batch_repeats_is_loaded_with_the_first(spark, tmp_pa
 def test_a_new_member_does_not_inherit_the_sales_of_a_broken_reference(spark, tmp_path):
     orphans = [{"sales_fact_id": 1, "seller_id": 6}, {"sales_fact_id": 2, "seller_id": 2**63 - 1}]
     data_dir = write_tables(tmp_path, feed_batches=[delivered(1)], wh_sellers=[(5, 2)], wh_sales=orphans)
-    assert rows_of(upsert_sellers(spark, data_dir), "seller_id", "stored_id") == [(5, 5), (7, None)]
+    sellers = upsert_sellers(spark, data_dir, scan_references=True)
+    assert rows_of(sellers, "seller_id", "stored_id") == [(5, 5), (7, None)]
+
+
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        ("upsert_lookups", "lookups"),
+        ("upsert_cities", "cities lookups"),
+        ("upsert_dates", "dates"),
+        ("upsert_customers", "customers lookups"),
+        ("upsert_sellers", "sellers"),
+        ("upsert_products", "products lookups"),
+        ("upsert_stores", "stores cities lookups"),
+        ("upsert_suppliers", "suppliers"),
+        ("fact_append", "sales dates customers sellers products stores suppliers"),
+    ],
+)
+def test_a_merge_needs_only_its_own_tables(spark, tmp_path, job, stored):
+    add_file(tmp_path, "feed_batches", [delivered(1)])
+    for name in stored.split():
+        add_file(tmp_path, f"wh_{name}", [])
+    assert all_jobs()[job](spark, str(tmp_path)).count() > 0
+
+
+def test_a_strict_merge_stops_before_it_writes(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", feed_batches=[delivered(1, sale_quantity="two")])
+    for job in (upsert_sellers, fact_append, incremental_warehouse_load):
+        with pytest.raises(CheckFailedError, match="sale_quantity"):
+            job(spark, data_dir, str(tmp_path / "out"), strict=True)
+    assert not data_files(str(tmp_path / "out"))
 
 
 def test_a_small_load_into_large_tables_gives_the_same_result(spark, awkward, monkeypatch):
@@ -218,6 +261,8 @@ def test_merging_duplicates_keeps_what_every_sale_refers_to(spark, awkward, tmp_
     assert UNIQUE_KEYS.verdict(after).passed
     keys = ("sales_fact_id", "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "store_key")
     assert rows_of(widen_sales(after), *keys) == rows_of(widen_sales(before), *keys)
+    with pytest.raises(FileExistsError, match="new folder"):
+        duplicate_member_merge(spark, str(tmp_path), str(tmp_path))
 
 
 def test_parents_come_before_the_tables_that_refer_to_them():

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import plan_of
+from tests.compare import plan_of, rows_of
 from tests.sessions import session_with
 from tillhouse.model import DIMENSIONS, SALES
 from tillhouse.operators.balance import evenly_spread
@@ -17,7 +17,8 @@ from tillhouse.operators.joins import join_summary
 from tillhouse.plans.build import fact_sales
 from tillhouse.plans.load import WarehouseLoad
 from tillhouse.plans.maintenance import fact_partitioned_rewrite
-from tillhouse.reports.products import sales_outside_product_life, top_products_per_category
+from tillhouse.reports.customers import sales_by_customer
+from tillhouse.reports.products import sales_by_product, sales_outside_product_life, top_products_per_category
 from tillhouse.reports.rollups import sales_by_category_country
 from tillhouse.reports.trends import sales_by_date_range
 from tillhouse.reports.wide import denormalize_sales
@@ -59,10 +60,10 @@ def test_the_walk_in_customer_is_split_when_the_fact_is_loaded(scaled_down, larg
     store = TableStore(scaled_down, str(tmp_path))
     load = WarehouseLoad(store, read_staging(scaled_down, large))
     load.commit(DIMENSIONS)
-    with patch.object(store, "commit") as commit:
+    splits = {}
+    with patch.object(store, "commit", lambda _, table, rows: splits.update({table: split_joins(rows)})):
         load.commit()
-    written = {table: rows for (_, table, rows), _ in commit.call_args_list}
-    assert "source_customer_id" in split_joins(written[SALES.name])
+    assert "source_customer_id" in splits[SALES.name]
 
 
 def test_the_walk_in_customer_is_split_when_the_fact_is_widened(scaled_down, large):
@@ -87,13 +88,24 @@ def test_only_a_file_that_cannot_be_split_is_spread(spark, tmp_path, row_group_s
 
 @pytest.mark.parametrize(("job", "folder"), [(fact_sales, "f_sales"), (fact_partitioned_rewrite, "")])
 def test_a_written_fact_lets_a_filter_skip_most_rows(spark, large, tmp_path, job, folder):
-    job(spark, large, str(tmp_path / "out"))
-    files = map(pq.ParquetFile, (tmp_path / "out" / folder).rglob("*.parquet"))
-    pages = [page for file in files for page in file.iter_batches(batch_size=16)]
+    job(session_with(spark, {"parquet.block.row.count.limit": "16"}), large, str(tmp_path / "out"))
+    files = list(map(pq.ParquetFile, (tmp_path / "out" / folder).rglob("*.parquet")))
+    groups = [file.metadata.row_group(number) for file in files for number in range(file.num_row_groups)]
     for column in ("date_id", "customer_id", "product_id"):
-        held = [ids for page in pages if (ids := page[column].drop_null().to_pylist())]
-        wanted = np.array([ids[0] for ids in held])
-        assert np.mean([(min(ids) <= wanted) & (wanted <= max(ids)) for ids in held]) < 0.35, column
+        wanted = np.concatenate([file.read([column])[column].drop_null() for file in files])[::50]
+        ranges = (group.column(SALES.columns.index(column)).statistics for group in groups)
+        is_read = [(each.min <= wanted) & (wanted <= each.max) for each in ranges if each.has_min_max]
+        assert np.mean(is_read) < 0.35, column
+
+
+@pytest.mark.parametrize(("job", "column"), [(sales_by_customer, "customer_id"), (sales_by_product, "product_id")])
+def test_given_members_reach_the_scan_of_the_fact(scaled_down, small, monkeypatch, job, column):
+    chosen = job(scaled_down, small, [1, 4, -9])
+    assert re.search(rf"wh_sales.*PushedFilters: \[In\({column},", plan_of(chosen))
+    assert len(rows_of(chosen)) >= 2 and set(rows_of(chosen)) < set(rows_of(job(scaled_down, small)))
+    assert job(scaled_down, small, []).count() == 0
+    monkeypatch.setattr("tillhouse.reports.star._IDS_IN_A_FILTER", 1)
+    assert rows_of(job(scaled_down, small, [4, 1, 1])) == rows_of(chosen)
 
 
 def test_the_feed_is_read_only_in_the_fields_that_are_needed(scaled_down, small):

@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.feed import FIELDS
 from tillhouse.plans.csv_load import load_csv_files
 from tillhouse.plans.staging import REFUSED, REFUSED_SCHEMA, STAGED_SCHEMA, stage_contents, stage_paths
-from tillhouse.sources.csv import WHOLE_FILE_BYTES
+from tillhouse.quality.verdict import CheckFailedError
 from tillhouse.sources.files import Files
 from tillhouse.sources.inputs import STAGING
 from tillhouse.sources.store import TableStore
@@ -40,11 +41,12 @@ def deliver(folder: Path, files: dict[str, str]) -> list[str]:
 
 
 @pytest.fixture
-def small_blocks(spark, tmp_path) -> TableStore:
+def small_blocks(spark, tmp_path, monkeypatch) -> TableStore:
+    monkeypatch.setattr("tillhouse.sources.csv._BLOCK_LINES", 7)
     return TableStore(session_with(spark, {"spark.sql.files.maxPartitionBytes": "1500"}), str(tmp_path / "store"))
 
 
-@pytest.mark.parametrize("source", ["table", "whole files", "blocks"])
+@pytest.mark.parametrize("source", ["table", "compressed files", "blocks"])
 def test_any_text_survives_the_round_trip(small_blocks, tmp_path, source):
     chance = random.Random(1)
     records = [{field: chance.choice(HARD_TEXTS) for field in FIELDS} for _ in range(30)]
@@ -55,15 +57,35 @@ def test_any_text_survives_the_round_trip(small_blocks, tmp_path, source):
         delivered = [(file_id, *file) for file_id, file in enumerate(files.items())]
         stage_contents(small_blocks, frame(small_blocks.spark, "feed_files", delivered))
     else:
-        stage_paths(small_blocks, deliver(tmp_path / "in", files), WHOLE_FILE_BYTES if source == "whole files" else 0)
+        suffix = ".gz" if source == "compressed files" else ""
+        stage_paths(small_blocks, deliver(tmp_path / "in", {name + suffix: text for name, text in files.items()}))
     expected = [(row_id, *record.values()) for row_id, record in enumerate(records * 2, 1)]
     assert staged_rows(small_blocks, "row_id", *FIELDS) == expected
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 1000])
-def test_files_on_disk_are_judged_like_files_in_a_table(small_blocks, awkward, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize(("block_bytes", "suffix"), [(331, ""), (2**27, ""), (331, ".gz")])
+def test_damaged_files_give_the_same_rows_and_refusals_on_disk_and_in_a_table(spark, tmp_path, block_bytes, suffix):
+    chance, ends = random.Random(2), ["", "\r", "\n", "\r\n", "\r\r", "\r\r\n", "\n\r"]
+    contents = ["\ufeff", "\n\r", "\r"]
+    for line_end, last_field, end in product(["\n", "\r\n"], ["x", '"y"', '"\r\n\r"'], ends):
+        sound = csv_text([LOADABLE_RECORD] * 2, line_end).removesuffix(line_end) + last_field + end
+        at = chance.choice([0, chance.randrange(len(sound))])
+        contents += sound, sound[:at] + chance.choice(['"', '""', "\r", "\n", ",", "\ufeff"]) + sound[at:]
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+    on_disk, in_table = TableStore(session, str(tmp_path / "disk")), TableStore(spark, str(tmp_path / "table"))
+    files = [(number, f"{number}.csv{suffix}", content) for number, content in enumerate(contents, 1)]
+    ledgers = (
+        stage_paths(on_disk, deliver(tmp_path / "in", dict(file[1:] for file in files))),
+        stage_contents(in_table, frame(spark, "feed_files", files)),
+    )
+    assert_same_rows(*(rows_of(ledger, "file_id", "status", "records", "header_matches") for ledger in ledgers))
+    assert staged_rows(on_disk) == staged_rows(in_table)
+    assert ("x\r",) in staged_rows(on_disk, FIELDS[-1])
+
+
+def test_files_on_disk_are_judged_like_files_in_a_table(small_blocks, awkward, tmp_path):
     files = duck(awkward).sql("SELECT format('{}.csv', file_id + 1000), content FROM feed_files").fetchall()
-    stage_paths(small_blocks, deliver(tmp_path / "in", dict(files)), whole_file_bytes)
+    stage_paths(small_blocks, deliver(tmp_path / "in", dict(files)))
     accepted = duck(awkward).sql(f"SELECT * EXCLUDE (file_id) FROM ({equivalent_sql('csv_to_staging_load')})")
     assert_same_rows(staged_rows(small_blocks, "row_id", *FIELDS), accepted.fetchall())
     statuses = f"SELECT status FROM ({equivalent_sql('csv_file_audit')}) WHERE status NOT IN ('ok', 'empty')"
@@ -71,11 +93,10 @@ def test_files_on_disk_are_judged_like_files_in_a_table(small_blocks, awkward, t
     assert_same_rows(reasons, duck(awkward).sql(statuses).fetchall())
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
-def test_a_file_in_another_encoding_is_refused(store, tmp_path, whole_file_bytes):
+def test_a_file_in_another_encoding_is_refused(store, tmp_path):
     paths = deliver(tmp_path / "in", {"a.csv": file_of("ёж")})
     (tmp_path / "in" / "b.csv").write_bytes(file_of("plain", "ёж").encode("cp1251"))
-    stage_paths(store, paths, whole_file_bytes)
+    stage_paths(store, paths)
     assert staged_rows(store, "id") == [("ёж",)]
     assert rows_of(store.read(REFUSED, REFUSED_SCHEMA), "file_id", "reason") == [(2, "bad_encoding")]
 
@@ -137,3 +158,25 @@ def test_a_stopped_warehouse_load_is_finished_before_newer_files_are_staged(stor
         load_csv_files(store, deliver(tmp_path / "in", {"b.csv": file_of("1", "2")}))
     warehouse = load_csv_files(store, deliver(tmp_path / "in", {"a.csv": file_of("3")}))
     assert rows_of(warehouse["sales"], "sales_fact_id", "source_row_id") == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_a_strict_load_fails_on_a_refused_file_until_it_is_corrected(store, tmp_path):
+    invalid = csv_text([LOADABLE_RECORD, LOADABLE_RECORD | {"product_weight": "heavy", "customer_age": "old"}])
+    paths = deliver(tmp_path / "in", {"a.csv": file_of("a"), "b.csv": file_of("lost") + "1,2\n", "c.csv": invalid})
+    for _ in range(2):
+        with pytest.raises(CheckFailedError, match="'bad_record': 2, 'bad_column': 'customer_age'") as failure:
+            load_csv_files(store, paths, strict=True)
+        assert "b.csv', 'status': 'ragged'" in str(failure.value)
+        assert staged_rows(store, "id") == [("a",)]
+    corrected = deliver(tmp_path / "in", {"b.csv": file_of("b"), "c.csv": file_of("c")})
+    assert rows_of(load_csv_files(store, corrected, strict=True)["sales"], "source_row_id") == [(1,), (2,), (3,)]
+    assert staged_rows(store, "row_id", "id") == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_a_file_that_failed_strictly_blocks_no_other_and_can_be_staged_leniently(spark, store):
+    files = [(1, "a", csv_text([LOADABLE_RECORD | {"id": "a", "customer_age": "old"}])), (2, "b", file_of("b"))]
+    runs = [(files[:1], True, ["bad_value"]), (files[1:], True, ["ok"]), (files, False, ["ok", "ok"])]
+    for some, strict, statuses in runs:
+        ledger = stage_contents(store, frame(spark, "feed_files", some), strict)
+        assert [status for (status,) in rows_of(ledger, "status")] == statuses
+    assert staged_rows(store, "row_id", "id") == [(1, "b"), (2, "a")]

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import rows_of
-from tests.failures import stopped_before
-from tillhouse.sources.store import UnfinishedLoadError
-from tillhouse.sources.workspace import output_folder, shared_folder, write_table
+from tests.failures import data_files, stopped_before
+from tillhouse.sources.store import PARTS_PER_TIER, UnfinishedLoadError
+from tillhouse.sources.workspace import Scratch, output_folder, shared_folder, write_table
 
 SCHEMA = "id bigint"
 
@@ -59,6 +59,26 @@ def test_a_partly_published_load_can_only_be_finished(spark, store):
     assert store.is_finished("first")
 
 
+def test_packing_keeps_the_parts_few_and_every_row_once_even_if_it_is_stopped(spark, store):
+    store.append("other", "numbers", spark.range(-1, 0))
+    for number in range(40):
+        store.append(f"small-{number}", "numbers", spark.range(number, number + 1, numPartitions=1))
+        if number == PARTS_PER_TIER - 1:
+            with stopped_before("_replaced/"):
+                store.compact("numbers", SCHEMA, "small-", lambda rows: rows.coalesce(1))
+            assert store.read("numbers", SCHEMA).count() == number + 2
+        store.compact("numbers", SCHEMA, "small-", lambda rows: rows.coalesce(1))
+        assert len(store.loads_of("numbers")) < 2 * PARTS_PER_TIER
+    assert "other" in store.loads_of("numbers")
+    assert rows_of(spark.read.parquet(f"{store.root}/numbers"), "id") == [(number,) for number in range(-1, 40)]
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with Scratch(spark) as scratch:
+        assert scratch.table(spark.range(3), path := scratch.path()).count() == 3
+    assert not data_files(path)
+
+
 def test_a_load_name_cannot_lead_out_of_the_folder(store):
     with pytest.raises(ValueError, match="name"):
         store.begin("../elsewhere")

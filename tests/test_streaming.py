@@ -1,6 +1,8 @@
 """Streams whose input comes in pieces and out of order, and that are stopped in the middle of a micro-batch."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +10,15 @@ import pytest
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.failures import data_files, stopped_before
-from tests.tables import add_file, write_tables
+from tests.tables import add_file, delivered, frame, write_tables
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.quality.constraints import check_warehouse
+from tillhouse.quality.verdict import CheckFailedError
+from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import open_warehouse
 from tillhouse.streaming.figures import stream_daily_revenue, stream_first_seen_customers, stream_reject_monitor
 from tillhouse.streaming.loads import stream_file_ingest, stream_warehouse_load
+from tillhouse.streaming.runner import VersionedTable
 
 
 def rows_in(data_dir: str, table: str) -> list[dict]:
@@ -68,3 +73,57 @@ def test_each_sale_is_loaded_once_and_ids_stay(spark, awkward, tmp_path):
     written = data_files(out_dir)
     stream_warehouse_load(spark, data_dir, out_dir)
     assert data_files(out_dir) == written
+
+
+def test_a_versioned_table_reads_few_files_however_many_batches_came(spark, store):
+    table, expected = VersionedTable(store, "totals", "key int, total int", ["key"], snapshot_every=4), {}
+    for version in range(32):
+        changed = {version % 5: version, 100 + version: 0}
+        table.write(frame(spark, table.schema, changed.items()).coalesce(1), version)
+        assert len(table.current().inputFiles()) <= 4
+        expected |= changed
+    assert dict(rows_of(table.current())) == expected
+    assert dict(rows_of(table.current(before=8)))[3] == 3
+
+
+def test_the_parts_of_a_streamed_warehouse_are_packed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.store.PARTS_PER_TIER", 2)
+    monkeypatch.setattr("tillhouse.plans.load.LARGE_TABLE", 0)
+    store = TableStore(spark, str(tmp_path / "out"))
+    for number in range(4):
+        add_file(tmp_path, "feed_batches", [delivered(row, sale_seller_id=f"{row}") for row in (0, number)])
+        sales = stream_warehouse_load(spark, str(tmp_path), store.root)
+    assert rows_of(sales, "source_row_id", "source_seller_id") == [(number, number) for number in range(4)]
+    assert {len(store.loads_of(table)) for table in store.table_names()} == {1}
+
+
+def test_a_strict_stream_stops_at_an_invalid_value_and_a_lenient_one_goes_on(spark, tmp_path):
+    add_file(tmp_path, "feed_batches", [delivered(1), delivered(2, sale_quantity="two")])
+    out_dir = str(tmp_path / "out")
+    with pytest.raises(Exception, match=f"{CheckFailedError.__name__}: strict load"):
+        stream_warehouse_load(spark, str(tmp_path), out_dir, strict=True)
+    assert not data_files(out_dir)
+    assert rows_of(stream_warehouse_load(spark, str(tmp_path), out_dir), "source_row_id") == [(1,)]
+
+
+def test_a_stream_with_an_interval_takes_what_arrives_until_it_is_stopped(spark, tmp_path):
+    data_dir, store = write_tables(tmp_path, feed_batches=[delivered(5)]), TableStore(spark, str(tmp_path / "out"))
+
+    def await_batches(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(store.files.names_in(f"{store.root}/_finished")) < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_first_seen_customers, spark, data_dir, store.root, every="200 milliseconds")
+        try:
+            await_batches(1)
+            add_file(tmp_path / "later", "feed_batches", [delivered(3)])
+            next(tmp_path.glob("later/*/*")).rename(tmp_path / "feed_batches.parquet/later.parquet")
+            await_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result(), "first_row_id", "last_row_id") == [(3, 5)]

@@ -17,7 +17,7 @@ from tillhouse.reports.views import register_views
 from tillhouse.session import build_session
 from tillhouse.sources.store import TableStore, UnfinishedLoadError
 
-_PARSERS = {int: int, date: date.fromisoformat}
+_PARSERS = {int: int, int | None: int, date: date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         options.command(build_session(options.master, dict(options.conf)), options)
-    except (CheckFailedError, UnfinishedLoadError) as error:
+    except (CheckFailedError, UnfinishedLoadError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add_command("load", _load, "stage the CSV files that are new, and add them to the warehouse")
     load.add_argument("paths", nargs="+", help="CSV files, folders or patterns")
-    load.add_argument("--strict", action="store_true", help="stop at any invalid value instead of setting it aside")
+    load.add_argument("--strict", action="store_true", help="refuse files with invalid values, and fail on any refusal")
     add_command("check", _check, "check keys, required columns, references and the grain of the fact")
     add_command("sql", _sql, "run Spark SQL on the tables", output).add_argument("statement")
     add_command("abandon", _abandon, "give up an unfinished load, so that others can run").add_argument("load")
@@ -123,8 +123,10 @@ def _add_job(add_parser: Callable, name: str, job: Callable, output: argparse.Ar
         flag = f"--{parameter.name.replace('_', '-')}"
         if isinstance(parameter.default, bool):
             parser.add_argument(flag, action="store_true")
+        elif parameter.annotation in (Sequence[int], Sequence[int] | None):
+            parser.add_argument(flag, type=int, nargs="*", default=parameter.default)
         else:
             shown = None if parameter.default is None else f"default: {parameter.default}"
-            parse = _PARSERS.get(type(parameter.default), str)
+            parse = _PARSERS.get(parameter.annotation, str)
             parser.add_argument(flag, type=parse, default=parameter.default, help=shown)
     parser.set_defaults(command=_run, job=job)

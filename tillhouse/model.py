@@ -239,6 +239,8 @@ TABLES = {
 }
 ROLES = (*LOOKUPS, *TABLES)
 DIMENSIONS = tuple(role for role in ROLES if role != "sales")
+# The dimensions whose members the feed describes row by row.
+ENTITIES = ("customers", "sellers", "products", "stores", "suppliers")
 
 
 def id_column(role: str) -> str:

@@ -1,12 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.files import Files
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -27,9 +32,12 @@ def join_summary(
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether the columns of a scan are so small, by the size of its files, that a join will broadcast them."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the files of a scan are so small that a join will broadcast it."""
+    spark = rows.sparkSession
+    setting = re.match(r"(-?\d+)([kmgt]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower())
+    limit = int(setting[1]) * 1024 ** ["", *"kmgt"].index(setting[2])
+    sizes = (Files(spark, path).size_of(path) for path in map(unquote, rows.inputFiles()))
+    return all(total <= limit for total in accumulate(sizes, initial=0))
 
 
 def insert_if_absent(candidates: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

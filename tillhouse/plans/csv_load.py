@@ -2,10 +2,15 @@
 
 The files that one run stages are a *delivery*. Each delivery is loaded on its own, so a run costs what has arrived
 since the last one, however long the history is.
+
+A `strict` load also refuses each file that holds an invalid value. It loads the other files, and then fails if any of
+those that it was given stands refused.
 """
 
+import logging
 import math
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +18,27 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.operators.id_sets import describe_ids
 from tillhouse.plans.load import WarehouseLoad
-from tillhouse.plans.staging import stage_contents, stage_paths
-from tillhouse.quality.validation import REJECTS
+from tillhouse.plans.staging import file_verdict, stage_contents, stage_paths
+from tillhouse.quality.validation import REJECTS, open_rejects
 from tillhouse.sources.inputs import STAGING, STAGING_SCHEMA, read_input
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse, published_warehouse
 from tillhouse.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 # The load of a delivery's rows is named after the load that staged them.
 _ROWS_OF = "rows-of-"
 
 
 def load_csv_files(store: TableStore, paths: Sequence[str], strict: bool = False) -> Warehouse:
-    """Stage the files at `paths` that are new, and add their rows to the warehouse."""
-    _stage_and_load(store, lambda: stage_paths(store, paths), strict)
+    """Stage the files at `paths` that are new, and add their rows to the warehouse. Each refused file is logged."""
+    verdict = file_verdict(stage_and_load(store, lambda: stage_paths(store, paths, strict)))
+    for file in () if verdict.passed else verdict.findings.toLocalIterator():
+        place = f" in {file.bad_column} of record {file.bad_record}" if file.bad_column else ""
+        log.warning("refused %s: %s%s", unquote(file.file_name), file.status, place)
+    if strict:
+        verdict.require()
     return published_warehouse(store)
 
 
@@ -38,30 +50,34 @@ def csv_to_warehouse_load(
     A second run on the same `out_dir` changes nothing, unless files were added; then it loads those.
     """
     store = TableStore(spark, output_folder(spark, out_dir, "warehouse"))
-    _stage_and_load(store, lambda: stage_contents(store, read_input(spark, data_dir, "feed_files")), strict)
+    ledger = stage_and_load(store, lambda: stage_contents(store, read_input(spark, data_dir, "feed_files"), strict))
+    if strict:
+        file_verdict(ledger).require()
     return table_sizes(store)
 
 
 def table_sizes(store: TableStore) -> DataFrame:
-    """The number of rows in staging, the rejects and each table of the model; for the fact also its revenue."""
+    """The number of rows in staging, the open rejects and each table of the model; for the fact also its revenue."""
     names = [STAGING, REJECTS, *(table.name for table in published_warehouse(store).layout.tables())]
     # Only the fact has a total_price. The other tables are counted without reading a column.
-    rows = union_all(
-        store.read(name, "total_price decimal(14,2)").selectExpr(f"'{name}' AS table_name", "*") for name in names
-    )
+    tables = {name: store.read(name, "total_price decimal(14,2)") for name in names}
+    tables[REJECTS] = open_rejects(store).selectExpr("NULL AS total_price")
+    rows = union_all(table.selectExpr(f"'{name}' AS table_name", "*") for name, table in tables.items())
     sizes = rows.groupBy("table_name").agg(F.count("*").alias("row_count"), F.sum("total_price").alias("total_price"))
     every_table = literal_frame(store.spark, "table_name string", [[name] for name in names])
     return every_table.join(sizes, "table_name", "left").fillna(0, ["row_count"])
 
 
-def _stage_and_load(store: TableStore, stage: Callable[[], None], strict: bool) -> None:
+def stage_and_load(store: TableStore, stage: Callable[[], DataFrame]) -> DataFrame:
+    """Load what `stage` adds to staging, after any load that stopped, and return its entries of the ledger."""
     if any(load.startswith(_ROWS_OF) for load in store.unfinished_loads()):
-        _load_waiting_deliveries(store, strict)
-    stage()
-    _load_waiting_deliveries(store, strict)
+        _load_waiting_deliveries(store)
+    ledger = stage()
+    _load_waiting_deliveries(store)
+    return ledger
 
 
-def _load_waiting_deliveries(store: TableStore, strict: bool) -> None:
+def _load_waiting_deliveries(store: TableStore) -> None:
     """Load the staged deliveries that aren't in the warehouse yet, in the order of their row ids."""
     waiting = {
         _ROWS_OF + delivery: store.read_part(delivery, STAGING, STAGING_SCHEMA)
@@ -72,4 +88,4 @@ def _load_waiting_deliveries(store: TableStore, strict: bool) -> None:
     if len(names) > 1:
         names.sort(key=lambda name: describe_ids(waiting[name], "row_id").lowest or math.inf)
     for name in names:
-        WarehouseLoad(store, waiting[name], name=name).run(strict)
+        WarehouseLoad(store, waiting[name], name=name).run()

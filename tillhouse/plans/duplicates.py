@@ -12,7 +12,8 @@ from tillhouse.model import DIMENSIONS, Table
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_summary
-from tillhouse.plans.merge import adopt
+from tillhouse.plans.copies import publish_copy
+from tillhouse.quality.constraints import UNIQUE_KEYS
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse, open_warehouse
 from tillhouse.sources.workspace import output_folder, scratch_table
@@ -69,8 +70,8 @@ def duplicate_member_merge(spark: SparkSession, data_dir: str, out_dir: str | No
     """Write a copy of the warehouse in which each natural key has one member, and list the ids that went.
 
     All references to a merged member lead to the one it was `merged_into`, so no sale is lost or split between
-    two entries. Members with a null in their key, and broken references, stay as they are.
+    two entries. Members with a null in their key, and broken references, stay as they are. `out_dir` must be new.
     """
     merged, merges = without_duplicates(spark, open_warehouse(spark, data_dir))
-    adopt(TableStore(spark, output_folder(spark, out_dir, "warehouse")), merged)
+    publish_copy(TableStore(spark, output_folder(spark, out_dir, "warehouse")), merged, [UNIQUE_KEYS])
     return merges

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feed import SALE_FIELDS, STORE_FIELDS, SUPPLIER_FIELDS
+from tillhouse.feed import STORE_FIELDS, SUPPLIER_FIELDS
 from tillhouse.functions.keys import date_key, store_key, supplier_key
-from tillhouse.functions.parsing import cleaned, is_loadable, typed
+from tillhouse.functions.parsing import cleaned, typed
 from tillhouse.model import LOOKUPS, TABLES
 from tillhouse.operators.first_row import first_row_per_key
 from tillhouse.operators.frames import literal_frame, select_once
+from tillhouse.quality.validation import with_sale_values
 
 BATCH = "batch_id"
 _STORE_PLACE = ("store_city", "store_state", "store_country")
@@ -118,24 +119,29 @@ def members(staged: DataFrame, role: str) -> DataFrame:
     return dates(staged) if role == "dates" else entities(staged, role)
 
 
-def sales(staged: DataFrame) -> DataFrame:
-    """A sale for each loadable row, with the natural keys of its six dimensions.
+def sales_and_rejects(staged: DataFrame) -> DataFrame:
+    """For each row, a sale with the natural keys of its six dimensions if it `is_sale`, and else its `reject`.
 
     The total is the feed's own, since it may be discounted. Zero and negative quantities are sales too.
     """
-    others = [column for column in staged.columns if column not in SALE_FIELDS]
-    readable = select_once(staged, others, {field: typed(field) for field in SALE_FIELDS})
-    return readable.where(is_loadable()).select(
+    return with_sale_values(staged).select(
         F.col("row_id").alias("source_row_id"),
-        date_key("sale_date").alias("date_id"),
-        F.col("sale_customer_id").alias("source_customer_id"),
-        F.col("sale_seller_id").alias("source_seller_id"),
-        F.col("sale_product_id").alias("source_product_id"),
+        date_key("_sale_date").alias("date_id"),
+        F.col("_sale_customer_id").alias("source_customer_id"),
+        F.col("_sale_seller_id").alias("source_seller_id"),
+        F.col("_sale_product_id").alias("source_product_id"),
         store_key().alias("store_key"),
         supplier_key().alias("supplier_key"),
-        F.col("sale_quantity").alias("quantity"),
-        F.col("sale_total_price").alias("total_price"),
+        F.col("_sale_quantity").alias("quantity"),
+        F.col("_sale_total_price").alias("total_price"),
         typed("product_price").alias("unit_price"),
         *_place(*_STORE_PLACE),
         _batch(staged),
+        "is_sale",
+        "reject",
     )
+
+
+def sales(staged: DataFrame) -> DataFrame:
+    """The sale of each loadable row."""
+    return sales_and_rejects(staged).where("is_sale").drop("is_sale", "reject")

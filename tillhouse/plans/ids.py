@@ -1,7 +1,7 @@
 """Where new ids start.
 
-They must clear the stored ids, and also every id that a broken reference names: a new member with such an id
-would inherit another's sales. A small table of *marks* records both, so that a load needn't scan the fact.
+They must clear the stored ids, and should clear every id that a broken reference names: a new member with such an
+id would inherit another's sales. A small table of *marks* records both, so that a load needn't scan the fact.
 """
 
 from collections.abc import Sequence
@@ -21,10 +21,10 @@ MARKS_SCHEMA = "table_name string, highest_id bigint"
 _OUT_OF_REACH = 2**62
 
 
-def ids_in_use(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
-    """A mark for each of `tables`, from all columns of the warehouse that hold its ids."""
+def ids_in_use(warehouse: Warehouse, tables: Sequence[Table], also_in: Sequence[Table] = ()) -> DataFrame:
+    """A mark for each of `tables`, from all columns that hold its ids in those and the tables `also_in`."""
     highest_in_row = []
-    for table in warehouse.layout.tables():
+    for table in dict.fromkeys([*tables, *also_in]):
         holders = {target.name: [table.id] if target == table else [] for target in tables}
         for reference in table.references:
             target = warehouse.layout.by_role[reference.parent]

@@ -4,6 +4,7 @@ import logging
 import zlib
 from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import Future
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -25,15 +26,15 @@ from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.operators.id_sets import describe_ids
 from tillhouse.operators.joins import insert_if_absent
-from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.numbering import number_rows, total_before
 from tillhouse.plans import extract
 from tillhouse.plans.extract import BATCH
 from tillhouse.plans.ids import MARKS, MARKS_SCHEMA, highest_ids
 from tillhouse.quality.audit import audit_load
-from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA, rejected_rows, strict_verdict
+from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA, RESOLVED, RESOLVED_SCHEMA, strict_verdict
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse, published_warehouse
-from tillhouse.sources.workspace import checkpoint
+from tillhouse.sources.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -41,18 +42,19 @@ log = logging.getLogger(__name__)
 SMALL_LOAD = 1_000_000
 LARGE_TABLE = 2**30
 
-# Up to this many rows, the sales are parsed and set down while the dimensions are being built. Their joins are
-# likely to be broadcasts, and the sort, which samples its input, would otherwise parse the text a second time.
-_PARSED_AHEAD = 50_000_000
-
 _LABEL = ("lookup_name", "label")
 
 # The 32-character keys are exchanged for ids first, so that the later shuffles carry narrower rows.
 _FACT_JOINS = ("stores", "suppliers", "sellers", "products", "customers")
 
-_LARGEST_ID = 2**63 - 1
-# One load may leave gaps in at most this share of the fact ids that remain.
-_SPARE_ID_SHARE = 2**-20
+# Row ids that agree in all but so many low bits lie in one stretch.
+_STRETCH_BITS = 20
+
+
+def in_fact_order(sales: DataFrame) -> DataFrame:
+    """Sorted by month, and within it by customer and product."""
+    dated = sales.withColumn("month", F.expr("date_id DIV 100"))
+    return cluster_by_z_order(dated, ["month"], "customer_id", "product_id", "source_row_id").drop("month")
 
 
 class WarehouseLoad:
@@ -60,7 +62,7 @@ class WarehouseLoad:
 
     Stored rows never change, and new ones are numbered above them. Each table is committed on its own,
     parents first, and nothing is published before the audit has passed. A load is known by its `name`, or else
-    by the row ids it covers: run again, it keeps what is committed and does only the rest.
+    by a `prefix` and the row ids it covers: run again, it keeps what is committed and does only the rest.
 
     If `staged` has a `batch_id`, the result is that of loading its batches one by one in ascending order,
     though the stored tables are read only once. Each new row then records the batch that added it.
@@ -76,13 +78,14 @@ class WarehouseLoad:
         roles: Iterable[str] = ROLES,
         redelivered: bool = False,
         name: str | None = None,
+        prefix: str = "rows-",
     ):
         self.store = store
         self.staged = staged
         self.roles = with_parents(roles)
         self.redelivered = redelivered
         self.row_ids = describe_ids(staged, "row_id")
-        self.name = name or f"rows-{self.row_ids.digest}-{zlib.crc32(' '.join(self.roles).encode()):08x}"
+        self.name = name or f"{prefix}{self.row_ids.digest}-{zlib.crc32(' '.join(self.roles).encode()):08x}"
         self.stored = published_warehouse(store, without_load=self.name)
         self.layout = self.stored.layout
         self.tables = self.layout.tables(self.roles)
@@ -112,22 +115,29 @@ class WarehouseLoad:
         self.store.begin(self.name)
         due = [role for role in with_parents(roles) if role in self.roles and not self._is_committed(role)]
         lookups = [role for role in due if role in LOOKUPS]
-        with side_by_side(self.store.spark) as start:
+        takes_sales = "sales" in roles and "sales" in self.roles
+        with Scratch(self.store.spark) as scratch, side_by_side(self.store.spark) as start:
+            if takes_sales:
+                # One pass parses the text for both the fact and the rejects, while the dimensions are being built.
+                parsed = start(scratch.table, extract.sales_and_rejects(self.staged).drop(*match_columns("cities")))
+                stretches = start(lambda: scratch.table(self._stretches()))
+                start(self._commit_rejects, parsed)
             writes = dict.fromkeys(lookups, start(self._commit_lookups, lookups)) if lookups else {}
             for role in due[len(lookups) :]:
                 parents = [writes[parent] for parent in parents_of(role) if parent in writes]
-                writes[role] = start(self._commit_sales if role == "sales" else self._commit_members, role, parents)
-            if "sales" in roles and "sales" in self.roles:
-                start(self._commit_rejects)
+                if role == "sales":
+                    start(self._commit_sales, parsed, stretches, parents)
+                else:
+                    writes[role] = start(self._commit_members, role, parents)
 
     def publish(self) -> None:
         """Audit the committed tables, then show them to readers, parents first."""
-        audit = audit_load(self.added, self.stored, self.tables)
+        audit = audit_load(self.added, replace(self.stored, read=self._ids_in_question), self.tables)
         audit.verdict.require()
         marks = literal_frame(self.store.spark, MARKS_SCHEMA, audit.highest_ids.items())
         self.store.commit(self.name, MARKS, marks)
-        rejects = [REJECTS] if "sales" in self.roles else []
-        self.store.publish(self.name, [MARKS, *(table.name for table in self.tables), *rejects])
+        beside = [table for table in (REJECTS, RESOLVED) if self.store.is_committed(self.name, table)]
+        self.store.publish(self.name, [MARKS, *(table.name for table in self.tables), *beside])
         # Publishing has moved the files.
         self.added = self._own_parts()
 
@@ -165,39 +175,55 @@ class WarehouseLoad:
             members = number_rows(members, [BATCH, *key], "number")
         self._commit_table(table, self._link(members, parents_of(role), after=parents))
 
-    def _commit_sales(self, role: str, parents: Sequence[Future]) -> None:
-        """Add the absent sales, sorted by month and within it by customer and product."""
-        table = self.layout.by_role[role]
-        sales = extract.sales(self.staged).drop(*match_columns("cities"))
-        sales = self._number_sales(self._not_yet_in(table.name, table.schema, sales, "source_row_id"))
-        if self.row_ids.count <= _PARSED_AHEAD:
-            sales = checkpoint(sales)
-        linked = self._link(sales, _FACT_JOINS, after=parents).withColumn("month", F.expr("date_id DIV 100"))
-        self._commit_table(table, cluster_by_z_order(linked, ["month"], "customer_id", "product_id", "source_row_id"))
-
-    def _commit_rejects(self) -> None:
-        rejects = self._not_yet_in(REJECTS, REJECTS_SCHEMA, rejected_rows(self.staged), "row_id")
-        self.store.commit(self.name, REJECTS, rejects)
+    def _commit_sales(self, parsed: Future, stretches: Future, parents: Sequence[Future]) -> None:
+        """Add the absent sales. Row ids are unique already, so shifting them numbers the sales without a sort."""
+        table = self.layout.by_role["sales"]
+        sales = parsed.result().where("is_sale").drop("is_sale", "reject")
+        numbered = (
+            self._not_yet_in(table.name, table.schema, sales, "source_row_id")
+            .join(stretches.result(), F.shiftright("source_row_id", _STRETCH_BITS) == F.col("stretch"))
+            .select(*sales.columns, F.expr("source_row_id - lowest + ids_before + 1 AS number"))
+        )
+        self._commit_table(table, in_fact_order(self._link(numbered, _FACT_JOINS, after=parents)))
+
+    def _stretches(self) -> DataFrame:
+        """The stretches of this load's row ids, laid end to end, so that wide gaps use up no ids of the fact."""
+        stretches = self.staged.groupBy(F.shiftright("row_id", _STRETCH_BITS).alias("stretch"))
+        spans = stretches.agg(F.expr("min(row_id) AS lowest"), F.expr("max(row_id) - min(row_id) + 1 AS span"))
+        return total_before(spans, ["stretch"], "span", "ids_before")
+
+    def _commit_rejects(self, parsed: Future) -> None:
+        """Add the new rejects, and note the stored ones that this load has a sale for."""
+        rejects = parsed.result().where("NOT is_sale").select("reject.*")
+        self.store.commit(self.name, REJECTS, self._not_yet_in(REJECTS, REJECTS_SCHEMA, rejects, "row_id"))
+        if self.store.holds(REJECTS):
+            sales = parsed.result().where("is_sale").selectExpr("source_row_id AS row_id")
+            resolved = self._in_range(REJECTS, RESOLVED_SCHEMA, "row_id").join(sales, "row_id", "left_semi")
+            if not resolved.isEmpty():
+                self.store.commit(self.name, RESOLVED, resolved)
+
+    def _in_range(self, table: str, schema: str, row_id: str) -> DataFrame:
+        """The stored rows within this load's range of row ids. Files outside it are skipped."""
+        stored = self.store.read(table, schema, without_load=self.name)
+        return stored.where(F.col(row_id).between(self.row_ids.lowest, self.row_ids.highest))
 
     def _not_yet_in(self, table: str, schema: str, rows: DataFrame, row_id: str) -> DataFrame:
-        """Each of `rows` once, unless its row id is stored. Files outside this load's id range are skipped."""
+        """Each of `rows` once, unless its row id is stored."""
         rows = extract.without_redeliveries(rows) if self.redelivered else rows
         if not self.store.holds(table):
             return rows
-        stored = self.store.read(table, schema, without_load=self.name)
-        in_range = stored.where(F.col(row_id).between(self.row_ids.lowest, self.row_ids.highest))
-        delivered = self.staged.selectExpr(f"row_id AS {row_id}")
+        in_range, delivered = self._in_range(table, schema, row_id), self.staged.selectExpr(f"row_id AS {row_id}")
         return insert_if_absent(rows, self._narrowed(table, in_range, delivered), [row_id])
 
-    def _number_sales(self, sales: DataFrame) -> DataFrame:
-        """Row ids are unique already, so shifting them numbers the sales without a sort.
-
-        Only row ids so scattered that their gaps would use up the fact's ids are counted off instead.
-        """
-        remaining = _LARGEST_ID - self.highest_ids[self.layout.by_role["sales"].name]
-        if self.row_ids.highest - self.row_ids.lowest < remaining * _SPARE_ID_SHARE:
-            return sales.withColumn("number", F.col("source_row_id") - self.row_ids.lowest + 1)
-        return number_rows(sales, ["source_row_id"], "number")
+    def _ids_in_question(self, table: Table) -> DataFrame:
+        """At least those stored ids of `table` that this load's rows hold or refer to."""
+        named = [self.added.read(table).select(table.id)] + [
+            self.added.read(child).select(F.col(reference.name).alias(table.id))
+            for child in self.tables
+            for reference in child.references
+            if self.layout.by_role[reference.parent] == table
+        ]
+        return self._narrowed(table.name, self.stored.read(table), union_all(named).distinct())
 
     def _narrowed(self, table: str, stored: DataFrame, keys: DataFrame) -> DataFrame:
         """At least those `stored` rows of `table` that have one of this load's `keys`.

@@ -2,59 +2,91 @@
 
 The stored tables are only read. Each job first adopts the ones it needs, as a writable copy in `out_dir`, and
 then adds what is absent. Run again on the same `out_dir`, a job copies nothing and adds nothing.
+
+With `strict`, any invalid value stops a job before it writes. A job reads no table but those it merges into, unless
+it is to `scan_references`: then new ids also clear the broken references of the others, such as the fact's.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import date_of_key
-from tillhouse.model import LOOKUPS, ROLES, id_column, match_columns, parents_of, with_parents
+from tillhouse.model import ENTITIES, LOOKUPS, ROLES, Layout, id_column, match_columns, parents_of, with_parents
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.extract import BATCH
-from tillhouse.plans.ids import MARKS, ids_in_use
+from tillhouse.plans.ids import MARKS, MARKS_SCHEMA, ids_in_use
 from tillhouse.plans.load import WarehouseLoad
+from tillhouse.quality.validation import strict_verdict
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.warehouse import Warehouse, open_warehouse, published_warehouse
+from tillhouse.sources.warehouse import open_warehouse, published_warehouse
 from tillhouse.sources.workspace import output_folder
 
 
-def adopt(store: TableStore, source: Warehouse, roles: Iterable[str] = ROLES) -> None:
-    """Copy the tables of `roles` and their parents into `store`, faults and all, unless it has them."""
-    tables = source.layout.tables(with_parents(roles))
+def adopt(store: TableStore, data_dir: str, roles: Iterable[str] = ROLES, scan_references: bool = False) -> str:
+    """Copy the tables of `roles` from `data_dir` into `store`, faults and all, unless it has them.
+
+    New ids will clear those in these tables and any marks of the source. With `scan_references`, they also clear
+    the broken references of all other tables, at the cost of reading those. Returns the name of this load.
+    """
+    source = open_warehouse(store.spark, data_dir)
+    tables = source.layout.tables(roles)
     load = "adopted-" + "-".join(table.name for table in tables)
     if store.is_finished(load):
-        return
+        return load
     store.begin(load)
     copied = [table for table in tables if store.is_committed(load, table.name) or not store.holds(table.name)]
+    marks = ids_in_use(source, tables, also_in=source.layout.tables() if scan_references else ())
     with side_by_side(store.spark) as start:
-        start(store.commit, load, MARKS, ids_in_use(source, tables))
+        start(store.commit, load, MARKS, marks.union(TableStore(store.spark, data_dir).read(MARKS, MARKS_SCHEMA)))
         for table in copied:
             start(store.commit, load, table.name, source.read(table))
     store.publish(load, [MARKS, *(table.name for table in copied)])
+    return load
 
 
 def merge_deliveries(
-    spark: SparkSession, data_dir: str, out_dir: str | None, roles: Iterable[str], by_batch: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    roles: Iterable[str],
+    strict: bool = False,
+    scan_references: bool = False,
+    by_batch: bool = False,
+    optional: Collection[str] = (),
 ) -> WarehouseLoad:
-    """Merge the deliveries into the tables of `roles`, batch after batch or as one, and return the load."""
+    """Merge the deliveries into the tables of `roles`, batch after batch or as one, and return the load.
+
+    The tables of the `optional` roles begin empty if the source lacks them.
+    """
     store = TableStore(spark, output_folder(spark, out_dir, "warehouse"))
-    adopt(store, open_warehouse(spark, data_dir), roles)
-    delivered = read_input(spark, data_dir, "feed_batches")
+    source, delivered = open_warehouse(spark, data_dir), read_input(spark, data_dir, "feed_batches")
+    if strict:
+        strict_verdict(delivered).require()
+    held = [role for role in with_parents(roles) if role not in optional or source.holds(source.layout.by_role[role])]
+    adopt(store, data_dir, held, scan_references)
     load = WarehouseLoad(store, delivered if by_batch else delivered.drop(BATCH), roles, redelivered=True)
     load.run()
     return load
 
 
-def incremental_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stored_ids(layout: Layout, highest_ids: Mapping[str, int]) -> list[Column]:
+    """For each entity that a sale refers to, its id as `stored_<id>` unless that lies above the `highest_ids`."""
+    highest = {id_column(role): highest_ids[layout.by_role[role].name] for role in ENTITIES}
+    return [F.when(F.col(name) <= mark, F.col(name)).alias(f"stored_{name}") for name, mark in highest.items()]
+
+
+def incremental_warehouse_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Merge the deliveries in batch order into all tables, and count the rows that each batch added to each.
 
     A member belongs to the first batch that offers it, and takes its attributes from its first row there.
     """
-    load = merge_deliveries(spark, data_dir, out_dir, ROLES, by_batch=True)
+    load = merge_deliveries(spark, data_dir, out_dir, ROLES, strict, by_batch=True)
     names = [table.name for table in load.tables]
     added = union_all(
         load.store.read_part(load.name, name, f"{BATCH} bigint").selectExpr(
@@ -74,69 +106,79 @@ def _with_stored_id(stored: DataFrame, added: DataFrame, id_name: str) -> DataFr
     return stored.withColumn("stored_id", F.col(id_name)).unionByName(added, allowMissingColumns=True)
 
 
-def _upsert(spark: SparkSession, data_dir: str, out_dir: str | None, role: str) -> DataFrame:
+def _upsert(spark: SparkSession, data_dir: str, out_dir: str | None, role: str, *options: bool) -> DataFrame:
     """Merge the deliveries into one dimension, and return it by natural key with its references followed."""
-    load = merge_deliveries(spark, data_dir, out_dir, [role])
+    load = merge_deliveries(spark, data_dir, out_dir, [role], *options)
     rows = _with_stored_id(load.stored[role], load.added[role], id_column(role))
     rows = published_warehouse(load.store).follow(rows, parents_of(role))
     first = [*match_columns(role), "stored_id"]
     return rows.select(*first, *(column for column in rows.columns if column not in first))
 
 
-def upsert_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_lookups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False, scan_references: bool = False
+) -> DataFrame:
     """Add the delivered labels, and any missing default member, to the nine lookups."""
-    load = merge_deliveries(spark, data_dir, out_dir, LOOKUPS)
+    load = merge_deliveries(spark, data_dir, out_dir, LOOKUPS, strict, scan_references)
     stored, added = (union_all(map(side.labels, load.tables)) for side in (load.stored, load.added))
     return _with_stored_id(stored, added, "member_id").select("lookup_name", "label", "stored_id", "member_id")
 
 
-def upsert_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_cities(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False, scan_references: bool = False
+) -> DataFrame:
     """Add the cities of delivered stores and suppliers, after the countries that they need."""
-    return _upsert(spark, data_dir, out_dir, "cities")
+    return _upsert(spark, data_dir, out_dir, "cities", strict, scan_references)
 
 
-def upsert_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Extend the calendar by the delivered sale dates, also where they lie before or between stored ones."""
-    dates = _upsert(spark, data_dir, out_dir, "dates")
+    dates = _upsert(spark, data_dir, out_dir, "dates", strict)
     return dates.withColumn("is_new", F.col("stored_id").isNull()).drop("stored_id")
 
 
-def upsert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False, scan_references: bool = False
+) -> DataFrame:
     """Add the customers with unseen business ids. Known customers keep their stored attributes."""
-    return _upsert(spark, data_dir, out_dir, "customers")
+    return _upsert(spark, data_dir, out_dir, "customers", strict, scan_references)
 
 
-def upsert_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_sellers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False, scan_references: bool = False
+) -> DataFrame:
     """Add the sellers with unseen business ids. Known sellers keep their stored attributes."""
-    return _upsert(spark, data_dir, out_dir, "sellers")
+    return _upsert(spark, data_dir, out_dir, "sellers", strict, scan_references)
 
 
-def upsert_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_products(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False, scan_references: bool = False
+) -> DataFrame:
     """Add the products with unseen business ids, after the labels that they need."""
-    return _upsert(spark, data_dir, out_dir, "products")
+    return _upsert(spark, data_dir, out_dir, "products", strict, scan_references)
 
 
-def upsert_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_stores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False, scan_references: bool = False
+) -> DataFrame:
     """Add the stores with unseen keys, linked to stored or new cities."""
-    return _upsert(spark, data_dir, out_dir, "stores")
+    return _upsert(spark, data_dir, out_dir, "stores", strict, scan_references)
 
 
-def upsert_suppliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_suppliers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False, scan_references: bool = False
+) -> DataFrame:
     """Add the suppliers with unseen keys."""
-    return _upsert(spark, data_dir, out_dir, "suppliers")
+    return _upsert(spark, data_dir, out_dir, "suppliers", strict, scan_references)
 
 
-def fact_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fact_append(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Append each delivered sale that the fact lacks, once, and return the appended rows.
 
     The `stored_` ids show which members were known before; they are null where the merge added the member.
     """
-    load = merge_deliveries(spark, data_dir, out_dir, ROLES)
-    known = []
-    for role in ("customers", "sellers", "products", "stores", "suppliers"):
-        member = F.col(id_column(role))
-        was_stored = member <= load.highest_ids[load.layout.by_role[role].name]
-        known.append(F.when(was_stored, member).alias(f"stored_{id_column(role)}"))
+    load = merge_deliveries(spark, data_dir, out_dir, ROLES, strict, optional=[*LOOKUPS, "cities"])
+    known = stored_ids(load.layout, load.highest_ids)
     return load.added["sales"].select(
         "source_row_id", "sales_fact_id", date_of_key("date_id").alias("sale_date"), *known,
         "quantity", "total_price", "unit_price",

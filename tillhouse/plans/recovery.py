@@ -39,7 +39,7 @@ def reject_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Nothing is guessed: a row with a missing value, an impossible date or a doubtful `1,299` stays rejected. The
     corrected rows keep their row ids and are written as the `feed_rows` of `out_dir`. Load that folder into the
-    warehouse to add their sales; the reject table keeps its record of them.
+    warehouse to add their sales; their rejects then count as resolved.
     """
     target = table_path(output_folder(spark, out_dir, "recovered"), "feed_rows")
     recovered = write_table(corrected_rows(read_staging(spark, data_dir)), target)

@@ -1,2 +1,2 @@
 WITH typed AS {{typed_staging}}
-SELECT source_row_id - (SELECT min(row_id) FROM feed_rows) + 1 AS sales_fact_id, * FROM {{offered_sales}}
+SELECT number AS sales_fact_id, sales.* FROM {{offered_sales}} sales JOIN {{sale_numbers}} ON row_id = source_row_id

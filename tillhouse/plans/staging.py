@@ -1,4 +1,8 @@
-"""Staging: delivered CSV files become rows of one all-text table, each file wholly or not at all."""
+"""Staging: delivered CSV files become rows of one all-text table, each file wholly or not at all.
+
+A malformed file is refused. Staging that is `strict` also refuses a file for any invalid value in it. Either way the
+file leaves no rows and holds up no other file.
+"""
 
 from collections.abc import Sequence
 
@@ -8,11 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.feed import FIELDS, TEXT_SCHEMA
 from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.first_row import first_row_per_key
 from tillhouse.operators.id_sets import describe_ids
 from tillhouse.operators.joins import insert_if_absent
 from tillhouse.operators.numbering import number_rows, total_before
-from tillhouse.quality.files import REFUSALS, inspect_files
-from tillhouse.sources.csv import WHOLE_FILE_BYTES, list_files, parse_records, records_of_contents, records_of_paths
+from tillhouse.quality.files import BAD_VALUE, REFUSALS, inspect_files, with_value_faults
+from tillhouse.quality.verdict import Verdict
+from tillhouse.sources.csv import list_files, parse_records, records_of_contents, records_of_paths
 from tillhouse.sources.inputs import STAGING, read_input
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.workspace import checkpoint, output_folder, scratch_table
@@ -23,7 +29,7 @@ STAGED_SCHEMA = f"file_id bigint, record_no bigint, row_id bigint, {TEXT_SCHEMA}
 LEDGER = "delivered_files"
 LEDGER_SCHEMA = (
     "file_id bigint, file_name string, status string, records bigint, ragged_records bigint, "
-    "header_matches boolean, rows_before bigint"
+    "header_matches boolean, rows_before bigint, bad_record bigint, bad_column string, size bigint, modified timestamp"
 )
 
 # The content is kept only for files that came in a table; others stay where they were delivered.
@@ -37,41 +43,71 @@ _LOAD_PREFIX = "files-"
 _RECORDS_PER_PIECE = 2_000
 
 
-def stage_contents(store: TableStore, files: DataFrame) -> None:
-    """Stage the rows of `files` (`file_id`, `file_name`, `content`) whose id the store hasn't seen."""
-    load = _LOAD_PREFIX + describe_ids(files, "file_id").digest
-    if store.is_finished(load):
-        return
-    _begin(store, load)
-    new_files = insert_if_absent(evenly_spread(files, "file_id"), _ledger(store), ["file_id"])
-    _stage(store, load, new_files, records_of_contents(new_files))
+def stage_contents(store: TableStore, files: DataFrame, strict: bool = False, above: int = 0) -> DataFrame:
+    """Stage the rows of `files` (`file_id`, `file_name`, `content`) whose id the store hasn't seen.
+
+    Row ids lie `above` the given one. Returns the ledger's entries for all of `files`, seen before or not.
+    """
+    ids = describe_ids(files, "file_id")
+    if load := _begin(store, ids.digest, strict):
+        new_files = evenly_spread(files, "file_id")
+        # New ids mostly lie above the known ones, and then no text has to be shuffled to tell them apart.
+        settled = _settled(store, strict).where(F.col("file_id").between(ids.lowest, ids.highest))
+        if not settled.isEmpty():
+            new_files = insert_if_absent(new_files, settled, ["file_id"])
+        _stage(store, load, new_files, records_of_contents(new_files), strict, above)
+    return current_ledger(store).join(files, "file_id", "left_semi")
 
 
-def stage_paths(store: TableStore, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
-    """Stage the files at `paths` whose path the store hasn't seen, in natural order: a.csv, a (2).csv, ..."""
+def stage_paths(store: TableStore, paths: Sequence[str], strict: bool = False) -> DataFrame:
+    """Stage the files at `paths` whose path the store hasn't seen, in natural order: a.csv, a (2).csv, ...
+
+    A refused file is looked at again once it has changed. Returns the ledger's entries for all files at `paths`.
+    """
     listed = list_files(store.spark, paths)
-    load = _LOAD_PREFIX + describe_ids(listed.select(F.xxhash64("file_name").alias("name")), "name").digest
-    if store.is_finished(load):
-        return
-    _begin(store, load)
+    if load := _begin(store, describe_ids(listed.select(F.xxhash64("*").alias("file")), "file").digest, strict):
+        stem = F.regexp_replace(F.url_decode("file_name"), r"\.[^./]*\z", "")
+        # Padding every run of digits to one width makes text order agree with numeric order.
+        padded = F.regexp_replace(F.regexp_replace(stem, r"(\d+)", "0" * 20 + "$1"), r"0*(\d{20})", "$1")
+        settled = _settled(store, strict)
+        unseen = insert_if_absent(listed, settled.where(~F.col("status").isin(*REFUSALS)), ["file_name"])
+        numbered = number_rows(insert_if_absent(unseen, settled, listed.columns), [padded, "file_name"], "number")
+        last_id = _ledger(store).select(F.zeroifnull(F.max("file_id"))).scalar()
+        files = scratch_table(numbered.withColumn("file_id", F.col("number") + last_id).drop("number"))
+        without_content = files.withColumn("content", F.lit(None).cast("string"))
+        _stage(store, load, without_content, records_of_paths(files, paths), strict)
+    return current_ledger(store, "file_name").join(listed, "file_name", "left_semi")
+
 
-    stem = F.regexp_replace(F.url_decode("file_name"), r"\.[^./]*\z", "")
-    # Padding every run of digits to one width makes text order agree with numeric order.
-    padded = F.regexp_replace(F.regexp_replace(stem, r"(\d+)", "0" * 20 + "$1"), r"0*(\d{20})", "$1")
-    ledger = _ledger(store)
-    last_id = ledger.select(F.zeroifnull(F.max("file_id"))).scalar()
-    numbered = number_rows(insert_if_absent(listed, ledger, ["file_name"]), [padded, "file_name"], "number")
-    files = scratch_table(numbered.withColumn("file_id", F.col("number") + last_id))
-    records = records_of_paths(files, paths, whole_file_bytes)
-    _stage(store, load, files.withColumn("content", F.lit(None).cast("string")), records)
+def current_ledger(store: TableStore, key: str = "file_id") -> DataFrame:
+    """The latest entry of each file that was looked at. A file that was accepted is never looked at again."""
+    order = {"is_refused": F.col("status").isin(*REFUSALS), "age": F.bitwise_not("file_id")}
+    return first_row_per_key(_ledger(store).withColumns(order), [key], list(order)).drop(*order)
+
+
+def file_verdict(ledger: DataFrame) -> Verdict:
+    """A fail on every refused file among the entries of `ledger`."""
+    refused = ledger.where(F.col("status").isin(*REFUSALS))
+    return Verdict.on("delivered files", refused.select("file_id", "file_name", "status", "bad_record", "bad_column"))
 
 
 def _ledger(store: TableStore) -> DataFrame:
     return store.read(LEDGER, LEDGER_SCHEMA)
 
 
-def _begin(store: TableStore, load: str) -> None:
-    """Start `load`. An earlier one that stopped before more files came is published if complete, else given up."""
+def _settled(store: TableStore, strict: bool) -> DataFrame:
+    """The entries that a second look wouldn't change. A lenient load takes what only a strict one refused."""
+    return _ledger(store) if strict else _ledger(store).where(F.col("status") != BAD_VALUE)
+
+
+def _begin(store: TableStore, digest: str, strict: bool) -> str | None:
+    """Start the load of the files with this `digest` and return its name, unless it was finished before.
+
+    An earlier one that stopped before more files came is published if complete, and else given up.
+    """
+    load = _LOAD_PREFIX + digest + "-strict" * strict
+    if store.is_finished(load):
+        return None
     for stopped in store.unfinished_loads():
         if stopped.startswith(_LOAD_PREFIX) and stopped != load:
             if all(store.is_committed(stopped, table) for table in _TABLES):
@@ -79,16 +115,20 @@ def _begin(store: TableStore, load: str) -> None:
             else:
                 store.abandon(stopped)
     store.begin(load)
+    return load
 
 
-def _stage(store: TableStore, load: str, files: DataFrame, records: DataFrame) -> None:
+def _stage(store: TableStore, load: str, files: DataFrame, records: DataFrame, strict: bool, above: int = 0) -> None:
     """Check and count the records of each file, then load them. Only the counts are sorted to get row ids."""
     accepted_rows = F.when(F.col("status") == "ok", F.col("records")).otherwise(0)
     if not store.is_committed(load, LEDGER):
-        staged_before = _ledger(store).select(F.zeroifnull(F.sum(accepted_rows))).scalar()
-        inspected = checkpoint(inspect_files(files, records).withColumn("accepted_rows", accepted_rows))
+        last_row_id = _ledger(store).select(F.greatest(F.max(F.col("rows_before") + accepted_rows), F.lit(above)))
+        inspected = inspect_files(files, records)
+        if strict:
+            inspected = with_value_faults(inspected, records)
+        inspected = checkpoint(inspected.withColumn("accepted_rows", accepted_rows))
         placed = total_before(inspected, ["file_id"], "accepted_rows", "rows_before").drop("accepted_rows")
-        store.commit(load, LEDGER, placed.withColumn("rows_before", F.col("rows_before") + staged_before))
+        store.commit(load, LEDGER, placed.withColumn("rows_before", F.col("rows_before") + last_row_id.scalar()))
     ledger = store.read_part(load, LEDGER, LEDGER_SCHEMA)
 
     accepted = ledger.where("status = 'ok'").select("file_id", "rows_before")

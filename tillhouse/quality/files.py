@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import select_once
 from tillhouse.operators.joins import join_summary
-from tillhouse.sources.csv import has_feed_width, is_feed_header, is_well_quoted, records_of_contents
+from tillhouse.quality.validation import first_invalid_values
+from tillhouse.sources.csv import has_feed_width, is_feed_header, is_well_quoted, parse_records, records_of_contents
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.workspace import checkpoint
 
 # The statuses for which a file is refused. The others are 'empty' and 'ok'.
-REFUSALS = ("bad_encoding", "broken_quoting", "ragged")
+BAD_VALUE = "bad_value"
+REFUSALS = ("bad_encoding", "broken_quoting", "ragged", BAD_VALUE)
 
 
 def inspect_files(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -33,11 +35,10 @@ def inspect_files(files: DataFrame, records: DataFrame) -> DataFrame:
         )
     )
     return (
-        files.select("file_id", "file_name")
+        files.drop("content")
         .join(counts, "file_id", "left")
         .selectExpr(
-            "file_id",
-            "file_name",
+            *files.drop("content").columns,
             """CASE WHEN undecodable THEN 'bad_encoding' WHEN broken THEN 'broken_quoting'
                     WHEN ragged_records > 0 THEN 'ragged' WHEN records > 0 THEN 'ok' ELSE 'empty' END AS status""",
             "if(broken, NULL, nvl(records, 0)) AS records",
@@ -47,6 +48,13 @@ def inspect_files(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def with_value_faults(inspected: DataFrame, records: DataFrame) -> DataFrame:
+    """Give the sound files that hold an invalid value the status for that, with its `bad_record` and `bad_column`."""
+    faults = first_invalid_values(parse_records(records.where("record_no > 0"))).withColumn("status", F.lit("ok"))
+    judged = inspected.join(faults, ["file_id", "status"], "left")
+    return judged.withColumn("status", F.nvl2("bad_record", F.lit(BAD_VALUE), "status"))
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of `feed_files`: whether it would load, why not, and which earlier file it repeats."""
     files = read_input(spark, data_dir, "feed_files")

@@ -17,18 +17,19 @@ _DEFAULTS["store_state"] = ""
 
 
 def round_trip_outcomes(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """For each field and outcome, how many sales of `warehouse` have it, and the first of their staged rows."""
+    """For each field and outcome, how many loadable rows have it in `warehouse`, and the first of them."""
     values = F.expr(f"array({', '.join(f'string({field})' for field in LOADED_FIELDS)})")
-    sent = typed_rows(staged).select("row_id", values.alias("sent"))
+    sent = typed_rows(staged).where("loadable").select("row_id", values.alias("sent"))
     read = widen_sales(warehouse).select(F.col("source_row_id").alias("row_id"), values.alias("read"))
 
     def without_defaults(column: str) -> Column:
         return F.zip_with(column, F.lit(list(map(_DEFAULTS.get, LOADED_FIELDS))), _unless_default)
 
-    outcomes = F.zip_with(without_defaults("sent"), without_defaults("read"), _outcome)
+    compared = F.zip_with(without_defaults("sent"), without_defaults("read"), _outcome)
+    outcomes = F.coalesce(compared, F.array_repeat(F.lit("no_sale"), len(LOADED_FIELDS)))
     # Spark takes an array to be as small as one element, and without the hint might broadcast all sales.
     return (
-        sent.join(read.hint("merge"), "row_id")
+        sent.join(read.hint("merge"), "row_id", "left")
         .select("row_id", F.posexplode(outcomes).alias("place", "outcome"))
         .groupBy("place", "outcome")
         .agg(F.count("*").alias("sale_rows"), F.min("row_id").alias("first_row_id"))
@@ -49,6 +50,7 @@ def round_trip_check(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load the staged rows, join each sale back to the wide shape, and compare it with its source field by field.
 
     A value comes back the `same`, `filled_in`, `lost` or `replaced`; a default counts as no value. Since a member
-    is taken from its first row, attributes that vary will differ. Dates, ids and measures never may.
+    is taken from its first row, attributes that vary will differ. Dates, ids and measures never may, and no
+    loadable row may have `no_sale`.
     """
     return round_trip_outcomes(read_staging(spark, data_dir), build_warehouse(spark, data_dir, out_dir))

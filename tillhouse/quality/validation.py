@@ -8,6 +8,7 @@ from tillhouse.functions.parsing import cleaned, typed
 from tillhouse.operators.frames import select_once
 from tillhouse.quality.verdict import Verdict
 from tillhouse.sources.inputs import read_staging
+from tillhouse.sources.store import TableStore
 from tillhouse.sources.workspace import output_folder, write_table
 
 REQUIRED_MEASURES = ("sale_quantity", "sale_total_price")
@@ -16,6 +17,9 @@ REJECTS = "rejects"
 REJECTS_SCHEMA = (
     f"row_id bigint, column_name string, raw_value string, reason string, failed_fields int, {TEXT_SCHEMA}"
 )
+# The rejects whose row id came again, corrected, and became a sale.
+RESOLVED = "resolved_rejects"
+RESOLVED_SCHEMA = "row_id bigint"
 
 
 def _problem(field: str) -> Column:
@@ -45,22 +49,48 @@ def strict_verdict(staged: DataFrame) -> Verdict:
     return Verdict.on("strict load", invalid_values(staged))
 
 
-def rejected_rows(staged: DataFrame) -> DataFrame:
-    """The rows that can't become sales, with all raw fields, the first field that fails and the reason."""
-    flags = {f"_{field}": typed(field).isNull() for field in SALE_FIELDS}
-    checked = select_once(staged, ["row_id", *FIELDS], flags)
-    first_name = " ".join(f"WHEN _{field} THEN '{field}'" for field in SALE_FIELDS)
-    first_value = " ".join(f"WHEN _{field} THEN {field}" for field in SALE_FIELDS)
-    return checked.where(" OR ".join(flags)).selectExpr(
+def first_invalid_values(records: DataFrame) -> DataFrame:
+    """For each `file_id` among parsed `records` that has an invalid value, its first `bad_record` and `bad_column`."""
+    found = invalid_values(records.withColumn("row_id", F.struct("file_id", "record_no")))
+    order = F.struct("row_id.record_no", F.array_position(F.lit(list(FIELDS)), F.col("column_name")))
+    return found.groupBy("row_id.file_id").agg(
+        F.min("row_id.record_no").cast("bigint").alias("bad_record"), F.min_by("column_name", order).alias("bad_column")
+    )
+
+
+def with_sale_values(staged: DataFrame) -> DataFrame:
+    """Add each sale field's value as `_<field>`, whether the row `is_sale`, and if not, its row as a `reject`.
+
+    That has all raw fields, the first field that fails and the reason.
+    """
+    fails = {field: f"_{field} IS NULL" for field in SALE_FIELDS}
+    first_name = " ".join(f"WHEN {condition} THEN '{field}'" for field, condition in fails.items())
+    first_value = " ".join(f"WHEN {condition} THEN {field}" for field, condition in fails.items())
+    reject = [
         "row_id",
         f"CASE {first_name} END AS column_name",
         f"CASE {first_value} END AS raw_value",
         f"if(trim(CASE {first_value} END) != '', 'unreadable', 'missing') AS reason",
-        f"{' + '.join(f'int({flag})' for flag in flags)} AS failed_fields",
+        f"{' + '.join(f'int({condition})' for condition in fails.values())} AS failed_fields",
         *FIELDS,
+    ]
+    return (
+        select_once(staged, staged.columns, {f"_{field}": typed(field) for field in SALE_FIELDS})
+        .withColumn("is_sale", ~F.expr(" OR ".join(fails.values())))
+        .withColumn("reject", F.expr(f"if(is_sale, NULL, struct({', '.join(reject)}))"))
     )
 
 
+def rejected_rows(staged: DataFrame) -> DataFrame:
+    """The rows that can't become sales, as the reject table has them."""
+    return with_sale_values(staged).where("NOT is_sale").select("reject.*")
+
+
+def open_rejects(store: TableStore) -> DataFrame:
+    """The stored rejects, but for those that a later load has turned into sales."""
+    return store.read(REJECTS, REJECTS_SCHEMA).join(store.read(RESOLVED, RESOLVED_SCHEMA), "row_id", "left_anti")
+
+
 def strict_load_validation(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """Every staged value that would stop a strict load. With `enforce`, finding one raises."""
     staged = read_staging(spark, data_dir)

@@ -1,6 +1,6 @@
 """Turning the findings of a check into a pass or a fail."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 
@@ -13,15 +13,16 @@ class CheckFailedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Verdict:
-    """The outcome of `check`, with a few of its findings to show if it failed."""
+    """The outcome of `check`: a few examples to show if it failed, and where they are rows, all its `findings`."""
 
     check: str
     examples: tuple[Row, ...]
+    findings: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
     def on(cls, check: str, findings: DataFrame) -> "Verdict":
         """A pass if there are no `findings`."""
-        return cls(check, tuple(findings.take(EXAMPLES_SHOWN)))
+        return cls(check, tuple(findings.take(EXAMPLES_SHOWN)), findings)
 
     @property
     def passed(self) -> bool:

@@ -1,17 +1,20 @@
 """Sales by customer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.reports.star import purchases, totals
+from tillhouse.reports.star import members_and_sales, purchases, totals
 from tillhouse.sources.warehouse import open_warehouse
 
 
-def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase history of every stored customer, also of those who bought nothing."""
+def sales_by_customer(spark: SparkSession, data_dir: str, customer_ids: Sequence[int] | None = None) -> DataFrame:
+    """The purchase history of every stored customer, or of those with the given business ids, even if it is empty."""
     warehouse = open_warehouse(spark, data_dir)
+    customers, sales = members_and_sales(warehouse, "customers", customer_ids)
     histories = (
-        warehouse.follow(warehouse["sales"], ["dates"])
+        warehouse.follow(sales, ["dates"])
         .groupBy("customer_id")
         .agg(
             *totals(),
@@ -20,7 +23,7 @@ def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("full_date").alias("last_date"),
         )
     )
-    customers = warehouse["customers"].select("customer_id", "source_customer_id", "country_name")
+    customers = customers.select("customer_id", "source_customer_id", "country_name")
     return customers.join(histories, "customer_id", "left").fillna(0, ["sale_rows", "products"])
 
 

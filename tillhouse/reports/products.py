@@ -1,27 +1,26 @@
 """Sales by product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.reports.star import MONEY, dated_sales, purchases, totals
+from tillhouse.reports.star import MONEY, dated_sales, members_and_sales, purchases, totals
 from tillhouse.sources.warehouse import open_warehouse
 
 
-def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, buyers and mean unit price of every stored product, beside its category, brand and rating."""
+def sales_by_product(spark: SparkSession, data_dir: str, product_ids: Sequence[int] | None = None) -> DataFrame:
+    """Sales, buyers and mean unit price of every stored product, or of those with the given business ids."""
     warehouse = open_warehouse(spark, data_dir)
-    sold = (
-        warehouse["sales"]
-        .groupBy("product_id")
-        .agg(
-            *totals(),
-            F.count_distinct("customer_id").alias("customers"),
-            F.expr("try_divide(double(sum(unit_price)), count(unit_price)) AS mean_unit_price"),
-        )
+    products, sales = members_and_sales(warehouse, "products", product_ids)
+    sold = sales.groupBy("product_id").agg(
+        *totals(),
+        F.count_distinct("customer_id").alias("customers"),
+        F.expr("try_divide(double(sum(unit_price)), count(unit_price)) AS mean_unit_price"),
     )
-    products = warehouse.resolved("products", "category", "brand")
+    products = warehouse.follow(products, ["category", "brand"])
     return (
         products.select("product_id", "product_name", "rating", "category", "brand")
         .join(sold, "product_id", "left")

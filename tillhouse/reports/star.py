@@ -10,10 +10,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.model import id_column, match_columns
 from tillhouse.sources.warehouse import Warehouse
 
 MONEY = "decimal(24,2)"
 
+_IDS_IN_A_FILTER = 1000
+
 
 def totals() -> list[Column]:
     """`sale_rows`, `quantity` and `revenue` of a group of sales."""
@@ -37,6 +40,21 @@ def summed_totals() -> list[Column]:
     ]
 
 
+def members_and_sales(warehouse: Warehouse, role: str, business_ids: Sequence[int] | None) -> tuple[DataFrame, ...]:
+    """The members of `role` that have one of `business_ids`, and their sales; without a list, all of both.
+
+    Up to a fixed number of members go by their ids as a filter on the scan, which skips most of a clustered fact.
+    """
+    members, sales, id_name = warehouse[role], warehouse["sales"], id_column(role)
+    if business_ids is None:
+        return members, sales
+    members = members.where(F.col(*match_columns(role)).isin(*business_ids))
+    ids = [member_id for (member_id,) in members.select(id_name).take(_IDS_IN_A_FILTER + 1)]
+    if len(ids) > _IDS_IN_A_FILTER:
+        return members, sales.join(members, id_name, "left_semi")
+    return members, sales.where(F.col(id_name).isin(*ids))
+
+
 def dated_sales(warehouse: Warehouse) -> DataFrame:
     """The sales that the calendar has a date for, with their `full_date` and `sale_month`."""
     days = warehouse["dates"].where("full_date IS NOT NULL")

@@ -1,9 +1,18 @@
 """The fact joined back through its dimensions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.feed import LOADED_FIELDS
-from tillhouse.model import LOOKUPS, PET_LOOKUPS, PRODUCT_LOOKUPS, TABLES, id_column, match_columns, parents_of
+from tillhouse.model import (
+    ENTITIES,
+    LOOKUPS,
+    PET_LOOKUPS,
+    PRODUCT_LOOKUPS,
+    TABLES,
+    id_column,
+    match_columns,
+    parents_of,
+)
 from tillhouse.sources.warehouse import Warehouse, open_warehouse
 
 # The feed fields that are held in lookups and cities, by their names there.
@@ -30,14 +39,14 @@ def widen_sales(warehouse: Warehouse) -> DataFrame:
     return wide.withColumnsRenamed(_OUTER_FIELDS)
 
 
-def sales_with_natural_keys(warehouse: Warehouse) -> DataFrame:
-    """The fact with the natural key of each member in place of its generated id."""
+def sales_with_natural_keys(warehouse: Warehouse, *more: Column) -> DataFrame:
+    """The fact with the natural key of each member in place of its generated id, followed by any `more` columns."""
     sales, keys = warehouse["sales"], []
-    for role in ("customers", "sellers", "products", "stores", "suppliers"):
+    for role in ENTITIES:
         keys += match_columns(role)
         sales = sales.join(warehouse[role].select(id_column(role), keys[-1]), id_column(role), "left")
     return sales.select(
-        "sales_fact_id", "source_row_id", "date_id", *keys, "quantity", "total_price", "unit_price"
+        "sales_fact_id", "source_row_id", "date_id", *keys, *more, "quantity", "total_price", "unit_price"
     )
 
 

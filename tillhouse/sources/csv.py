@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.feed import FIELDS, TEXT_SCHEMA
 from tillhouse.sources.files import Files
-from tillhouse.sources.workspace import checkpoint
+from tillhouse.sources.workspace import scratch_table
 
-WHOLE_FILE_BYTES = 64 * 2**20
+# A block has at most so many lines, also where one task has to read a whole compressed file.
+_BLOCK_LINES = 2**16
 
 # The quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
 _QUOTED = r'(?:"[^"]*+")++'
@@ -81,26 +82,45 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return described.distinct()
 
 
-def records_of_paths(files: DataFrame, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def records_of_paths(files: DataFrame, paths: Sequence[str]) -> DataFrame:
     """The records of those files at `paths` that are among `files`: rows of `list_files` with a `file_id`.
 
-    A file of up to `whole_file_bytes` is read by one task and needs no shuffle. A larger one is read in blocks by
-    many. Files older than all of `files` aren't opened, so a folder of past deliveries costs only its listing.
+    Files of any size are read line by line, in blocks, and get the records that `records_of_contents` would give
+    them. Files older than all of `files` aren't opened, so a folder of past deliveries costs only its listing.
     """
-    oldest, largest = files.selectExpr("nvl(unix_millis(min(modified)), 0)", "nvl(max(size), 0)").first()
+    (oldest,) = files.selectExpr("unix_millis(min(modified))").first()
     names = files.select("file_id", "file_name")
 
-    def read(sizes: str, **options) -> DataFrame:
-        texts = files.sparkSession.read.text(list(paths), **options)
-        is_recent = f"_metadata.file_modification_time >= timestamp_millis({oldest})"
-        return texts.where(f"{is_recent} AND _metadata.file_size {sizes}")
+    def read(separator: str) -> DataFrame:
+        texts = files.sparkSession.read.text(list(paths), lineSep=separator)
+        recent = texts.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(oldest)))
+        pieces = recent.selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS place",
+            "value AS text",
+        )
+        return pieces.join(names, "file_name")
+
+    return _records_of_lines(_without_line_ends(_numbered_lines(read("\n")), read("\r")))
 
-    small = read(f"<= {whole_file_bytes}", wholetext=True)
-    contents = small.selectExpr("_metadata.file_path AS file_name", "value AS content")
-    records = records_of_contents(contents.join(names, "file_name"))
-    if largest <= whole_file_bytes:
-        return records
-    return records.union(_records_of_lines(_numbered_lines(read(f"> {whole_file_bytes}", lineSep="\n"), names)))
+
+def _without_line_ends(lines: DataFrame, between_returns: DataFrame) -> DataFrame:
+    """Drop the carriage return of each CRLF that ends a record.
+
+    The reader doesn't tell whether a line feed followed the last line. It did if the file, cut at its carriage
+    returns instead, has as many pieces that begin with a line feed as there are lines that end in a return.
+    """
+    has_return = F.col("text").endswith("\r")
+    # A line feed at the very start also begins a piece.
+    expected = F.count_if(has_return) + F.count_if(F.col("is_first") & (F.col("text") == ""))
+    in_doubt = F.bool_or(has_return & F.col("is_last")).alias("in_doubt")
+    doubtful = scratch_table(lines.groupBy("file_id").agg(expected.alias("expected"), in_doubt).where("in_doubt"))
+    found = between_returns.where(F.col("text").startswith("\n") & F.lit(not doubtful.isEmpty())).groupBy("file_id")
+    bare = doubtful.join(found.count(), "file_id", "left").where("nvl(count, 0) < expected")
+    lines = lines.join(scratch_table(bare.selectExpr("file_id", "true AS ends_bare")), "file_id", "left")
+    is_crlf = has_return & F.expr("NOT ends_inside AND NOT (is_last AND ends_bare IS NOT NULL)")
+    return lines.withColumn("text", F.when(is_crlf, F.expr("left(text, length(text) - 1)")).otherwise(F.col("text")))
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
@@ -109,7 +129,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     closed = F.concat(quote_if["begins_inside"], "text", quote_if["ends_inside"])
     is_utf8 = F.is_valid_utf8("text")
     faulty = lines.where(~is_utf8 | ~is_well_quoted(closed) | F.col("never_closed"))
-    broken = checkpoint(faulty.groupBy("file_id").agg(F.when(F.bool_and(is_utf8), '"').alias("stand_in")))
+    broken = scratch_table(faulty.groupBy("file_id").agg(F.when(F.bool_and(is_utf8), '"').alias("stand_in")))
 
     sound = lines.join(broken, "file_id", "left_anti")
     continued = F.col("begins_inside") | F.col("ends_inside")
@@ -119,7 +139,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     return single.union(joined).union(broken.select("file_id", F.lit(0), "stand_in"))
 
 
-def _numbered_lines(texts: DataFrame, files: DataFrame) -> DataFrame:
+def _numbered_lines(texts: DataFrame) -> DataFrame:
     """Each line of `texts` with the number of its record, and whether it begins and ends inside quotes.
 
     A line ends a record if an even number of quotes lies between the start of the file and its end. So a block
@@ -127,15 +147,12 @@ def _numbered_lines(texts: DataFrame, files: DataFrame) -> DataFrame:
     """
     in_block = Window.partitionBy("file_id", "block").orderBy("place")
     earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    lines = checkpoint(
+    lines = scratch_table(
         texts.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-            "octet_length(value) - octet_length(replace(value, '\"')) AS quotes",
-            "value AS text",
+            "file_id", "place", "text",
+            f"struct(split, place DIV {_BLOCK_LINES} AS piece) AS block",
+            "octet_length(text) - octet_length(replace(text, '\"')) AS quotes",
         )
-        .join(files, "file_name")
         .select(
             "file_id", "block", "quotes", "text",
             F.row_number().over(in_block).alias("place"),
@@ -148,20 +165,23 @@ def _numbered_lines(texts: DataFrame, files: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_id")
     earlier_blocks = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     record_ends = F.expr("if(inside = 1, odd_lines, lines - odd_lines)")
-    blocks = checkpoint(
+    blocks = scratch_table(
         lines.groupBy("file_id", "block")
         .agg(F.sum("quotes").alias("quotes"), F.sum("odd").alias("odd_lines"), F.count("*").alias("lines"))
         .withColumn("inside", F.zeroifnull(F.sum("quotes").over(earlier_blocks)) % 2)
         .select(
-            "file_id", "block", "inside",
+            "file_id", "block", "inside", "lines",
+            F.min("block").over(in_file).alias("first_block"),
+            F.max("block").over(in_file).alias("last_block"),
             F.zeroifnull(F.sum(record_ends).over(earlier_blocks)).alias("records_before"),
             (F.sum("quotes").over(in_file) % 2 == 1).alias("never_closed"),
         )
     )
     return lines.join(blocks, ["file_id", "block"]).selectExpr(
-        "file_id", "block", "place", "never_closed",
+        "file_id", "block", "place", "never_closed", "text",
         "records_before + if(inside = 1, odd_before, place - 1 - odd_before) AS record_no",
         "(inside + odd + quotes) % 2 = 1 AS begins_inside",
         "inside != odd AS ends_inside",
-        r"if(inside = odd AND endswith(text, '\r'), left(text, length(text) - 1), text) AS text",
+        "block = first_block AND place = 1 AS is_first",
+        "block = last_block AND place = lines AS is_last",
     )

@@ -4,6 +4,7 @@
     <root>/_pending/<load>/<table>   committed: complete, and kept across restarts
     <root>/<table>/load=<load>       published: what readers of the table's folder see
     <root>/_finished/<load>          marks a load whose tables are all published
+    <root>/_replaced/<load>/<table>  a small part whose rows were packed into a larger one; nothing reads it
 
 Each step is one folder rename, so no reader meets a half-written table and nothing is ever overwritten. That
 takes a file system with atomic renames, and one writing job per root at a time.
@@ -12,16 +13,21 @@ takes a file system with atomic renames, and one writing job per root at a time.
 import logging
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import empty_frame
 from tillhouse.sources.files import Files
 
 log = logging.getLogger(__name__)
 
+# So many parts of one tier are packed into one of the next, unless they have this many bytes already.
+PARTS_PER_TIER = 6
+_FULL_PART = 2**30
+_PACKED = "packed-"
+
 
 class UnfinishedLoadError(RuntimeError):
     """Another load has committed tables, and with them ids, that it hasn't published yet."""
@@ -45,6 +51,8 @@ class TableStore:
 
     def abandon(self, load: str) -> None:
         """Give up an unfinished load so that others can run. Its parts are kept in `_abandoned`."""
+        if load not in self.files.names_in(f"{self.root}/_pending"):
+            raise UnfinishedLoadError(f"{load} is not among the unfinished loads: {self.unfinished_loads()}")
         if any(self.files.exists(self._published(load, table)) for table in self.table_names()):
             raise UnfinishedLoadError(f"{load} is partly published and can only be finished")
         self.files.rename(f"{self.root}/_pending/{load}", f"{self.root}/_abandoned/{load}-{uuid.uuid4().hex}")
@@ -87,14 +95,32 @@ class TableStore:
             self.commit(load, table, rows)
             self.publish(load, [table])
 
+    def compact(self, table: str, schema: str, prefix: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Pack the small parts that the loads named `prefix`... have added, in the layout that `arrange` gives.
+
+        Packed parts are packed in turn, so both the number of parts and the rewrites of a row grow only with the
+        logarithm of the number of loads. A packed part names those it replaces, so one rename exchanges them.
+        """
+        for tier in count():
+            for load in self._replaced(table).intersection(self._parts_of(table)):
+                self.files.rename(self._published(load, table), f"{self.root}/_replaced/{load}/{table}")
+            loads = [load for load in self.loads_of(table) if load.startswith(f"{_PACKED}{tier}-" if tier else prefix)]
+            small = [load for load in loads if self.files.size_of(self._published(load, table)) < _FULL_PART]
+            if len(small) < PARTS_PER_TIER:
+                return
+            attempt = f"{self.root}/_attempts/{uuid.uuid4().hex}"
+            arrange(self.read_loads(table, schema, small)).write.parquet(attempt)
+            for load in small:
+                self.files.make_folder(f"{attempt}/_replaces/{load}")
+            self.files.rename(attempt, self._published(f"{_PACKED}{tier + 1}-{uuid.uuid4().hex}", table))
+
     def table_names(self) -> list[str]:
         """The tables that have published parts."""
         return [name for name in self.files.names_in(self.root) if not name.startswith(("_", "."))]
 
     def loads_of(self, table: str) -> list[str]:
-        """The loads that have published a part of `table`."""
-        parts = self.files.names_in(f"{self.root}/{table}")
-        return [part.removeprefix("load=") for part in parts if part.startswith("load=")]
+        """The loads whose published parts make up `table`."""
+        return sorted(set(self._parts_of(table)) - self._replaced(table))
 
     def holds(self, table: str) -> bool:
         """Whether any load has published a part of `table`."""
@@ -106,12 +132,12 @@ class TableStore:
 
     def read(self, table: str, schema: str, without_load: str | None = None) -> DataFrame:
         """The published rows, in the columns of `schema`."""
-        if not self.holds(table):
-            return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(f"{schema}, load string").parquet(f"{self.root}/{table}")
-        if without_load:
-            rows = rows.where(F.col("load") != without_load)
-        return rows.drop("load")
+        return self.read_loads(table, schema, (load for load in self.loads_of(table) if load != without_load))
+
+    def read_loads(self, table: str, schema: str, loads: Iterable[str]) -> DataFrame:
+        """The rows that `loads` have published."""
+        parts = [self._published(load, table) for load in loads]
+        return self.spark.read.schema(schema).parquet(*parts) if parts else empty_frame(self.spark, schema)
 
     def read_part(self, load: str, table: str, schema: str) -> DataFrame:
         """The rows that `load` committed to `table`, published or not."""
@@ -120,6 +146,14 @@ class TableStore:
             raise FileNotFoundError(f"load {load} hasn't committed {table} in {self.root}")
         return self.spark.read.schema(schema).parquet(part)
 
+    def _parts_of(self, table: str) -> list[str]:
+        parts = self.files.names_in(f"{self.root}/{table}")
+        return [part.removeprefix("load=") for part in parts if part.startswith("load=")]
+
+    def _replaced(self, table: str) -> set[str]:
+        packed = (self._published(load, table) for load in self._parts_of(table) if load.startswith(_PACKED))
+        return {load for part in packed for load in self.files.names_in(f"{part}/_replaces")}
+
     def _pending(self, load: str, table: str) -> str:
         return f"{self.root}/_pending/{load}/{table}"
 

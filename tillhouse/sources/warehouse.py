@@ -24,7 +24,7 @@ from tillhouse.sources.store import TableStore
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables of `layout`, as `read` returns them. One that the warehouse doesn't `hold` yet reads as empty."""
+    """The tables of `layout`, as `read` returns them. One that a store doesn't `hold` yet reads as empty."""
 
     layout: Layout
     read: Callable[[Table], DataFrame]
@@ -101,4 +101,4 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     def read(table: Table) -> DataFrame:
         return spark.read.schema(table.schema).parquet(table_path(folder, table.name))
 
-    return Warehouse(SHARED_LOOKUPS, read)
+    return Warehouse(SHARED_LOOKUPS, read, lambda table: store.files.exists(table_path(folder, table.name)))

@@ -16,11 +16,13 @@ from tillhouse.reports.star import summed_totals, totals
 from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import open_warehouse
-from tillhouse.sources.workspace import output_folder, scratch_table
+from tillhouse.sources.workspace import Scratch, output_folder, scratch_table
 from tillhouse.streaming.runner import VersionedTable, first_deliveries, run_stream
 
 # A row is late if it is staged more than this many days after the sale.
 LATE_AFTER_DAYS = 7
+# A micro-batch that corrects totals reads the versions of at most this many before it.
+SNAPSHOT_EVERY = 8
 
 _CUSTOMER_RECORD = {
     "first_name": "customer_first_name",
@@ -103,24 +105,18 @@ def stream_daily_revenue(
     """
     store = TableStore(spark, output_folder(spark, out_dir, "daily_revenue"))
     schema = "sale_date date, category string, sale_rows bigint, quantity bigint, revenue decimal(24,2)"
-    table = VersionedTable(store, "daily_revenue", schema, ["sale_date", "category"])
+    table = VersionedTable(store, "daily_revenue", schema, ["sale_date", "category"], SNAPSHOT_EVERY)
     products = open_warehouse(spark, data_dir).resolved("products", "category")
     products = products.selectExpr("source_product_id AS sale_product_id", "product_id", "category")
     categories = scratch_table(first_row_per_key(products, ["sale_product_id"], ["product_id"]))
 
     def add_to_totals(sales: DataFrame, version: int) -> None:
-        added = (
-            sales.groupBy("sale_date", "sale_product_id")
-            .agg(*totals())
-            .join(categories, "sale_product_id", "left")
-            .fillna(UNKNOWN, ["category"])
-        )
-        corrected = (
-            added.unionByName(table.current(before=version), allowMissingColumns=True)
-            .groupBy(*table.key)
-            .agg(*summed_totals(), F.count("sale_product_id").alias("additions"))
-        )
-        table.write(corrected.where("additions > 0").drop("additions"), version)
+        with Scratch(spark) as scratch:
+            by_product = scratch.table(sales.groupBy("sale_date", "sale_product_id").agg(*totals()))
+            added = by_product.join(categories, "sale_product_id", "left").fillna(UNKNOWN, ["category"])
+            earlier = table.current(before=version).join(added, list(table.key), "left_semi")
+            corrected = earlier.unionByName(added.select(earlier.columns)).groupBy(*table.key).agg(*summed_totals())
+            table.write(corrected, version)
 
     sales = (
         _typed_sale_fields(stream_input(spark, data_dir, "feed_batches"), "row_id")

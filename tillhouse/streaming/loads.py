@@ -6,8 +6,12 @@ micro-batch that is replayed after a stop therefore finishes its load, or finds
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.load import WarehouseLoad
+from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.numbering import sort_into_slices
+from tillhouse.plans.ids import MARKS, MARKS_SCHEMA
+from tillhouse.plans.load import WarehouseLoad, in_fact_order
 from tillhouse.plans.staging import STAGED_SCHEMA, stage_contents
+from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA
 from tillhouse.reports.wide import sales_with_natural_keys
 from tillhouse.sources.inputs import STAGING, stream_input
 from tillhouse.sources.store import TableStore
@@ -15,6 +19,8 @@ from tillhouse.sources.warehouse import published_warehouse
 from tillhouse.sources.workspace import cached, output_folder
 from tillhouse.streaming.runner import run_stream
 
+_STREAMED = "streamed-"
+
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
@@ -30,19 +36,34 @@ def stream_file_ingest(
     return store.read(STAGING, STAGED_SCHEMA)
 
 
+def compact_warehouse(store: TableStore, prefix: str) -> None:
+    """Pack the small parts that the loads named `prefix`... have added, each table in the order that loads give it."""
+    layout = published_warehouse(store).layout
+    schemas = {table.name: table.schema for table in layout.tables()} | {REJECTS: REJECTS_SCHEMA, MARKS: MARKS_SCHEMA}
+
+    def by_id(rows: DataFrame) -> DataFrame:
+        return sort_into_slices(rows, rows.columns[:1])
+
+    with side_by_side(store.spark) as start:
+        for name, schema in schemas.items():
+            start(store.compact, name, schema, prefix, in_fact_order if name == layout.by_role["sales"].name else by_id)
+
+
 def stream_warehouse_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Keep all dimensions and the fact up to date from `feed_batches`; return the fact by natural keys.
 
     The warehouse itself is the record of which rows were loaded, so the stream holds no state, and a row is
-    loaded once however late or often it comes.
+    loaded once however late or often it comes. Small parts are packed as they pile up. With `strict`, an invalid value
+    stops the stream before its micro-batch writes anything; a lenient run goes on from there.
     """
     store = TableStore(spark, output_folder(spark, out_dir, "warehouse"))
 
     def load(rows: DataFrame, _: int) -> None:
         with cached(rows):
-            WarehouseLoad(store, rows, redelivered=True).run()
+            WarehouseLoad(store, rows, redelivered=True, prefix=_STREAMED).run(strict)
+        compact_warehouse(store, _STREAMED)
 
     run_stream(stream_input(spark, data_dir, "feed_batches").drop("batch_id", "staged_at"), store, load, every)
     return sales_with_natural_keys(published_warehouse(store)).drop("sales_fact_id")

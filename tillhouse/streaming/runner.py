@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.first_row import first_row_per_key
 from tillhouse.sources.store import TableStore
 
+_SNAPSHOT = "-snapshot"
+
 
 def run_stream(
     rows: DataFrame, store: TableStore, write: Callable[[DataFrame, int], None], every: str | None = None
@@ -40,25 +42,41 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table of records that change. Each micro-batch appends the ones it changed; the latest one counts."""
+    """A table of records that change. Each micro-batch appends the ones it changed; the latest one counts.
+
+    With `snapshot_every`, one version in so many holds all records, and nothing older is read any more.
+    """
 
-    def __init__(self, store: TableStore, name: str, schema: str, key: Sequence[str]):
+    def __init__(self, store: TableStore, name: str, schema: str, key: Sequence[str], snapshot_every: int = 0):
         self.store = store
         self.name = name
         self.schema = schema
         self.key = key
+        self.snapshot_every = snapshot_every
 
     def write(self, changed: DataFrame, version: int) -> None:
-        load = f"{self.name}-{version:010d}"
+        is_snapshot = bool(self.snapshot_every) and version % self.snapshot_every == 0
+        load = self._load(version) + _SNAPSHOT * is_snapshot
         if self.store.is_committed(load, self.name):
             # A replayed micro-batch saves its state only if all of its rows are computed again.
             changed.write.format("noop").mode("append").save()
-        self.store.append(load, self.name, changed.withColumn("version", F.lit(version).cast("bigint")))
+        rows = changed.withColumn("version", F.lit(version).cast("bigint"))
+        if is_snapshot:
+            rows = self._latest(rows.unionByName(self._versions(before=version)))
+        self.store.append(load, self.name, rows)
 
     def current(self, before: int | None = None) -> DataFrame:
         """The latest version of each record; with `before`, the latest that is older than that."""
-        versions = self.store.read(self.name, f"{self.schema}, version bigint")
-        if before is not None:
-            versions = versions.where(F.col("version") < before)
-        latest_first = versions.withColumn("version", -F.col("version"))
-        return first_row_per_key(latest_first, self.key, ["version"]).drop("version")
+        return self._latest(self._versions(before)).drop("version")
+
+    def _load(self, version: int) -> str:
+        return f"{self.name}-{version:010d}"
+
+    def _versions(self, before: int | None) -> DataFrame:
+        loads = [load for load in self.store.loads_of(self.name) if before is None or load < self._load(before)]
+        first = max((load for load in loads if load.endswith(_SNAPSHOT)), default="")
+        recent = [load for load in loads if load >= first]
+        return self.store.read_loads(self.name, f"{self.schema}, version bigint", recent)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_row_per_key(versions.withColumn("age", -F.col("version")), self.key, ["age"]).drop("age")
