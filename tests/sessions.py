@@ -22,6 +22,7 @@ def local_session(shared: Path) -> SparkSession:
         # Small inputs are done before the optimizing compiler could help them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(shared),
+        "spark.sql.warehouse.dir": str(shared / "catalog"),
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -8,16 +8,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, duck, rows_of
 from tests.failures import data_files, stopped_before
-from tests.tables import add_file, delivered, frame, write_tables
+from tests.tables import SCHEMAS, add_file, delivered, frame, write_tables
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.quality.constraints import check_warehouse
 from tillhouse.quality.verdict import CheckFailedError
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import open_warehouse
 from tillhouse.streaming.figures import stream_daily_revenue, stream_first_seen_customers, stream_reject_monitor
-from tillhouse.streaming.loads import stream_file_ingest, stream_warehouse_load
+from tillhouse.streaming.loads import stream_file_ingest, stream_strict_merge, stream_warehouse_load
 from tillhouse.streaming.runner import VersionedTable
 
 
@@ -75,6 +75,24 @@ def test_each_sale_is_loaded_once_and_ids_stay(spark, awkward, tmp_path):
     assert data_files(out_dir) == written
 
 
+def test_each_sound_file_is_merged_once_and_the_others_are_named(spark, small, tmp_path, caplog):
+    files, out_dir = rows_in(small, "feed_files"), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path, **{name: rows_in(small, name) for name in SCHEMAS if name.startswith("wh_")})
+    for half, step in ((files[1::2], "/wh_stores"), (files[::2], "delivered_files/load=")):
+        add_file(tmp_path, "feed_files", half)
+        with stopped_before(step):
+            stream_strict_merge(spark, data_dir, out_dir)
+        sales = stream_strict_merge(spark, data_dir, out_dir)
+    without_row_ids = f"SELECT * EXCLUDE (source_row_id) FROM ({equivalent_sql('stream_strict_merge')})"
+    assert_matches_sql(sales.drop("source_row_id"), without_row_ids, small)
+    assert sales.select("source_row_id").distinct().count() == sales.count() > 0
+
+    with pytest.raises(CheckFailedError):
+        stream_strict_merge(spark, data_dir, out_dir, enforce=True)
+    failed = duck(small).sql(f"SELECT file_name FROM ({equivalent_sql('strict_csv_load')}) WHERE status != 'loaded'")
+    assert all(f"refused {name}" in caplog.text for (name,) in failed.fetchall())
+
+
 def test_a_versioned_table_reads_few_files_however_many_batches_came(spark, store):
     table, expected = VersionedTable(store, "totals", "key int, total int", ["key"], snapshot_every=4), {}
     for version in range(32):

@@ -7,38 +7,32 @@ A `strict` load also refuses each file that holds an invalid value. It loads the
 those that it was given stands refused.
 """
 
-import logging
 import math
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.model import match_columns
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.operators.id_sets import describe_ids
+from tillhouse.plans.extract import natural_key
 from tillhouse.plans.load import WarehouseLoad
-from tillhouse.plans.staging import file_verdict, stage_contents, stage_paths
+from tillhouse.plans.staging import STAGED_SCHEMA, report_refusals, stage_contents, stage_paths
+from tillhouse.quality.files import BAD_VALUE, REFUSALS
 from tillhouse.quality.validation import REJECTS, open_rejects
 from tillhouse.sources.inputs import STAGING, STAGING_SCHEMA, read_input
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse, published_warehouse
 from tillhouse.sources.workspace import output_folder
 
-log = logging.getLogger(__name__)
-
 # The load of a delivery's rows is named after the load that staged them.
-_ROWS_OF = "rows-of-"
+DELIVERY_LOADS = "rows-of-"
 
 
 def load_csv_files(store: TableStore, paths: Sequence[str], strict: bool = False) -> Warehouse:
     """Stage the files at `paths` that are new, and add their rows to the warehouse. Each refused file is logged."""
-    verdict = file_verdict(stage_and_load(store, lambda: stage_paths(store, paths, strict)))
-    for file in () if verdict.passed else verdict.findings.toLocalIterator():
-        place = f" in {file.bad_column} of record {file.bad_record}" if file.bad_column else ""
-        log.warning("refused %s: %s%s", unquote(file.file_name), file.status, place)
-    if strict:
-        verdict.require()
+    report_refusals(stage_and_load(store, lambda: stage_paths(store, paths, strict)), enforce=strict)
     return published_warehouse(store)
 
 
@@ -52,10 +46,37 @@ def csv_to_warehouse_load(
     store = TableStore(spark, output_folder(spark, out_dir, "warehouse"))
     ledger = stage_and_load(store, lambda: stage_contents(store, read_input(spark, data_dir, "feed_files"), strict))
     if strict:
-        file_verdict(ledger).require()
+        report_refusals(ledger, enforce=True)
     return table_sizes(store)
 
 
+def strict_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, enforce: bool = False) -> DataFrame:
+    """Load `feed_files` strictly, and tell from the written tables what each file added or why it failed.
+
+    A file is `loaded`, a `bad_file`, or holds a `bad_value`, first in `bad_column` of `bad_record`. A member is new in
+    the first file that names it. With `enforce`, any failed file raises, after the others are loaded.
+    """
+    store = TableStore(spark, output_folder(spark, out_dir, "warehouse"))
+    ledger = stage_and_load(store, lambda: stage_contents(store, read_input(spark, data_dir, "feed_files"), True))
+    report_refusals(ledger, enforce)
+
+    warehouse, staged = published_warehouse(store), store.read(STAGING, STAGED_SCHEMA)
+    sold = staged.join(warehouse["sales"], F.expr("row_id = source_row_id"), "left")
+    added = sold.selectExpr("file_id", "1 AS staged_rows", "int(source_row_id IS NOT NULL) AS fact_rows", "total_price")
+    for role in ("customers", "products", "stores"):
+        (key,) = match_columns(role)
+        first_files = staged.groupBy(natural_key(role).alias(key)).agg(F.min("file_id").alias("file_id"))
+        new = first_files.join(warehouse[role], key, "left_semi").selectExpr("file_id", f"1 AS new_{role}")
+        added = added.unionByName(new, allowMissingColumns=True)
+    figures = added.columns[1:]
+    by_file = added.groupBy("file_id").agg(*(F.sum(figure).alias(figure) for figure in figures))
+
+    refusal = F.when(F.col("status") == BAD_VALUE, BAD_VALUE).otherwise("bad_file")
+    status = F.when(F.col("status").isin(*REFUSALS), refusal).otherwise("loaded").alias("status")
+    files = ledger.select("file_id", "file_name", status, "bad_record", "bad_column")
+    return files.join(by_file, "file_id", "left").fillna(0, figures)
+
+
 def table_sizes(store: TableStore) -> DataFrame:
     """The number of rows in staging, the open rejects and each table of the model; for the fact also its revenue."""
     names = [STAGING, REJECTS, *(table.name for table in published_warehouse(store).layout.tables())]
@@ -70,7 +91,7 @@ def table_sizes(store: TableStore) -> DataFrame:
 
 def stage_and_load(store: TableStore, stage: Callable[[], DataFrame]) -> DataFrame:
     """Load what `stage` adds to staging, after any load that stopped, and return its entries of the ledger."""
-    if any(load.startswith(_ROWS_OF) for load in store.unfinished_loads()):
+    if any(load.startswith(DELIVERY_LOADS) for load in store.unfinished_loads()):
         _load_waiting_deliveries(store)
     ledger = stage()
     _load_waiting_deliveries(store)
@@ -80,9 +101,9 @@ def stage_and_load(store: TableStore, stage: Callable[[], DataFrame]) -> DataFra
 def _load_waiting_deliveries(store: TableStore) -> None:
     """Load the staged deliveries that aren't in the warehouse yet, in the order of their row ids."""
     waiting = {
-        _ROWS_OF + delivery: store.read_part(delivery, STAGING, STAGING_SCHEMA)
+        DELIVERY_LOADS + delivery: store.read_part(delivery, STAGING, STAGING_SCHEMA)
         for delivery in store.loads_of(STAGING)
-        if not store.is_finished(_ROWS_OF + delivery)
+        if not store.is_finished(DELIVERY_LOADS + delivery)
     }
     names = list(waiting)
     if len(names) > 1:

@@ -74,15 +74,18 @@ def dates(staged: DataFrame) -> DataFrame:
     """A calendar row for each readable sale date. The id is the date itself, as yyyymmdd."""
     spellings = _first_offered(staged.select("sale_date", _batch(staged)), "sale_date")
     days = select_once(spellings, [BATCH], {"full_date": typed("sale_date")}).where("full_date IS NOT NULL")
-    return _first_offered(days, "full_date").withColumns(
-        {
-            "date_id": date_key("full_date"),
-            "year": F.year("full_date"),
-            "quarter": F.quarter("full_date"),
-            "month": F.month("full_date"),
-            "day_of_month": F.dayofmonth("full_date"),
-        }
-    )
+    return _first_offered(days, "full_date").withColumns({"date_id": date_key("full_date")} | calendar_parts())
+
+
+def calendar_parts() -> dict[str, Column]:
+    """The columns of the calendar that follow from `full_date`."""
+    parts = {"year": F.year, "quarter": F.quarter, "month": F.month, "day_of_month": F.dayofmonth}
+    return {name: part("full_date") for name, part in parts.items()}
+
+
+def natural_key(role: str) -> Column:
+    """The business id or hash by which a staged row names its member of `role`; null if that is unreadable."""
+    return _HASHED[role][1]() if role in _HASHED else typed(TABLES[role].attributes[1].field)
 
 
 def entities(staged: DataFrame, role: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -107,7 +110,7 @@ def entities(staged: DataFrame, role: str, columns: Sequence[str] | None = None)
         descriptions = described.groupBy(*order[:-1], *hashed_fields).agg(F.expr("min(row_id) AS row_id"))
         keyed = descriptions.withColumns({key: hashed_key(), BATCH: _batch(staged)})
     else:
-        ids = {key: typed(table.attributes[1].field), BATCH: _batch(staged)}
+        ids = {key: natural_key(role), BATCH: _batch(staged)}
         keyed = select_once(staged, ["row_id", *fields], ids).where(f"{key} IS NOT NULL")
     return first_row_per_key(keyed, [key], order).select(key, *values, BATCH)
 

@@ -34,7 +34,7 @@ def ids_in_use(warehouse: Warehouse, tables: Sequence[Table], also_in: Sequence[
         if any(holders.values()):
             columns = [f"array_max(array({', '.join(['0L', *held])})) AS {name}" for name, held in holders.items()]
             highest_in_row.append(warehouse.read(table).selectExpr(*columns))
-    highest = union_all(highest_in_row).selectExpr(*(f"max({table.name}) AS {table.name}" for table in tables))
+    highest = union_all(highest_in_row).selectExpr(*(f"nvl(max({table.name}), 0) AS {table.name}" for table in tables))
     return highest.unpivot([], None, "table_name", "highest_id")
 
 

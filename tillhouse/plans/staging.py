@@ -4,7 +4,9 @@ A malformed file is refused. Staging that is `strict` also refuses a file for an
 file leaves no rows and holds up no other file.
 """
 
+import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from tillhouse.sources.inputs import STAGING, read_input
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.workspace import checkpoint, output_folder, scratch_table
 
+log = logging.getLogger(__name__)
+
 STAGED_SCHEMA = f"file_id bigint, record_no bigint, row_id bigint, {TEXT_SCHEMA}"
 
 # Every file that was looked at. The records of an accepted one have the row ids after `rows_before`.
@@ -85,10 +89,16 @@ def current_ledger(store: TableStore, key: str = "file_id") -> DataFrame:
     return first_row_per_key(_ledger(store).withColumns(order), [key], list(order)).drop(*order)
 
 
-def file_verdict(ledger: DataFrame) -> Verdict:
-    """A fail on every refused file among the entries of `ledger`."""
+def report_refusals(ledger: DataFrame, enforce: bool) -> Verdict:
+    """Log every refused file among the entries of `ledger`. Any is a fail, which raises if it is to be enforced."""
     refused = ledger.where(F.col("status").isin(*REFUSALS))
-    return Verdict.on("delivered files", refused.select("file_id", "file_name", "status", "bad_record", "bad_column"))
+    verdict = Verdict.on("CSV files", refused.select("file_id", "file_name", "status", "bad_record", "bad_column"))
+    for file in () if verdict.passed else verdict.findings.toLocalIterator():
+        place = f" in {file.bad_column} of record {file.bad_record}" if file.bad_column else ""
+        log.warning("refused %s: %s%s", unquote(file.file_name), file.status, place)
+    if enforce:
+        verdict.require()
+    return verdict
 
 
 def _ledger(store: TableStore) -> DataFrame:

@@ -5,12 +5,16 @@ micro-batch that is replayed after a stop therefore finishes its load, or finds
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import date_of_key
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.numbering import sort_into_slices
+from tillhouse.plans.csv_load import DELIVERY_LOADS, stage_and_load
 from tillhouse.plans.ids import MARKS, MARKS_SCHEMA
 from tillhouse.plans.load import WarehouseLoad, in_fact_order
-from tillhouse.plans.staging import STAGED_SCHEMA, stage_contents
+from tillhouse.plans.merge import adopt, stored_ids
+from tillhouse.plans.staging import STAGED_SCHEMA, current_ledger, report_refusals, stage_contents
 from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA
 from tillhouse.reports.wide import sales_with_natural_keys
 from tillhouse.sources.inputs import STAGING, stream_input
@@ -36,6 +40,35 @@ def stream_file_ingest(
     return store.read(STAGING, STAGED_SCHEMA)
 
 
+def stream_strict_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None, enforce: bool = False
+) -> DataFrame:
+    """Merge the files of `feed_files` into a copy of the stored warehouse as they arrive, and return their sales.
+
+    A file enters whole and once, or if it is malformed or holds an invalid value, is set aside and leaves no trace.
+    With `enforce`, any such file raises when the stream ends. The `stored_` ids are null for members that are new.
+    """
+    store = TableStore(spark, output_folder(spark, out_dir, "warehouse"))
+    adoption = adopt(store, data_dir)
+    fact = published_warehouse(store).layout.by_role["sales"]
+    (last_row_id,) = store.read_part(adoption, fact.name, fact.schema).selectExpr("nvl(max(source_row_id), 0)").first()
+
+    def merge(files: DataFrame, _: int) -> None:
+        with cached(files):
+            stage_and_load(store, lambda: stage_contents(store, files, strict=True, above=last_row_id))
+        compact_warehouse(store, DELIVERY_LOADS)
+
+    run_stream(stream_input(spark, data_dir, "feed_files"), store, merge, every)
+    report_refusals(current_ledger(store), enforce)
+
+    warehouse, marks = published_warehouse(store), store.read_part(adoption, MARKS, MARKS_SCHEMA)
+    known = stored_ids(warehouse.layout, dict(marks.groupBy("table_name").max("highest_id").collect()))
+    sales = sales_with_natural_keys(warehouse, *known).withColumn("date_id", date_of_key("date_id"))
+    records = store.read(STAGING, STAGED_SCHEMA).select("file_id", "record_no", "row_id")
+    appended = records.join(sales, F.expr("row_id = source_row_id")).drop("row_id", "sales_fact_id")
+    return appended.withColumnRenamed("date_id", "sale_date")
+
+
 def compact_warehouse(store: TableStore, prefix: str) -> None:
     """Pack the small parts that the loads named `prefix`... have added, each table in the order that loads give it."""
     layout = published_warehouse(store).layout
