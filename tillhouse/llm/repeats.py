@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -139,9 +140,12 @@ def _uncrowded(fragments: DataFrame, window: int, anchor_bytes: int, limit: int,
 
 def _single_windows(shard: pa.Table, window: int) -> pa.Table:
     """The runs of windows that occur only once among the fragments of a shard."""
+    # A fragment with copies matters only as a rival of one without.
+    uncopied = shard.filter(pc.equal(shard["copies"], 1))
+    shard = shard.filter(pc.is_in(shard["anchor"], uncopied["anchor"]))
     fragments = shard["bytes"].to_pylist()
     text = np.frombuffer(b"".join(fragments), np.uint8)
-    sizes = np.array([len(fragment) for fragment in fragments])
+    sizes = np.array([len(fragment) for fragment in fragments], int)
     ends = sizes.cumsum()
     is_window = np.arange(len(text)) <= (ends - window).repeat(sizes)
     copies = np.minimum(shard["copies"].to_numpy(), 2).astype(np.int8).repeat(sizes) * is_window
