@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import Carried, with_batched, with_computed
 from tillhouse.llm.gru import Network, probabilities, to_windows, train
+from tillhouse.sources.workspace import scratch_table
 
 UNDETERMINED = "und"
 
@@ -67,7 +68,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `labelled`. Rows without a language or without a letter teach nothing.
 
-    The sample holds one excerpt each of at most `rows_per_language` documents of a language and `max_rows` in all,
+    The sample holds one excerpt each of at most `rows_per_language` distinct texts of a language and `max_rows` in all,
     so rare languages are heard too. It depends on the texts and the seed alone, never on partitions or row order.
     Many languages need more `units` and `updates`.
     """
@@ -76,7 +77,10 @@ def fit_language_model(
     excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         "lang", draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")
     )
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    # Each language is thinned out to about twice its share first, so that a common one doesn't fill a task.
+    sizes = scratch_table(excerpts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    drawn = excerpts.join(sizes, "lang").where(F.pmod("draw", "texts") < 2 * rows_per_language).distinct()
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     examples: dict[str, list[bytes]] = {}
     for row in ranked.where(F.col("rank") <= rows_per_language).orderBy("rank", "lang").take(max_rows):
         examples.setdefault(row["lang"], []).append(row["excerpt"].encode())
