@@ -1,5 +1,6 @@
 """Committing and publishing the parts of tables."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tests.compare import rows_of
 from tests.failures import data_files, stopped_before
 from tillhouse.sources.store import PARTS_PER_TIER, UnfinishedLoadError
-from tillhouse.sources.workspace import Scratch, output_folder, shared_folder, write_table
+from tillhouse.sources.workspace import Scratch, output_folder, settings, shared_folder, write_table
 
 SCHEMA = "id bigint"
 
@@ -79,6 +80,15 @@ def test_scratch_tables_go_when_their_block_ends(spark):
     assert not data_files(path)
 
 
+def test_settings_come_back_when_the_last_of_two_overlapping_blocks_ends(spark):
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(settings(spark, {"tillhouse.example": "on"}))
+    for block, expected in ((first, "on"), (second, None)):
+        block.close()
+        assert spark.conf.get("tillhouse.example", None) == expected
+
+
 def test_a_load_name_cannot_lead_out_of_the_folder(store):
     with pytest.raises(ValueError, match="name"):
         store.begin("../elsewhere")

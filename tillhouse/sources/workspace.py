@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.files import Files
 
 _SETUP = threading.Lock()
+# By session and setting, the values to go back to.
+_REPLACED: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,18 +47,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Give the session other settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
+    """Give the session other settings for the length of a block; if blocks overlap, until the last of them ends."""
+    with _SETUP:
         for key, value in values.items():
+            _REPLACED.setdefault((spark, key), []).append(spark.conf.get(key, None))
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _SETUP:
+            for key in values:
+                if (before := _REPLACED[spark, key].pop()) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
+                if not _REPLACED[spark, key]:
+                    del _REPLACED[spark, key]
 
 
 class Scratch:
