@@ -1,7 +1,12 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and read back, so a
-failure costs no more than one stage.
+lost executor costs only part of the stage that is running.
+
+All stages but the last return the columns that they were given, whatever extra ones those are. Texts that are null or
+have no letter go in the first stage, and all but one of a repeated row in the second. Nulls in other columns are
+carried along: a null id is never preferred to another, and the null source is mixed like any other. Ties go to the
+smaller id, texts of any length are taken whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
