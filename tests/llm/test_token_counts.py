@@ -15,7 +15,7 @@ from tillhouse.llm.identifiers import find_identifiers, placeholders
 from tillhouse.llm.queries import masked_token_counts
 from tillhouse.llm.token_counts import EDITS, TokenCounter, _edited, apply_edits, count_tokens
 
-PARTS = [" ", "  ", "\n", "\xa0", "\x1c", "'", "s", "ll", "word", "7", "🙂", "x" * 130, " many short words" * 9]
+PARTS = [*" \n\xa0\x1c's7½.。🙂", "  ", "ll", "word", "x" * 130, " many short words" * 9, "日本語、" * 40]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=25).map("".join)
 
 
@@ -52,8 +52,9 @@ def test_the_trees_stay_right_through_edit_after_edit(counter, count_whole, text
         assert all(tokens[node] == sum(tokens[2 * node : 2 * node + 2]) for node in range(1, len(tokens) // 2))
 
 
-def test_an_edit_in_a_stored_long_text_encodes_only_its_surroundings(spark, counter, count_whole, tmp_path):
-    text = prose(random.Random(1), 50_000)
+@pytest.mark.parametrize("separator", [" ", "。"])
+def test_an_edit_in_a_stored_long_text_encodes_only_its_surroundings(spark, counter, count_whole, tmp_path, separator):
+    text = prose(random.Random(1), 50_000).replace(" ", separator)
     count_tokens(documents(spark, [(1, text)]), counter).write.parquet(str(tmp_path / "counted"))
     edits = F.expr(f"CAST(array((100000, 100003, ' a change ')) AS {EDITS})")
     (row,) = apply_edits(spark.read.parquet(str(tmp_path / "counted")).withColumn("edits", edits), counter).collect()

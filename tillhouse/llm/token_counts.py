@@ -21,8 +21,9 @@ from tillhouse.llm.columns import with_computed
 
 # How byte-level BPE vocabularies of the GPT-2 family cut a text into pre-tokens.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A leaf ends where a blank follows something else. A pre-token always ends there, whatever stands on either side.
-_LEAF = re.compile(r"(?s).{1,256}+.*?(?:(?<=\S)(?=[ \t\r\n])|\Z)")
+# A leaf ends where a blank follows something else, or punctuation follows a letter or digit. A pre-token always ends
+# there, whatever else stands on either side.
+_LEAF = re.compile(r"(?s).{1,256}+.*?(?:(?<=\S)(?=[ \t\r\n])|(?<=[^\W_])(?=[,.;:!?/、。，；：！？])|\Z)")
 # tiktoken's own splitting runs out of stack on a million blanks in a row.
 _LONGEST_SPLIT = 100_000
 
