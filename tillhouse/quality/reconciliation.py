@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import typed
+from tillhouse.operators.frames import empty_frame
 from tillhouse.plans.build import build_warehouse
-from tillhouse.quality.validation import RESOLVED, RESOLVED_SCHEMA, open_rejects
+from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA, RESOLVED, RESOLVED_SCHEMA
 from tillhouse.sources.inputs import read_staging
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.warehouse import open_warehouse, published_warehouse
+from tillhouse.sources.warehouse import Warehouse, open_warehouse
 from tillhouse.sources.workspace import output_folder
 
 
-def reconcile(staged: DataFrame, store: TableStore) -> DataFrame:
+def reconcile(
+    staged: DataFrame, warehouse: Warehouse, rejects: DataFrame, resolved: DataFrame | None = None
+) -> DataFrame:
     """Rows, units and money by month of sale, as staged and as loaded.
 
     Each side is counted from its own table, so a lost or doubled row shows as `staged_rows` differing from
-    `fact_rows` plus `rejected_rows`. Rows without a readable date form a null month, unless a correction has made
-    them a sale; then they count in its month.
+    `fact_rows` plus `rejected_rows`. Rows without a readable date form a null month. A reject whose `row_id` is
+    among the `resolved` has become a sale since, and counts as such in the sale's month.
     """
-    warehouse = published_warehouse(store)
+    resolved = empty_frame(staged.sparkSession, RESOLVED_SCHEMA) if resolved is None else resolved
     sales = warehouse.follow(warehouse["sales"], ["dates"])
-    corrected = store.read(RESOLVED, RESOLVED_SCHEMA).selectExpr("row_id AS source_row_id")
-    corrected = sales.join(corrected, "source_row_id", "left_semi").selectExpr("source_row_id AS row_id", "full_date")
+    corrected = sales.selectExpr("source_row_id AS row_id", "full_date").join(resolved, "row_id", "left_semi")
     staged_month = F.trunc(typed("sale_date"), "month").alias("sale_month")
     as_staged = staged.join(corrected, "row_id", "left").select(
         F.coalesce(F.trunc("full_date", "month"), staged_month).alias("sale_month"),
@@ -36,7 +38,7 @@ def reconcile(staged: DataFrame, store: TableStore) -> DataFrame:
         "quantity AS fact_quantity",
         "total_price AS fact_total",
     )
-    as_rejected = open_rejects(store).select(staged_month, F.lit(1).alias("rejected_rows"))
+    as_rejected = rejects.join(resolved, "row_id", "left_anti").select(staged_month, F.lit(1).alias("rejected_rows"))
     figures = [
         "staged_rows", "fact_rows", "rejected_rows",
         "staged_quantity", "fact_quantity", "staged_total", "fact_total",
@@ -52,8 +54,9 @@ def reconcile(staged: DataFrame, store: TableStore) -> DataFrame:
 def reconcile_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the staged rows, unless `out_dir` holds that load already, and reconcile the fact with them."""
     folder = output_folder(spark, out_dir, "warehouse")
-    build_warehouse(spark, data_dir, folder)
-    return reconcile(read_staging(spark, data_dir), TableStore(spark, folder))
+    warehouse, store = build_warehouse(spark, data_dir, folder), TableStore(spark, folder)
+    rejects, resolved = store.read(REJECTS, REJECTS_SCHEMA), store.read(RESOLVED, RESOLVED_SCHEMA)
+    return reconcile(read_staging(spark, data_dir), warehouse, rejects, resolved)
 
 
 def price_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
