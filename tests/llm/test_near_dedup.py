@@ -96,6 +96,25 @@ def test_texts_that_only_share_boilerplate_never_meet_block_by_block(spark):
         assert_like_brute_force(spark, texts, 5, "0.8", block_shingles=2000)
 
 
+def test_envoys_spare_a_group_most_meetings_if_its_leaders_are_unlike_it(spark, monkeypatch):
+    chance, seats, meet = random.Random(5), [], near_dedup._Search._meetings
+    original = prose(chance, 100)
+    docs = documents(spark, enumerate(f"{original} {prose(chance, extra)}" for extra in [2] * 400 + [30] * 4000))
+
+    def counting(search, cells):
+        meetings = meet(search, cells)
+        seats[-1] = meetings.count()
+        return meetings
+
+    monkeypatch.setattr(near_dedup._Search, "_meetings", counting)
+    for few in (near_dedup._FEW_COMPONENTS, 10**9):
+        monkeypatch.setattr(near_dedup, "_FEW_COMPONENTS", few)
+        seats.append(0)
+        marked = mark_near_duplicates(docs, block_shingles=8000)
+        assert rows_of(marked, "doc_id", "component_id") == [(at, at * (at >= 400)) for at in range(4400)]
+    assert seats[0] < seats[1] / 2
+
+
 def test_null_and_repeated_ids_and_other_columns(spark):
     rows = [(None, "a b"), (5, "A  b"), (5, "A  b"), (5, "other"), (None, "alone"), (6, "a b"), (None, None)]
     docs = documents(spark, rows)

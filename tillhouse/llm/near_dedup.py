@@ -2,17 +2,20 @@
 
 A *node* is a distinct text, so copies cost nothing. Nodes that share a band's *bucket* are candidates, but their
 pairs are never listed. Instead nodes travel to *tiles* of bounded size, which compare the candidates that aren't
-connected yet and report one link per node. There are two sweeps:
+connected yet and report one link per node. A bucket is *open* while it reaches over several components and tiles.
 
 1. Each node goes to one tile of its *leader*, the lowest node in any of its buckets. A leader with a large following
    has many tiles and joins them all. That connects a group of near copies of any size in linear time.
-2. A bucket is still *open* if it reaches over several components and tiles. Nodes that share too few shingles with
-   other components to link to one leave it, which disposes of texts that merely have boilerplate in common. The rest
-   meet block by block. So no candidate link is lost.
+2. A leader that is unlike its following leaves a component in each tile. Those send an *envoy* each to further tiles,
+   for as long as that halves their number.
+3. Nodes that share too few shingles with other components to link to one leave the open buckets, which disposes of
+   texts that merely have boilerplate in common. The rest meet block by block, so no candidate link is lost.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from tillhouse.sources.workspace import Scratch, scratch_table
 _NODE_OVERHEAD = 100
 # A component with so many nodes in open buckets gets blocks of its own, which needn't meet each other.
 _LARGE_COMPONENT = 32
+# So many components of a bucket can meet block by block without sending envoys first.
+_FEW_COMPONENTS = 8
 
 
 def _links_in_tile(tile: pa.Table, shingle_words: int, similarity: Fraction) -> pa.Table:
@@ -60,6 +65,15 @@ def _links_in_tile(tile: pa.Table, shingle_words: int, similarity: Fraction) ->
     return pa.table({"node": given[given != labels], "other": labels[given != labels]})
 
 
+def _envoys(cells: DataFrame, seed: int) -> DataFrame:
+    """Where many components have several nodes each in a bucket, one of those from each, with the bucket as `home`."""
+    envoy = F.min_by(F.struct("node", "size"), F.xxhash64(F.lit(seed), "bucket", "node")).alias("envoy")
+    groups = cells.groupBy(F.col("bucket").alias("home"), "component").agg(envoy, F.count("*").alias("nodes"))
+    groups = groups.where("nodes > 1").select("home", "component", "envoy.*")
+    splintered = groups.groupBy("home").count().where(F.col("count") > _FEW_COMPONENTS)
+    return join_summary(groups, splintered, ["home"], "left_semi")
+
+
 class _Search:
     def __init__(self, shingle_words: int, similarity: float, block_shingles: int, scratch: Scratch):
         self._shingle_words = shingle_words
@@ -75,14 +89,23 @@ class _Search:
         led = cells.groupBy("node").agg(F.min("lowest").alias("leader")).join(nodes, "node")
         led = self._table(self._in_blocks(led.withColumn("home", F.col("leader"))))
         texts = join_summary(texts, led, ["digest", "id"], nulls_match=True).select("node", "buckets", "text")
-        texts = self._table(texts.dropDuplicates(["node"]))
+        # Near copies compress so well that the size of their files would invite a broadcast.
+        texts = self._table(texts.dropDuplicates(["node"])).hint("merge")
 
         placed = led.select("node", "size", "leader", "block", F.col("node").alias("component"))
         leaders = placed.select("block", F.col("leader").alias("node")).distinct()
         seats = placed.where("node != leader").select("block", "node").union(leaders)
         placed = self._swept(placed, seats.selectExpr("block AS tile", "node", "node AS component"), texts)
 
-        cells = self._open(cells.select("node", "bucket").join(placed, "node"))
+        fewest_envoys = math.inf
+        for seed in count():
+            cells = self._open(cells.select("node", "bucket").join(placed, "node"))
+            envoys = self._table(_envoys(cells, seed))
+            if not 0 < (sent := envoys.count()) <= fewest_envoys / 2:
+                break
+            seats = self._in_blocks(envoys).selectExpr("block AS tile", "node", "component")
+            placed, fewest_envoys = self._swept(placed, seats, texts), sent
+
         if not cells.isEmpty():
             cells = self._open(self._able_to_link(cells, texts))
         if not cells.isEmpty():
@@ -92,9 +115,9 @@ class _Search:
     def _in_blocks(self, nodes: DataFrame) -> DataFrame:
         """Deal the nodes of each `home` into as many of `block` as their sizes need."""
         nodes = self._table(nodes)
-        count = F.ceil(F.sum(F.col("size") + _NODE_OVERHEAD) / self._block_shingles).alias("blocks")
-        block = F.struct("home", F.pmod(F.xxhash64("node"), "blocks").alias("number"))
-        return join_summary(nodes, nodes.groupBy("home").agg(count), ["home"]).withColumn("block", block).drop("blocks")
+        blocks = F.ceil(F.sum(F.col("size") + _NODE_OVERHEAD) / self._block_shingles).alias("blocks")
+        block = F.struct("home", F.pmod(F.xxhash64("node"), "blocks").alias("number")).alias("block")
+        return join_summary(nodes, nodes.groupBy("home").agg(blocks), ["home"]).select(*nodes.columns, block)
 
     def _swept(self, placed: DataFrame, seats: DataFrame, texts: DataFrame) -> DataFrame:
         """`placed`, with the components merged that are linked in any `tile` of `seats`."""
