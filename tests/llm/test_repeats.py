@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, assert_scalable_plan, rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_carried, digest, documents, prose, sample_rows, with_clashing_columns
+from tillhouse.llm import repeats
 from tillhouse.llm.queries import repeated_passages
 from tillhouse.llm.repeats import remove_repeated_passages
 from tillhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -96,6 +97,16 @@ def test_a_line_that_all_documents_share_is_split_without_loss(cluster):
     assert_like_brute_force(cluster, list(enumerate(texts)), 200, shard_bytes=3000)
 
 
+def test_runs_of_every_length_never_crowd_a_shard(cluster, monkeypatch):
+    def bounded(text):
+        assert len(text) < 2**17
+        return suffix_array(text)
+
+    monkeypatch.setattr(repeats, "suffix_array", bounded)
+    rows = [(length, f"<{'-' * length}{length}>") for length in range(150, 1200)]
+    assert_like_brute_force(cluster, rows, 200, shard_bytes=2**14)
+
+
 def test_other_columns_are_carried_and_an_empty_table_gives_no_rows(spark):
     docs = with_clashing_columns(documents(spark, [(1, "z" * 300)]), "Removed")
     assert_carried(remove_repeated_passages(docs), ["removed", "kept_bytes"])

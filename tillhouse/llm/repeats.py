@@ -11,6 +11,7 @@ the shards. And what is reported back are the windows that occur once, so a comm
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from tillhouse.sources.workspace import Scratch, scratch_table
 _KEY = ["id_hash", "text_hash"]
 # Windows that start from `start` up to `end`. `bytes` are null if they needn't be compared.
 _FRAGMENTS = "id_hash bigint, text_hash bigint, start bigint, end bigint, anchor bigint, bytes binary, copies bigint"
-# A long text is hashed so many windows at a time, and no fragment has more.
+# A long text is hashed so many windows at a time.
 _STRIDE = 2**14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,6 +60,11 @@ def _fragments(data: bytes, window: int, anchor_bytes: int) -> np.ndarray:
         is_first[1:] = anchors[1:] != anchors[:-1]
         outlasts[1:] = anchors[1:] == hashes[: len(anchors) - 1]
         starts = np.flatnonzero(is_first)
+        # Only periodic text keeps one anchor for long. Cut into equal lengths, it has few distinct fragments.
+        for start, end in pairwise([*starts.tolist(), len(anchors)]):
+            if end - start > window:
+                is_first[start:end:window] = True
+        starts = np.flatnonzero(is_first)
         recurs = np.logical_or.reduceat(outlasts & ~is_first, starts)
         found.append([starts + offset, np.append(starts[1:], len(anchors)) + offset, anchors[starts], recurs])
     return np.concatenate(found, axis=1)
