@@ -43,8 +43,9 @@ def _normalised(text: Column) -> Column:
 
 
 def _locator(files: DataFrame) -> list[Column]:
+    """Where a row is stored. A file goes by the hash of its path, which keeps the state and the joins narrow."""
     metadata = files.metadataColumn("_metadata")
-    return [metadata["file_path"].alias("file"), metadata["row_index"].alias("row")]
+    return [F.xxhash64(metadata["file_path"]).alias("file"), metadata["row_index"].alias("row")]
 
 
 def _keeper() -> Column:
@@ -77,6 +78,7 @@ class DedupStream:
         self._entries = arrivals.select(
             digest(_normalised(F.col(text_column))).alias("digest"),
             F.col(id_column).alias("doc_id"),
+            arrivals.metadataColumn("_metadata")["file_path"].alias("path"),
             *_locator(arrivals),
         )
         self._ledger = f"{state_dir}/ledger"
@@ -84,13 +86,14 @@ class DedupStream:
     def update(self) -> DataFrame:
         """Take in the files that have arrived, and return a verdict on every row seen so far.
 
-        That is its `digest`, `doc_id`, `file` and `row`, the `keep_id` of the row that stays for its text, the
-        `group_size`, and whether it is `kept` itself.
+        That is its `digest`, `doc_id`, `path`, `file` and `row`, the `keep_id` of the row that stays for its text,
+        the `group_size`, and whether it is `kept` itself.
         """
         with settings(self._spark, _STATE_ON_DISK), Scratch(self._spark) as scratch:
             self._advance()
             ledger = self._spark.read.schema(self._entries.schema).parquet(self._ledger)
-            copies = scratch_table(self._verified(ledger.join(scratch.table(self._hits(ledger)), "digest"), scratch))
+            hits = ledger.drop("path").join(scratch.table(self._hits(ledger)), "digest")
+            copies = scratch_table(self._verified(hits, scratch))
         is_keeper = (F.col("keeper.file") == F.col("file")) & (F.col("keeper.row") == F.col("row"))
         return ledger.join(copies, _LOCATOR, "left").select(
             *ledger.columns,
@@ -126,7 +129,9 @@ class DedupStream:
 
         originals = fetched.where("keeper.file = file AND keeper.row = row").selectExpr("digest", "text AS original")
         variant = F.nullif("text", "original").alias("variant")
-        compared = scratch.table(fetched.join(originals, "digest").select("digest", "doc_id", *_LOCATOR, variant))
+        # Compressed texts look far smaller than they are, so they must not be broadcast by the size of their files.
+        compared = fetched.join(originals.hint("merge"), "digest").select("digest", "doc_id", *_LOCATOR, variant)
+        compared = scratch.table(compared)
         groups = compared.groupBy("digest", "variant").agg(_keeper(), F.count("*").alias("group_size"))
         grouped = join_summary(compared, groups, ["digest", "variant"], nulls_match=True)
         return grouped.select(*_LOCATOR, "keeper", "group_size")
