@@ -46,14 +46,15 @@ def test_pruning_spares_most_products_and_loses_none(monkeypatch, dimensions, sp
     assert sum(verified) < share * 30 * 5000
 
 
-def test_ties_zeros_and_a_hot_vector_over_many_tiles(cluster):
+def test_ties_zeros_and_a_hot_vector_over_many_tiles(cluster, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.search._QUERIES_AT_ONCE", 8)
     chance = random.Random(2)
     rows = [(at, [1, 2, 0] if at % 3 == 0 else chance.choices(range(-2, 3), k=3)) for at in range(-50, 400)]
     rows += [(400, [0, 0, 0]), (410, []), (420, [5]), (421, [2**31 + 1, 1, 1, 7]), (430, [2**31 - 1, 1]), rows[7]]
     queries = [row for row in rows if row[0] % 10 == 0]
     unusable = [(None, [9, 9, 9]), (500, None), (510, [9, None, 9])]
     tables = (cluster.createDataFrame(each + unusable, VECTORS) for each in (queries * 2, rows))
-    found = top_inner_products(*map(with_clashing_columns, tables), k=7, block_queries=20, shard_values=500)
+    found = top_inner_products(*map(with_clashing_columns, tables), k=7, tile_values=300)
     assert_same_rows(rows_of(found), by_brute_force(queries, rows, 7))
 
 

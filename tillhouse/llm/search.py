@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.norm_buckets import top_products, vectors_of
 
+# So many queries of a tile meet a bucket together, which bounds the matrix of their pairs.
+_QUERIES_AT_ONCE = 512
+
 
 def quantised(embedding: Column, scale: int) -> Column:
     """Each component times `scale`, rounded down. Null if any is null, not finite, or too large for 64 bits."""
@@ -25,15 +28,17 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     values = np.zeros((len(sizes), sizes.max()), np.int64)
     values[np.arange(sizes.max()) < sizes[:, None]] = pc.list_flatten(tile["vector"]).to_numpy()
     vectors, is_query = vectors_of(tile["id"].to_numpy(), values), tile["query"].is_valid().to_numpy()
-    queries = vectors.take(is_query)
-    asked, ids, scores = top_products(queries, vectors.take(~is_query), k)
+    queries, candidates = vectors.take(is_query), vectors.take(~is_query)
+    found = [np.empty((3, 0), np.int64)]
+    for start in range(0, len(queries.ids), _QUERIES_AT_ONCE):
+        found.append(top_products(queries.take(slice(start, start + _QUERIES_AT_ONCE)), candidates, k))
+        found[-1][0] += start
+    asked, ids, scores = np.hstack(found)
     keys = tile["query"].drop_null().take(asked)
     return pa.table({"query": keys, "query_id": queries.ids[asked], "vec_id": ids, "score": scores})
 
 
-def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, block_queries: int = 4096, shard_values: int = 2**21
-) -> DataFrame:
+def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, tile_values: int = 2**21) -> DataFrame:
     """The `k` candidates with the highest inner product for each query: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables have a `vec_id` and a `vector` of whole numbers; other columns are ignored. Equal scores go to the
@@ -41,13 +46,16 @@ def top_inner_products(
     shorter vector is filled up with zeros. A repeated candidate counts each time. A repeated query is asked once,
     but different vectors under one id each get their own ranks. Without queries or candidates there are no rows.
 
-    A tile holds about `block_queries` queries and `shard_values` components of candidates.
+    A tile holds up to about `tile_values` components of each table; such a square needs the fewest copies of both.
     """
 
     def usable(table: DataFrame) -> DataFrame:
         rows = table.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<bigint>) AS vector")
         return rows.where("id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)")
 
+    def parts_of(rows: DataFrame) -> int:
+        return (rows.agg(F.sum(F.size("vector") + k)).first()[0] or 0) // tile_values + 1
+
     def one_of(count: int) -> Column:
         return F.pmod(F.xxhash64("id", "vector"), F.lit(count)).cast("int")
 
@@ -55,8 +63,7 @@ def top_inner_products(
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     queries, candidates = usable(queries).distinct(), usable(candidates)
-    blocks = queries.count() // block_queries + 1
-    shards = (candidates.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // shard_values + 1
+    blocks, shards = parts_of(queries), parts_of(candidates)
     asking = queries.withColumns({"query": F.xxhash64("vector"), "block": one_of(blocks), "shard": each_of(shards)})
     offered = candidates.withColumns({"shard": one_of(shards), "block": each_of(blocks)})
     tiles = asking.unionByName(offered, allowMissingColumns=True).groupBy("block", "shard")
