@@ -126,7 +126,9 @@ def train(examples: Sequence[Sequence[bytes]], units: int, updates: int, seed: i
         labels = random.integers(len(examples), size=batch)
         texts = [examples[label][random.integers(len(examples[label]))] for label in labels]
         starts = random.integers([max(1, len(text) - WINDOW + 1) for text in texts])
-        symbols, _ = to_windows([text[start : start + WINDOW] for text, start in zip(texts, starts)])
+        # Most windows are cut short, so that the network also learns how sure it can be of a few words.
+        ends = starts + np.minimum(random.integers(8, WINDOW * 3 // 2, batch), WINDOW)
+        symbols, _ = to_windows([text[start:end] for text, start, end in zip(texts, starts, ends)])
 
         slopes = gradients(network, symbols, labels)
         clipping = 1 / max(1.0, np.sqrt(sum((slope**2).sum() for slope in slopes)))

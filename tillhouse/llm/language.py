@@ -63,7 +63,7 @@ def fit_language_model(
     rows_per_language: int = 1000,
     max_rows: int = 50_000,
     units: int = 16,
-    updates: int = 300,
+    updates: int = 400,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `labelled`. Rows without a language or without a letter teach nothing.
@@ -102,7 +102,7 @@ def label_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(docs, ["text"], spans, lambda text: (model.spans(text),))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.35) -> DataFrame:
     """The rows of `docs` that are in one of the model's languages with a probability of at least `min_score`.
 
     The default keeps a text that is half in one language and half in another.
