@@ -53,9 +53,9 @@ class CharacterMap:
 
     def apply(self, source: np.ndarray) -> Aligned:
         """From left to right, replace the longest prefix that has a rule, or else copy one character."""
-        starts = np.flatnonzero(source & 0xC0 != 0x80)
+        starts, size = np.flatnonzero(source & 0xC0 != 0x80).astype(np.int32), np.int32(len(source))
         lengths, targets = self._longest_prefixes(source, starts)
-        widths = np.diff(starts, append=len(source))
+        widths = np.diff(starts, append=size)
         if not lengths.any():
             return Aligned(source, starts.repeat(widths), (starts + widths).repeat(widths))
 
@@ -65,7 +65,7 @@ class CharacterMap:
             if is_reached[index]:
                 is_reached[index + 1 : starts.searchsorted(starts[index] + lengths[index])] = False
         starts, targets, is_replaced = starts[is_reached], targets[is_reached], lengths[is_reached] > 0
-        ends = np.append(starts[1:], len(source))
+        ends = np.append(starts[1:], size)
 
         terminators = self._terminators[self._terminators.searchsorted(targets)]
         sizes = np.where(is_replaced, terminators - targets, ends - starts)
@@ -110,7 +110,7 @@ class Normalizer:
             aligned = _without_extra_spaces(aligned)
         aligned = _with_marks_as_spaces(aligned)
         if self.adds_space and source:
-            first = aligned.starts[:1] if len(aligned.text) else [0]
+            first = aligned.starts[:1] if len(aligned.text) else np.zeros(1, np.int32)
             added = np.array([_SPACE], np.uint8), first, first
             aligned = Aligned(*map(np.concatenate, zip(added, aligned)))
         if self.removes_extra_spaces:

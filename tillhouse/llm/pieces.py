@@ -107,7 +107,7 @@ class PieceModel:
         ids = np.frombuffer(b"".join(map(known.get, words)), np.int32)
         sizes = self._sizes[ids]
         ends = sizes.cumsum()
-        return ids, aligned.starts[ends - sizes].astype(np.int32), aligned.ends[ends - 1].astype(np.int32)
+        return ids, aligned.starts[ends - sizes], aligned.ends[ends - 1]
 
     def decode(self, ids: Sequence[int] | None) -> str:
         return self._decoder.decode(ids) if ids else ""
