@@ -224,12 +224,13 @@ def test_a_new_member_does_not_inherit_the_sales_of_a_broken_reference(spark, tm
         ("upsert_stores", "stores cities lookups"),
         ("upsert_suppliers", "suppliers"),
         ("fact_append", "sales dates customers sellers products stores suppliers"),
+        ("default_member_usage", "sales products stores suppliers lookups"),
     ],
 )
-def test_a_merge_needs_only_its_own_tables(spark, tmp_path, job, stored):
+def test_a_job_needs_only_its_own_tables(spark, tmp_path, job, stored):
     add_file(tmp_path, "feed_batches", [delivered(1)])
     for name in stored.split():
-        add_file(tmp_path, f"wh_{name}", [])
+        add_file(tmp_path, f"wh_{name}", [(1,)] if name == "sales" else [])
     assert all_jobs()[job](spark, str(tmp_path)).count() > 0
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.model import TABLES, id_column
+from tillhouse.model import LOOKUPS, TABLES, id_column
 from tillhouse.operators.frames import union_all
 from tillhouse.quality.constraints import all_members, outgoing_references
 from tillhouse.sources.warehouse import open_warehouse
@@ -52,7 +52,7 @@ def default_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("sale_rows"), F.sum("total_price").alias("revenue"))
     )
     members = union_all(
-        warehouse.resolved(role).select(
+        warehouse.follow(warehouse[role], [name for name in values if name in LOOKUPS]).select(
             F.lit(role).alias("role"),
             F.col(id_column(role)).alias("member_id"),
             F.array(*(F.col(name) == default for name, default in values.items())).alias("is_default"),
