@@ -12,6 +12,7 @@ from tests.compare import assert_matches_sql, duck, rows_of
 from tests.failures import data_files, stopped_before
 from tests.tables import SCHEMAS, add_file, delivered, frame, write_tables
 from tillhouse.equivalent_sql import equivalent_sql
+from tillhouse.plans.staging import LEDGER
 from tillhouse.quality.constraints import check_warehouse
 from tillhouse.quality.verdict import CheckFailedError
 from tillhouse.sources.store import TableStore
@@ -46,7 +47,8 @@ def test_figures_do_not_depend_on_arrival_or_stops(spark, awkward, tmp_path, job
     assert_matches_sql(result, equivalent_sql(job.__name__), awkward)
 
 
-def test_each_file_is_staged_once(spark, awkward, tmp_path):
+def test_each_file_is_staged_once(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.store.PARTS_PER_TIER", 2)
     out_dir = str(tmp_path / "out")
     for data_dir, step in zip(arrive_in_halves(awkward, "feed_files", tmp_path / "in"), ["/staging", "_finished"]):
         with stopped_before(step):
@@ -56,6 +58,7 @@ def test_each_file_is_staged_once(spark, awkward, tmp_path):
     assert_matches_sql(staged.drop("row_id"), without_row_ids, awkward)
     assert rows_of(staged, "row_id") == [(row_id,) for row_id in range(1, staged.count() + 1)]
     assert staged.selectExpr("file_id", "row_id - record_no").distinct().count() == len({*rows_of(staged, "file_id")})
+    assert len(TableStore(spark, out_dir).loads_of(LEDGER)) == 1
 
 
 def test_each_sale_is_loaded_once_and_ids_stay(spark, awkward, tmp_path):

@@ -17,7 +17,7 @@ from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.first_row import first_row_per_key
 from tillhouse.operators.id_sets import describe_ids
 from tillhouse.operators.joins import insert_if_absent
-from tillhouse.operators.numbering import number_rows, total_before
+from tillhouse.operators.numbering import number_rows, sort_into_slices, total_before
 from tillhouse.quality.files import BAD_VALUE, REFUSALS, inspect_files, with_value_faults
 from tillhouse.quality.verdict import Verdict
 from tillhouse.sources.csv import list_files, parse_records, records_of_contents, records_of_paths
@@ -101,6 +101,11 @@ def report_refusals(ledger: DataFrame, enforce: bool) -> Verdict:
     return verdict
 
 
+def compact_ledger(store: TableStore) -> None:
+    """Pack the small parts of the ledger, which every later delivery reads."""
+    store.compact(LEDGER, LEDGER_SCHEMA, _LOAD_PREFIX, lambda entries: sort_into_slices(entries, ["file_id"]))
+
+
 def _ledger(store: TableStore) -> DataFrame:
     return store.read(LEDGER, LEDGER_SCHEMA)
 

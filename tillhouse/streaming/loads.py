@@ -14,7 +14,7 @@ from tillhouse.plans.csv_load import DELIVERY_LOADS, stage_and_load
 from tillhouse.plans.ids import MARKS, MARKS_SCHEMA
 from tillhouse.plans.load import WarehouseLoad, in_fact_order
 from tillhouse.plans.merge import adopt, stored_ids
-from tillhouse.plans.staging import STAGED_SCHEMA, current_ledger, report_refusals, stage_contents
+from tillhouse.plans.staging import STAGED_SCHEMA, compact_ledger, current_ledger, report_refusals, stage_contents
 from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA
 from tillhouse.reports.wide import sales_with_natural_keys
 from tillhouse.sources.inputs import STAGING, stream_input
@@ -35,6 +35,7 @@ def stream_file_ingest(
     def stage(files: DataFrame, _: int) -> None:
         with cached(files):
             stage_contents(store, files)
+        compact_ledger(store)
 
     run_stream(stream_input(spark, data_dir, "feed_files"), store, stage, every)
     return store.read(STAGING, STAGED_SCHEMA)
@@ -56,6 +57,7 @@ def stream_strict_merge(
     def merge(files: DataFrame, _: int) -> None:
         with cached(files):
             stage_and_load(store, lambda: stage_contents(store, files, strict=True, above=last_row_id))
+        compact_ledger(store)
         compact_warehouse(store, DELIVERY_LOADS)
 
     run_stream(stream_input(spark, data_dir, "feed_files"), store, merge, every)
