@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,12 @@ from tillhouse.sources.store import TableStore, UnfinishedLoadError
 _PARSERS = {int: int, int | None: int, date: date.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a check failed or another load is in the way."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
+    """Run one command. The exit status is 1 if a check failed or another load is in the way.
+
+    `run` offers the given `jobs`, and by default those of the warehouse.
+    """
+    options = _parser(jobs or all_jobs()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
@@ -78,7 +81,7 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="where Spark runs; by default, as spark-submit or Spark's settings say")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
@@ -102,9 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     add_command("abandon", _abandon, "give up an unfinished load, so that others can run").add_argument("load")
 
     run = commands.add_parser("run", help="run a job; 'run -h' lists them")
-    jobs = run.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        _add_job(jobs.add_parser, name, job, output)
+    choices = run.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
+        _add_job(choices.add_parser, name, job, output)
     return parser
 
 

@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,14 +20,18 @@ def _is_job(function: Callable) -> bool:
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that `module` defines, by name."""
+    functions = {name: value for name, value in vars(module).items() if inspect.isfunction(value)}
+    own = {name: function for name, function in functions.items() if function.__module__ == module.__name__}
+    return {name: function for name, function in own.items() if not name.startswith("_") and _is_job(function)}
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name, package by package in the order of their source."""
     jobs = {}
     for name in PACKAGES:
         package = importlib.import_module(f"tillhouse.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for key, value in vars(importlib.import_module(found.name)).items():
-                is_own = inspect.isfunction(value) and value.__module__ == found.name
-                if is_own and not key.startswith("_") and _is_job(value):
-                    jobs[key] = value
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
