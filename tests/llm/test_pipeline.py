@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline on planted cases, and the jobs while executors are being lost."""
 
 import random
+import runpy
 from collections import Counter
 
 import pytest
@@ -44,6 +45,13 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert run(spark, add_documents(tmp_path, [])).count() == 0
 
 
+def test_the_command_line_runs_a_corpus_job(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["llm", "run", "nearest_vectors", small, "--save", str(tmp_path / "found")])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("tillhouse.llm", run_name="__main__")
+    assert spark.read.parquet(str(tmp_path / "found")).count() > 0
+
+
 @pytest.mark.parametrize("job", [queries.source_mix, queries.repeated_passages, queries.near_duplicates])
 def test_the_result_survives_lost_shuffle_output(cluster, samples, job):
     data_dir = str(samples / "sf0.001")

@@ -177,8 +177,8 @@ def mark_near_duplicates(
     link at that threshold once in a million. Adds, in place of any such columns, `n_shingles`, `component_id` (the
     smallest `doc_id` that can be reached) and `kept` (whether that is the row's own).
 
-    A text that is null or has no words is linked with nothing. A null id is smaller than none, so its row is kept
-    only in a component without ids. Rows that repeat an id are each grouped by their own text, and kept alike. An
+    A text that is null or has no words is linked with nothing. A row with a null id is kept only in a component
+    that has no ids at all. Rows that repeat an id are each grouped by their own text, and kept alike. An
     empty table gives no rows. `block_shingles` sets a task's memory and has no effect on the result.
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
