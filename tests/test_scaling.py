@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import plan_of, rows_of
-from tests.sessions import session_with
+from tests.sessions import SCALED_DOWN, session_with
 from tillhouse.model import DIMENSIONS, SALES
 from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.joins import join_summary
@@ -25,18 +25,6 @@ from tillhouse.reports.wide import denormalize_sales
 from tillhouse.sources.inputs import read_staging
 from tillhouse.sources.store import TableStore
 
-# The thresholds of adaptive execution, scaled down to the sample. Splits must happen without being forced.
-SCALED_DOWN = {
-    "spark.sql.shuffle.partitions": "50",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.maxMetadataStringLength": "10000",
-}
-
 
 @pytest.fixture(scope="module")
 def scaled_down(spark):
