@@ -121,11 +121,12 @@ def format_chats(
     turns = conversations.select(F.struct("conv_id").alias("conv"), turn.alias("turn"))
     long = scratch_table(turns.groupBy("conv").count().where(F.col("count") > part_turns).select("conv"))
 
-    short = turns.join(long, "conv", "left_anti")
+    # A null-safe join has keys of its own. The groupings that follow can't lean on them, so a hot one may be split.
+    short, others = (join_summary(turns, long, ["conv"], how, nulls_match=True) for how in ("left_anti", "left_semi"))
     parts = short.groupBy("conv").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
     parts = parts.withColumns({"part": F.lit(0).cast("bigint"), "first": F.lit(START), "last": F.lit(END)})
     if not long.isEmpty():
-        parts = parts.unionByName(_in_parts(turns.join(long, "conv", "left_semi"), costs, part_turns))
+        parts = parts.unionByName(_in_parts(others, costs, part_turns))
     render = partial(_render, costs=costs, template=template)
     rendered = with_computed(parts, ["turns", "first", "last"], _RENDERED, render)
     return rendered.select("conv.conv_id", "part", *rendered.columns[len(parts.columns) :])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import Carried, with_batched, with_computed
 from tillhouse.llm.gru import Network, probabilities, to_windows, train
+from tillhouse.operators.joins import join_summary
 from tillhouse.sources.workspace import scratch_table
 
 UNDETERMINED = "und"
@@ -79,7 +80,8 @@ def fit_language_model(
     )
     # Each language is thinned out to about twice its share first, so that a common one doesn't fill a task.
     sizes = scratch_table(excerpts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
-    drawn = excerpts.join(sizes, "lang").where(F.pmod("draw", "texts") < 2 * rows_per_language).distinct()
+    sized = join_summary(excerpts, sizes, ["lang"], nulls_match=True)
+    drawn = sized.where(F.pmod("draw", "texts") < 2 * rows_per_language).distinct()
     ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     examples: dict[str, list[bytes]] = {}
     for row in ranked.where(F.col("rank") <= rows_per_language).orderBy("rank", "lang").take(max_rows):
