@@ -1,16 +1,16 @@
 """SentencePiece encoding that tells for every piece which bytes of the original text it stands for.
 
 The text is normalised here, through the model's compiled character map, which records where each byte came from.
-The sentencepiece library then merges each distinct word into pieces, and their lengths project them back onto the
-source. The ids are those that the library gives for the whole text. Nothing is shuffled.
+The sentencepiece library then merges it into pieces, and their lengths project them back onto the source.
+The ids are those that the library gives for the whole text. Nothing is shuffled.
 """
 
 import os
 import re
-from array import array
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +28,8 @@ _SPELLING, _PIECE_TYPE, _USER_DEFINED, _BYTE = 1, 3, 4, 6
 # Appended to a model, this overrides those three fields of its normaliser: no map, no added or removed spaces.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
-_WORD = re.compile(rb" *+[^ ]+| +")
-_REMEMBERED_WORDS = 400_000
+# No piece reaches across the start of a word, so a text may be merged a few words at a time, which is faster.
+_SOME_WORDS = re.compile(rb"(?s).{1,128}+ *+[^ ]*")
 
 
 def _fields(message: bytes) -> dict[int, list[int | bytes]]:
@@ -83,10 +83,9 @@ class PieceModel:
         self._normalizer = Normalizer(
             rules.get(_COMPILED_MAP, b""), rules.get(_ADD_DUMMY_PREFIX, 1) == 1, rules.get(_REMOVE_EXTRA_SPACES, 1) == 1
         )
-        self._ids_of_word: dict[bytes, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return {name: vars(self)[name] for name in ("_file", "_sizes", "_normalizer")} | {"_ids_of_word": {}}
+        return {name: vars(self)[name] for name in ("_file", "_sizes", "_normalizer")}
 
     @cached_property
     def _merger(self) -> SentencePieceProcessor:
@@ -99,12 +98,8 @@ class PieceModel:
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the pieces, and where each starts and ends in the UTF-8 bytes of `text`."""
         aligned = self._normalizer.normalize((text or "").encode())
-        words, known = _WORD.findall(aligned.text.tobytes()), self._ids_of_word
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        if new := list(set(words).difference(known)):
-            known.update(zip(new, (array("i", ids).tobytes() for ids in self._merger.encode(new, num_threads=1))))
-        ids = np.frombuffer(b"".join(map(known.get, words)), np.int32)
+        merged = map(self._merger.encode, _SOME_WORDS.findall(aligned.text.tobytes()))
+        ids = np.fromiter(chain.from_iterable(merged), np.int32)
         sizes = self._sizes[ids]
         ends = sizes.cumsum()
         return ids, aligned.starts[ends - sizes], aligned.ends[ends - 1]
