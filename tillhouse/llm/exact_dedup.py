@@ -29,6 +29,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a mounted folder, Hadoop keeps checksums of its own, and the default manager starts several processes per rename.
+_STATE_IN_A_MOUNTED_FOLDER = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _LOCATOR = ["file", "row"]
 
@@ -89,7 +97,9 @@ class DedupStream:
         That is its `digest`, `doc_id`, `path`, `file` and `row`, the `keep_id` of the row that stays for its text,
         the `group_size`, and whether it is `kept` itself.
         """
-        with settings(self._spark, _STATE_ON_DISK), Scratch(self._spark) as scratch:
+        is_mounted = Files(self._spark, self._state_dir).absolute(self._state_dir).startswith("file:")
+        chosen = _STATE_ON_DISK | (_STATE_IN_A_MOUNTED_FOLDER if is_mounted else {})
+        with settings(self._spark, chosen), Scratch(self._spark) as scratch:
             self._advance()
             ledger = self._spark.read.schema(self._entries.schema).parquet(self._ledger)
             hits = ledger.drop("path").join(scratch.table(self._hits(ledger)), "digest")
