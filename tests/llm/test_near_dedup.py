@@ -123,8 +123,20 @@ def test_null_and_repeated_ids_and_other_columns(spark):
         *[(None, None, True)] * 2, (None, 5, False), *[(5, 5, True)] * 3, (6, 5, False),
     ]
     assert_carried(marked, MARKS[1:])
-    assert rows_of(drop_near_duplicates(with_clashing_columns(docs, "kept")), "kept") == [("kept",)] * 5
+
+
+def test_exactly_one_row_of_a_group_stays_whatever_its_ids(cluster):
+    rows = [
+        (None, "a b"), (5, "A  b"), (5, "A  b"), (6, "a b"), (5, "other"),
+        (None, "c"), (None, "C"), (None, "c"), (7, "d"), (7, "D"), (8, None), (9, ""), (9, ""),
+    ]
+    kept = drop_near_duplicates(with_clashing_columns(documents(cluster, rows), "wins"))
+    assert rows_of(kept.selectExpr("doc_id", "lower(text)")) == [
+        (None, "c"), (5, "a  b"), (5, "other"), (7, "d"), (8, None), (9, ""), (9, ""),
+    ]
+    assert_carried(kept, ["wins"])
 
 
 def test_an_empty_table_gives_no_rows(spark):
     assert mark_near_duplicates(documents(spark, [])).count() == 0
+    assert drop_near_duplicates(documents(spark, [])).count() == 0

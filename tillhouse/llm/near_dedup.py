@@ -168,6 +168,32 @@ class _Search:
         return meetings.select(tile, "node", "component").distinct()
 
 
+def _keyed(carried: Carried) -> DataFrame:
+    digest = F.unhex(F.sha2(F.coalesce(carried["text"], F.lit("")), 256))
+    return carried.rows.withColumns({"id": carried["doc_id"], "digest": digest})
+
+
+def _grouped_texts(
+    carried: Carried, shingle_words: int, similarity: float, seed: int, block_shingles: int, scratch: Scratch
+) -> DataFrame:
+    """For each distinct text, its `digest`, the `size` of its set, its lowest `id`, its `copies` and `component`."""
+    if not 0 < similarity <= 1 or shingle_words < 1:
+        raise ValueError("the similarity lies above 0 and up to 1, and a shingle has at least one word")
+    minhash = CirculantMinHash(similarity, seed=seed)
+
+    def sign(text: str | None) -> tuple[int, Sequence[int]]:
+        hashes = shingle_hashes(text, shingle_words)
+        return len(hashes), minhash.buckets(hashes)
+
+    texts = _keyed(carried).select("id", "digest", carried["text"].alias("text"))
+    signed = with_computed(texts, ["text"], "size bigint, buckets array<bigint>", sign).groupBy("digest", "size")
+    nodes = signed.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+    nodes = scratch.table(nodes.withColumn("node", F.monotonically_increasing_id()))
+    found = _Search(shingle_words, similarity, block_shingles, scratch).components(nodes.drop("copies"), texts)
+    component = F.coalesce("component", "node").alias("component")
+    return scratch.table(nodes.join(found, "node", "left").select("digest", "size", "id", "copies", component))
+
+
 def mark_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, seed: int = 0, block_shingles: int = 2**17
 ) -> DataFrame:
@@ -181,33 +207,37 @@ def mark_near_duplicates(
     that has no ids at all. Rows that repeat an id are each grouped by their own text, and kept alike. An
     empty table gives no rows. `block_shingles` sets a task's memory and has no effect on the result.
     """
-    if not 0 < similarity <= 1 or shingle_words < 1:
-        raise ValueError("the similarity lies above 0 and up to 1, and a shingle has at least one word")
-    carried, minhash = Carried(docs), CirculantMinHash(similarity, seed=seed)
-    digest = F.unhex(F.sha2(F.coalesce(carried["text"], F.lit("")), 256))
-    rows = carried.rows.withColumns({"id": carried["doc_id"], "digest": digest})
-    texts = rows.select("id", "digest", carried["text"].alias("text"))
-
-    def sign(text: str | None) -> tuple[int, Sequence[int]]:
-        hashes = shingle_hashes(text, shingle_words)
-        return len(hashes), minhash.buckets(hashes)
-
+    carried = Carried(docs)
     with Scratch(docs.sparkSession) as scratch:
-        signed = with_computed(texts, ["text"], "size bigint, buckets array<bigint>", sign).groupBy("digest", "size")
-        nodes = signed.agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
-        nodes = scratch.table(nodes.withColumn("node", F.monotonically_increasing_id()))
-        found = _Search(shingle_words, similarity, block_shingles, scratch).components(nodes, texts)
-        nodes = nodes.drop("buckets").join(found, "node", "left")
-        nodes = scratch.table(nodes.withColumn("component", F.coalesce("component", "node")))
+        nodes = _grouped_texts(carried, shingle_words, similarity, seed, block_shingles, scratch)
         lowest = nodes.groupBy("component").agg(F.min("id").alias("lowest"))
         verdicts = scratch_table(join_summary(nodes, lowest, ["component"]).select("digest", "size", "lowest"))
 
     component = F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("id"))
     marks = {"n_shingles": F.col("size"), "component_id": component, "kept": component.eqNullSafe(F.col("id"))}
-    return carried.restore(rows.join(verdicts, "digest").withColumns(marks), *marks)
+    return carried.restore(_keyed(carried).join(verdicts, "digest").withColumns(marks), *marks)
+
 
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, seed: int = 0, block_shingles: int = 2**17
+) -> DataFrame:
+    """Exactly one row of each group that `mark_near_duplicates` finds, with all its own columns.
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The rows of `docs` that `mark_near_duplicates` keeps, with all their own columns."""
-    carried = Carried(docs, "doc_id", "text")
-    return carried.restore(mark_near_duplicates(carried.rows, shingle_words, similarity).where("kept"))
+    That is the row with the smallest id, a null one last. Where rows of a group share that id, the text with the
+    lowest digest stays, once. A text without words is in no group and always stays. An empty table gives no rows.
+    """
+    carried = Carried(docs)
+    with Scratch(docs.sparkSession) as scratch:
+        nodes = _grouped_texts(carried, shingle_words, similarity, seed, block_shingles, scratch).where("size > 0")
+        keeper = F.min(F.struct(F.isnull("id").alias("has_no_id"), "id", "digest")).alias("keeper")
+        groups = nodes.groupBy("component").agg(keeper, F.sum("copies").alias("members"))
+        # Most rows are alone in their group and need no verdict, which leaves far less to join to the texts.
+        rivals = join_summary(nodes, groups.where("members > 1"), ["component"])
+        verdicts = scratch_table(rivals.selectExpr("digest", "id AS lowest", "digest = keeper.digest AS wins"))
+
+    rows = _keyed(carried)
+    kept = rows.join(verdicts, "digest", "left").where("wins IS NULL OR (wins AND id <=> lowest)")
+    # Only rows with one id can tie, and the ids alone tell whether there are any.
+    if not rows.groupBy("id").count().where("count > 1").isEmpty():
+        kept = kept.where("wins IS NULL").union(kept.where("wins").dropDuplicates(["digest"]))
+    return carried.restore(kept)
