@@ -1,4 +1,8 @@
-"""Preparing text corpora for training language models. Nothing else in the library depends on this package."""
+"""Preparing text corpora for training language models. Nothing else in the library depends on this package.
+
+A text that isn't valid UTF-8 stops no operator. Its stray bytes are read as U+FFFD, except that repeated passages are
+found in the bytes as they are stored.
+"""
 
 import sys
 

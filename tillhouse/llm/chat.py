@@ -116,7 +116,8 @@ def format_chats(
     """
     if part_turns < 2:
         raise ValueError("a part holds at least two turns")
-    turn = F.struct(F.isnull("turn").alias("has_no_number"), *(F.col(c).alias(c) for c in ("turn", "role", "text")))
+    said = (F.make_valid_utf8(name).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.isnull("turn").alias("has_no_number"), F.col("turn").alias("turn"), *said)
     # Within a struct, a null id joins like any other.
     turns = conversations.select(F.struct("conv_id").alias("conv"), turn.alias("turn"))
     long = scratch_table(turns.groupBy("conv").count().where(F.col("count") > part_turns).select("conv"))

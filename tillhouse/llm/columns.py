@@ -52,6 +52,15 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch
 
 
+def values_of(column: pa.Array | pa.ChunkedArray) -> list:
+    """The column as Python values. Spark never checks a text's encoding, so bytes that aren't UTF-8 become U+FFFD."""
+    try:
+        return column.to_pylist()
+    except UnicodeDecodeError:
+        stored = column.cast(pa.large_binary()).to_pylist()
+        return [None if text is None else text.decode(errors="replace") for text in stored]
+
+
 def with_batched(table: DataFrame, inputs: Sequence[str], added: str, compute: Callable[..., Sequence]) -> DataFrame:
     """Add the columns that `added` declares. `compute` maps a list for each of `inputs` to one for each of those."""
     carried, schema = Carried(table), StructType.fromDDL(added)
@@ -60,7 +69,7 @@ def with_batched(table: DataFrame, inputs: Sequence[str], added: str, compute: C
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            columns = compute(*(batch[alias].to_pylist() for alias in aliases))
+            columns = compute(*(values_of(batch[alias]) for alias in aliases))
             yield pa.record_batch([*batch.columns, *map(pa.array, columns, types)], names)
 
     extended = carried.rows.mapInArrow(extend, StructType([*carried.rows.schema, *schema]))

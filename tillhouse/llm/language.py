@@ -73,6 +73,7 @@ def fit_language_model(
     so rare languages are heard too. It depends on the texts and the seed alone, never on partitions or row order.
     Many languages need more `units` and `updates`.
     """
+    labelled = labelled.select("lang", F.make_valid_utf8("text").alias("text"))
     draw = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(F.hash(draw), F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
     excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(

@@ -83,7 +83,7 @@ def mix_sources(
         {
             "source": carried["source"],
             "size": F.zeroifnull(F.regexp_count(carried["text"], F.lit(f"[^{BLANKS}]+"))).cast("bigint"),
-            "draw": F.xxhash64(F.lit(seed), carried["doc_id"], carried["text"]),
+            "draw": F.xxhash64(F.lit(seed), carried["doc_id"], F.make_valid_utf8(carried["text"])),
         }
     )
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import Carried, with_computed
+from tillhouse.llm.columns import Carried, values_of, with_computed
 from tillhouse.llm.minhash import CirculantMinHash, shingle_hashes, shingles_of
 from tillhouse.operators.components import component_labels, relabel
 from tillhouse.operators.joins import join_summary
@@ -41,7 +41,7 @@ def _links_in_tile(tile: pa.Table, shingle_words: int, similarity: Fraction) ->
     numbers: dict[bytes, int] = {}
     sets = [
         np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles_of(text, shingle_words)], int)
-        for text in tile["text"].to_pylist()
+        for text in values_of(tile["text"])
     ]
     is_shared = np.bincount(np.concatenate(sets)) > 1
     sizes, sets = np.array([len(each) for each in sets]), [each[is_shared[each]] for each in sets]

@@ -168,9 +168,9 @@ def _single_windows(shard: pa.Table, window: int) -> pa.Table:
     return pa.table([*keys.columns, firsts + shifts, afters + shifts], [*_KEY, "start", "end"])
 
 
-def _without_repeats(text: str | None, singles: Sequence[Sequence[int]] | None, window: int) -> tuple[list, bytes]:
+def _without_repeats(text: bytes | None, singles: Sequence[Sequence[int]] | None, window: int) -> tuple[list, bytes]:
     """The spans that the windows between the sorted runs `singles` cover, and the bytes outside them."""
-    data = (text or "").encode()
+    data = text or b""
     windows = len(data) - window + 1
     spans, repeated_from = [], 0
     for start, end in [*(singles or ()), (windows, windows)]:
@@ -212,10 +212,11 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200, shard_bytes:
         listed = F.sort_array(F.collect_list(F.array("start", "end"))).alias("singles")
         singles = scratch_table(runs.groupBy(*_KEY).agg(listed))
 
+    text = carried.alias("text")
     cleaned = with_computed(
-        keyed.join(singles, _KEY, "left"),
-        [carried.alias("text"), "singles"],
+        keyed.join(singles, _KEY, "left").withColumn(text, F.col(text).cast("binary")),
+        [text, "singles"],
         "removed array<struct<start: bigint, end: bigint>>, kept_bytes binary",
         partial(_without_repeats, window=min_bytes),
     )
-    return carried.restore(cleaned, "removed", "kept_bytes")
+    return carried.restore(cleaned.withColumn(text, F.col(text).cast("string")), "removed", "kept_bytes")

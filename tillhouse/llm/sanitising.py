@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import Carried, slices, with_computed
+from tillhouse.llm.columns import Carried, slices, values_of, with_computed
 from tillhouse.llm.identifiers import canonical, find_identifiers, placeholders
 from tillhouse.operators.joins import join_summary
 from tillhouse.sources.workspace import Scratch, scratch_table
@@ -54,7 +54,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     words: Counter[str] = Counter()
     for batch in slices(batches):
-        for text in batch["text"].drop_null().to_pylist():
+        for text in values_of(batch["text"].drop_null()):
             words.update(_WORD.findall(text))
         if len(words) > _COUNTS_AT_ONCE:
             yield as_batch(words)
