@@ -26,11 +26,21 @@ _RENDERED = """text string, assistant_spans array<struct<start: bigint, end: big
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What stands before and after a message, and between the turns that were merged into one. By default ChatML."""
+    """What stands before and after a message, and between the turns that were merged into one. By default ChatML.
+
+    `markers` are the special tokens in those, which only the template may write.
+    """
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"
     joint: str = "\n\n"
+    markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
+
+    def quoted(self, text: str) -> str:
+        """`text` with a space after the first character of each marker, so that it can't pose as other messages."""
+        for marker in self.markers:
+            text = text.replace(marker, f"{marker[0]} {marker[1:]}")
+        return text
 
 
 def _render(turns: list[dict], first: int, last: int, costs: RepairCosts, template: ChatTemplate) -> tuple:
@@ -47,7 +57,7 @@ def _render(turns: list[dict], first: int, last: int, costs: RepairCosts, templa
     texts, spans, length = [], [], 0
     for (state, target), move, turn in zip(pairwise(path), moves, [*turns, {"text": ""}]):
         changes = (change(*pair) for pair in pairwise([state, *move.inserted, target]))
-        markup, content = template.joint if move.is_merge else "".join(changes), turn["text"] or ""
+        markup, content = template.joint if move.is_merge else "".join(changes), template.quoted(turn["text"] or "")
         texts += markup, content
         length += len(markup) + len(content)
         if target == ASSISTANT and content:
@@ -108,7 +118,8 @@ def format_chats(
 
     Returns `conv_id`, `part`, the rendered `text`, the `assistant_spans` in it (code points, for a loss mask),
     `n_turns`, `n_merged`, `n_relabelled`, `n_inserted` and the `cost`. Up to `part_turns` turns are the single part
-    0; the texts of a longer conversation's parts, joined in order, are its rendering. No text is ever left out.
+    0; the texts of a longer conversation's parts, joined in order, are its rendering. No text is ever left out, but the
+    template's markers within one are broken by a space.
 
     Rows that agree in all four columns count once. Turns go by number, a null one last, then by role and text. A null
     or unknown role is always relabelled, and a null text is empty. The rows without a `conv_id` are one conversation.
