@@ -43,9 +43,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of each row of the mix."""
-    encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), PieceModel())
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    """The piece ids of each row of the mix, and whether decoding them gives its text back exactly."""
+    encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), PieceModel(), with_decoded=True)
+    return encoded.selectExpr(
+        "doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids", "decoded = nvl(text, '') AS is_lossless"
+    )
 
 
 STAGES = [

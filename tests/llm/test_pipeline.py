@@ -41,6 +41,12 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert Counter((row.doc_id, decode(row.ids)) for row in encoded.collect()) == Counter(row[:2] for row in texts)
 
 
+def test_the_last_stage_tells_which_texts_decoding_would_alter(spark):
+    _, encode = STAGES[-1]
+    encoded = encode(spark, documents(spark, enumerate([None, " two  words\n", "a▁b"])), "")
+    assert rows_of(encoded, "doc_id", "is_lossless") == [(0, True), (1, True), (2, False)]
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert run(spark, add_documents(tmp_path, [])).count() == 0
 
