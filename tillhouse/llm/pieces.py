@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tillhouse.llm.columns import with_computed
+from tillhouse.llm.columns import with_batched, with_computed
 from tillhouse.llm.normalizer import SPACE_MARK, Normalizer
 
 # Field numbers and values of the model file, a protocol buffer: of the model, its trainer, its normaliser, a piece.
@@ -115,15 +115,18 @@ def encode_pieces(docs: DataFrame, model: PieceModel, with_decoded: bool = False
     adds `decoded`, the text that the ids give back. New columns replace any of the same name. A null or empty text
     has no pieces; a text of any length is encoded whole, and every row by itself.
     """
-    added = "ids array<int>, starts array<int>, ends array<int>"
-    if not with_decoded:
-        return with_computed(docs, ["text"], added, model.encode)
+    added = "ids array<int>, starts array<int>, ends array<int>" + ", decoded string" * with_decoded
 
-    def there_and_back(text: str | None) -> tuple:
+    def encode(text: str | None) -> tuple:
         ids, starts, ends = model.encode(text)
-        return ids, starts, ends, model.decode(ids.tolist())
+        return (ids, starts, ends, model.decode(ids.tolist())) if with_decoded else (ids, starts, ends)
 
-    return with_computed(docs, ["text"], f"{added}, decoded string", there_and_back)
+    def encode_batch(texts: list[str | None]) -> list[tuple]:
+        # A mix has the repeats of a document side by side, and one encoding serves them all.
+        encoded = {text: encode(text) for text in set(texts)}
+        return list(zip(*map(encoded.get, texts)))
+
+    return with_batched(docs, ["text"], added, encode_batch)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
