@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.compare import plan_of
+from tests.compare import assert_scalable_plan, plan_of
 from tests.sessions import SCALED_DOWN, session_with
 from tillhouse.llm.chat import format_chats
 from tillhouse.llm.mixing import mix_sources, weights_in_turn
 from tillhouse.llm.near_dedup import mark_near_duplicates
+from tillhouse.sources.workspace import Scratch
 
 OPERATORS = {
     "source": lambda rows: mix_sources(rows, weights_in_turn([1]), shard_words=100),
@@ -15,6 +16,20 @@ OPERATORS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def scalable_steps(spark, monkeypatch) -> None:
+    """Check the plans of intermediate tables too, which that of the result no longer shows."""
+
+    def checked(rows):
+        assert_scalable_plan(rows)
+        return rows
+
+    frame = type(spark.range(0))
+    write, checkpoint = Scratch.table, frame.checkpoint
+    monkeypatch.setattr(Scratch, "table", lambda scratch, rows, *path: write(scratch, checked(rows), *path))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(checked(rows)))
+
+
 @pytest.mark.parametrize("key", OPERATORS)
 def test_a_hot_key_is_split(spark, key):
     session = session_with(spark, SCALED_DOWN | {"spark.sql.shuffle.partitions": "12"})

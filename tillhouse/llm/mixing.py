@@ -54,7 +54,8 @@ def _source_quotas(sources: DataFrame, budget: float, max_epochs: float, block_w
     words, least = sources.where("target > 0").selectExpr("sum(CAST(target AS decimal(30, 3)))", "min(target)").first()
     block_words = max(1, min(block_words, int((least or 0) / _LEAST_BLOCKS)))
     seats = round((words or 0) / block_words)
-    parties = sources.withColumns({"mix": F.lit(0), "votes": F.col("target"), "seats": F.lit(seats)})
+    # Written down, the one election stays a key to join on. As a constant, Spark would fold it into a nested loop.
+    parties = scratch_table(sources.withColumns({"mix": F.lit(0), "votes": F.col("target"), "seats": F.lit(seats)}))
     return sainte_lague(parties, "mix", ["source"], "blocks").drop("mix", "votes", "seats"), block_words
 
 
