@@ -9,12 +9,17 @@ from tillhouse.model import LOOKUPS
 from tillhouse.profiling.inference import FACT, entity_model_inference
 
 ENTITIES = ["customer", "product", "seller", "store", "supplier"]
+KEYS = BUSINESS_IDS | {"store": "store_phone", "supplier": "supplier_contact"}
 
 
 def keyed_entities(fields: dict) -> list[str]:
     return sorted(row.entity for row in fields.values() if row.role == "key")
 
 
+def keys(fields: dict) -> dict[str, str]:
+    return {row.entity: name for name, row in fields.items() if row.role == "key"}
+
+
 def hierarchies(fields: dict) -> dict[str, str]:
     return {name: row.rolls_up_to for name, row in fields.items() if row.rolls_up_to}
 
@@ -38,6 +43,7 @@ def test_the_sample_yields_the_model_that_the_load_builds(spark, large):
         (name,) = {fields[field].lookup for field in lookup.fields}
         assert {field for field in FIELDS if fields[field].lookup == name} == set(lookup.fields)
     assert keyed_entities(fields) == ENTITIES
+    assert keys(fields) == KEYS
     assert hierarchies(fields) == {
         "customer_pet_breed": "customer_pet_type",
         "store_city": "store_state",
@@ -50,6 +56,7 @@ def test_the_sample_yields_the_model_that_the_load_builds(spark, large):
 def test_the_model_is_the_same_for_any_batches_partitions_and_row_order(spark, small, tmp_path):
     fields, grain = proposal(spark, small)
     assert keyed_entities(fields) == ENTITIES
+    assert keys(fields) == KEYS
     # With so few stores and suppliers, nearly each has a city to itself, which is no level then.
     assert hierarchies(fields) == {"customer_pet_breed": "customer_pet_type", "store_state": "store_country"}
     rows = spark.read.parquet(f"{small}/feed_rows.parquet")
@@ -58,6 +65,19 @@ def test_the_model_is_the_same_for_any_batches_partitions_and_row_order(spark, s
     assert proposal(other, str(tmp_path)) == (fields, grain)
 
 
+def test_the_entities_and_keys_stay_when_one_customer_holds_a_third_of_the_rows(spark, large, tmp_path):
+    is_walk_in = "trim(sale_customer_id) = '1'"
+    rows = spark.read.parquet(f"{large}/feed_rows.parquet")
+    copies = rows.selectExpr("*", f"explode(sequence(0, if({is_walk_in}, 4, 0))) AS copy")
+    skewed = copies.selectExpr("row_id * 5 + copy AS row_id", *FIELDS)
+    assert 3 * skewed.where(is_walk_in).count() >= skewed.count()
+    skewed.write.parquet(f"{tmp_path}/feed_rows.parquet")
+
+    fields, _ = proposal(spark, str(tmp_path))
+    assert keyed_entities(fields) == ENTITIES
+    assert keys(fields) == KEYS
+
+
 def test_the_model_follows_the_values_and_not_the_names(spark, tmp_path):
     chance = random.Random(1)
     rows = []

@@ -1,9 +1,8 @@
 """A normalised model, proposed from how the feed's values behave.
 
-Spark measures all rows of the feed, in three steps. Fields that identify the same thing carry about the same
-information, so only those of similar entropy are counted against each other to find the keys. The keys are then
-counted against all fields. Last, the attributes of each entity are counted against each other over its distinct
-members, so that a best seller has no more say in a hierarchy than any other product.
+Spark measures all rows of the feed, in two steps. Every field whose values repeat is counted against all fields, to
+find the keys and what depends on them. Then the attributes of each entity are counted against each other over its
+distinct members, so that a best seller has no more say in a hierarchy than any other product.
 
 The decisions are taken from those exact counts, a few per pair of fields. Field names only lend the entities and
 lookups their names, and tell an id from a measure.
@@ -34,8 +33,6 @@ LOOSE = 0.5
 FIRM = 0.8
 # Keys that determine a field within this much of each other do so equally well.
 TIE = 0.03
-# Two fields may identify the same thing if the one has this share of the other's entropy.
-SIMILAR_ENTROPY = 0.9
 # Only a value that comes again is evidence of a dependency, and fewer repeats than this are none.
 MIN_REPEATS = 10
 # A level of a hierarchy gathers at least this many members under each of its values, on average.
@@ -70,9 +67,9 @@ def entity_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     with side_by_side(spark) as start:
         overlaps = start(value_overlap(counts).where(F.col("containment") >= SHARED_VALUES).collect)
         profile = _profile(counts)
-        keys = _keys(_scores(rows, _possible_peers(profile), profile), profile)
-        exact = _scores(rows, product(keys, FIELDS), profile)
+        exact = _scores(rows, product(_repeating(profile), FIELDS), profile)
 
+    keys = _keys(exact, profile)
     owners = {field: _owner(field, keys, exact, profile) for field in FIELDS}
     parents = _next_levels(permutations(keys, 2), exact, profile) | _attribute_levels(rows, owners, profile)
     lookups = _lookups(owners, parents, profile, {(row.column_name, row.other_column) for row in overlaps.result()})
@@ -97,30 +94,25 @@ def entity_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile(counts: DataFrame) -> Profile:
-    """Each field's type, number of values and entropy, and the odds of guessing a row's value without any key."""
+    """Each field's type and number of values, and the odds of guessing a row's value without any key."""
     spread = counts.groupBy(field_name("field").alias("column_name")).agg(
         F.expr("count(*) AS distinct_values"),
         F.expr("max(rows) / sum(rows) AS top_share"),
-        F.expr("ln(sum(rows)) - double(sum(CAST(rows * ln(rows) AS decimal(24, 6)))) / sum(rows) AS entropy"),
     )
     fields = type_fit(counts).join(spread, "column_name", "left").fillna(0)
     return {row.column_name: row for row in fields.collect()}
 
 
-def _possible_peers(profile: Profile) -> list[tuple[str, str]]:
-    repeating = [each for each in map(profile.get, FIELDS) if each.filled_rows - each.distinct_values >= MIN_REPEATS]
-    return [
-        (one.column_name, other.column_name)
-        for one, other in permutations(repeating, 2)
-        if min(one.entropy, other.entropy) >= SIMILAR_ENTROPY * max(one.entropy, other.entropy)
-    ]
+def _repeating(profile: Profile) -> list[str]:
+    """The fields that can determine another. A pair has no more repeats than its determinant, so the rest score 0."""
+    return [field for field in FIELDS if profile[field].filled_rows - profile[field].distinct_values >= MIN_REPEATS]
 
 
 def _scores(rows: DataFrame, pairs: Iterable[tuple[str, str]], profile: Profile) -> Scores:
     """Goodman and Kruskal's lambda: the share of wrong guesses at a field that knowing the other one saves.
 
     One row of each value would be guessed right whatever it holds, so it is left out. Otherwise a nearly unique
-    field would seem to determine all others. Pairs that aren't counted score 0.
+    field would seem to determine all others. Pairs that aren't counted score 0, as does a field with itself.
     """
     dependents, scores = defaultdict(list), defaultdict(float)
     for determinant, dependent in pairs:
@@ -128,7 +120,7 @@ def _scores(rows: DataFrame, pairs: Iterable[tuple[str, str]], profile: Profile)
     for counted in majority_counts(rows, dependents, "row_id").collect() if dependents else ():
         dependent, repeats = dependents[counted.family][counted.place], counted.filled - counted.groups
         chance = profile[dependent].top_share
-        if repeats >= MIN_REPEATS and chance < 1:
+        if dependent != counted.family and repeats >= MIN_REPEATS and chance < 1:
             right = (counted.commonest - counted.groups) / repeats
             scores[counted.family, dependent] = max(right - chance, 0) / (1 - chance)
     return scores
@@ -139,6 +131,9 @@ def _keys(scores: Scores, profile: Profile) -> list[str]:
 
     Fields that change together, like an address and its postal code, determine each other firmly too. They are no
     entity of their own as long as they still go loosely with a better key.
+
+    A key is judged by all that it determines, peer or not. Judged by its peers alone, a city would beat the shop
+    that it belongs to, since it is also a loose peer of its state and country.
     """
 
     def peers(field: str, least: float) -> set[str]:
@@ -147,7 +142,8 @@ def _keys(scores: Scores, profile: Profile) -> list[str]:
     def merit(field: str) -> tuple[bool, float]:
         fullest = max(profile[other].filled_rows for other in peers(field, LOOSE))
         is_id = profile[field].suggested_type == "integer" and profile[field].filled_rows >= fullest * (1 - TIE)
-        return is_id, sum(scores[field, other] for other in sorted(peers(field, LOOSE))) * profile[field].filled_rows
+        determined = sum(scores[field, other] for other in FIELDS if scores[field, other] >= LOOSE)
+        return is_id, determined * profile[field].filled_rows
 
     firm = {field for field in FIELDS if peers(field, FIRM)}
     keys, claimed = [], set()
