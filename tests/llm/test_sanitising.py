@@ -79,12 +79,22 @@ def test_a_revealing_term_is_generalised_if_that_helps_and_else_removed(cluster)
         "Write to ros* [TERM] at [EMAIL]",
         "ros* [TERM] or [EMAIL]",
         f"[TERM] {common[0]} [EMAIL]",
-        "Write to Quimby at [IP] or Once",
+        "Write to Quimby at [IP] or [TERM]",
         "Write to Rosalind",
         *common,
     ]
 
 
+def test_a_name_that_stands_once_beside_its_address_is_hidden(spark):
+    # The name and the address are made up for the test.
+    texts = ["Write to Quimby at rq@example.org", *["Write to us at home"] * 50]
+    result = sanitise(documents(spark, enumerate(texts)))
+    first, *others = sorted(result.collect())
+    assert first.sanitised == "Write to [TERM] at [EMAIL]"
+    assert first.spans == [("term", 9, 15), ("email", 19, 33)]
+    assert [row.sanitised for row in others] == texts[1:]
+
+
 def test_the_hidden_terms_are_those_that_the_counts_of_the_whole_corpus_give(cluster):
     chance, reach, threshold = random.Random(2), 2, 0.3
     vocabulary, cards = prose(chance, 150).split(), ["4111111111111111", "5555555555554444", "378282246310005"]
@@ -95,7 +105,7 @@ def test_the_hidden_terms_are_those_that_the_counts_of_the_whole_corpus_give(clu
 
     def reveals(word: str, card: str) -> bool:
         prior, together = near[card].total() / everywhere.total(), near[card][word]
-        return together >= 2 and math.log(together / everywhere[word] / prior) >= -threshold * math.log(prior)
+        return together > 0 and math.log(together / everywhere[word] / prior) >= -threshold * math.log(prior)
 
     expected = [
         [word for word in words if word not in cards and any(reveals(word, card) for card in cards if card in words)]

@@ -74,7 +74,7 @@ def _neighbours(text: str, reach: int) -> list[tuple[str, str, int]]:
 
 
 def _revealing_terms(
-    corpus: DataFrame, personal: DataFrame, threshold: float, reach: int, min_support: int, scratch: Scratch
+    corpus: DataFrame, personal: DataFrame, threshold: float, reach: int, scratch: Scratch
 ) -> DataFrame:
     """Each `term` that discloses too much of an `entity`, with its `replacement`. Both tables have a `text`."""
     near = with_computed(
@@ -89,8 +89,8 @@ def _revealing_terms(
     pairs = scratch.table(join_summary(pairs, counts, ["term"]).withColumn("surprise", F.expr("ln(in_all / together)")))
 
     entities = pairs.where(F.col("term") == _ANY).selectExpr("entity", "surprise AS information")
-    supported = pairs.where(F.col("together") >= min_support).join(entities, "entity")
-    risky = scratch.table(supported.where(1 - F.try_divide("surprise", "information") >= threshold))
+    disclosure = 1 - F.try_divide("surprise", "information")
+    risky = scratch.table(pairs.join(entities, "entity").where(disclosure >= threshold))
 
     is_stem = F.col("term").endswith(_ANY)
     stems = risky.where(is_stem).selectExpr("entity", "term AS stem", "true AS is_risky")
@@ -125,11 +125,11 @@ def _sanitised(text: str, rules: list[dict] | None) -> tuple[list, str]:
     return sorted(spans, key=lambda span: span[1]), "".join(parts) + text[done:]
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.9, reach: int = 10, min_support: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.9, reach: int = 10) -> DataFrame:
     """Add the `spans` of personal data in `text` and the `sanitised` text, in place of any such columns.
 
     A span has a kind (email, ip, card, phone, or term for a revealing word), a start and an end in code points. A
-    term is revealing if it stands within `reach` words of an entity at least `min_support` times in the corpus,
+    term is revealing if it stands within `reach` words of an entity anywhere in the corpus, if only once,
     and its disclosure is at least `threshold`. Counts cover all words of all rows, repeated rows each time.
 
     A text without an identifier is left as it is, and never shuffled. A null text has no spans and stays null.
@@ -143,7 +143,7 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, reach: int = 10, min_suppo
 
     with Scratch(docs.sparkSession) as scratch:
         corpus, texts = carried.rows.select(text).toDF("text"), personal.select("key", F.col(text).alias("text"))
-        revealing = _revealing_terms(corpus, texts, threshold, reach, min_support, scratch)
+        revealing = _revealing_terms(corpus, texts, threshold, reach, scratch)
         terms = with_computed(
             texts, ["text"], "terms array<string>", lambda each: (list(set(map(str.lower, _WORD.findall(each)))),)
         )
