@@ -4,6 +4,7 @@ import random
 
 from tests.sessions import AS_ON_A_CLUSTER, session_with
 from tests.tables import write_tables
+from tests.traffic import shuffled_bytes
 from tillhouse.feed import BUSINESS_IDS, ENTITY_FIELDS, FIELDS, STORE_FIELDS, SUPPLIER_FIELDS
 from tillhouse.model import LOOKUPS
 from tillhouse.profiling.inference import FACT, entity_model_inference
@@ -78,6 +79,11 @@ def test_the_entities_and_keys_stay_when_one_customer_holds_a_third_of_the_rows(
     assert keys(fields) == KEYS
 
 
+def test_the_rows_are_not_shuffled_once_for_every_field(spark, small):
+    rows = spark.read.parquet(f"{small}/feed_rows.parquet").count()
+    assert 0 < shuffled_bytes(spark, lambda: proposal(spark, small)) < 1000 * rows
+
+
 def test_the_model_follows_the_values_and_not_the_names(spark, tmp_path):
     chance = random.Random(1)
     rows = []

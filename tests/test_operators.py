@@ -110,6 +110,27 @@ def test_majorities_are_exact_for_hot_groups_and_any_text(cluster):
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("merged_counts", [130, 700])
+def test_majorities_are_exact_across_chunks_and_shares(cluster, monkeypatch, merged_counts):
+    monkeypatch.setattr("tillhouse.operators.codes._CHUNK_BYTES", 2000)
+    monkeypatch.setattr("tillhouse.operators.majorities._MERGED_COUNTS", merged_counts)
+    chance = random.Random(4)
+    # The bytes that aren't UTF-8 are made up for the test.
+    texts = [None, b"", b"a", b"A", b"\xff", b"\xfe", b"a\xffb", b"a\x00", b"long " * 99]
+    keys = [b"hot"] * 150 + [b"%d" % key for key in range(300)]
+    columns = ["own", "key", "text", "blank"]
+    rows = [(b"%d" % n, chance.choice(keys), chance.choice(texts), None) for n in range(900)]
+    expected = []
+    for grouped, family in enumerate(columns):
+        for place in range(len(columns)):
+            pairs = Counter((row[grouped], row[place]) for row in rows if row[grouped] and row[place])
+            most = dict(sorted((key, count) for (key, _), count in pairs.items())).values()
+            expected += [(family, place, pairs.total(), sum(most), len(most))] if pairs else []
+    table = cluster.createDataFrame(rows, ", ".join(f"{name} binary" for name in columns))
+    table = table.selectExpr(*(f"string({name}) AS {name}" for name in columns))
+    assert_same_rows(rows_of(majority_counts(table, dict.fromkeys(columns, columns), "own")), expected)
+
+
 def clusters_in_python(holdings: list[tuple]) -> list[tuple]:
     cluster = {node: {node} for node, _ in holdings}
     first_holder = {}

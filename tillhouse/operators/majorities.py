@@ -1,21 +1,34 @@
-"""How often the commonest value of each group occurs, for many groupings and columns at once."""
+"""How often the commonest value of each group occurs, for many groupings and columns at once.
 
+A *cell* is a combination of values of two columns. This is a count by cell, then a maximum by value, then a sum. With
+a thousand pairs of columns, a shuffled row for each cell or each grouping would be many times the table. So the values
+become codes, each task counts its own cells, and the counts travel as sorted, compressed lists.
+"""
+
+import sys
 from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import PACKED_NULL, PACKED_SEPARATOR, packed
 from tillhouse.operators.balance import evenly_spread
-from tillhouse.operators.salting import SALT, hot_keys, with_salt
+from tillhouse.operators.codes import MISSING, by_bucket, coded_chunks, codes_in, squeezed, unsqueezed
+from tillhouse.operators.frames import literal_frame
+
+# The functions go to the executors with the job, so the library needn't be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task counts about so many rows before anything is shuffled, and merges about so many counts at a time.
+_TASK_ROWS = 300_000
+_MERGED_COUNTS = 2**20
 
-_GROUP = ["family", "key"]
-_COUNTS_SCHEMA = "family string, key string, place bigint, item binary, filled bigint, commonest bigint, groups bigint"
-# Eight bytes of seven bits each, so that none is a mark of `packed`.
-_DIGEST = f"string(unhex(lpad(hex(xxhash64({{}}) & {0x7F7F7F7F7F7F7F7F}L), 16, '0')))"
+_CELLS_SCHEMA = "first bigint, second bigint, share bigint, width bigint, gaps binary, counts binary"
+_MAXIMA_SCHEMA = "grouped bigint, studied bigint, stretch bigint, filled bigint, gaps binary, counts binary"
+_TOTALS_SCHEMA = "grouped bigint, studied bigint, filled bigint, commonest bigint, groups bigint"
 
 
 def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], unique: str) -> DataFrame:
@@ -24,75 +37,96 @@ def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], uniq
     The result has a row for each `family` and `place` in its list. `filled` counts the rows in which neither column
     is null or empty, `groups` their groups, and `commonest` the rows that have the most frequent value of theirs.
 
-    Values are only compared within a group, so the longer ones travel as digests. Even so, a plain aggregate would
-    shuffle about twice as much, since most cells don't recur within a task. Here whole rows are sorted by group, once,
-    and each Arrow batch totals the groups that lie inside it. A group is *open* if it may go on elsewhere, because it
-    is salted or touches the batch's edge; only for those are the counts by value left for Spark to merge.
+    All counts are exact. Two columns are counted together once, whichever of them is grouped by. Their cells are dealt
+    out in *shares* by both values, so a hot key is spread like any other, and more rows make more shares.
     """
-    studied = dict.fromkeys(column for columns in families.values() for column in columns)
-    brief = {f"_{name}": F.expr(f"if(octet_length({name}) >= 8, {_DIGEST.format(name)}, {name})") for name in studied}
-    packs = {tuple(columns): f"_pack_{family}" for family, columns in families.items()}
-    texts = [packed(*(f"_{column}" for column in columns)).alias(name) for columns, name in packs.items()]
-    narrow = evenly_spread(rows, unique).withColumns(brief).select(unique, *families, *texts)
-    copies = ", ".join(f"'{family}', {family}, {packs[tuple(columns)]}" for family, columns in families.items())
-    grouped = narrow.selectExpr(unique, f"stack({len(families)}, {copies}) AS (family, key, items)")
-
-    keys = rows.unpivot([], list(families), *_GROUP).where("key != ''")
-    hot = hot_keys(keys, total=rows.select(F.count("*") * len(families)).scalar())
-    counts = _count_in_batches(
-        with_salt(grouped.where("key != ''"), hot, _GROUP, unique)
-        .repartition(*_GROUP, SALT)
-        .sortWithinPartitions("key", "family")
-        .selectExpr(*_GROUP, "items", f"{SALT} IS NOT NULL AS salted"),
-        width=max(map(len, families.values())),
+    columns = list(dict.fromkeys(name for family, others in families.items() for name in (family, *others)))
+    places = [
+        (columns.index(family), columns.index(other), family, place)
+        for family, others in families.items()
+        for place, other in enumerate(others)
+    ]
+    wanted = {place[:2] for place in places}
+    pairs = sorted({(min(pair), max(pair)) for pair in wanted})
+    total, cores = max(rows.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
+    tasks, shares = cores * ceil(total / cores / _TASK_ROWS), ceil(total / _MERGED_COUNTS)
+    stretch_codes = ceil(_MERGED_COUNTS / shares)
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = list(codes_in(pa.Table.from_batches(parts), shares))
+        for pair in pairs:
+            if cells := [(*pair, *share) for share in _count_cells(codes[pair[0]], codes[pair[1]], shares)]:
+                yield from _table(_CELLS_SCHEMA, cells).to_batches()
+
+    def merge(cells: pa.Table) -> pa.Table:
+        first, second, share = (cells[name][0].as_py() for name in ("first", "second", "share"))
+        *codes, counts = _merge_cells(cells, share, shares)
+        sides = {pair: keys for pair, keys in zip([(first, second), (second, first)], codes) if pair in wanted}
+        maxima = [(*pair, *stretch) for pair, keys in sides.items() for stretch in _maxima(keys, counts, stretch_codes)]
+        return _table(_MAXIMA_SCHEMA, maxima)
+
+    names = literal_frame(rows.sparkSession, "grouped bigint, studied bigint, family string, place bigint", places)
+    return (
+        coded_chunks(evenly_spread(rows, unique).select(*columns), tasks, buckets=shares)
+        .applyInArrow(count, _CELLS_SCHEMA)
+        .groupBy("first", "second", "share")
+        .applyInArrow(merge, _MAXIMA_SCHEMA)
+        .groupBy("grouped", "studied", "stretch")
+        .applyInArrow(_totals, _TOTALS_SCHEMA)
+        .join(F.broadcast(names), ["grouped", "studied"])
+        .groupBy("family", "place")
+        .agg(*(F.sum(name).alias(name) for name in ("filled", "commonest", "groups")))
     )
-    # The totals of the closed groups have no key and no item, so they pass these steps like one more group.
-    for by, merge in ((["key", "item"], F.sum), (["key"], F.max), ([], F.sum)):
-        groups = F.nvl2("key", F.lit(1), F.sum("groups")) if by else F.sum("groups")
-        counts = counts.groupBy("family", "place", *by).agg(
-            F.sum("filled").alias("filled"), merge("commonest").alias("commonest"), groups.alias("groups")
-        )
-    return counts
-
-
-def _count_in_batches(ordered: DataFrame, width: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # A group goes by the position of its first row.
-            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("family", "key")))
-            is_first = np.append(True, changes.to_numpy(zero_copy_only=False))
-            groups = np.maximum.accumulate(np.where(is_first, np.arange(len(batch)), 0))
-            is_open = batch["salted"].to_numpy(zero_copy_only=False) | np.isin(groups, groups[[0, -1]])
-
-            # One number stands for a cell's group, place and value, so that a single sort counts them all.
-            lists = pc.split_pattern(batch["items"], PACKED_SEPARATOR)
-            starts = lists.offsets.to_numpy()
-            slots = np.repeat(groups * width - starts[:-1], np.diff(starts)) + np.arange(starts[-1])
-            items = lists.flatten().dictionary_encode()
-            codes, values = items.indices.to_numpy(), len(items.dictionary)
-            empty, null = (pc.index(items.dictionary, missing).as_py() for missing in (b"", PACKED_NULL))
-            is_filled = (codes != empty) & (codes != null)
-            cells, counts = np.unique((slots * values + codes)[is_filled], return_counts=True)
-            slots, codes = np.divmod(cells, values)
-            group, place = np.divmod(slots, width)
-
-            kept = is_open[group]
-            family, key = (batch[name].take(group[kept]) for name in ("family", "key"))
-            names = ["family", "key", "place", "item", "filled", "commonest", "groups"]
-            item = items.dictionary.take(codes[kept])
-            yield pa.record_batch([family, key, place[kept], item, *[counts[kept]] * 3], names)
-
-            first = np.flatnonzero(np.diff(slots, prepend=-1))
-            by_group = {
-                "family": batch["family"].take(group[first]),
-                "place": place[first],
-                "filled": np.add.reduceat(counts, first),
-                "commonest": np.maximum.reduceat(counts, first),
-            }
-            closed = pa.table(by_group).filter(~kept[first]).group_by(["family", "place"], use_threads=False)
-            totals = closed.aggregate([("filled", "sum"), ("commonest", "sum"), ([], "count_all")])
-            family, place, *sums = totals.columns
-            no_key, no_item = pa.nulls(len(family), key.type), pa.nulls(len(family), item.type)
-            yield from pa.table([family, no_key, place, no_item, *sums], names).to_batches()
-
-    return ordered.mapInArrow(count, _COUNTS_SCHEMA)
+
+
+def _table(schema: str, rows: Sequence[tuple]) -> pa.Table:
+    return pa.table(list(map(pa.array, zip(*rows))), [column.split()[0] for column in schema.split(", ")])
+
+
+def _listed(ascending: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    return squeezed(np.diff(ascending, prepend=0)), squeezed(counts)
+
+
+def _lists_in(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for gaps, counts in zip(rows["gaps"], rows["counts"]):
+        yield np.cumsum(unsqueezed(gaps.as_py())), unsqueezed(counts.as_py())
+
+
+def _count_cells(first: np.ndarray, second: np.ndarray, shares: int) -> Iterator[tuple]:
+    """The cells of a chunk by share. A cell is one number, without the part of its second code that the share tells."""
+    is_filled = (first != MISSING) & (second != MISSING)
+    first, second = first[is_filled].astype(np.int64), second[is_filled].astype(np.int64)
+    width = second.max(initial=0) // shares + 1
+    cells = first * width + second // shares
+    for share, places in by_bucket((first + second) % shares, shares):
+        yield share, width, *_listed(*np.unique(cells[places], return_counts=True))
+
+
+def _merge_cells(lists: pa.Table, share: int, shares: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two codes of each cell of a share, and its rows in all chunks."""
+    widths = lists["width"].to_numpy()
+    width = widths.max()
+    cells, counts = zip(*_lists_in(lists))
+    cells = np.concatenate([own + own // narrow * (width - narrow) for own, narrow in zip(cells, widths)])
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    first, rest = np.divmod(cells[starts], width)
+    return first, rest * shares + (share - first) % shares, np.add.reduceat(np.concatenate(counts)[order], starts)
+
+
+def _maxima(keys: np.ndarray, counts: np.ndarray, stretch_codes: int) -> Iterator[tuple]:
+    """By stretch of codes, the sum of `counts` and the highest one of each key."""
+    grouped = pa.table({"key": keys, "rows": counts}).group_by("key", use_threads=False)
+    by_key = grouped.aggregate([("rows", "sum"), ("rows", "max")]).sort_by("key")
+    keys, filled, most = (by_key[name].to_numpy() for name in ("key", "rows_sum", "rows_max"))
+    for stretch, places in by_bucket(keys // stretch_codes, keys[-1] // stretch_codes + 1):
+        yield stretch, filled[places].sum(), *_listed(keys[places] - stretch * stretch_codes, most[places])
+
+
+def _totals(maxima: pa.Table) -> pa.Table:
+    keys, counts = map(np.concatenate, zip(*_lists_in(maxima)))
+    most = np.zeros(keys.max() + 1, np.int64)
+    np.maximum.at(most, keys, counts)
+    pair = (maxima[name][0].as_py() for name in ("grouped", "studied"))
+    return _table(_TOTALS_SCHEMA, [(*pair, maxima["filled"].to_numpy().sum(), most.sum(), np.count_nonzero(most))])
