@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_matches_sql, rows_of
 from tests.failures import data_files, stopped_before
 from tests.tables import add_file, delivered, frame, staged, write_tables
+from tests.traffic import shuffled_bytes
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.jobs import all_jobs
 from tillhouse.model import DIMENSIONS, SALES, SELLERS, with_parents
@@ -184,6 +185,13 @@ def test_the_round_trip_shows_a_lost_sale(spark, warehouse):
     assert rows_of(of_dates, "outcome", "sale_rows", "first_row_id") == [("no_sale", 1, 70), ("same", 3, 20)]
 
 
+def test_the_round_trip_shuffles_no_wide_rows(cluster, small, tmp_path):
+    rows = read_input(cluster, small, "feed_rows")
+    outcomes = round_trip_outcomes(rows, build_warehouse(cluster, small, str(tmp_path / "out")))
+    shuffled = shuffled_bytes(cluster, lambda: assert_matches_sql(outcomes, equivalent_sql("round_trip_check"), small))
+    assert 0 < shuffled < 1000 * rows.count()
+
+
 def test_all_batches_at_once_give_the_tables_of_one_batch_after_another(spark, awkward, tmp_path):
     batches = read_input(spark, awkward, "feed_batches")
     at_once, one_by_one = (TableStore(spark, str(tmp_path / name)) for name in ("at once", "one by one"))

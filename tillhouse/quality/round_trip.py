@@ -1,10 +1,13 @@
 """Whether a sale that is read back from the warehouse says what its staged row said."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feed import LOADED_FIELDS
-from tillhouse.model import TABLES
+from tillhouse.feed import FIELD_TYPES, LOADED_FIELDS
+from tillhouse.model import TABLES, parents_of
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.build import build_warehouse
 from tillhouse.plans.derived import typed_rows
 from tillhouse.reports.wide import widen_sales
@@ -17,28 +20,47 @@ _DEFAULTS["store_state"] = ""
 
 
 def round_trip_outcomes(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """For each field and outcome, how many loadable rows have it in `warehouse`, and the first of them."""
-    values = F.expr(f"array({', '.join(f'string({field})' for field in LOADED_FIELDS)})")
-    sent = typed_rows(staged).where("loadable").select("row_id", values.alias("sent"))
-    read = widen_sales(warehouse).select(F.col("source_row_id").alias("row_id"), values.alias("read"))
-
-    def without_defaults(column: str) -> Column:
-        return F.zip_with(column, F.lit(list(map(_DEFAULTS.get, LOADED_FIELDS))), _unless_default)
+    """For each field and outcome, how many loadable rows have it in `warehouse`, and the first of them.
 
-    compared = F.zip_with(without_defaults("sent"), without_defaults("read"), _outcome)
-    outcomes = F.coalesce(compared, F.array_repeat(F.lit("no_sale"), len(LOADED_FIELDS)))
-    # Spark takes an array to be as small as one element, and without the hint might broadcast all sales.
+    The sales are widened by one dimension at a time, so that no value is carried through the joins of the others.
+    """
+    sent = typed_rows(staged).where("loadable")
+    outcomes, remaining = [], list(LOADED_FIELDS)
+    for role in parents_of("sales"):
+        read = widen_sales(warehouse, [role])
+        outcomes.append(_compare(sent, read, [field for field in remaining if field in read.columns]))
+        remaining = [field for field in remaining if field not in read.columns]
     return (
-        sent.join(read.hint("merge"), "row_id", "left")
-        .select("row_id", F.posexplode(outcomes).alias("place", "outcome"))
+        union_all(outcomes)
         .groupBy("place", "outcome")
         .agg(F.count("*").alias("sale_rows"), F.min("row_id").alias("first_row_id"))
         .select(F.lit(list(LOADED_FIELDS))[F.col("place")].alias("column_name"), "outcome", "sale_rows", "first_row_id")
     )
 
 
-def _unless_default(value: Column, default: Column) -> Column:
-    return F.when(~value.eqNullSafe(default), value)
+def _compare(sent: DataFrame, read: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A row (`row_id`, `place`, `outcome`) for each of `fields` of each sent row and its sale."""
+    was = sent.select("row_id", *(_comparable(field).alias(f"was_{field}") for field in fields))
+    now = read.select("source_row_id", *(_comparable(field).alias(f"now_{field}") for field in fields))
+    no_sale = F.when(F.col("source_row_id").isNull(), "no_sale")
+    outcomes = [
+        F.struct(
+            F.lit(LOADED_FIELDS.index(field)).alias("place"),
+            no_sale.otherwise(_outcome(F.col(f"was_{field}"), F.col(f"now_{field}"))).alias("outcome"),
+        )
+        for field in fields
+    ]
+    # Such narrow rows look small to Spark, which without the hint might broadcast all sales.
+    paired = was.join(now.hint("merge"), F.col("row_id") == F.col("source_row_id"), "left")
+    return paired.select("row_id", F.inline(F.array(*outcomes)))
+
+
+def _comparable(field: str) -> Column:
+    """A number or date as it is. A text is only compared with one other, so it travels as a 64-bit digest."""
+    value = F.col(field)
+    if field in FIELD_TYPES:
+        return value
+    return F.when(value != _DEFAULTS[field] if field in _DEFAULTS else value.isNotNull(), F.xxhash64(value))
 
 
 def _outcome(was: Column, now: Column) -> Column:

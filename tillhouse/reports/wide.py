@@ -1,5 +1,7 @@
 """The fact joined back through its dimensions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.feed import LOADED_FIELDS
@@ -28,13 +30,13 @@ def _with_feed_names(warehouse: Warehouse, role: str) -> DataFrame:
     return warehouse[role].withColumnsRenamed(names)
 
 
-def widen_sales(warehouse: Warehouse) -> DataFrame:
+def widen_sales(warehouse: Warehouse, roles: Iterable[str] | None = None) -> DataFrame:
     """Every sale with all that its references lead to, under the names of the feed's fields.
 
-    The widest dimensions come last, so that their text passes through the fewest shuffles.
+    `roles` restricts it to some dimensions. The widest come last, so their text passes through the fewest shuffles.
     """
     wide = _with_feed_names(warehouse, "sales")
-    for role in sorted(parents_of("sales"), key=lambda role: len(TABLES[role].attributes)):
+    for role in sorted(parents_of("sales") if roles is None else roles, key=lambda role: len(TABLES[role].attributes)):
         wide = warehouse.attach(wide, role, _with_feed_names(warehouse, role), parents_of(role))
     return wide.withColumnsRenamed(_OUTER_FIELDS)
 
