@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import plan_of, rows_of
 from tests.sessions import SCALED_DOWN, session_with
+from tests.traffic import shuffled_bytes
 from tillhouse.model import DIMENSIONS, SALES
 from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.joins import join_summary
 from tillhouse.plans.build import fact_sales
 from tillhouse.plans.load import WarehouseLoad
 from tillhouse.plans.maintenance import fact_partitioned_rewrite
+from tillhouse.profiling.dependencies import column_dependencies
 from tillhouse.reports.customers import sales_by_customer
 from tillhouse.reports.products import sales_by_product, sales_outside_product_life, top_products_per_category
 from tillhouse.reports.rollups import sales_by_category_country
@@ -101,6 +103,11 @@ def test_the_feed_is_read_only_in_the_fields_that_are_needed(scaled_down, small)
     assert sorted(len(scan.split(",")) for scan in scans) == [3, 8]
 
 
+def test_dependencies_shuffle_less_than_one_copy_of_the_text(spark, large):
+    (text_bytes,) = read_staging(spark, large).drop("row_id").selectExpr("sum(octet_length(concat_ws('', *)))").first()
+    assert 0 < shuffled_bytes(spark, lambda: column_dependencies(spark, large).collect()) < text_bytes
+
+
 def test_a_date_range_reaches_the_scan_of_the_fact(scaled_down, small):
     assert "GreaterThanOrEqual(date_id," in plan_of(sales_by_date_range(scaled_down, small))
 
