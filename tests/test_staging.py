@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows, duck, rows_of
 from tests.failures import data_files, stopped_before
 from tests.sessions import session_with
 from tests.tables import LOADABLE_RECORD, csv_text, frame
+from tests.traffic import shuffled_bytes
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.feed import FIELDS
 from tillhouse.plans.csv_load import load_csv_files
@@ -93,6 +94,18 @@ def test_files_on_disk_are_judged_like_files_in_a_table(small_blocks, awkward, t
     assert_same_rows(reasons, duck(awkward).sql(statuses).fetchall())
 
 
+def test_lines_are_numbered_without_shuffling_their_text(spark, tmp_path):
+    chance = random.Random(3)
+    ids = [chance.randbytes(500).hex() for _ in range(1500)]
+    settings = {"spark.sql.files.maxPartitionBytes": "300k", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+    # A few records have so many lines that they go on in the next Arrow batch.
+    ids[::400] = ['a "quoted"\nline ' * 50] * 4
+    store = TableStore(session_with(spark, settings), str(tmp_path / "store"))
+    paths = deliver(tmp_path / "in", {"a.csv": file_of(*ids)})
+    assert 0 < shuffled_bytes(spark, lambda: stage_paths(store, paths)) < sum(map(len, ids)) / 10
+    assert staged_rows(store, "row_id", "id") == list(enumerate(ids, 1))
+
+
 def test_a_file_in_another_encoding_is_refused(store, tmp_path):
     paths = deliver(tmp_path / "in", {"a.csv": file_of("ёж")})
     (tmp_path / "in" / "b.csv").write_bytes(file_of("plain", "ёж").encode("cp1251"))

@@ -7,10 +7,14 @@ record 0. An empty file has no records, and one that isn't UTF-8 has a single on
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +24,10 @@ from tillhouse.sources.workspace import scratch_table
 
 # A block has at most so many lines, also where one task has to read a whole compressed file.
 _BLOCK_LINES = 2**16
+_PLACED_SCHEMA = (
+    "file_name string, block struct<split: bigint, piece: bigint>, quotes int, text binary, "
+    "place bigint, odd bigint, odd_before bigint"
+)
 
 # The quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
 _QUOTED = r'(?:"[^"]*+")++'
@@ -94,15 +102,15 @@ def records_of_paths(files: DataFrame, paths: Sequence[str]) -> DataFrame:
     def read(separator: str) -> DataFrame:
         texts = files.sparkSession.read.text(list(paths), lineSep=separator)
         recent = texts.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(oldest)))
-        pieces = recent.selectExpr(
+        return recent.selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS place",
             "value AS text",
         )
-        return pieces.join(names, "file_name")
 
-    return _records_of_lines(_without_line_ends(_numbered_lines(read("\n")), read("\r")))
+    lines = _numbered_lines(read("\n"), names)
+    return _records_of_lines(_without_line_ends(lines, read("\r").join(names, "file_name")))
 
 
 def _without_line_ends(lines: DataFrame, between_returns: DataFrame) -> DataFrame:
@@ -139,27 +147,13 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     return single.union(joined).union(broken.select("file_id", F.lit(0), "stand_in"))
 
 
-def _numbered_lines(texts: DataFrame) -> DataFrame:
-    """Each line of `texts` with the number of its record, and whether it begins and ends inside quotes.
+def _numbered_lines(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Each line of the files in `names` with the number of its record, and whether it begins and ends inside quotes.
 
     A line ends a record if an even number of quotes lies between the start of the file and its end. So a block
     only has to learn from the blocks before it whether it begins inside quotes and how many records are complete.
     """
-    in_block = Window.partitionBy("file_id", "block").orderBy("place")
-    earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    lines = scratch_table(
-        texts.selectExpr(
-            "file_id", "place", "text",
-            f"struct(split, place DIV {_BLOCK_LINES} AS piece) AS block",
-            "octet_length(text) - octet_length(replace(text, '\"')) AS quotes",
-        )
-        .select(
-            "file_id", "block", "quotes", "text",
-            F.row_number().over(in_block).alias("place"),
-            (F.sum("quotes").over(in_block) % 2).alias("odd"),
-        )
-        .withColumn("odd_before", F.zeroifnull(F.sum("odd").over(earlier_lines)))
-    )
+    lines = scratch_table(_placed_in_blocks(texts).join(names, "file_name").drop("file_name"))
 
     # `inside` is 1 for a block that begins inside quotes. Its records then end on its odd lines.
     in_file = Window.partitionBy("file_id")
@@ -185,3 +179,36 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
         "block = first_block AND place = 1 AS is_first",
         "block = last_block AND place = lines AS is_last",
     )
+
+
+def _placed_in_blocks(texts: DataFrame) -> DataFrame:
+    """Each line of a file scan with its `block`, its `place` there from 1, and its number of `quotes`.
+
+    A line is `odd` if the quotes of its block are, up to its end; `odd_before` counts the earlier such lines. One task
+    reads all lines of a block, in order, so it counts them as they pass. A window would shuffle and sort all text.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = {}
+        for batch in filter(len, batches):
+            keys = [batch["file_name"], *batch["block"].flatten()]
+            changes = reduce(pc.or_, (pc.not_equal(key[1:], key[:-1]) for key in keys))
+            starts = np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1
+            for start, end in pairwise([0, *starts, len(batch)]):
+                block, part = tuple(key[start].as_py() for key in keys), batch[start:end]
+                place, was_odd, odd_lines = so_far.get(block, (0, 0, 0))
+                places = place + 1 + np.arange(len(part))
+                odd = (was_odd + np.cumsum(part["quotes"].to_numpy(), dtype=np.int64)) % 2
+                odd_lines = odd_lines + np.cumsum(odd)
+                so_far[block] = places[-1], odd[-1], odd_lines[-1]
+                names = [*part.schema.names, "place", "odd", "odd_before"]
+                yield pa.record_batch([*part.columns, places, odd, odd_lines - odd], names)
+
+    # The text passes as bytes, since it may not be UTF-8.
+    lines = texts.selectExpr(
+        "file_name",
+        f"struct(split, place DIV {_BLOCK_LINES} AS piece) AS block",
+        "octet_length(text) - octet_length(replace(text, '\"')) AS quotes",
+        "binary(text) AS text",
+    )
+    return lines.mapInArrow(count, _PLACED_SCHEMA).withColumn("text", F.col("text").cast("string"))
