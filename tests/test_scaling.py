@@ -15,6 +15,7 @@ from tests.traffic import shuffled_bytes
 from tillhouse.model import DIMENSIONS, SALES
 from tillhouse.operators.balance import evenly_spread
 from tillhouse.operators.joins import join_summary
+from tillhouse.operators.majorities import majority_counts
 from tillhouse.plans.build import fact_sales
 from tillhouse.plans.load import WarehouseLoad
 from tillhouse.plans.maintenance import fact_partitioned_rewrite
@@ -108,6 +109,18 @@ def test_dependencies_shuffle_less_than_one_copy_of_the_text(spark, large):
     assert 0 < shuffled_bytes(spark, lambda: column_dependencies(spark, large).collect()) < text_bytes
 
 
+def test_more_shares_do_not_make_majorities_shuffle_more(spark, monkeypatch):
+    labels = [f"label_{number}" for number in range(10)]
+    columns = (f"string(pmod(xxhash64(id, '{label}'), 16)) AS {label}" for label in labels)
+    rows = spark.range(400_000, numPartitions=8).selectExpr("id", "string(pmod(xxhash64(id), 20000)) AS key", *columns)
+
+    def shuffled_with(shares: int) -> int:
+        monkeypatch.setattr("tillhouse.operators.majorities._MERGED_COUNTS", 400_000 // shares)
+        return shuffled_bytes(spark, lambda: majority_counts(rows, {"key": labels}, "id").collect())
+
+    assert shuffled_with(shares=10) < 1.2 * shuffled_with(shares=1)
+
+
 def test_a_date_range_reaches_the_scan_of_the_fact(scaled_down, small):
     assert "GreaterThanOrEqual(date_id," in plan_of(sales_by_date_range(scaled_down, small))
 

@@ -55,22 +55,30 @@ def by_bucket(buckets: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray
     return ((bucket, order[ends[bucket] - sizes[bucket] : ends[bucket]]) for bucket in np.flatnonzero(sizes))
 
 
-def coded_chunks(rows: DataFrame, tasks: int, buckets: int) -> GroupedData:
-    """A group for each chunk of `rows`, spread over `tasks`. `codes_in` reads the codes of a group's rows."""
+def coded_chunks(rows: DataFrame, tasks: int, buckets: int, piece_rows: int) -> GroupedData:
+    """A group for each chunk of `rows`, spread over `tasks`. `codes_in` reads the codes of a group's rows.
+
+    Each value also learns how many *pieces* of `piece_rows` its rows in all chunks make, up to one for each bucket.
+    """
     # The checkpoint pins the chunks, so that their rows and values still fit together if an executor is lost.
     parts = checkpoint(rows.coalesce(tasks).mapInArrow(partial(_split_chunks, buckets), _PARTS_SCHEMA))
     values = parts.where(f"bucket != {_ROWS}").groupBy("column", "bucket")
-    ranked = parts.where(f"bucket = {_ROWS}").union(values.applyInArrow(_rank_values, _PARTS_SCHEMA))
+    answers = values.applyInArrow(lambda asked: _rank_values(asked, buckets, piece_rows), _PARTS_SCHEMA)
+    ranked = parts.where(f"bucket = {_ROWS}").union(answers)
     return ranked.repartitionById(tasks, "task").groupBy(*_CHUNK)
 
 
-def codes_in(chunk: pa.Table, buckets: int) -> Iterator[np.ndarray]:
-    """For each column, the code of each row of a group of `coded_chunks`; `MISSING` for null or empty text."""
+def codes_in(chunk: pa.Table, buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each column, the code and the pieces of each row of a chunk. The code of null or empty text is `MISSING`."""
     for column in np.unique(chunk["column"]):
         rows, *ranked = chunk.filter(pc.equal(chunk["column"], column)).sort_by("bucket").to_pylist()
-        codes = [unsqueezed(part["data"]) * buckets + part["bucket"] for part in ranked]
-        known = np.concatenate([[MISSING], *codes])
-        yield known.astype(np.min_scalar_type(-known.max(initial=0) - 1))[unsqueezed(rows["data"])]
+        codes, pieces = [[MISSING]], [[1]]
+        for part in ranked:
+            ranks, own_pieces = np.split(unsqueezed(part["data"]), 2)
+            codes.append(ranks * buckets + part["bucket"])
+            pieces.append(own_pieces)
+        positions, known = unsqueezed(rows["data"]), map(np.concatenate, (codes, pieces))
+        yield tuple(each.astype(np.min_scalar_type(-each.max(initial=0) - 1))[positions] for each in known)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[pa.DictionaryArray]]]:
@@ -113,13 +121,15 @@ def _split_column(texts: pa.DictionaryArray, buckets: int) -> Iterator[tuple[int
     yield _ROWS, squeezed(positions[indices])
 
 
-def _rank_values(parts: pa.Table) -> pa.Table:
-    """Answer each chunk's values of one bucket with their ranks. A task that runs again gives the same ones."""
+def _rank_values(parts: pa.Table, buckets: int, piece_rows: int) -> pa.Table:
+    """Answer each chunk's values of one bucket with their ranks and pieces. A task that runs again gives the same."""
     parts = parts.sort_by([(name, "ascending") for name in _CHUNK])
     files = (pq.ParquetFile(data.as_buffer(), binary_type=pa.large_binary()) for data in parts["data"])
     asked = [file.read(use_threads=False) for file in files]
     values = pa.concat_tables(asked)
     indices = np.concatenate([piece.indices for piece in values["value"].dictionary_encode().chunks])
-    by_count = np.argsort(-np.bincount(indices, values["rows"].to_numpy()), kind="stable")
-    answers = np.split(np.argsort(by_count)[indices], np.cumsum(list(map(len, asked)))[:-1])
+    counts = np.bincount(indices, values["rows"].to_numpy())
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    pieces = np.minimum(np.ceil(counts / piece_rows), buckets).astype(np.int64)
+    answers = (np.r_[ranks[own], pieces[own]] for own in np.split(indices, np.cumsum(list(map(len, asked)))[:-1]))
     return parts.drop_columns("data").append_column("data", pa.array(map(squeezed, answers), pa.binary()))

@@ -7,6 +7,7 @@ become codes, each task counts its own cells, and the counts travel as sorted, c
 
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -25,9 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task counts about so many rows before anything is shuffled, and merges about so many counts at a time.
 _TASK_ROWS = 300_000
 _MERGED_COUNTS = 2**20
+# A hot key is cut into pieces of which a share holds about so many.
+_PIECES_PER_SHARE = 8
 
-_CELLS_SCHEMA = "first bigint, second bigint, share bigint, width bigint, gaps binary, counts binary"
-_MAXIMA_SCHEMA = "grouped bigint, studied bigint, stretch bigint, filled bigint, gaps binary, counts binary"
+_CELLS_SCHEMA = "share bigint, keys binary, sizes array<binary>, gaps array<binary>, counts array<binary>"
+_MAXIMA_SCHEMA = "grouped bigint, studied bigint, bucket bigint, filled bigint, gaps binary, counts binary"
 _TOTALS_SCHEMA = "grouped bigint, studied bigint, filled bigint, commonest bigint, groups bigint"
 
 
@@ -37,10 +40,11 @@ def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], uniq
     The result has a row for each `family` and `place` in its list. `filled` counts the rows in which neither column
     is null or empty, `groups` their groups, and `commonest` the rows that have the most frequent value of theirs.
 
-    All counts are exact. Two columns are counted together once, whichever of them is grouped by. Their cells are dealt
-    out in *shares* by both values, so a hot key is spread like any other, and more rows make more shares.
+    All counts are exact. Two columns are counted together once, and the one that comes first in `families` is their
+    *key*; least is shuffled if that is the one with more values. The keys are dealt out in *shares*, and more rows make
+    more shares. All cells of a key go to one share, unless it is hot: then the other value spreads them over several.
     """
-    columns = list(dict.fromkeys(name for family, others in families.items() for name in (family, *others)))
+    columns = list(dict.fromkeys(chain(families, *families.values())))
     places = [
         (columns.index(family), columns.index(other), family, place)
         for family, others in families.items()
@@ -48,30 +52,34 @@ def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], uniq
     ]
     wanted = {place[:2] for place in places}
     pairs = sorted({(min(pair), max(pair)) for pair in wanted})
+    partners = {key: [second for first, second in pairs if first == key] for key in dict(pairs)}
     total, cores = max(rows.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
     tasks, shares = cores * ceil(total / cores / _TASK_ROWS), ceil(total / _MERGED_COUNTS)
-    stretch_codes = ceil(_MERGED_COUNTS / shares)
+    piece_rows = ceil(_MERGED_COUNTS / _PIECES_PER_SHARE)
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = list(codes_in(pa.Table.from_batches(parts), shares))
-        for pair in pairs:
-            if cells := [(*pair, *share) for share in _count_cells(codes[pair[0]], codes[pair[1]], shares)]:
-                yield from _table(_CELLS_SCHEMA, cells).to_batches()
-
-    def merge(cells: pa.Table) -> pa.Table:
-        first, second, share = (cells[name][0].as_py() for name in ("first", "second", "share"))
-        *codes, counts = _merge_cells(cells, share, shares)
-        sides = {pair: keys for pair, keys in zip([(first, second), (second, first)], codes) if pair in wanted}
-        maxima = [(*pair, *stretch) for pair, keys in sides.items() for stretch in _maxima(keys, counts, stretch_codes)]
-        return _table(_MAXIMA_SCHEMA, maxima)
+        codes, pieces = zip(*codes_in(pa.Table.from_batches(parts), shares))
+        for first, seconds in partners.items():
+            by_share = _count_cells(codes[first], pieces[first], [codes[second] for second in seconds], shares)
+            yield from _batches(_CELLS_SCHEMA, [(first * shares + share, *lists) for share, *lists in by_share])
+
+    def merge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = [chunk for part in parts for chunk in part.to_pylist()]
+        first = chunks[0]["share"] // shares
+        for second, (*codes, counts) in zip(partners[first], _merge_cells(chunks)):
+            sides = {pair: keys for pair, keys in zip([(first, second), (second, first)], codes) if pair in wanted}
+            maxima = [(*pair, *bucket) for pair, keys in sides.items() for bucket in _maxima(keys, counts, shares)]
+            yield from _batches(_MAXIMA_SCHEMA, maxima)
 
     names = literal_frame(rows.sparkSession, "grouped bigint, studied bigint, family string, place bigint", places)
     return (
-        coded_chunks(evenly_spread(rows, unique).select(*columns), tasks, buckets=shares)
+        coded_chunks(evenly_spread(rows, unique).select(*columns), tasks, buckets=shares, piece_rows=piece_rows)
         .applyInArrow(count, _CELLS_SCHEMA)
-        .groupBy("first", "second", "share")
+        .withColumn("share", F.col("share").cast("int"))
+        .repartitionById(len(families) * shares, "share")
+        .groupBy("share")
         .applyInArrow(merge, _MAXIMA_SCHEMA)
-        .groupBy("grouped", "studied", "stretch")
+        .groupBy("grouped", "studied", "bucket")
         .applyInArrow(_totals, _TOTALS_SCHEMA)
         .join(F.broadcast(names), ["grouped", "studied"])
         .groupBy("family", "place")
@@ -79,54 +87,96 @@ def majority_counts(rows: DataFrame, families: Mapping[str, Sequence[str]], uniq
     )
 
 
-def _table(schema: str, rows: Sequence[tuple]) -> pa.Table:
-    return pa.table(list(map(pa.array, zip(*rows))), [column.split()[0] for column in schema.split(", ")])
+def _batches(schema: str, rows: Sequence[tuple]) -> list[pa.RecordBatch]:
+    names = [column.split()[0] for column in schema.split(", ")]
+    return pa.table(list(map(pa.array, zip(*rows))), names).to_batches() if rows else []
 
 
-def _listed(ascending: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
-    return squeezed(np.diff(ascending, prepend=0)), squeezed(counts)
+def _listed(ascending: np.ndarray) -> bytes:
+    return squeezed(np.diff(ascending, prepend=0))
 
 
-def _lists_in(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for gaps, counts in zip(rows["gaps"], rows["counts"]):
-        yield np.cumsum(unsqueezed(gaps.as_py())), unsqueezed(counts.as_py())
+def _unlisted(gaps: bytes) -> np.ndarray:
+    return np.cumsum(unsqueezed(gaps))
 
 
-def _count_cells(first: np.ndarray, second: np.ndarray, shares: int) -> Iterator[tuple]:
-    """The cells of a chunk by share. A cell is one number, without the part of its second code that the share tells."""
-    is_filled = (first != MISSING) & (second != MISSING)
-    first, second = first[is_filled].astype(np.int64), second[is_filled].astype(np.int64)
-    width = second.max(initial=0) // shares + 1
-    cells = first * width + second // shares
-    for share, places in by_bucket((first + second) % shares, shares):
-        yield share, width, *_listed(*np.unique(cells[places], return_counts=True))
+def _count_cells(first: np.ndarray, pieces: np.ndarray, seconds: Sequence[np.ndarray], shares: int) -> Iterator[tuple]:
+    """By share, the keys of a chunk, and for each of `seconds` the rows of each key and its cells in ascending order.
 
+    A missing value is a cell too. Only the pieces of hot keys then change size from column to column, so the sizes
+    are sent as changes, which are nearly all 0.
+    """
+    filled = np.flatnonzero(first != MISSING)
+    filled = filled[np.argsort(first[filled])]
+    keys, starts, rows = np.unique(first[filled].astype(np.int64), return_index=True, return_counts=True)
+    pieces = pieces[filled[starts]].astype(np.int64)
+    # Each piece of each key has a slot, and the slots are ordered by share. A key's pieces go to successive shares.
+    offsets = np.cumsum(pieces) - pieces
+    homes = (np.repeat(keys - offsets, pieces) + np.arange(pieces.sum())) % shares
+    by_home = np.argsort(homes, kind="stable")
+    used, borders = np.unique(homes[by_home], return_index=True)
+    slot_of_piece, row_offsets, row_pieces = np.argsort(by_home), np.repeat(offsets, rows), np.repeat(pieces, rows)
+    lists, last_sizes = [], 0
+    for second in seconds:
+        values = second[filled].astype(np.int64) - MISSING
+        slots, width = slot_of_piece[row_offsets + values % row_pieces], values.max(initial=0) + 1
+        cells, counts = np.unique(slots * width + values, return_counts=True)
+        sizes, gaps = np.bincount(slots, minlength=len(homes)), np.minimum(cells % width, np.diff(cells, prepend=0))
+        cuts = np.searchsorted(cells, borders[1:] * width)
+        by_share = zip(np.split(sizes ^ last_sizes, borders[1:]), np.split(gaps, cuts), np.split(counts, cuts))
+        lists.append([tuple(map(squeezed, own)) for own in by_share])
+        last_sizes = sizes
+    for share, own_keys, *own in zip(used, np.split(np.repeat(keys, pieces)[by_home], borders[1:]), *lists):
+        yield share, _listed(own_keys), *zip(*own)
+
+
+def _cells_in(chunk: Mapping, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each second column, the filled cells that a chunk sent: their places in `keys`, values and counts."""
+    places, sizes = np.searchsorted(keys, _unlisted(chunk["keys"])), 0
+    for lists in zip(chunk["sizes"], chunk["gaps"], chunk["counts"]):
+        changes, gaps, counts = map(unsqueezed, lists)
+        sizes = sizes ^ changes
+        borders = np.r_[0, np.searchsorted(np.cumsum(counts), np.cumsum(sizes), side="right")]
+        running, cells = np.r_[0, np.cumsum(gaps)], np.diff(borders)
+        values = running[1:] - np.repeat(running[borders[:-1]] - MISSING, cells)
+        is_filled = values != MISSING
+        yield np.repeat(places, cells)[is_filled], values[is_filled], counts[is_filled]
+
+
+def _merge_cells(chunks: Sequence[Mapping]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each second column, the two codes of each cell of a share, and its rows in all chunks."""
+    keys = np.unique(np.concatenate([_unlisted(chunk["keys"]) for chunk in chunks]))
+    for sent in zip(*(_cells_in(chunk, keys) for chunk in chunks)):
+        places, values, counts = map(np.concatenate, zip(*sent))
+        width = values.max(initial=0) + 1
+        cells = places * width + values
+        order = np.argsort(cells, kind="stable")
+        cells = cells[order]
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        places, values = np.divmod(cells[starts], width)
+        yield keys[places], values, np.add.reduceat(counts[order], starts)
+
+
+def _by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct `keys` in ascending order, with the sum and the highest of their `counts`."""
+    grouped = pa.table({"key": keys, "rows": counts}).group_by("key", use_threads=False)
+    by_key = grouped.aggregate([("rows", "sum"), ("rows", "max")]).sort_by("key")
+    return tuple(by_key[name].to_numpy() for name in ("key", "rows_sum", "rows_max"))
 
-def _merge_cells(lists: pa.Table, share: int, shares: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two codes of each cell of a share, and its rows in all chunks."""
-    widths = lists["width"].to_numpy()
-    width = widths.max()
-    cells, counts = zip(*_lists_in(lists))
-    cells = np.concatenate([own + own // narrow * (width - narrow) for own, narrow in zip(cells, widths)])
-    order = np.argsort(cells, kind="stable")
-    cells = cells[order]
-    starts = np.flatnonzero(np.diff(cells, prepend=-1))
-    first, rest = np.divmod(cells[starts], width)
-    return first, rest * shares + (share - first) % shares, np.add.reduceat(np.concatenate(counts)[order], starts)
 
+def _maxima(keys: np.ndarray, counts: np.ndarray, shares: int) -> Iterator[tuple]:
+    """By bucket, the sum of `counts` and the highest one of each key.
 
-def _maxima(keys: np.ndarray, counts: np.ndarray, stretch_codes: int) -> Iterator[tuple]:
-    """By stretch of codes, the sum of `counts` and the highest one of each key."""
-    grouped = pa.table({"key": keys, "rows": counts}).group_by("key", use_threads=False)
-    by_key = grouped.aggregate([("rows", "sum"), ("rows", "max")]).sort_by("key")
-    keys, filled, most = (by_key[name].to_numpy() for name in ("key", "rows_sum", "rows_max"))
-    for stretch, places in by_bucket(keys // stretch_codes, keys[-1] // stretch_codes + 1):
-        yield stretch, filled[places].sum(), *_listed(keys[places] - stretch * stretch_codes, most[places])
+    The lowest codes have a bucket of their own, so that a column with few values makes one list.
+    """
+    keys, filled, most = _by_key(keys, counts)
+    for bucket, places in by_bucket(np.where(keys < _MERGED_COUNTS // shares, shares, keys % shares), shares + 1):
+        yield bucket, filled[places].sum(), _listed(keys[places]), squeezed(most[places])
 
 
-def _totals(maxima: pa.Table) -> pa.Table:
-    keys, counts = map(np.concatenate, zip(*_lists_in(maxima)))
-    most = np.zeros(keys.max() + 1, np.int64)
-    np.maximum.at(most, keys, counts)
-    pair = (maxima[name][0].as_py() for name in ("grouped", "studied"))
-    return _table(_TOTALS_SCHEMA, [(*pair, maxima["filled"].to_numpy().sum(), most.sum(), np.count_nonzero(most))])
+def _totals(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    maxima = pa.Table.from_batches(parts).to_pydict()
+    keys, counts = list(map(_unlisted, maxima["gaps"])), list(map(unsqueezed, maxima["counts"]))
+    *_, most = _by_key(np.concatenate(keys), np.concatenate(counts))
+    pair = maxima["grouped"][0], maxima["studied"][0]
+    yield from _batches(_TOTALS_SCHEMA, [(*pair, sum(maxima["filled"]), most.sum(), len(most))])

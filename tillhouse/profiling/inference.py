@@ -115,7 +115,7 @@ def _scores(rows: DataFrame, pairs: Iterable[tuple[str, str]], profile: Profile)
     field would seem to determine all others. Pairs that aren't counted score 0, as does a field with itself.
     """
     dependents, scores = defaultdict(list), defaultdict(float)
-    for determinant, dependent in pairs:
+    for determinant, dependent in sorted(pairs, key=lambda pair: -profile[pair[0]].distinct_values):
         dependents[determinant].append(dependent)
     for counted in majority_counts(rows, dependents, "row_id").collect() if dependents else ():
         dependent, repeats = dependents[counted.family][counted.place], counted.filled - counted.groups
