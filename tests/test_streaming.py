@@ -10,8 +10,11 @@ import pytest
 
 from tests.compare import assert_matches_sql, duck, rows_of
 from tests.failures import data_files, stopped_before
-from tests.tables import SCHEMAS, add_file, delivered, frame, write_tables
+from tests.tables import LOADABLE_RECORD, SCHEMAS, add_file, csv_text, delivered, frame, write_tables
+from tests.traffic import rows_read
 from tillhouse.equivalent_sql import equivalent_sql
+from tillhouse.plans.ids import SOURCE_ROWS, ids_in_use
+from tillhouse.plans.merge import adopt
 from tillhouse.plans.staging import LEDGER
 from tillhouse.quality.constraints import check_warehouse
 from tillhouse.quality.verdict import CheckFailedError
@@ -96,6 +99,44 @@ def test_each_sound_file_is_merged_once_and_the_others_are_named(spark, small, t
     assert all(f"refused {name}" in caplog.text for (name,) in failed.fetchall())
 
 
+def one_file_and_stored_sales(folder: Path, row_ids) -> str:
+    """A made-up file with one sale, and a stored sale for each of `row_ids`."""
+    sales = [{"sales_fact_id": number, "source_row_id": row_id} for number, row_id in enumerate(row_ids)]
+    return write_tables(folder, feed_files=[(1, "till.csv", csv_text([LOADABLE_RECORD]))], wh_sales=sales)
+
+
+def test_a_merge_reads_the_stored_sales_only_to_copy_them_and_to_find_their_highest_ids(spark, tmp_path):
+    stored, appended = 20_000, []
+    data_dir = one_file_and_stored_sales(tmp_path, range(stored))
+    read = rows_read(spark, lambda: appended.extend(stream_strict_merge(spark, data_dir).collect()))
+    assert [sale.source_row_id for sale in appended] == [stored]
+    assert stored < read < 2.5 * stored
+
+
+@pytest.mark.parametrize(
+    ("row_ids", "next_row_id"), [([], 1), ([None], 1), ([-9, None, -5, -5], -4), ([3, 2**62 + 1], 2**62 + 2)]
+)
+def test_merged_rows_follow_the_highest_stored_row_id_however_odd(spark, tmp_path, row_ids, next_row_id):
+    sales = stream_strict_merge(spark, one_file_and_stored_sales(tmp_path, row_ids))
+    assert rows_of(sales, "source_row_id") == [(next_row_id,)]
+
+
+def test_a_merge_resumes_on_a_copy_that_has_no_mark_for_its_row_ids(spark, store, tmp_path, monkeypatch):
+    def without_the_mark(*arguments, **options):
+        return ids_in_use(*arguments, **options).where(f"table_name != '{SOURCE_ROWS}'")
+
+    data_dir = one_file_and_stored_sales(tmp_path / "in", [7])
+    monkeypatch.setattr("tillhouse.plans.merge.ids_in_use", without_the_mark)
+    adopt(store, data_dir)
+    assert rows_of(stream_strict_merge(spark, data_dir, store.root), "source_row_id") == [(8,)]
+
+
+def test_a_merge_refuses_a_folder_that_holds_another_fact(spark, store, tmp_path):
+    adopt(store, one_file_and_stored_sales(tmp_path / "other", [8]), ["sales"])
+    with pytest.raises(FileNotFoundError, match="wh_sales"):
+        stream_strict_merge(spark, one_file_and_stored_sales(tmp_path / "in", [7]), store.root)
+
+
 def test_a_versioned_table_reads_few_files_however_many_batches_came(spark, store):
     table, expected = VersionedTable(store, "totals", "key int, total int", ["key"], snapshot_every=4), {}
     for version in range(32):

@@ -7,6 +7,15 @@ from pyspark.sql import SparkSession
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     """The bytes that all stages of `work` write to their shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that all stages of `work` read from files. A batch of cached rows counts as one."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def new_stage() -> int:
@@ -17,4 +26,4 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     first = new_stage()
     work()
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, new_stage()))
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]

@@ -16,14 +16,19 @@ from tillhouse.sources.warehouse import Warehouse
 
 MARKS = "id_marks"
 MARKS_SCHEMA = "table_name string, highest_id bigint"
+# In place of a table's name: the mark for the staged rows that the sales of a copied fact came from.
+SOURCE_ROWS = "source_rows"
 
 # Numbering never gets this far, so a reference beyond it is left alone instead of using up the ids.
 _OUT_OF_REACH = 2**62
 
 
 def ids_in_use(warehouse: Warehouse, tables: Sequence[Table], also_in: Sequence[Table] = ()) -> DataFrame:
-    """A mark for each of `tables`, from all columns that hold its ids in those and the tables `also_in`."""
-    highest_in_row = []
+    """A mark for each of `tables`, from all columns that hold its ids in those and the tables `also_in`.
+
+    If the fact is among `tables`, the same scan gives its highest `source_row_id`, as the mark `SOURCE_ROWS`.
+    """
+    fact, highest_in_row = warehouse.layout.by_role["sales"], []
     for table in dict.fromkeys([*tables, *also_in]):
         holders = {target.name: [table.id] if target == table else [] for target in tables}
         for reference in table.references:
@@ -33,8 +38,10 @@ def ids_in_use(warehouse: Warehouse, tables: Sequence[Table], also_in: Sequence[
                 holders[target.name].append(f"if({reference.name} < {_OUT_OF_REACH}, {reference.name}, 0)")
         if any(holders.values()):
             columns = [f"array_max(array({', '.join(['0L', *held])})) AS {name}" for name, held in holders.items()]
-            highest_in_row.append(warehouse.read(table).selectExpr(*columns))
-    highest = union_all(highest_in_row).selectExpr(*(f"nvl(max({table.name}), 0) AS {table.name}" for table in tables))
+            source_row = "source_row_id" if table == fact else "bigint(NULL)"
+            highest_in_row.append(warehouse.read(table).selectExpr(*columns, f"{source_row} AS {SOURCE_ROWS}"))
+    names = [table.name for table in tables] + ([SOURCE_ROWS] if fact in tables else [])
+    highest = union_all(highest_in_row).selectExpr(*(f"nvl(max({name}), 0) AS {name}" for name in names))
     return highest.unpivot([], None, "table_name", "highest_id")
 
 

@@ -11,7 +11,7 @@ from tillhouse.functions.keys import date_of_key
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.numbering import sort_into_slices
 from tillhouse.plans.csv_load import DELIVERY_LOADS, stage_and_load
-from tillhouse.plans.ids import MARKS, MARKS_SCHEMA
+from tillhouse.plans.ids import MARKS, MARKS_SCHEMA, SOURCE_ROWS
 from tillhouse.plans.load import WarehouseLoad, in_fact_order
 from tillhouse.plans.merge import adopt, stored_ids
 from tillhouse.plans.staging import STAGED_SCHEMA, compact_ledger, current_ledger, report_refusals, stage_contents
@@ -50,9 +50,8 @@ def stream_strict_merge(
     With `enforce`, any such file raises when the stream ends. The `stored_` ids are null for members that are new.
     """
     store = TableStore(spark, output_folder(spark, out_dir, "warehouse"))
-    adoption = adopt(store, data_dir)
-    fact = published_warehouse(store).layout.by_role["sales"]
-    (last_row_id,) = store.read_part(adoption, fact.name, fact.schema).selectExpr("nvl(max(source_row_id), 0)").first()
+    marks = _adopted_marks(store, adopt(store, data_dir))
+    last_row_id = marks[SOURCE_ROWS]
 
     def merge(files: DataFrame, _: int) -> None:
         with cached(files):
@@ -63,14 +62,28 @@ def stream_strict_merge(
     run_stream(stream_input(spark, data_dir, "feed_files"), store, merge, every)
     report_refusals(current_ledger(store), enforce)
 
-    warehouse, marks = published_warehouse(store), store.read_part(adoption, MARKS, MARKS_SCHEMA)
-    known = stored_ids(warehouse.layout, dict(marks.groupBy("table_name").max("highest_id").collect()))
+    warehouse = published_warehouse(store)
+    known = stored_ids(warehouse.layout, marks)
     sales = sales_with_natural_keys(warehouse, *known).withColumn("date_id", date_of_key("date_id"))
+    # No stored sale has so high a row id, so the scan skips their files and the joins get only the new sales.
+    sales = sales.where(F.col("source_row_id") > last_row_id)
     records = store.read(STAGING, STAGED_SCHEMA).select("file_id", "record_no", "row_id")
     appended = records.join(sales, F.expr("row_id = source_row_id")).drop("row_id", "sales_fact_id")
     return appended.withColumnRenamed("date_id", "sale_date")
 
 
+def _adopted_marks(store: TableStore, adoption: str) -> dict[str, int]:
+    """The highest ids of the stored warehouse, as they were when the load `adoption` copied it."""
+    fact = published_warehouse(store).layout.by_role["sales"]
+    # This raises if the folder held a fact of its own, which the marks would not cover.
+    sales = store.read_part(adoption, fact.name, fact.schema)
+    marks = dict(store.read_part(adoption, MARKS, MARKS_SCHEMA).groupBy("table_name").max("highest_id").collect())
+    if SOURCE_ROWS not in marks:
+        # A stream may resume on a copy that an earlier version made without this mark.
+        (marks[SOURCE_ROWS],) = sales.selectExpr("nvl(max(source_row_id), 0)").first()
+    return marks
+
+
 def compact_warehouse(store: TableStore, prefix: str) -> None:
     """Pack the small parts that the loads named `prefix`... have added, each table in the order that loads give it."""
     layout = published_warehouse(store).layout
