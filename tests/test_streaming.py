@@ -14,9 +14,11 @@ from tests.tables import LOADABLE_RECORD, SCHEMAS, add_file, csv_text, delivered
 from tests.traffic import rows_read
 from tillhouse.equivalent_sql import equivalent_sql
 from tillhouse.plans.ids import SOURCE_ROWS, ids_in_use
+from tillhouse.plans.load import WarehouseLoad
 from tillhouse.plans.merge import adopt
 from tillhouse.plans.staging import LEDGER
 from tillhouse.quality.constraints import check_warehouse
+from tillhouse.quality.validation import RESOLVED
 from tillhouse.quality.verdict import CheckFailedError
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import open_warehouse
@@ -81,6 +83,28 @@ def test_each_sale_is_loaded_once_and_ids_stay(spark, awkward, tmp_path):
     assert data_files(out_dir) == written
 
 
+def test_a_micro_batch_is_read_once_and_not_copied(spark, tmp_path):
+    count = 5_000
+    add_file(tmp_path, "feed_batches", map(delivered, range(count)))
+    # The audit reads the written sales, which are as many again.
+    assert count < rows_read(spark, lambda: stream_warehouse_load(spark, str(tmp_path))) < 2.5 * count
+
+
+def test_a_stream_writes_the_tables_of_a_batch_load_for_odd_rows(spark, awkward, store, tmp_path):
+    # The blank and misspelt rows are made up for the test. One of them comes again, corrected.
+    blank, misspelt = delivered(-1, **dict.fromkeys(LOADABLE_RECORD)), delivered(-2, sale_customer_id="#7")
+    first = [*rows_in(awkward, "feed_batches"), blank, blank, misspelt]
+    streamed = TableStore(spark, str(tmp_path / "streamed"))
+    for rows in (first, [*first[:5], delivered(-2, sale_customer_id=" 007", sale_date="05/07/1999")]):
+        add_file(tmp_path, "feed_batches", rows)
+        stream_warehouse_load(spark, str(tmp_path), streamed.root)
+        WarehouseLoad(store, frame(spark, "feed_rows", rows), redelivered=True).run()
+    assert streamed.table_names() == store.table_names() and store.holds(RESOLVED)
+    for table in store.table_names():
+        found, expected = (spark.read.parquet(f"{each.root}/{table}").drop("load") for each in (streamed, store))
+        assert (found.dtypes, rows_of(found)) == (expected.dtypes, rows_of(expected)), table
+
+
 def test_each_sound_file_is_merged_once_and_the_others_are_named(spark, small, tmp_path, caplog):
     files, out_dir = rows_in(small, "feed_files"), str(tmp_path / "out")
     data_dir = write_tables(tmp_path, **{name: rows_in(small, name) for name in SCHEMAS if name.startswith("wh_")})

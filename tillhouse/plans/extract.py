stream_warehouse_load: parse each micro-batch once

Symptom: Each micro-batch was cached, then copied to a scratch table that was read twice, and its ids and dates were parsed again for the dimensions.
Evidence: 120,000 delivered rows led to 868,348 rows read, 240,000 of them from that copy. Writing it was the second most costly stage.
Fix: The six sale values are parsed as the cache fills. Sales, rejects, dates and members take them from there, and the copy is gone. Batch loads work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 600 -> 582 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 6.30 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2327 -> 1466 s, shuffle 6.72 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 32.40 -> 38.01 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 228 -> 228 MB; with hot keys, at 1 GB of input CPU 864 -> 582 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 6.25 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -16,7 +16,7 @@ from tillhouse.functions.parsing import cleaned, typed
 from tillhouse.model import LOOKUPS, TABLES
 from tillhouse.operators.first_row import first_row_per_key
 from tillhouse.operators.frames import literal_frame, select_once
-from tillhouse.quality.validation import with_sale_values
+from tillhouse.quality.validation import has_typed_sale_fields, with_sale_values
 
 BATCH = "batch_id"
 _STORE_PLACE = ("store_city", "store_state", "store_country")
@@ -72,9 +72,13 @@ def cities(staged: DataFrame) -> DataFrame:
 
 def dates(staged: DataFrame) -> DataFrame:
     """A calendar row for each readable sale date. The id is the date itself, as yyyymmdd."""
-    spellings = _first_offered(staged.select("sale_date", _batch(staged)), "sale_date")
-    days = select_once(spellings, [BATCH], {"full_date": typed("sale_date")}).where("full_date IS NOT NULL")
-    return _first_offered(days, "full_date").withColumns({"date_id": date_key("full_date")} | calendar_parts())
+    if has_typed_sale_fields(staged):
+        days = staged.select(F.col("_sale_date").alias("full_date"), _batch(staged))
+    else:
+        spellings = _first_offered(staged.select("sale_date", _batch(staged)), "sale_date")
+        days = select_once(spellings, [BATCH], {"full_date": typed("sale_date")})
+    readable = days.where("full_date IS NOT NULL")
+    return _first_offered(readable, "full_date").withColumns({"date_id": date_key("full_date")} | calendar_parts())
 
 
 def calendar_parts() -> dict[str, Column]:
@@ -83,9 +87,15 @@ def calendar_parts() -> dict[str, Column]:
     return {name: part("full_date") for name, part in parts.items()}
 
 
-def natural_key(role: str) -> Column:
-    """The business id or hash by which a staged row names its member of `role`; null if that is unreadable."""
-    return _HASHED[role][1]() if role in _HASHED else typed(TABLES[role].attributes[1].field)
+def natural_key(role: str, is_typed: bool = False) -> Column:
+    """The business id or hash by which a staged row names its member of `role`; null if that is unreadable.
+
+    A row that `is_typed` has the values of its sale fields beside their text.
+    """
+    if role in _HASHED:
+        return _HASHED[role][1]()
+    field = TABLES[role].attributes[1].field
+    return F.col(f"_{field}") if is_typed else typed(field)
 
 
 def entities(staged: DataFrame, role: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -110,7 +120,7 @@ def entities(staged: DataFrame, role: str, columns: Sequence[str] | None = None)
         descriptions = described.groupBy(*order[:-1], *hashed_fields).agg(F.expr("min(row_id) AS row_id"))
         keyed = descriptions.withColumns({key: hashed_key(), BATCH: _batch(staged)})
     else:
-        ids = {key: natural_key(role), BATCH: _batch(staged)}
+        ids = {key: natural_key(role, has_typed_sale_fields(staged)), BATCH: _batch(staged)}
         keyed = select_once(staged, ["row_id", *fields], ids).where(f"{key} IS NOT NULL")
     return first_row_per_key(keyed, [key], order).select(key, *values, BATCH)
 

@@ -31,7 +31,14 @@ from tillhouse.plans import extract
 from tillhouse.plans.extract import BATCH
 from tillhouse.plans.ids import MARKS, MARKS_SCHEMA, highest_ids
 from tillhouse.quality.audit import audit_load
-from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA, RESOLVED, RESOLVED_SCHEMA, strict_verdict
+from tillhouse.quality.validation import (
+    REJECTS,
+    REJECTS_SCHEMA,
+    RESOLVED,
+    RESOLVED_SCHEMA,
+    has_typed_sale_fields,
+    strict_verdict,
+)
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse, published_warehouse
 from tillhouse.sources.workspace import Scratch
@@ -69,6 +76,8 @@ class WarehouseLoad:
 
     `roles` restricts the load to some tables and their parents. With `redelivered`, a row may occur several
     times; without it that shuffle is saved, and a repeated row id fails the audit.
+
+    A caller that caches `staged` should cache its `typed_sale_fields` with it; the load then uses those values.
     """
 
     def __init__(
@@ -118,8 +127,7 @@ class WarehouseLoad:
         takes_sales = "sales" in roles and "sales" in self.roles
         with Scratch(self.store.spark) as scratch, side_by_side(self.store.spark) as start:
             if takes_sales:
-                # One pass parses the text for both the fact and the rejects, while the dimensions are being built.
-                parsed = start(scratch.table, extract.sales_and_rejects(self.staged).drop(*match_columns("cities")))
+                parsed = start(self._parsed, scratch)
                 stretches = start(lambda: scratch.table(self._stretches()))
                 start(self._commit_rejects, parsed)
             writes = dict.fromkeys(lookups, start(self._commit_lookups, lookups)) if lookups else {}
@@ -147,6 +155,11 @@ class WarehouseLoad:
     def _is_committed(self, role: str) -> bool:
         return self.store.is_committed(self.name, self.layout.by_role[role].name)
 
+    def _parsed(self, scratch: Scratch) -> DataFrame:
+        """The sales and rejects, with their text parsed once for both. Rows that come typed need no copy for that."""
+        parsed = extract.sales_and_rejects(self.staged).drop(*match_columns("cities"))
+        return parsed if has_typed_sale_fields(self.staged) else scratch.table(parsed)
+
     def _commit_lookups(self, lookups: Sequence[str]) -> None:
         """Find and number the absent labels of all `lookups` together. A default member comes first."""
         tables = self.layout.tables(lookups)

@@ -58,6 +58,15 @@ def first_invalid_values(records: DataFrame) -> DataFrame:
     )
 
 
+def typed_sale_fields() -> dict[str, Column]:
+    """Each sale field's value as `_<field>`. Where staged rows have these columns, their text isn't parsed again."""
+    return {f"_{field}": typed(field) for field in SALE_FIELDS}
+
+
+def has_typed_sale_fields(staged: DataFrame) -> bool:
+    return {f"_{field}" for field in SALE_FIELDS} <= set(staged.columns)
+
+
 def with_sale_values(staged: DataFrame) -> DataFrame:
     """Add each sale field's value as `_<field>`, whether the row `is_sale`, and if not, its row as a `reject`.
 
@@ -74,9 +83,9 @@ def with_sale_values(staged: DataFrame) -> DataFrame:
         f"{' + '.join(f'int({condition})' for condition in fails.values())} AS failed_fields",
         *FIELDS,
     ]
+    parsed = staged if has_typed_sale_fields(staged) else select_once(staged, staged.columns, typed_sale_fields())
     return (
-        select_once(staged, staged.columns, {f"_{field}": typed(field) for field in SALE_FIELDS})
-        .withColumn("is_sale", ~F.expr(" OR ".join(fails.values())))
+        parsed.withColumn("is_sale", ~F.expr(" OR ".join(fails.values())))
         .withColumn("reject", F.expr(f"if(is_sale, NULL, struct({', '.join(reject)}))"))
     )
 

@@ -15,7 +15,7 @@ from tillhouse.plans.ids import MARKS, MARKS_SCHEMA, SOURCE_ROWS
 from tillhouse.plans.load import WarehouseLoad, in_fact_order
 from tillhouse.plans.merge import adopt, stored_ids
 from tillhouse.plans.staging import STAGED_SCHEMA, compact_ledger, current_ledger, report_refusals, stage_contents
-from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA
+from tillhouse.quality.validation import REJECTS, REJECTS_SCHEMA, typed_sale_fields
 from tillhouse.reports.wide import sales_with_natural_keys
 from tillhouse.sources.inputs import STAGING, stream_input
 from tillhouse.sources.store import TableStore
@@ -109,8 +109,8 @@ def stream_warehouse_load(
     store = TableStore(spark, output_folder(spark, out_dir, "warehouse"))
 
     def load(rows: DataFrame, _: int) -> None:
-        with cached(rows):
-            WarehouseLoad(store, rows, redelivered=True, prefix=_STREAMED).run(strict)
+        with cached(rows.withColumns(typed_sale_fields())) as typed:
+            WarehouseLoad(store, typed, redelivered=True, prefix=_STREAMED).run(strict)
         compact_warehouse(store, _STREAMED)
 
     run_stream(stream_input(spark, data_dir, "feed_batches").drop("batch_id", "staged_at"), store, load, every)
