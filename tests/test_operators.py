@@ -131,6 +131,23 @@ def test_majorities_are_exact_across_chunks_and_shares(cluster, monkeypatch, mer
     assert_same_rows(rows_of(majority_counts(table, dict.fromkeys(columns, columns), "own")), expected)
 
 
+@pytest.mark.parametrize(
+    "setting",
+    [
+        {},
+        {"spark.sql.sources.bucketing.maxBuckets": "1"},
+        {"spark.sql.sources.bucketing.enabled": "false"},
+        {"spark.sql.unionOutputPartitioning": "false"},
+    ],
+)
+def test_majorities_count_odd_rows_alike_with_and_without_buckets(spark, setting):
+    session, schema, families = session_with(spark, setting), "id bigint, key string, x string", {"key": ["x"]}
+    rows = [(1, "a", "p"), (1, "a", "p"), (2, "a", "q"), (3, "a", None), (4, None, "p"), (5, "", "p"), (None, "b", "")]
+    table = frame(session, schema, rows * 3).repartition(5)
+    assert rows_of(majority_counts(table, families, "id")) == [("key", 0, 9, 6, 1)]
+    assert rows_of(majority_counts(table.limit(0), families, "id")) == []
+
+
 def clusters_in_python(holdings: list[tuple]) -> list[tuple]:
     cluster = {node: {node} for node, _ in holdings}
     first_holder = {}

@@ -13,7 +13,7 @@ from tests.compare import plan_of, rows_of
 from tests.sessions import SCALED_DOWN, session_with
 from tests.traffic import shuffled_bytes
 from tillhouse.model import DIMENSIONS, SALES
-from tillhouse.operators.balance import evenly_spread
+from tillhouse.operators.balance import evenly_spread, partition_keys
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.majorities import majority_counts
 from tillhouse.plans.build import fact_sales
@@ -121,6 +121,22 @@ def test_more_shares_do_not_make_majorities_shuffle_more(spark, monkeypatch):
     assert shuffled_with(shares=10) < 1.2 * shuffled_with(shares=1)
 
 
+def test_majorities_shuffle_counts_but_no_rows(spark):
+    count, labels = 400_000, [f"label_{number}" for number in range(10)]
+    columns = (f"string(pmod(xxhash64(id, '{label}'), 16)) AS {label}" for label in labels)
+    rows, tables = spark.range(count, numPartitions=8).selectExpr("id", *columns), spark.catalog.listTables()
+    # A row holds five bytes of random labels, which no compression shortens.
+    assert 0 < shuffled_bytes(spark, lambda: majority_counts(rows, {labels[0]: labels}, "id").collect()) < count
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize("partitions", [1, 6, 50])
+def test_each_partition_key_has_a_partition_to_itself(spark, partitions):
+    keys = spark.range(1).select(F.explode(F.lit(partition_keys(spark, partitions))).alias("key"))
+    placed = keys.repartition(partitions, "key").select(F.spark_partition_id())
+    assert sorted(place for (place,) in placed.collect()) == list(range(partitions))
+
+
 def test_a_date_range_reaches_the_scan_of_the_fact(scaled_down, small):
     assert "GreaterThanOrEqual(date_id," in plan_of(sales_by_date_range(scaled_down, small))
 

@@ -1,10 +1,12 @@
 """Keeping all cores busy where Spark's partitioning by size would not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A scan is lopsided if one task gets this many times its fair share of the rows.
 _LOPSIDED = 3
+# With so many keys to a partition, it is all but certain that each partition gets one.
+_KEYS_TRIED = 32
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -14,6 +16,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or setting("spark.sql.shuffle.partitions"))
 
 
+def partition_keys(spark: SparkSession, partitions: int) -> list[int]:
+    """Whole numbers that Spark's hash sends each to another of `partitions`. Successive ones would collide."""
+    keys = spark.range(_KEYS_TRIED * partitions, numPartitions=1).selectExpr("int(id) AS key")
+    return sorted(key for _, key in keys.groupBy(F.pmod(F.hash("key"), partitions)).min("key").collect())
+
+
 def evenly_spread(rows: DataFrame, unique: str) -> DataFrame:
     """`rows` from a file scan, dealt out by their `unique` column if a few tasks would get most of them.
 

@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 
+from tillhouse.operators.balance import partition_keys
 from tillhouse.sources.workspace import checkpoint
 
 # The functions go to the executors with the job, so the library needn't be installed there.
@@ -60,12 +61,15 @@ def coded_chunks(rows: DataFrame, tasks: int, buckets: int, piece_rows: int) ->
 
     Each value also learns how many *pieces* of `piece_rows` its rows in all chunks make, up to one for each bucket.
     """
+    task_keys = partition_keys(rows.sparkSession, tasks)
+    split = rows.coalesce(len(task_keys)).mapInArrow(partial(_split_chunks, task_keys, buckets), _PARTS_SCHEMA)
     # The checkpoint pins the chunks, so that their rows and values still fit together if an executor is lost.
-    parts = checkpoint(rows.coalesce(tasks).mapInArrow(partial(_split_chunks, buckets), _PARTS_SCHEMA))
+    parts = checkpoint(split, bucket_by="task", buckets=tasks)
     values = parts.where(f"bucket != {_ROWS}").groupBy("column", "bucket")
     answers = values.applyInArrow(lambda asked: _rank_values(asked, buckets, piece_rows), _PARTS_SCHEMA)
-    ranked = parts.where(f"bucket = {_ROWS}").union(answers)
-    return ranked.repartitionById(tasks, "task").groupBy(*_CHUNK)
+    # The rows are stored by task, so Spark drops their shuffle and only the answers travel.
+    positions = parts.where(f"bucket = {_ROWS}").repartition(tasks, "task")
+    return positions.union(answers.repartition(tasks, "task")).groupBy(*_CHUNK)
 
 
 def codes_in(chunk: pa.Table, buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -94,8 +98,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[pa.Dictiona
         yield held
 
 
-def _split_chunks(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    task = TaskContext.get().partitionId()
+def _split_chunks(task_keys: list[int], buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    task = task_keys[TaskContext.get().partitionId()]
     for chunk, held in enumerate(_chunks(batches)):
         for column in range(len(held[0])):
             texts = pa.chunked_array([batch[column] for batch in held]).combine_chunks()

@@ -15,6 +15,14 @@ _SETUP = threading.Lock()
 # By session and setting, the values to go back to.
 _REPLACED: dict[tuple[SparkSession, str], list[str | None]] = {}
 
+# Parquet that takes little memory: values as they are, in row groups that stay small even if single rows are large.
+_PLAIN_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 2**18,
+    "parquet.page.size.row.check.min": 1,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a local session may go without; it gets a temporary one."""
@@ -39,12 +47,25 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, keep them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
+def checkpoint(rows: DataFrame, bucket_by: str | None = None, buckets: int = 1) -> DataFrame:
+    """Compute `rows` now, keep them in the shared folder and cut their lineage.
+
+    With `bucket_by`, they are kept in `buckets` by that column where the session allows it, until Spark ends.
+    Partitioning them in the same way then takes no shuffle.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    if bucket_by and _allows_buckets(spark, buckets):
+        return Scratch(spark).keep_until_exit().bucketed_table(rows, bucket_by, buckets)
     return rows.checkpoint()
 
 
+def _allows_buckets(spark: SparkSession, buckets: int) -> bool:
+    """Buckets need an entry in the catalog, and scratch tables have no place in a metastore that others share."""
+    is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    return is_private and buckets <= int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Give the session other settings for the length of a block; if blocks overlap, until the last of them ends."""
@@ -96,6 +117,17 @@ class Scratch:
             rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def bucketed_table(self, rows: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Like `table`, but in `buckets` by `column`. The catalog lists the table only until it is opened."""
+        name = f"spark_catalog.default.scratch_{uuid.uuid4().hex}"
+        # This spares a task the sort of its rows if they all belong to one bucket.
+        with settings(self._spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+            rows.write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=self.path(), **_PLAIN_PARQUET)
+        try:
+            return self._spark.table(name)
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
+
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet files, so that later joins are planned by the real size of `rows`.
